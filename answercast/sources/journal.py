@@ -1,0 +1,116 @@
+"""Parquet tables that change over time, kept as a series of write-once commits.
+
+    <folder>/00000000-start/user_state/
+    <folder>/00000001-batch-0/user_state_changes/
+                              predictions/
+
+A commit appears through one rename, so the tables in it change together or not at all, and its
+label lets a repeated delivery be recognised. A folder takes one writer at a time.
+"""
+
+import logging
+import posixpath
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from answercast.session import concurrently
+from answercast.sources import files
+from answercast.sources.scratch import scratch_scope
+
+logger = logging.getLogger(__name__)
+
+
+class Journal:
+    """The commits in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._commits = files.children(spark, folder)
+
+    def commit_once(self, label: str, build: Callable[[], Mapping[str, DataFrame]]) -> None:
+        """Write the tables that `build` returns as the next commit, unless one has this label already."""
+        label = quote(label, safe="")
+        if any(commit.partition("-")[2] == label for commit in self._commits):
+            logger.info("Skipping %s, which %s already holds", label, self.folder)
+            return
+        commit = f"{len(self._commits):08d}-{label}"
+        with scratch_scope(self.spark), files.publishing(self.spark, posixpath.join(self.folder, commit)) as staging:
+            writes = [partial(rows.write.parquet, posixpath.join(staging, name)) for name, rows in build().items()]
+            concurrently(self.spark, *writes)
+        self._commits.append(commit)
+
+    def appended(self, name: str) -> DataFrame:
+        """A table that commits add rows to: all of those rows."""
+        return self.spark.read.parquet(posixpath.join(self.folder, "[0-9]*", name))
+
+    def latest(self, name: str) -> DataFrame | None:
+        """A table that commits replace: its newest version, if it has one."""
+        for commit in self.newest_first():
+            if files.exists(self.spark, path := posixpath.join(commit, name)):
+                return self.spark.read.parquet(path)
+        return None
+
+    def newest_first(self) -> list[str]:
+        """The folders of all commits."""
+        return [posixpath.join(self.folder, commit) for commit in reversed(self._commits)]
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A journal table with one row per key. An upsert writes only the rows that change.
+
+    After `max_upserts` of them the table is written whole again, which keeps reads short.
+    """
+
+    journal: Journal
+    name: str
+    key: str
+    max_upserts: int = 24
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None if the table was never written."""
+        whole, upserts = self._paths()
+        if whole is None:
+            return None
+        rows = self.journal.spark.read.parquet(whole)
+        if not upserts:
+            return rows
+        changes = self.journal.spark.read.schema(rows.schema).parquet(*upserts)
+        if len(upserts) > 1:
+            # Commit folders are numbered, so the greatest path is the newest version of a row.
+            newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path")
+            changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+        return self._overlay(rows, changes)
+
+    def rows_for(self, others: DataFrame) -> DataFrame | None:
+        """The current rows whose key occurs in `others`."""
+        rows = self.read()
+        return None if rows is None else rows.join(others.select(self.key).distinct(), self.key, "left_semi")
+
+    def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:
+        """What to commit so that `changes` replace the rows with their keys and add the others."""
+        whole, upserts = self._paths()
+        if whole is None:
+            return {self.name: changes}
+        if len(upserts) >= self.max_upserts:
+            return {self.name: self._overlay(self.read(), changes)}
+        return {f"{self.name}_changes": changes}
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes, self.key, "left_anti").select(*rows.columns).unionByName(changes)
+
+    def _paths(self) -> tuple[str | None, list[str]]:
+        """The newest whole copy, and the upserts since."""
+        spark, upserts = self.journal.spark, []
+        for commit in self.journal.newest_first():
+            if files.exists(spark, whole := posixpath.join(commit, self.name)):
+                return whole, upserts
+            if files.exists(spark, f"{whole}_changes"):
+                upserts.append(f"{whole}_changes")
+        return None, upserts
