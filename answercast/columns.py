@@ -17,6 +17,10 @@ PRIOR_VALUES = (ELAPSED, EXPLAINED)
 LOG_ORDER = ("timestamp_ms", "row_id")
 FEED_ORDER = ("group_num", "row_id")
 
+FEED_IDS = ("row_id", "group_num", "user_id")
+# In a prediction, the label's column holds the probability of a correct answer.
+PREDICTION_COLUMNS = ("row_id", LABEL, "group_num")
+
 # The model inputs in model order, and the value that stands for an undefined input.
 ITEM_FEATURES = (
     "question_accuracy",

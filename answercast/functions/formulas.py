@@ -54,5 +54,10 @@ def log_loss(probability: Column, label: Column) -> Column:
     return -F.ln(F.when(label == 1, probability).otherwise(1 - probability))
 
 
+def summed_log_loss(probability: Column, correct: Column, wrong: Column) -> Column:
+    """The total `log_loss` of so many correct and wrong answers that were given one probability."""
+    return -correct * F.ln(probability) - wrong * F.ln(1 - probability)
+
+
 def _means(total: Column, recent_total: Column, answered: Column, window: int) -> tuple[Column, Column]:
     return F.try_divide(total, answered), F.try_divide(recent_total, F.least(answered, F.lit(window)))

@@ -37,11 +37,12 @@ def parse_duration(text: Column) -> Column:
 
 def integer_list_length(text: Column) -> Column:
     """The number of elements if `text` is a JSON array of integers, else null."""
-    return F.when(text.rlike(_INTEGER_LIST), F.size(list_elements(text)).cast("bigint"))
+    commas = F.length(text) - F.length(F.replace(text, F.lit(",")))
+    return F.when(text.rlike(_INTEGER_LIST), commas + text.rlike("[0-9]").cast("bigint"))
 
 
 def list_elements(text: Column) -> Column:
-    """The elements of a bracketed, comma-separated list, still as text."""
+    """The elements of a bracketed, comma-separated list or of a stretch of one, still as text."""
     return F.regexp_extract_all(text, F.lit(r"[^\[\],\s]+"), 0)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from answercast.columns import ELAPSED, EXPLAINED, LABEL, LABEL_LIST, require_columns
 from answercast.functions.formulas import is_question
 from answercast.functions.text import integer_list_length, list_elements
-from answercast.operators.skew import lookup, with_next
+from answercast.operators.skew import lookup, membership, with_next
 from answercast.operators.timeline import Timeline
 from answercast.session import concurrently
 from answercast.sources.scratch import materialize
@@ -54,13 +54,13 @@ def align_labels(feed: DataFrame) -> AlignedFeed:
     matched = materialize(events.join(_explode_lists(groups), ["group_num", "position"], "left").drop("position"))
 
     # Only now is it known which elements fall on questions, where they must be 0 or 1.
-    misfits = matched.where(F.isnotnull("label_group_num") & F.isnull(LABEL))
-    spoilt = misfits.select("group_num").distinct().withColumn("is_spoilt", F.lit(True))
-    unless_spoilt = {name: F.when(F.isnull("is_spoilt"), F.col(name)) for name in (LABEL, "label_group_num")}
-    status = F.when(F.col("is_spoilt"), "bad_label").otherwise(F.col("status"))
+    flag_spoilt = membership(matched.where(F.isnotnull("label_group_num") & F.isnull(LABEL)), "group_num")
+    is_spoilt = F.col("is_spoilt")
+    unless_spoilt = {name: F.when(~is_spoilt, F.col(name)) for name in (LABEL, "label_group_num")}
+    status = F.when(is_spoilt, "bad_label").otherwise(F.col("status"))
     return AlignedFeed(
-        questions=lookup(matched, spoilt, "group_num").withColumns(unless_spoilt).drop("is_spoilt"),
-        groups=groups.join(spoilt, "group_num", "left").withColumn("status", status).drop("labels", "is_spoilt"),
+        questions=flag_spoilt(matched, "is_spoilt").withColumns(unless_spoilt).drop("is_spoilt"),
+        groups=flag_spoilt(groups.drop("labels"), "is_spoilt").withColumn("status", status).drop("is_spoilt"),
     )
 
 
@@ -79,9 +79,12 @@ def _check_lists(feed: DataFrame) -> DataFrame:
     groups = feed.groupBy("group_num").agg(
         F.count("*").alias("row_count"),
         F.count_if(is_question()).alias("question_count"),
-        F.min_by(LABEL_LIST, "row_id").alias(LABEL_LIST),
+        F.min("row_id").alias("row_id"),
     )
-    groups = with_next(materialize(groups), "group_num", label_group_num="group_num", labels=LABEL_LIST)
+    # Lists are joined rather than aggregated, because an aggregate would copy a long one at every row.
+    lists = feed.where(F.isnotnull(LABEL_LIST)).select("row_id", F.col(LABEL_LIST).alias("carried"))
+    groups = groups.join(lists.withColumn("length", integer_list_length(F.col("carried"))), "row_id", "left")
+    groups = with_next(materialize(groups), "group_num", label_group_num="group_num", labels="carried", label_count="length")
     length = F.col("label_count")
     status = (
         F.when(F.isnull("label_group_num"), PENDING)
@@ -91,8 +94,7 @@ def _check_lists(feed: DataFrame) -> DataFrame:
         .when(length != F.col("row_count"), "wrong_length")
         .otherwise(OK)
     )
-    counted = groups.drop(LABEL_LIST).withColumn("label_count", integer_list_length(F.col("labels")))
-    return counted.withColumn("status", status)
+    return groups.drop("row_id", "carried", "length").withColumn("status", status)
 
 
 def _number_questions(feed: DataFrame) -> DataFrame:

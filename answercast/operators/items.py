@@ -11,11 +11,11 @@ from answercast.columns import ITEM_FEATURES, LABEL, require_columns
 from answercast.functions.formulas import is_question, smoothed_accuracy
 from answercast.operators.skew import lookup
 from answercast.settings import DEFAULTS, Settings
-from answercast.sources.scratch import materialize
 
 COUNTS = ("answered", LABEL)
 
 _POOLS = ("part", "min_tag", "avg_tag", "max_tag")
+_SKETCH_BITS = 12
 
 
 def count_answers(answers: DataFrame, *keys: str) -> DataFrame:
@@ -34,7 +34,7 @@ def fill_catalogue(catalogue: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def catalogue_counts(catalogue: DataFrame, counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every catalogued question with its counts, which are 0 if it has none."""
-    return fill_catalogue(catalogue, settings).join(counts, "content_id", "left").fillna(0, list(COUNTS))
+    return fill_catalogue(catalogue, settings).join(counts.select("content_id", *COUNTS), "content_id", "left").fillna(0, list(COUNTS))
 
 
 def question_counts(answers: DataFrame, catalogue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,19 +55,18 @@ def question_accuracy(questions: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def part_accuracy(questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The accuracy of each section. Counts are pooled first and smoothed once."""
-    pooled = _pool(questions, "part_num", F.count("*").alias("question_count"))
-    return pooled.withColumn("part_accuracy", _accuracy(settings))
+    return _pool(questions, "part_num").withColumn("part_accuracy", _accuracy(settings))
 
 
 def explode_tags(questions: DataFrame) -> DataFrame:
     """One row per question and piece of its tags. Empty and repeated pieces are tags like any other."""
-    pieces = questions.select("*", F.posexplode(F.split("tags", " ")).alias("tag_position", "tag"))
+    pieces = questions.select("*", F.posexplode(_tags()).alias("tag_position", "tag"))
     return pieces.withColumn("tag_position", F.col("tag_position") + 1).drop("tags")
 
 
 def tag_accuracy(questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The accuracy of each tag. Every occurrence of a tag brings all answers to its question."""
-    return _pool(explode_tags(questions), "tag").withColumn("tag_accuracy", _accuracy(settings))
+    return _pool(explode_tags(questions), "tag").drop("question_count").withColumn("tag_accuracy", _accuracy(settings))
 
 
 def question_tag_accuracy(questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,23 +77,20 @@ def question_tag_accuracy(questions: DataFrame, settings: Settings = DEFAULTS) -
 
 
 def item_features(questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The feature table of counted questions: each one's accuracy against its section's and tags'."""
-    questions = materialize(questions)
-    tags = question_tag_accuracy(questions, settings).groupBy("content_id").agg(
-        F.min("tag_accuracy").alias("min_tag_accuracy"),
-        F.avg("tag_accuracy").alias("avg_tag_accuracy"),
-        F.max("tag_accuracy").alias("max_tag_accuracy"),
-        F.count("*").cast("int").alias("tag_count"),
-    )
-    parts = part_accuracy(questions, settings).select("part_num", "part_accuracy")
-    own = _accuracy(settings)
-    return questions.join(parts, "part_num").join(tags, "content_id").select(
-        *questions.columns,
-        own.alias("question_accuracy"),
-        *(f"{pool}_accuracy" for pool in _POOLS),
-        "tag_count",
-        *((own - F.col(f"{pool}_accuracy")).alias(f"diff_question_{pool}") for pool in _POOLS),
+    """The feature table of counted questions: each one's accuracy against its section's and its tags'."""
+    members = questions.select("*", F.inline(_pools_of_question()))
+    pools = _pool(members, "kind", "name").select("kind", "name", _accuracy(settings).alias("accuracy"))
+    of_part, of_tag = (F.when(F.col("kind") == kind, F.col("accuracy")) for kind in ("part", "tag"))
+    features = members.join(pools, ["kind", "name"]).groupBy(*questions.columns).agg(
+        _accuracy(settings).alias("question_accuracy"),
+        F.max(of_part).alias("part_accuracy"),
+        F.min(of_tag).alias("min_tag_accuracy"),
+        F.avg(of_tag).alias("avg_tag_accuracy"),
+        F.max(of_tag).alias("max_tag_accuracy"),
+        F.count(of_tag).cast("int").alias("tag_count"),
     )
+    own = F.col("question_accuracy")
+    return features.withColumns({f"diff_question_{pool}": own - F.col(f"{pool}_accuracy") for pool in _POOLS})
 
 
 def with_item_features(events: DataFrame, items: DataFrame, *names: str) -> DataFrame:
@@ -121,22 +117,29 @@ def approx_user_counts(answers: DataFrame, catalogue: DataFrame, settings: Setti
     One theta sketch per question is merged upward, so the log is never multiplied by its tags.
     Counts are exact up to 4,096 users and have a standard error of 1.6% beyond.
     """
-    sketches = answers.groupBy("content_id").agg(F.theta_sketch_agg("user_id", F.lit(12)).alias("users"))
-    questions = fill_catalogue(catalogue, settings)
+    sketches = answers.groupBy("content_id").agg(F.theta_sketch_agg("user_id", F.lit(_SKETCH_BITS)).alias("users"))
+    pools = F.array_append(F.array_distinct(_pools_of_question()), _pool_named("question", F.col("content_id")))
+    members = fill_catalogue(catalogue, settings).join(sketches, "content_id").select(F.inline(pools), "users")
+    user_count = F.theta_sketch_estimate(F.theta_union_agg("users", F.lit(_SKETCH_BITS)))
+    return members.groupBy("kind", "name").agg(user_count.alias("user_count"))
 
-    def member(kind: str, name: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), name.cast("string").alias("name"))
 
-    memberships = F.concat(
-        F.array(member("question", F.col("content_id")), member("part", F.col("part_num"))),
-        F.transform(F.array_distinct(F.split("tags", " ")), lambda tag: member("tag", tag)),
-    )
-    pooled = questions.join(sketches, "content_id").select(F.inline(memberships), "users").groupBy("kind", "name")
-    return pooled.agg(F.theta_sketch_estimate(F.theta_union_agg("users", F.lit(12))).alias("user_count"))
+def _pools_of_question() -> Column:
+    """The `kind` and `name` of a question's section and of each occurrence of its tags."""
+    tags = F.transform(_tags(), lambda tag: _pool_named("tag", tag))
+    return F.array_append(tags, _pool_named("part", F.col("part_num")))
+
+
+def _pool_named(kind: str, name: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), name.cast("string").alias("name"))
+
+
+def _tags() -> Column:
+    return F.split("tags", " ")
 
 
-def _pool(counted: DataFrame, key: str, *more: Column) -> DataFrame:
-    return counted.groupBy(key).agg(*more, *(F.sum(name).alias(name) for name in COUNTS))
+def _pool(counted: DataFrame, *keys: str) -> DataFrame:
+    return counted.groupBy(*keys).agg(F.count("*").alias("question_count"), *(F.sum(name).alias(name) for name in COUNTS))
 
 
 def _accuracy(settings: Settings) -> Column:

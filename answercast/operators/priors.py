@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answercast.columns import LABEL
-from answercast.functions.formulas import smoothed_accuracy
+from answercast.functions.formulas import smoothed_accuracy, summed_log_loss
 from answercast.functions.gamma import digamma, log_gamma, trigamma
 from answercast.operators.items import count_answers
 from answercast.operators.skew import lookup
@@ -46,10 +46,10 @@ def prior_strength_sweep(answers: DataFrame, questions: DataFrame, strengths: Se
     """For each symmetric prior, the log-loss of predicting every answer from other users' answers."""
     answered, correct = F.col("answered"), F.col(LABEL)
 
-    def trial(strength: int):
+    def trial(strength: int) -> Column:
         prior = replace(DEFAULTS, prior_correct=strength, prior_wrong=strength)
         chance = smoothed_accuracy(F.col("other_correct"), F.col("other_answered"), prior)
-        loss = -correct * F.ln(chance) - (answered - correct) * F.ln(1 - chance)
+        loss = summed_log_loss(chance, correct, answered - correct)
         return F.struct(
             F.lit(strength).alias("prior_count"),
             F.coalesce(F.sum(answered), F.lit(0)).alias("row_count"),

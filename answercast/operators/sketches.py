@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ def condense(rows: DataFrame, columns: Sequence[str], error: float, keys: Sequen
     any number is within `error` of the true share of values. `row_count` sums to the exact count.
     """
     points = math.ceil(1 / error)
-    ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
+    ranks = F.lit((np.arange(points) + 0.5) / points)
     sketches = [
         F.struct(
             F.lit(name).alias("name"),
@@ -39,9 +40,10 @@ def approx_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequen
     """Per column (`name`) and `pct`, a `value` whose rank is within `error` of that percentile."""
     per_column = condense(rows, columns, error).groupBy("name").agg(
         F.sum("row_count").alias("row_count"),
-        F.percentile("value", [percent / 100 for percent in percents], F.col("weight")).alias("value"),
+        F.percentile("value", F.lit(np.array(percents) / 100), F.col("weight")).alias("value"),
     )
-    return per_column.withColumn("pct", F.lit(list(percents))).select("name", "row_count", F.inline(F.arrays_zip("pct", "value")))
+    named = per_column.withColumn("pct", F.lit(np.array(percents, dtype=np.int32)))
+    return named.select("name", "row_count", F.inline(F.arrays_zip("pct", "value")))
 
 
 def approx_auc(cases: DataFrame, columns: Sequence[str], error: float) -> DataFrame:

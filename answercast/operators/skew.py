@@ -6,7 +6,7 @@ decides only where work is done: every row is processed, and results do not depe
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from answercast.sources import schemas
+from answercast.sources.scratch import materialize
 
 SEGMENT = "_segment"
 
@@ -53,7 +54,7 @@ def split_into_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     Rows that tie on keys and order must be copies of each other.
     """
     total = rows.count()
-    size = _segment_size(rows.sparkSession, total)
+    size = segment_size(rows.sparkSession, total)
     cuts = _sample_cuts(rows, keys, order, size) if total > size else []
     if crowded := {cut for cut, following in pairwise(cuts) if cut == following}:
         rows = _spread_copies(rows, [*keys, *order], list(crowded), max(1, size // 4))
@@ -70,7 +71,7 @@ def with_next(rows: DataFrame, order: str, **values: str) -> DataFrame:
     borrows the first row of the next range, so that no task needs more than its own range.
     """
     spark, total = rows.sparkSession, rows.count()
-    size = min(_segment_size(spark, total), total // spark.sparkContext.defaultParallelism + 1)
+    size = min(segment_size(spark, total), total // spark.sparkContext.defaultParallelism + 1)
     cuts = _sample_cuts(rows, [], [order], max(size, math.ceil(total / MAX_SEGMENTS)))
     own = _number_segments(rows, [order], cuts).withColumn("_is_own", F.lit(True))
     borrowed = _with_keys_of(own, [order], cuts).withColumns({SEGMENT: F.col(SEGMENT) - 1, "_is_own": F.lit(False)})
@@ -88,7 +89,7 @@ def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left") ->
     spark = events.sparkSession
     if table.count() <= int(spark.conf.get(BROADCAST_ROWS_OPTION, str(DEFAULT_BROADCAST_ROWS))):
         return events.join(F.broadcast(table), key, how)
-    cuts = _sample_cuts(events, [key], [], _segment_size(spark, events.count()))
+    cuts = _sample_cuts(events, [key], [], segment_size(spark, events.count()))
     if not cuts:
         return events.join(table, key, how)
     hot_keys = _broadcast_table(spark, list(set(cuts)), events.select(key).schema)
@@ -97,6 +98,16 @@ def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left") ->
     return events.join(hot_keys, key, "left_anti").join(table, key, how).unionByName(hot)
 
 
+def membership(members: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Compute the distinct keys of `members` once. Returns a function that flags the rows having one of them."""
+    keys = members.select(key).distinct()
+    few = [value for (value,) in keys.limit(_MAX_FILTER_VALUES + 1).collect()]
+    if len(few) <= _MAX_FILTER_VALUES:
+        return lambda rows, flag: rows.withColumn(flag, F.col(key).isin(few))
+    many = materialize(keys)
+    return lambda rows, flag: lookup(rows, many.withColumn(flag, F.lit(True)), key).fillna(False, [flag])
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A table of the given rows that lives in the query plan, so reading it starts no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -107,7 +118,8 @@ def _broadcast_table(spark: SparkSession, rows: Sequence[tuple], schema: StructT
     return F.broadcast(local_table(spark, rows, schema))
 
 
-def _segment_size(spark: SparkSession, total: int) -> int:
+def segment_size(spark: SparkSession, total: int) -> int:
+    """The number of rows beyond which a key of a table with `total` rows is split."""
     configured = int(spark.conf.get(SEGMENT_ROWS_OPTION, str(DEFAULT_SEGMENT_ROWS)))
     return max(configured, math.ceil(total / MAX_SEGMENTS))
 
@@ -158,8 +170,6 @@ def _cuts_passed(cuts: Sequence[Column], passed: int = 0) -> Column:
 
 def _with_keys_of(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
     """The rows that share their keys with a cut; through a filter that reaches the scan, if one is short."""
-    if not keys:
-        return rows
     values = list({cut[: len(keys)] for cut in cuts})
     if len(keys) == 1 and len(values) <= _MAX_FILTER_VALUES:
         return rows.where(F.col(keys[0]).isin([value for (value,) in values]))

@@ -6,7 +6,6 @@ shuffled to be split, and neither input order nor partitioning affects the draw.
 """
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -32,48 +31,36 @@ def set_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("split").agg(F.count("*").alias("user_count"), F.sum("answered").alias("row_count"))
 
 
-def among_lowest(users: DataFrame, value: Column, counts: Sequence[int]) -> list[Column]:
-    """For each count, a condition that holds for that many of `users`: those with the lowest `value`.
+def among_lowest(users: DataFrame, value: Column, count: int) -> Column:
+    """A condition that holds for the `count` users with the lowest `value`, a distinct 64-bit integer.
 
-    `value` must be a distinct 64-bit integer for each user. Its threshold is narrowed down with
-    histograms of ever more of its leading bits, so the users are never sorted.
+    The threshold is narrowed down with histograms of ever more of the value's leading bits, so the
+    users are never sorted and no more than 4,096 counts are collected at a time.
     """
-    conditions = {}
-    # Per unsolved count: the leading bits its threshold has, and how many users lie below them.
-    open_searches = {count: (0, 0) for count in counts}
-    candidates, shift = users, 64
-    while open_searches:
-        known_shift, shift = shift, max(shift - _HISTOGRAM_BITS, 0)
+    shift = 64
+    while True:
+        shift = max(shift - _HISTOGRAM_BITS, 0)
         leading = F.shiftright(value, shift)
-        histogram = sorted(candidates.groupBy(leading).count().collect())
-        for count, (prefix, below) in list(open_searches.items()):
-            conditions[count] = F.lit(True)
-            del open_searches[count]
-            for bits, size in histogram:
-                if known_shift < 64 and bits >> (known_shift - shift) != prefix:
-                    continue
-                if below + size > count:
-                    conditions[count] = leading < bits
-                    if below < count and shift:
-                        open_searches[count] = (bits, below)
-                    break
-                below += size
-        candidates = users.where(leading.isin([prefix for prefix, _ in open_searches.values()]))
-    return [conditions[count] for count in counts]
+        for bits, size in sorted(users.groupBy(leading).count().collect()):
+            if size > count:
+                break
+            count -= size
+        else:
+            return F.lit(True)
+        if count == 0 or shift == 0:
+            return value < (bits << shift)
+        users = users.where(leading == bits)
 
 
 def draw(users: DataFrame, count: int, seed: int) -> Column:
     """A condition that holds for exactly `count` of `users`, each as likely as any other."""
-    return among_lowest(users, _lot(seed), [count])[0]
+    return among_lowest(users, _lot(seed), count)
 
 
 def first_users(events: DataFrame, count: int) -> DataFrame:
     """All events of the `count` users with the lowest ids."""
     users = materialize(events.select("user_id").distinct())
-    (is_first,) = among_lowest(users, F.col("user_id"), [count])
-    # A plain bound on the id lets the scan skip whole files.
-    highest = users.where(is_first).agg(F.max("user_id")).first()[0]
-    return events.where(F.col("user_id") <= F.lit(highest))
+    return events.where(among_lowest(users, F.col("user_id"), count))
 
 
 def random_users(events: DataFrame, share: float, seed: int) -> DataFrame:
@@ -96,7 +83,7 @@ def train_or_validation(users: DataFrame, settings: Settings = DEFAULTS) -> Colu
 def deal_folds(users: DataFrame, folds: int, seed: int) -> Column:
     """Each user's fold, from 1. The sizes of the folds differ by at most one."""
     total = users.count()
-    in_first_folds = among_lowest(users, _lot(seed), [total * fold // folds for fold in range(1, folds)])
+    in_first_folds = [draw(users, total * fold // folds, seed) for fold in range(1, folds)]
     return sum(((~is_in).cast("int") for is_in in in_first_folds), F.lit(1))
 
 

@@ -1,8 +1,9 @@
 """Applying boosted trees that are stored as a table of nodes."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ MAX_MODEL_NODES = 4_000_000
 # Within these log-odds, a probability stays strictly between 0 and 1 in double precision.
 _MAX_LOG_ODDS = 36.0
 
-# A leaf is its value. A split is (input index, threshold, left, right, side for missing or None).
-Tree = float | tuple
+# A node is the number of a leaf, or a split: (input index, threshold, left, right, child for missing or None).
+Node = int | tuple
+# A tree is its root and the values of its leaves. Plain tuples need no import to be unpickled.
+Tree = tuple[Node, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -91,34 +94,36 @@ def _assemble(spark: SparkSession, name: str, rows: Sequence[Row]) -> TreeModel:
     """Link the nodes into trees. A branch that ends without a leaf value adds nothing, with a warning."""
     nodes = {row.node_id: row for row in rows}
     inputs = tuple(sorted({row.feature_name for row in rows} - {None}))
-    trees: dict[int | None, Tree] = {}
-    broken = set()
+    roots = sorted((row.iteration, row.node_id) for row in rows if row.is_root)
+    if not roots or [iteration for iteration, _ in roots] != list(range(1, len(roots) + 1)):
+        raise ValueError(f"model {name} must have one root for each iteration from 1 on")
+    if incomplete := [row.node_id for row in rows if not _is_complete(row, nodes)]:
+        logger.warning("Model %s has %d incomplete nodes, among them node %d", name, len(incomplete), min(incomplete))
+    return TreeModel(spark, name, inputs, tuple(_link_tree(root_id, nodes, inputs) for _, root_id in roots))
+
+
+def _is_complete(node: Row, nodes: Mapping[int, Row]) -> bool:
+    if node.feature_name is None:
+        return node.leaf_value is not None
+    return node.threshold is not None and node.left_id in nodes and node.right_id in nodes
 
-    def link(node_id: int | None, above: frozenset[int]) -> Tree:
+
+def _link_tree(root_id: int, nodes: Mapping[int, Row], inputs: Sequence[str]) -> Tree:
+    leaf_values: list[float] = []
+
+    def link(node_id: int | None, above: frozenset[int]) -> Node:
         if node_id in above:
-            raise ValueError(f"model {name} has a cycle through node {node_id}")
-        if node_id not in trees:
-            trees[node_id] = build(nodes[node_id], above | {node_id}) if node_id in nodes else 0.0
-        return trees[node_id]
-
-    def build(node: Row, path: frozenset[int]) -> Tree:
-        if node.feature_name is None:
-            if node.leaf_value is None:
-                broken.add(node.node_id)
-            return node.leaf_value or 0.0
-        if node.threshold is None or node.left_id not in nodes or node.right_id not in nodes:
-            broken.add(node.node_id)
+            raise ValueError(f"node {node_id} is its own descendant")
+        node = nodes.get(node_id)
+        if node is None or node.feature_name is None:
+            leaf_values.append(0.0 if node is None or node.leaf_value is None else node.leaf_value)
+            return len(leaf_values) - 1
+        child = cache(lambda child_id: link(child_id, above | {node_id}))
         threshold = np.nan if node.threshold is None else node.threshold
-        missing = None if node.missing_id is None else link(node.missing_id, path)
-        return inputs.index(node.feature_name), threshold, link(node.left_id, path), link(node.right_id, path), missing
+        missing = None if node.missing_id is None else child(node.missing_id)
+        return inputs.index(node.feature_name), threshold, child(node.left_id), child(node.right_id), missing
 
-    roots = sorted((row.iteration, row.node_id) for row in rows if row.is_root)
-    if [iteration for iteration, _ in roots] != list(range(1, len(roots) + 1)):
-        raise ValueError(f"model {name} must have one root for each iteration from 1 on")
-    model = TreeModel(spark, name, inputs, tuple(link(node_id, frozenset()) for _, node_id in roots))
-    if broken:
-        logger.warning("Model %s has %d incomplete nodes, among them node %d", name, len(broken), min(broken))
-    return model
+    return link(root_id, frozenset()), np.array(leaf_values)
 
 
 def _predictor(trees: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
@@ -126,24 +131,24 @@ def _predictor(trees: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
 
     def predict(*inputs: pa.Array) -> pa.Array:
         values = [column.to_numpy(zero_copy_only=False) for column in inputs]
-        everyone = np.arange(len(values[0]))
-        log_odds, reached, stages = np.zeros(len(everyone)), np.empty(len(everyone)), []
-        for tree in trees.value:
-            # Each node hands its children the positions of the rows that go their way.
-            waiting = [(tree, everyone)]
-            while waiting:
-                node, rows = waiting.pop()
-                if not isinstance(node, tuple):
-                    reached[rows] = node
-                elif len(rows):
-                    index, threshold, left, right, missing = node
-                    tested = values[index].take(rows)
-                    if missing is not None and (is_missing := tested == MISSING).any():
-                        waiting.append((missing, rows.compress(is_missing)))
-                        rows, tested = rows.compress(~is_missing), tested.compress(~is_missing)
-                    goes_left = tested <= threshold
-                    waiting += (left, rows.compress(goes_left)), (right, rows.compress(~goes_left))
-            log_odds = log_odds + reached
+        is_missing = [column == MISSING for column in values]
+
+        def leaves_reached(node: Node, number_type: type) -> np.ndarray:
+            # Selecting by arithmetic on narrow integers runs without branches, which makes testing
+            # every row at every split faster than sending each row down its own path.
+            if not isinstance(node, tuple):
+                return number_type(node)
+            index, threshold, left, right, missing = node
+            on_left, on_right = leaves_reached(left, number_type), leaves_reached(right, number_type)
+            reached = on_right + (values[index] <= threshold) * (on_left - on_right)
+            if missing is None:
+                return reached
+            on_missing = on_left if missing is left else on_right if missing is right else leaves_reached(missing, number_type)
+            return reached + is_missing[index] * (on_missing - reached)
+
+        log_odds, stages = np.zeros(len(values[0])), []
+        for root, leaf_values in trees.value:
+            log_odds = log_odds + leaf_values.take(leaves_reached(root, np.min_scalar_type(-len(leaf_values)).type))
             if by_iteration:
                 stages.append(log_odds)
         if by_iteration:
@@ -151,6 +156,6 @@ def _predictor(trees: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
         chances = pa.array(1 / (1 + np.exp(-log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))))
         if not by_iteration:
             return chances
-        return pa.ListArray.from_arrays(np.arange(len(everyone) + 1, dtype=np.int32) * len(stages), chances)
+        return pa.ListArray.from_arrays(np.arange(0, len(chances) + 1, len(stages), dtype=np.int32), chances)
 
     return predict

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answercast.columns import LABEL, MISSING, PROBABILITY
 from answercast.functions.formulas import log_loss
-from answercast.operators import items, metrics, sketches, trees
+from answercast.operators import curves, items, metrics, sketches, trees
 from answercast.operators.skew import lookup
 from answercast.plans.run import Run
 from answercast.session import concurrently
@@ -31,7 +31,7 @@ def early_stopping_round(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS, patience: int = PRIMARY.patience
 ) -> DataFrame:
     """Where each saved model would have stopped had it been validated on the feed, by either metric."""
-    return metrics.stopping_points(_feed_curve(Run(spark, data, settings=settings)), ["logloss", "auc"], patience)
+    return curves.stopping_points(_feed_curve(Run(spark, data, settings=settings)), ["logloss", "auc"], patience)
 
 
 def saved_model_importance(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -91,4 +91,4 @@ def approx_model_auc(spark: SparkSession, data: Data, settings: Settings = DEFAU
 
 
 def _feed_curve(run: Run) -> DataFrame:
-    return metrics.evaluation_curve(run.labelled_cases, trees.load_models(run.inputs.model_nodes()).values(), "feed")
+    return curves.evaluation_curve(run.labelled_cases, trees.load_models(run.inputs.model_nodes()).values(), "feed")

@@ -1,5 +1,7 @@
 """Jobs that turn delivered files into typed tables, and check what was delivered."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def ingest_scoring_events(spark: SparkSession, data: Data) -> DataFrame:
 def ingest_log_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Save the good lines of delivered log files as `log` and the bad ones as `quarantine`. Returns the log."""
     run = Run(spark, data, output)
-    parsed = uploads.parse_once(run.inputs.uploads())
-    run.outputs.table(QUARANTINE, lambda: uploads.rejected(parsed))
-    return run.outputs.table("log", lambda: uploads.accepted(parsed))
+    parsed = cache(lambda: uploads.parse_once(run.inputs.uploads()))
+    run.outputs.table(QUARANTINE, lambda: uploads.rejected(parsed()))
+    return run.outputs.table("log", lambda: uploads.accepted(parsed()))
 
 
 def log_file_audit(spark: SparkSession, data: Data) -> DataFrame:

@@ -24,17 +24,9 @@ class Run:
         self.spark = spark
         self.inputs = Inputs(spark, data)
         self.settings = settings
-        self._output = output
-
-    @cached_property
-    def outputs(self) -> Outputs:
-        """Where finished results go."""
-        return Outputs(self.spark, self._output)
-
-    @cached_property
-    def journal(self) -> Journal:
-        """Where tables go that later runs keep changing."""
-        return Journal(self.spark, self.outputs.path("journal"))
+        self.outputs = Outputs(spark, output)
+        # Tables that later runs keep changing.
+        self.journal = Journal(spark, self.outputs.path("journal"))
 
     @cached_property
     def answers(self) -> DataFrame:
@@ -96,12 +88,13 @@ class Run:
         """The saved model that scores the feed."""
         return load_model(self.inputs.model_nodes(), PRIMARY.name)
 
-    def report_label_problems(self) -> None:
-        """Save the groups whose label lists are unusable."""
-        self.outputs.csv(LABEL_PROBLEMS, lambda: self.feed.problems)
-
+    @cached_property
     def stored_state(self) -> KeyedTable:
         """The user state in the journal, which begins as a copy of the saved state."""
         table = KeyedTable(self.journal, "user_state", "user_id")
         self.journal.commit_once("saved-state", lambda: table.upsert(self.inputs.user_state()))
         return table
+
+    def report_label_problems(self) -> None:
+        """Save the groups whose label lists are unusable."""
+        self.outputs.csv(LABEL_PROBLEMS, lambda: self.feed.problems)

@@ -31,12 +31,12 @@ def read_by_position(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.options(**_DIALECT, mode="FAILFAST").schema(schema).csv(path)
 
 
-def read_by_name(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of `schema` wherever the header puts them, ignoring all others.
 
     All files must share one header. A value of the wrong type fails the job.
     """
-    options = {**_DIALECT, "multiLine": multi_line}
+    options = {**_DIALECT, "multiLine": _has_quoted_line_breaks(spark, path)}
     header = spark.read.options(**options).csv(path)
     renames = {old: new for old, new in _FORMER_NAMES.items() if new not in header.columns}
     require_columns(header.withColumnsRenamed(renames), schema.names, path)
@@ -52,8 +52,8 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the catalogue. Tags are free text, so a quoted value may span lines."""
-    return read_by_name(spark, path, schemas.CATALOGUE, multi_line=True)
+    """Read the catalogue, keeping tags as text, character for character."""
+    return read_by_name(spark, path, schemas.CATALOGUE)
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -68,6 +68,12 @@ def read_user_state_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_by_name(spark, path, _as_text(schemas.USER_STATE, *lists))
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Files with such values cannot be split between tasks, so it pays to find out first."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _as_text(schema: StructType, *names: str) -> StructType:
     return StructType([StructField(field.name, schemas.STRING) if field.name in names else field for field in schema])
 

@@ -21,21 +21,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path fits a glob pattern."""
-    file_system, location = locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`, hidden ones left out; none if the folder does not exist."""
+    """The sorted names in `folder`, hidden ones left out; none if it is not a folder."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def in_subfolders(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The paths `folder/*/name` that exist, leaving out hidden subfolders."""
+    file_system, pattern = locate(spark, posixpath.join(folder, "[!_.]*", name))
+    return [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder to write into, then rename it to `path`.

@@ -82,13 +82,13 @@ class Inputs:
 
     def uploads(self) -> DataFrame:
         """The unparsed lines of delivered log files."""
-        return read_parquet(self.spark, self.locations.of("uploads"), schemas.UPLOADS)
+        return read_parquet(self.spark, schemas.UPLOADS, self.locations.of("uploads"))
 
     def model_nodes(self) -> DataFrame:
         """The saved models: one node table, or the `models` folder of a training run."""
         path = self.locations.of("models")
-        of_training_run = posixpath.join(path, "[!_]*", "nodes")
-        return read_parquet(self.spark, of_training_run if files.matches(self.spark, of_training_run) else path, schemas.MODEL_NODES)
+        paths = files.in_subfolders(self.spark, path, "nodes") or [path]
+        return read_parquet(self.spark, schemas.MODEL_NODES, *paths)
 
     def user_state(self) -> DataFrame:
         """The saved user state, whether its lists were stored as arrays or exported as text."""
@@ -111,13 +111,13 @@ class Inputs:
 
     def _read(self, table: str, schema: StructType, read_csv: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         path = self.locations.of(table)
-        return read_csv(self.spark, path) if _is_csv(path) else read_parquet(self.spark, path, schema)
+        return read_csv(self.spark, path) if _is_csv(path) else read_parquet(self.spark, schema, path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read with a declared schema, failing on columns that Spark would silently fill with nulls."""
-    require_columns(spark.read.parquet(path), schema.names, path)
-    return spark.read.schema(schema).parquet(path)
+    require_columns(spark.read.parquet(*paths), schema.names, paths[0])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _is_csv(path: str) -> bool:

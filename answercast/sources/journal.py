@@ -24,6 +24,8 @@ from answercast.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+_MAX_KEYS_IN_FILTER = 200
+
 
 class Journal:
     """The commits in one folder."""
@@ -47,7 +49,7 @@ class Journal:
 
     def appended(self, name: str) -> DataFrame:
         """A table that commits add rows to: all of those rows."""
-        return self.spark.read.parquet(posixpath.join(self.folder, "[0-9]*", name))
+        return self.spark.read.parquet(*files.in_subfolders(self.spark, self.folder, name))
 
     def latest(self, name: str) -> DataFrame | None:
         """A table that commits replace: its newest version, if it has one."""
@@ -89,18 +91,25 @@ class KeyedTable:
         return self._overlay(rows, changes)
 
     def rows_for(self, others: DataFrame) -> DataFrame | None:
-        """The current rows whose key occurs in `others`."""
-        rows = self.read()
-        return None if rows is None else rows.join(others.select(self.key).distinct(), self.key, "left_semi")
+        """The current rows whose key occurs in `others`.
+
+        Files are sorted by key, so a small delivery's keys let the scan skip nearly all of them.
+        """
+        if (rows := self.read()) is None:
+            return None
+        keys = others.select(self.key).distinct()
+        few = [key for (key,) in keys.limit(_MAX_KEYS_IN_FILTER + 1).collect()]
+        if len(few) <= _MAX_KEYS_IN_FILTER:
+            return rows.where(F.col(self.key).isin(few))
+        return rows.join(keys, self.key, "left_semi")
 
     def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:
         """What to commit so that `changes` replace the rows with their keys and add the others."""
         whole, upserts = self._paths()
-        if whole is None:
-            return {self.name: changes}
-        if len(upserts) >= self.max_upserts:
-            return {self.name: self._overlay(self.read(), changes)}
-        return {f"{self.name}_changes": changes}
+        if whole is not None and len(upserts) < self.max_upserts:
+            return {f"{self.name}_changes": changes.sortWithinPartitions(self.key)}
+        rows = changes if whole is None else self._overlay(self.read(), changes)
+        return {self.name: rows.sortWithinPartitions(self.key)}
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.key, "left_anti").select(*rows.columns).unionByName(changes)

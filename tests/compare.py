@@ -15,7 +15,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
