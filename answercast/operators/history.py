@@ -104,10 +104,8 @@ def bundle_safe_accuracy(answers: DataFrame, settings: Settings = DEFAULTS) -> D
     revealed = F.col("revealed")
     events = answers.select("user_id", *LOG_ORDER, LABEL, F.explode(F.lit([False, True])).alias("revealed"))
     timeline = Timeline(events, ["user_id"], ["timestamp_ms", "revealed", "row_id"], history=revealed)
-    answered = timeline.sum_before(revealed.cast("int"))
-    label, window = F.when(revealed, F.col(LABEL)), settings.recent_window
-    features = averages_and_trend(
-        "accuracy", timeline.sum_before(label), timeline.recent_sum(label, window), answered, window
-    )
+    answered, label, window = timeline.sum_before(F.lit(1)), F.col(LABEL), settings.recent_window
+    correct, recent_correct = timeline.sum_before(label), timeline.recent_sum(label, window)
+    features = averages_and_trend("accuracy", correct, recent_correct, answered, window)
     rows = timeline.with_columns({"answer_num": timeline.index - answered + 1, "answered": answered, **features})
     return rows.where(~revealed).select("user_id", "answer_num", "row_id", "answered", *features)

@@ -20,13 +20,15 @@ def condense(rows: DataFrame, columns: Sequence[str], error: float, keys: Sequen
     Gives `keys`, the column's `name`, a `value` and its `weight`. The share of weight at or below
     any number is within `error` of the true share of values. `row_count` sums to the exact count.
     """
+    # Half of the error is spent on the spacing of the points and half on Spark's sketch, which
+    # on small inputs can miss by twice its nominal error.
     points = math.ceil(1 / error)
     ranks = F.lit((np.arange(points) + 0.5) / points)
     sketches = [
         F.struct(
             F.lit(name).alias("name"),
             F.count(name).alias("weight"),
-            F.percentile_approx(F.col(name).cast("double"), ranks, 2 * points).alias("values"),
+            F.percentile_approx(F.col(name).cast("double"), ranks, 4 * points).alias("values"),
         )
         for name in columns
     ]

@@ -73,14 +73,13 @@ def attach_state(events: DataFrame, state: DataFrame) -> DataFrame:
     return joined.withColumns(_or_blank(F.col("saved"))).select(*events.columns, *STATE_COLUMNS)
 
 
-def state_before(timeline: Timeline, window: int, counts: Column | None = None) -> dict[str, Column]:
-    """The state that the earlier rows of a timeline add up to, or those of them where `counts` holds."""
-    counts = F.lit(True) if counts is None else counts
+def state_before(timeline: Timeline, window: int) -> dict[str, Column]:
+    """The state that the earlier rows of a timeline add up to."""
     values = _tracked_values()
     recent = timeline.recent_values(F.struct(*(value.alias(name) for name, value in values.items())), window)
     return {
-        "answered": timeline.sum_before(counts.cast("int")),
-        **{total: timeline.sum_before(F.when(counts, values[name])) for name, total in _TRACKED.items()},
+        "answered": timeline.sum_before(F.lit(1)),
+        **{total: timeline.sum_before(values[name]) for name, total in _TRACKED.items()},
         **{name: recent[value] for name, value in _LISTS.items()},
     }
 
@@ -97,7 +96,7 @@ def state_as_of_group(asked: DataFrame, labelled: DataFrame, saved: DataFrame, s
     for rows, are_labels in (asked, False), (labelled.select("user_id", *FEED_ORDER, *_TRACKED), True):
         events = events.unionByName(rows.withColumn("revealed", F.lit(are_labels)), allowMissingColumns=True)
     timeline = Timeline(events, ["user_id"], ["group_num", "revealed", "row_id"], history=revealed)
-    from_feed = state_before(timeline, settings.recent_window, revealed)
+    from_feed = state_before(timeline, settings.recent_window)
     rows = timeline.with_columns(_merged(timeline.only_before(F.col("saved")), from_feed, settings))
     return rows.where(~revealed & F.isnull("saved")).select(*asked.columns, *STATE_COLUMNS)
 

@@ -16,6 +16,15 @@ _CARRIED = "_carried"
 _IS_OWN = "_is_own"
 
 
+@dataclass(frozen=True)
+class _Total:
+    """An aggregate whose partial results can be combined by the same function."""
+
+    value: Column
+    combine: Callable[[Column | str], Column]
+    reaches_end: bool = False
+
+
 class Timeline:
     """What came before each row, among the rows of its key in a given order.
 
@@ -30,7 +39,7 @@ class Timeline:
     the few rows just before it. The results are those of the plain window.
 
     Keys must not be null, and rows that tie on keys and order must be copies. If `history` is
-    given, `lag`, `recent_sum` and `recent_values` step only over the rows where it is true.
+    given, the rows where it is false are seen only by `index`, `countdown` and `only_before`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], history: Column | None = None):
@@ -47,7 +56,7 @@ class Timeline:
     @cached_property
     def index(self) -> Column:
         """The number of earlier rows."""
-        return self.sum_before(F.lit(1))
+        return self._sum_before(F.lit(1))
 
     @cached_property
     def countdown(self) -> Column:
@@ -59,11 +68,11 @@ class Timeline:
 
     def sum_before(self, value: Column) -> Column:
         """The sum of the non-null values of all earlier rows, 0 if there are none."""
-        return F.coalesce(self._combine_before(_Total(value, F.sum)), F.lit(0))
+        return self._sum_before(self._in_history(value))
 
     def max_before(self, value: Column) -> Column:
         """The greatest value of all earlier rows."""
-        return self._combine_before(_Total(value, F.max))
+        return self._combine_before(_Total(self._in_history(value), F.max))
 
     def only_before(self, value: Column) -> Column:
         """A value that at most one row of the key has, for all rows after that one."""
@@ -79,7 +88,7 @@ class Timeline:
 
     def recent_sums(self, value: Column, counts: Sequence[int]) -> list[Column]:
         """`recent_sum` for several counts, at a cost per row that does not grow with them."""
-        running = self._add(self._running, F.coalesce(F.sum(value).over(self._before), F.lit(0)))
+        running = self._add(self._running, F.coalesce(F.sum(self._in_history(value)).over(self._before), F.lit(0)))
         return [running - F.coalesce(earlier, F.lit(0)) for earlier in self._lags(running, counts)]
 
     def recent_values(self, value: Column, count: int) -> Column:
@@ -107,13 +116,19 @@ class Timeline:
         step[name] = column
         return name
 
-    def _carry(self, total: "_Total") -> tuple[Column, Column]:
+    def _carry(self, total: _Total) -> tuple[Column, Column]:
         """The total's value on a segment's own rows, and its share from other segments on the opening row."""
         name = f"_total{len(self._totals)}"
         self._totals[name] = total
         return F.when(F.col(_IS_OWN), total.value), F.col(f"{_CARRIED}.{name}")
 
-    def _combine_before(self, total: "_Total") -> Column:
+    def _in_history(self, value: Column) -> Column:
+        return value if self._history is None else F.when(self._history, value)
+
+    def _sum_before(self, value: Column) -> Column:
+        return F.coalesce(self._combine_before(_Total(value, F.sum)), F.lit(0))
+
+    def _combine_before(self, total: _Total) -> Column:
         return self._add(self._running, total.combine(F.coalesce(*self._carry(total))).over(self._before))
 
     def _lags(self, value: Column, distances: Sequence[int]) -> list[Column]:
@@ -159,15 +174,6 @@ class Timeline:
         )
 
 
-@dataclass(frozen=True)
-class _Total:
-    """An aggregate whose partial results can be combined by the same function."""
-
-    value: Column
-    combine: Callable[[Column | str], Column]
-    reaches_end: bool = False
-
-
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None, place: str) -> DataFrame:
     """Each key's last `count` rows (all for 0 or None), numbered backwards from 1 in the column `place`."""
     trimmed_early = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
