@@ -30,8 +30,8 @@ def by_brute_force(events, steps_over_all):
     for key in {row[0] for row in events}:
         ordered = sorted((row for row in events if row[0] == key), key=lambda row: -1 if row[1] is None else row[1])
         for index, row in enumerate(ordered):
-            before = [value for _, _, value, _ in ordered[:index] if value is not None]
             history = [value for _, _, value, counts in ordered[:index] if counts or steps_over_all]
+            before = [value for value in history if value is not None]
             recent = tuple(value for value in history[-5:] if value is not None)
             lag = history[-3] if len(history) >= 3 else None
             expected.append((*row, index, len(ordered) - index, sum(before), max(before, default=None), lag, sum(recent), recent))
