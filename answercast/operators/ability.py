@@ -4,9 +4,11 @@ Each answer is modelled as the overall accuracy plus a user effect plus a questi
 ridge penalty on the effects. Given the question effects, a user's effect is a shrunk mean of their
 residuals. Substituting that leaves one linear equation per question, solved here by preconditioned
 conjugate gradients. Simply alternating the two means would crawl when one user dominates a question.
+
+The work is done on pairs of a user and a question, with the `weight` of their answers and the
+`surplus` of correct ones over the overall accuracy.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from answercast.operators.skew import lookup
 from answercast.sources.scratch import materialize
 
 _MAX_STEPS = 500
-_SOLVER_STATE = ("answered", "diagonal", "effect", "residual", "direction")
 
 
 def fit_ability_and_ease(answers: DataFrame, catalogue: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -24,18 +25,16 @@ def fit_ability_and_ease(answers: DataFrame, catalogue: DataFrame, penalty: floa
 
     No effect is further than `tolerance` from the exact optimum.
     """
-    known = lookup(answers.select("user_id", "content_id", LABEL), catalogue.select("content_id"), "content_id", "inner")
+    known = lookup(answers, catalogue.select("content_id"), "content_id", "inner")
     counts = materialize(count_answers(known, "user_id", "content_id"))
     overall = counts.agg(F.try_divide(F.sum(LABEL), F.sum("answered"))).first()[0] or 0.0
-    weight, surplus = F.col("weight"), F.col("surplus")
-    pairs = counts.select(
-        "user_id", "content_id", F.col("answered").alias("weight"), (F.col(LABEL) - overall * F.col("answered")).alias("surplus")
-    )
-    questions = _solve_question_effects(pairs, penalty, tolerance)
-    users = lookup(pairs, questions.select("content_id", "effect"), "content_id").groupBy("user_id").agg(
-        F.sum(weight).alias("answered"),
-        (F.sum(surplus - weight * F.col("effect")) / (F.sum(weight) + penalty)).alias("effect"),
-    )
+    surplus = F.col(LABEL) - overall * F.col("answered")
+    pairs = counts.select("user_id", "content_id", F.col("answered").alias("weight"), surplus.alias("surplus"))
+
+    questions = _question_effects(pairs, penalty, tolerance)
+    weight, unexplained = F.sum("weight"), F.sum(F.col("surplus") - F.col("weight") * F.col("effect"))
+    per_user = lookup(pairs, questions, "content_id", columns=["effect"]).groupBy("user_id")
+    users = per_user.agg(weight.alias("answered"), (unexplained / (weight + penalty)).alias("effect"))
 
     def report(effects: DataFrame, kind: str, key: str) -> DataFrame:
         adjusted = (overall + F.col("effect")).alias("adjusted_accuracy")
@@ -44,29 +43,16 @@ def fit_ability_and_ease(answers: DataFrame, catalogue: DataFrame, penalty: floa
     return report(users, "user", "user_id").unionByName(report(questions, "question", "content_id"))
 
 
-def _solve_question_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _question_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
+    diagonal, image = F.col("diagonal"), F.col("image")
     # A user has at most one pair per question, so partitioning pairs by user is not skewed. Every
     # step reuses that partitioning, and a lost partition is rebuilt from the written counts.
-    pairs = pairs.repartition("user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
-    weight, same_user = F.col("weight"), Window.partitionBy("user_id")
-    shrunk_share = weight / (F.sum(weight).over(same_user) + penalty)
-
-    def left_to_question(amount: Column) -> Column:
-        """What remains of a pair's amount once its user's effect has absorbed what it can."""
-        return amount - shrunk_share * F.sum(amount).over(same_user)
-
-    effect, residual, direction, diagonal, image = map(F.col, ("effect", "residual", "direction", "diagonal", "image"))
+    pairs = pairs.repartition("user_id").sortWithinPartitions("user_id").persist()
     try:
-        equations = pairs.withColumns({"residual": left_to_question(F.col("surplus")), "own": weight * (1 - shrunk_share)})
-        state = equations.groupBy("content_id").agg(
-            F.sum(weight).alias("answered"), (F.sum("own") + penalty).alias("diagonal"), F.sum(residual).alias("residual")
-        )
-        state = materialize(state.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}))
+        state = materialize(_starting_state(pairs, penalty))
         for _ in range(_MAX_STEPS):
-            moved = lookup(pairs, state.select("content_id", "direction"), "content_id")
-            images = moved.select("content_id", left_to_question(weight * direction).alias("image"))
-            together = state.withColumn("image", penalty * direction).unionByName(images, allowMissingColumns=True)
-            state = materialize(together.groupBy("content_id").agg(*(F.sum(name).alias(name) for name in (*_SOLVER_STATE, "image"))))
+            state = materialize(_with_image(state, pairs, penalty))
             largest, energy, curvature, cross, image_energy = state.agg(
                 F.max(F.abs(residual)),
                 F.sum(residual * residual / diagonal),
@@ -78,9 +64,42 @@ def _solve_question_effects(pairs: DataFrame, penalty: float, tolerance: float)
             state = state.withColumns({"effect": effect + length * direction, "residual": residual - length * image})
             # The penalty makes the equations diagonally dominant, so an error is at most residual / penalty.
             if (largest or 0.0) <= tolerance * penalty:
-                return state.select("content_id", "answered", "effect")
+                return state
             remaining = (energy - 2 * length * cross + length**2 * image_energy) / energy
             state = state.withColumn("direction", residual / diagonal + remaining * direction)
     finally:
         pairs.unpersist()
     raise ArithmeticError(f"the question effects did not converge in {_MAX_STEPS} steps")
+
+
+def _starting_state(pairs: DataFrame, penalty: float) -> DataFrame:
+    """Per question: a zero `effect`, the `residual` and `diagonal` of its equation, and a first `direction`."""
+    terms = pairs.withColumns(
+        {
+            "residual": _left_to_question(F.col("surplus"), penalty),
+            "diagonal": F.col("weight") * (1 - _share_of_user(penalty)),
+        }
+    )
+    equations = terms.groupBy("content_id").agg(
+        F.sum("weight").alias("answered"),
+        F.sum("residual").alias("residual"),
+        (F.sum("diagonal") + penalty).alias("diagonal"),
+    )
+    return equations.withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
+
+
+def _with_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:
+    """Add `image`, the product of the equations' matrix and `direction`, in one pass over the pairs."""
+    moved = lookup(pairs, state, "content_id", columns=["direction"])
+    images = moved.select("content_id", _left_to_question(F.col("weight") * F.col("direction"), penalty).alias("image"))
+    terms = state.withColumn("image", penalty * F.col("direction")).unionByName(images, allowMissingColumns=True)
+    return terms.groupBy("content_id").agg(*(F.sum(name).alias(name) for name in terms.columns if name != "content_id"))
+
+
+def _share_of_user(penalty: float) -> Column:
+    return F.col("weight") / (F.sum("weight").over(Window.partitionBy("user_id")) + penalty)
+
+
+def _left_to_question(amount: Column, penalty: float) -> Column:
+    """What remains of a pair's amount once its user's effect has absorbed what it can."""
+    return amount - _share_of_user(penalty) * F.sum(amount).over(Window.partitionBy("user_id"))

@@ -51,7 +51,9 @@ def align_labels(feed: DataFrame) -> AlignedFeed:
     """Give each question of `feed` its label, and each group a verdict on its list."""
     require_columns(feed, [*_EVENT_COLUMNS, EXPLAINED, LABEL_LIST], "the feed")
     groups, events = concurrently(feed.sparkSession, lambda: _check_lists(feed), lambda: _number_questions(feed))
-    matched = materialize(events.join(_explode_lists(groups), ["group_num", "position"], "left").drop("position"))
+    # The optimizer sizes the labels by their compressed text, and would broadcast far too many.
+    labels = _explode_lists(groups).hint("merge")
+    matched = materialize(events.join(labels, ["group_num", "position"], "left").drop("position"))
 
     # Only now is it known which elements fall on questions, where they must be 0 or 1.
     flag_spoilt = membership(matched.where(F.isnotnull("label_group_num") & F.isnull(LABEL)), "group_num")
@@ -84,7 +86,8 @@ def _check_lists(feed: DataFrame) -> DataFrame:
     # Lists are joined rather than aggregated, because an aggregate would copy a long one at every row.
     lists = feed.where(F.isnotnull(LABEL_LIST)).select("row_id", F.col(LABEL_LIST).alias("carried"))
     groups = groups.join(lists.withColumn("length", integer_list_length(F.col("carried"))), "row_id", "left")
-    groups = with_next(materialize(groups), "group_num", label_group_num="group_num", labels="carried", label_count="length")
+    from_next_group = {"label_group_num": "group_num", "labels": "carried", "label_count": "length"}
+    groups = with_next(materialize(groups), "group_num", **from_next_group)
     length = F.col("label_count")
     status = (
         F.when(F.isnull("label_group_num"), PENDING)

@@ -21,7 +21,7 @@ def accuracy(timeline: Timeline, window: int) -> dict[str, Column]:
     """The share of earlier answers that were correct."""
     label = F.col(LABEL)
     correct, recent_correct = timeline.sum_before(label), timeline.recent_sum(label, window)
-    return averages_and_trend("accuracy", correct, recent_correct, timeline.index, window)
+    return averages_and_trend("accuracy", correct, recent_correct, timeline.history_length, window)
 
 
 def prior_values(timeline: Timeline, window: int) -> dict[str, Column]:
@@ -104,8 +104,6 @@ def bundle_safe_accuracy(answers: DataFrame, settings: Settings = DEFAULTS) -> D
     revealed = F.col("revealed")
     events = answers.select("user_id", *LOG_ORDER, LABEL, F.explode(F.lit([False, True])).alias("revealed"))
     timeline = Timeline(events, ["user_id"], ["timestamp_ms", "revealed", "row_id"], history=revealed)
-    answered, label, window = timeline.sum_before(F.lit(1)), F.col(LABEL), settings.recent_window
-    correct, recent_correct = timeline.sum_before(label), timeline.recent_sum(label, window)
-    features = averages_and_trend("accuracy", correct, recent_correct, answered, window)
+    answered, features = timeline.history_length, accuracy(timeline, settings.recent_window)
     rows = timeline.with_columns({"answer_num": timeline.index - answered + 1, "answered": answered, **features})
     return rows.where(~revealed).select("user_id", "answer_num", "row_id", "answered", *features)

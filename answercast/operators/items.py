@@ -34,7 +34,8 @@ def fill_catalogue(catalogue: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def catalogue_counts(catalogue: DataFrame, counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every catalogued question with its counts, which are 0 if it has none."""
-    return fill_catalogue(catalogue, settings).join(counts.select("content_id", *COUNTS), "content_id", "left").fillna(0, list(COUNTS))
+    counted = fill_catalogue(catalogue, settings).join(counts.select("content_id", *COUNTS), "content_id", "left")
+    return counted.fillna(0, list(COUNTS))
 
 
 def question_counts(answers: DataFrame, catalogue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,7 +98,7 @@ def with_item_features(events: DataFrame, items: DataFrame, *names: str) -> Data
     """Attach the named question features, by default all ten. Unknown questions get nulls."""
     names = names or ITEM_FEATURES
     require_columns(items, ["content_id", *names], "the question feature table")
-    return lookup(events, items.select("content_id", *names), "content_id")
+    return lookup(events, items, "content_id", columns=names)
 
 
 def unknown_questions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _tags() -> Column:
 
 
 def _pool(counted: DataFrame, *keys: str) -> DataFrame:
-    return counted.groupBy(*keys).agg(F.count("*").alias("question_count"), *(F.sum(name).alias(name) for name in COUNTS))
+    sums = (F.sum(name).alias(name) for name in COUNTS)
+    return counted.groupBy(*keys).agg(F.count("*").alias("question_count"), *sums)
 
 
 def _accuracy(settings: Settings) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ _TERMS = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]])
 _STEP_LENGTHS = (1.0, 8.0, 3.0, 0.5, 0.2, 0.05, 0.01)
 _STARTING_POINTS_PER_AXIS = 7
 _MAX_NEWTON_STEPS = 60
-_CONVERGED_STEP = 1e-5
+_SMALL_STEP = 1e-3
 
 
 def leave_user_out(answers: DataFrame, questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,19 +68,7 @@ def fit_beta_prior(questions: DataFrame) -> DataFrame:
     Each step is one aggregation, which sums the likelihood and its derivatives at several step lengths.
     """
     questions = materialize(questions.where(F.col("answered") > 0).select("answered", LABEL))
-    terms = materialize(_likelihood_terms(questions))
-    axis = np.linspace(*np.log(PRIOR_BOUNDS), _STARTING_POINTS_PER_AXIS)
-    best = _best_of(terms, np.array([(alpha, beta) for alpha in axis for beta in axis]))
-    for _ in range(_MAX_NEWTON_STEPS):
-        step = best.newton_step()
-        if np.abs(step).max() < _CONVERGED_STEP:
-            # This close to the top the likelihood no longer changes, but the step still adds digits.
-            best = replace(best, position=best.position + step)
-            break
-        found = _best_of(terms, best.position + np.outer(_STEP_LENGTHS, step))
-        if found.likelihood <= best.likelihood:
-            break
-        best = found
+    best = _maximise(materialize(_likelihood_terms(questions)))
     alpha, beta = np.exp(best.position).clip(*PRIOR_BOUNDS).tolist()
     fitted = {"alpha": F.lit(alpha), "beta": F.lit(beta), "log_likelihood": F.lit(best.likelihood)}
     return questions.agg(F.count("*").alias("question_count")).withColumns(fitted)
@@ -113,6 +102,23 @@ class _Candidate:
         return step / max(1.0, np.abs(step).max())
 
 
+def _maximise(terms: DataFrame) -> _Candidate:
+    axis = np.linspace(*np.log(PRIOR_BOUNDS), _STARTING_POINTS_PER_AXIS)
+    best = _best_of(terms, np.array(list(product(axis, axis))))
+    for _ in range(_MAX_NEWTON_STEPS):
+        step = best.newton_step()
+        if np.abs(step).max() < _SMALL_STEP:
+            # This near the top, rounding hides any gain in likelihood, but each full step still
+            # doubles the number of correct digits.
+            best = _best_of(terms, np.array([best.position + step]))
+            return replace(best, position=best.position + best.newton_step().clip(-_SMALL_STEP, _SMALL_STEP))
+        found = _best_of(terms, best.position + np.outer(_STEP_LENGTHS, step))
+        if found.likelihood <= best.likelihood:
+            return best
+        best = found
+    raise ArithmeticError(f"the prior did not converge in {_MAX_NEWTON_STEPS} steps")
+
+
 def _likelihood_terms(questions: DataFrame) -> DataFrame:
     """The log-likelihood as a weighted sum of ln Γ(count + parameter), with equal terms pooled."""
     answered, correct = F.col("answered"), F.col(LABEL)

@@ -28,7 +28,8 @@ def features_from_state(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
     }
     for name in PRIOR_VALUES:
         # The event's own value takes the place of the oldest one, even in a list that is not full.
-        value, newer = F.col(name).cast("double"), array_sum(F.slice(_recent(name), 2, window))
+        value = F.col(name).cast("double")
+        newer = array_sum(F.slice(_recent(name), 2, F.size(_recent(name))))
         features[name] = or_missing(value)
         features |= averages(f"avg_{name}", F.col(f"cum_{name}") + value, newer + value, answered, window)
     return events.withColumns(features)
@@ -39,7 +40,9 @@ def rated_answers(feed: AlignedFeed, items: DataFrame) -> DataFrame:
     return with_item_features(feed.labelled, items, "question_accuracy")
 
 
-def questions_with_state(feed: AlignedFeed, saved: DataFrame, items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def questions_with_state(
+    feed: AlignedFeed, saved: DataFrame, items: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every feed question with the state its user had when its group arrived."""
     return state_as_of_group(feed.questions.drop("label_group_num"), rated_answers(feed, items), saved, settings)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from answercast.columns import LABEL
 from answercast.operators.metrics import area_under_curve
+from answercast.operators.tables import local_table
+from answercast.sources import schemas
 
 # Partial sketches are merged in this many groups, so that no task has to merge them all.
 _SHARDS = 1024
@@ -72,7 +74,8 @@ def heavy_users(answers: DataFrame, share: float) -> DataFrame:
     pass counts just those, so nothing the size of the user base is shuffled.
     """
     (candidates,) = answers.freqItems(["user_id"], max(share / 2, 1e-4)).first()
-    candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
-    counts = answers.groupBy(candidate.alias("user_id")).agg(F.count("*").alias("answered"))
+    shortlist = local_table(answers.sparkSession, zip(candidates), schemas.schema(candidate=schemas.BIGINT))
+    marked = answers.join(F.broadcast(shortlist), F.col("user_id") == F.col("candidate"), "left")
+    counts = marked.groupBy(F.col("candidate").alias("user_id")).agg(F.count("*").alias("answered"))
     with_total = counts.withColumn("total_answered", counts.agg(F.sum("answered")).scalar())
     return with_total.where(F.isnotnull("user_id") & (F.col("answered") / F.col("total_answered") >= share))

@@ -8,14 +8,14 @@ decides only where work is done: every row is processed, and results do not depe
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from answercast.operators.tables import local_table
 from answercast.sources import schemas
 from answercast.sources.scratch import materialize
 
@@ -48,18 +48,22 @@ class Segments:
     of_split_keys: DataFrame | None
 
 
+def segment_size(spark: SparkSession, total: int) -> int:
+    """The number of rows beyond which a key of a table with `total` rows is split."""
+    configured = int(spark.conf.get(SEGMENT_ROWS_OPTION, str(DEFAULT_SEGMENT_ROWS)))
+    return max(configured, math.ceil(total / MAX_SEGMENTS))
+
+
 def split_into_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments:
     """Cut each large key into consecutive ranges of `order`. All other keys stay in one piece.
 
     Rows that tie on keys and order must be copies of each other.
     """
-    total = rows.count()
-    size = segment_size(rows.sparkSession, total)
-    cuts = _sample_cuts(rows, keys, order, size) if total > size else []
+    cuts = _cuts_of_large_keys(rows, keys, order)
     if crowded := {cut for cut, following in pairwise(cuts) if cut == following}:
-        rows = _spread_copies(rows, [*keys, *order], list(crowded), max(1, size // 4))
+        rows = _spread_copies(rows, [*keys, *order], list(crowded))
         order = [*order, _COPY_BLOCK]
-        cuts = _sample_cuts(rows, keys, order, size)
+        cuts = _cuts_of_large_keys(rows, keys, order)
     numbered = _number_segments(rows, [*keys, *order], cuts).drop(_COPY_BLOCK)
     return Segments(numbered, _with_keys_of(numbered, keys, cuts) if cuts else None)
 
@@ -70,9 +74,7 @@ def with_next(rows: DataFrame, order: str, **values: str) -> DataFrame:
     Each keyword names a new column and the column it is taken from. Every range of the table
     borrows the first row of the next range, so that no task needs more than its own range.
     """
-    spark, total = rows.sparkSession, rows.count()
-    size = min(segment_size(spark, total), total // spark.sparkContext.defaultParallelism + 1)
-    cuts = _sample_cuts(rows, [], [order], max(size, math.ceil(total / MAX_SEGMENTS)))
+    cuts = _cuts_of_table(rows, order)
     own = _number_segments(rows, [order], cuts).withColumn("_is_own", F.lit(True))
     borrowed = _with_keys_of(own, [order], cuts).withColumns({SEGMENT: F.col(SEGMENT) - 1, "_is_own": F.lit(False)})
     window = Window.partitionBy(SEGMENT).orderBy(order)
@@ -80,16 +82,19 @@ def with_next(rows: DataFrame, order: str, **values: str) -> DataFrame:
     return own.unionByName(borrowed).withColumns(following).where("_is_own").drop(SEGMENT, "_is_own")
 
 
-def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `events` to a table of short rows, as a `left` or `inner` join, however skewed `key` is.
+def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left", columns: Sequence[str] = ()) -> DataFrame:
+    """Join `events` to (some `columns` of) a table of short rows, however skewed `key` is.
 
-    The table is counted, so it should be stored rather than computed. A small one is broadcast.
-    A large one is joined by shuffle, except for its rows for the hot keys, which are few.
+    `how` is `left` or `inner`. The table is counted, so it should be stored rather than computed.
+    A small one is broadcast. A large one is joined by shuffle, except for its rows for the hot
+    keys, which are few.
     """
     spark = events.sparkSession
-    if table.count() <= int(spark.conf.get(BROADCAST_ROWS_OPTION, str(DEFAULT_BROADCAST_ROWS))):
+    is_small = _row_count(table) <= int(spark.conf.get(BROADCAST_ROWS_OPTION, str(DEFAULT_BROADCAST_ROWS)))
+    table = table.select(key, *columns) if columns else table
+    if is_small:
         return events.join(F.broadcast(table), key, how)
-    cuts = _sample_cuts(events, [key], [], segment_size(spark, events.count()))
+    cuts = _cuts_of_large_keys(events, [key], [])
     if not cuts:
         return events.join(table, key, how)
     hot_keys = _broadcast_table(spark, list(set(cuts)), events.select(key).schema)
@@ -108,31 +113,40 @@ def membership(members: DataFrame, key: str) -> Callable[[DataFrame, str], DataF
     return lambda rows, flag: lookup(rows, many.withColumn(flag, F.lit(True)), key).fillna(False, [flag])
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A table of the given rows that lives in the query plan, so reading it starts no Python worker."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+@lru_cache(maxsize=8)
+def _row_count(table: DataFrame) -> int:
+    """A job often looks up in one table several times."""
+    return table.count()
 
 
 def _broadcast_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     return F.broadcast(local_table(spark, rows, schema))
 
 
-def segment_size(spark: SparkSession, total: int) -> int:
-    """The number of rows beyond which a key of a table with `total` rows is split."""
-    configured = int(spark.conf.get(SEGMENT_ROWS_OPTION, str(DEFAULT_SEGMENT_ROWS)))
-    return max(configured, math.ceil(total / MAX_SEGMENTS))
-
-
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> list[Row]:
-    """Sorted positions (keys, then order) that lie about `size` rows apart within each key."""
-    position = [*keys, *order]
-    step = min(size, _SAMPLES_PER_KEY_SEGMENT if keys else _SAMPLES_PER_TABLE_SEGMENT)
-    sample = rows.select(*position).sample(fraction=step / size, seed=0)
-    if not keys:
-        return sample.orderBy(*position).limit(MAX_SEGMENTS * step).collect()[step - 1 :: step]
-    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*position)))
-    return ranked.where(F.col("_rank") % step == 0).drop("_rank").orderBy(*position).limit(MAX_SEGMENTS).collect()
+def _cuts_of_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Sorted positions (keys, then order) that lie about a segment apart within each key."""
+    spark, position = rows.sparkSession, [*keys, *order]
+    smallest = segment_size(spark, 0)
+    step = min(smallest, _SAMPLES_PER_KEY_SEGMENT)
+    sample = rows.select(*position).sample(fraction=step / smallest, seed=0).persist()
+    try:
+        if (sampled := sample.count()) < step:
+            return []
+        # The sample tells how large the table is, and is thinned to match if segments must grow.
+        thinned = sample.sample(fraction=smallest / segment_size(spark, sampled * smallest // step), seed=1)
+        ranked = thinned.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*position)))
+        return ranked.where(F.col("_rank") % step == 0).drop("_rank").orderBy(*position).limit(MAX_SEGMENTS).collect()
+    finally:
+        sample.unpersist()
+
+
+def _cuts_of_table(rows: DataFrame, order: str) -> list[Row]:
+    """Sorted values of `order` that lie about a segment apart, or closer if cores would be idle."""
+    spark, total = rows.sparkSession, rows.count()
+    ranges = max(math.ceil(total / segment_size(spark, total)), spark.sparkContext.defaultParallelism)
+    step = _SAMPLES_PER_TABLE_SEGMENT
+    sample = rows.select(order).sample(fraction=min(1.0, ranges * step / max(total, 1)), seed=0)
+    return sample.orderBy(order).limit(MAX_SEGMENTS * step).collect()[step - 1 :: step]
 
 
 def _number_segments(rows: DataFrame, position: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
@@ -176,7 +190,7 @@ def _with_keys_of(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Row]) ->
     return rows.join(_broadcast_table(rows.sparkSession, values, rows.select(*keys).schema), list(keys), "left_semi")
 
 
-def _spread_copies(rows: DataFrame, position: Sequence[str], crowded: Sequence[Row], block_rows: int) -> DataFrame:
+def _spread_copies(rows: DataFrame, position: Sequence[str], crowded: Sequence[Row]) -> DataFrame:
     """Number the copies at each crowded position in blocks, so that a cut can fall between them.
 
     Nothing tells copies apart, and a random salt could change when a task is retried. They are
@@ -186,10 +200,11 @@ def _spread_copies(rows: DataFrame, position: Sequence[str], crowded: Sequence[R
     positions = _broadcast_table(rows.sparkSession, [(cut,) for cut in crowded], layout)
     is_crowded = F.struct(*position) == F.col(_POSITION)
     counted = rows.join(positions, is_crowded, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(block_rows))
-    blocks = counted.withColumn(_COPY_BLOCK, F.explode(starts))
+    smallest_block = math.ceil(segment_size(rows.sparkSession, 0) / 4)
+    block_rows = F.greatest(F.lit(smallest_block), F.ceil(F.col("_copies") / MAX_SEGMENTS))
+    blocks = counted.withColumn(_COPY_BLOCK, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, block_rows)))
     # The blocks are tiny until they are expanded, so adaptive execution must not merge them.
     blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *position, _COPY_BLOCK)
-    members = F.sequence(F.lit(1), F.least(F.lit(block_rows), F.col("_copies") - F.col(_COPY_BLOCK)))
+    members = F.sequence(F.lit(1), F.least(block_rows, F.col("_copies") - F.col(_COPY_BLOCK)))
     copies = blocks.withColumn("_member", F.explode(members)).drop("_copies", "_member")
     return rows.join(positions, is_crowded, "left_anti").withColumn(_COPY_BLOCK, F.lit(0)).unionByName(copies)

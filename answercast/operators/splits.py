@@ -80,6 +80,11 @@ def train_or_validation(users: DataFrame, settings: Settings = DEFAULTS) -> Colu
     return F.when(held_out, VALIDATION).otherwise(TRAIN)
 
 
+def both_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the validation rows."""
+    return rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == VALIDATION)
+
+
 def deal_folds(users: DataFrame, folds: int, seed: int) -> Column:
     """Each user's fold, from 1. The sizes of the folds differ by at most one."""
     total = users.count()

@@ -19,7 +19,12 @@ from answercast.sources.schemas import USER_STATE
 STATE_COLUMNS = tuple(USER_STATE.names[1:])
 
 # The values of an answer that the state tracks, and the total that each is added to.
-_TRACKED = {LABEL: "correct", "question_accuracy": "correct_baseline", ELAPSED: f"cum_{ELAPSED}", EXPLAINED: f"cum_{EXPLAINED}"}
+_TRACKED = {
+    LABEL: "correct",
+    "question_accuracy": "correct_baseline",
+    ELAPSED: f"cum_{ELAPSED}",
+    EXPLAINED: f"cum_{EXPLAINED}",
+}
 _TOTALS = ("answered", *_TRACKED.values())
 _LISTS = {f"recent_history_{name}": name for name in _TRACKED}
 
@@ -28,7 +33,9 @@ LIST_COLUMNS = tuple(_LISTS)
 State = Mapping[str, Column] | Column
 
 
-def summarise(answers: DataFrame, keys: Sequence[str], order: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+def summarise(
+    answers: DataFrame, keys: Sequence[str], order: Sequence[str], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per key, the totals of its answers and the last ones with their places in `order`.
 
     Both are reduced before the shuffle, so a long history costs no more than a short one after it.
@@ -78,13 +85,15 @@ def state_before(timeline: Timeline, window: int) -> dict[str, Column]:
     values = _tracked_values()
     recent = timeline.recent_values(F.struct(*(value.alias(name) for name, value in values.items())), window)
     return {
-        "answered": timeline.sum_before(F.lit(1)),
+        "answered": timeline.history_length,
         **{total: timeline.sum_before(values[name]) for name, total in _TRACKED.items()},
         **{name: recent[value] for name, value in _LISTS.items()},
     }
 
 
-def state_as_of_group(asked: DataFrame, labelled: DataFrame, saved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def state_as_of_group(
+    asked: DataFrame, labelled: DataFrame, saved: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add to each `asked` question its user's `saved` state plus their `labelled` answers of earlier groups.
 
     Instead of replaying the feed group by group, all three are laid on one timeline per user:

@@ -52,12 +52,19 @@ class Timeline:
         self._running: dict[str, Column] = {}
         self._lag_inputs: dict[str, Column] = {}
         self._lagged: dict[str, Column] = {}
+        self._arrays: dict[str, Column] = {}
+        self._steps = self._running, self._lag_inputs, self._lagged, self._arrays
 
     @cached_property
     def index(self) -> Column:
         """The number of earlier rows."""
         return self._sum_before(F.lit(1))
 
+    @cached_property
+    def history_length(self) -> Column:
+        """The number of earlier rows that count as history."""
+        return self.index if self._history is None else self.sum_before(F.lit(1))
+
     @cached_property
     def countdown(self) -> Column:
         """The row's place counted from the end, where the last row is 1."""
@@ -92,8 +99,10 @@ class Timeline:
         return [running - F.coalesce(earlier, F.lit(0)) for earlier in self._lags(running, counts)]
 
     def recent_values(self, value: Column, count: int) -> Column:
-        """The non-null values of the `count` rows before this one, oldest first."""
-        return F.array_compact(F.array(*self._lags(value, range(count, 0, -1))))
+        """The values of the `count` rows before this one, oldest first."""
+        padded = F.array(*self._lags(value, range(count, 0, -1)))
+        padding = F.greatest(count - self.history_length, F.lit(0)).cast("int")
+        return self._add(self._arrays, F.slice(padded, padding + 1, count))
 
     def with_columns(self, columns: Mapping[str, Column]) -> DataFrame:
         """The rows, with `columns` added or replaced. Large keys are looked for straight away."""
@@ -103,7 +112,7 @@ class Timeline:
             rows = rows.withColumn(_CARRIED, F.struct(*(F.lit(None).alias(name) for name in self._totals)))
         else:
             rows = rows.unionByName(self._context_rows(segments.of_split_keys), allowMissingColumns=True)
-        for step in (self._running, self._lag_inputs, self._lagged):
+        for step in filter(None, self._steps):
             rows = rows.withColumns(step)
         kept = [name for name in self._rows.columns if name not in columns]
         return rows.where(F.col(_IS_OWN)).select(*kept, *(column.alias(name) for name, column in columns.items()))
@@ -112,7 +121,7 @@ class Timeline:
         return F.col(self._name(step, column))
 
     def _name(self, step: dict[str, Column], column: Column) -> str:
-        name = f"_step{len(self._running) + len(self._lag_inputs) + len(self._lagged)}"
+        name = f"_step{sum(map(len, self._steps))}"
         step[name] = column
         return name
 
@@ -146,32 +155,41 @@ class Timeline:
 
         The opening row is null in every column of the data, so it sorts first.
         """
-        segment = [*self._keys, SEGMENT]
         across = Window.partitionBy(*self._keys).orderBy(SEGMENT)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         every = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = self._totals.items()
-        summaries = split.groupBy(*segment).agg(F.count("*"), *(t.combine(t.value).alias(name) for name, t in totals))
-        carried = F.struct(*(t.combine(name).over(every if t.reaches_end else earlier).alias(name) for name, t in totals))
-        if not self._lookback:
-            return summaries.select(*segment, carried.alias(_CARRIED))
-
-        history = split if self._history is None else split.where(self._history)
-        tails = latest_as_array(history, segment, self._order, self._lookback)
-        # Segments may hold fewer rows than are needed, or none, so tails are pooled and passed on.
-        with_tails = Window.partitionBy(*self._keys, F.isnull(RECENT_ROWS)).orderBy(SEGMENT)
-        pooled = F.flatten(F.collect_list(RECENT_ROWS).over(with_tails.rowsBetween(1 - self._lookback, 0)))
-        summaries = summaries.join(tails, segment, "left").withColumn(
-            "_pooled", F.when(F.isnotnull(RECENT_ROWS), keep_last(pooled, self._lookback))
+        carried = (
+            total.combine(name).over(every if total.reaches_end else earlier).alias(name)
+            for name, total in self._totals.items()
         )
+        summaries = self._summaries(split).withColumn(_CARRIED, F.struct(*carried))
+        if not self._lookback:
+            return summaries.select(*self._keys, SEGMENT, _CARRIED)
+
+        # A segment may hold fewer rows of history than are needed, or none, so tails are pooled and passed on.
+        has_tail = F.size("_tail") > 0
+        latest_tails = Window.partitionBy(*self._keys, has_tail).orderBy(SEGMENT).rowsBetween(1 - self._lookback, 0)
+        pooled = keep_last(F.flatten(F.collect_list("_tail").over(latest_tails)), self._lookback)
         borrowed = F.coalesce(F.last("_pooled", ignorenulls=True).over(earlier), F.array())
-        context = summaries.select(*segment, carried.alias(_CARRIED), borrowed.alias("_borrowed")).select(
-            *segment, _CARRIED, F.explode(F.concat(F.array(F.lit(None)), F.col("_borrowed"))).alias("_row")
+        context = (
+            summaries.withColumn("_pooled", F.when(has_tail, pooled))
+            .withColumn("_rows", F.concat(F.array(F.lit(None)), borrowed))
+            .withColumn("_row", F.explode("_rows"))
         )
         opens = F.isnull("_row")
-        return context.select(
-            *segment, "_row.*", F.when(opens, F.col(_CARRIED)).alias(_CARRIED), F.when(~opens, False).alias(_IS_OWN)
-        )
+        marks = F.when(opens, F.col(_CARRIED)).alias(_CARRIED), F.when(~opens, False).alias(_IS_OWN)
+        return context.select(*self._keys, SEGMENT, "_row.*", *marks)
+
+    def _summaries(self, split: DataFrame) -> DataFrame:
+        """Each segment's totals and, as `_tail`, as many of its last rows as a later row looks back."""
+        figures = [F.count("*"), *(total.combine(total.value).alias(name) for name, total in self._totals.items())]
+        if self._lookback:
+            backwards = Window.partitionBy(*self._keys, SEGMENT).orderBy(*map(F.desc, self._order))
+            place = F.count(self._in_history(F.lit(1))).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+            row = F.when(F.col("_place") <= self._lookback, _sortable_row(self._rows, self._keys, self._order))
+            figures.append(F.sort_array(F.collect_list(self._in_history(row))).alias("_tail"))
+            split = split.withColumn("_place", place)
+        return split.groupBy(*self._keys, SEGMENT).agg(*figures)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None, place: str) -> DataFrame:
@@ -189,6 +207,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: in
 
 def latest_as_array(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """One row per key, with its last `count` rows as the array `RECENT_ROWS`, oldest first."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    recent = F.sort_array(F.collect_list(F.struct(*order, *others)))
+    recent = F.sort_array(F.collect_list(_sortable_row(rows, keys, order)))
     return latest(rows, keys, order, count, "_place").groupBy(*keys).agg(recent.alias(RECENT_ROWS))
+
+
+def _sortable_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))

@@ -31,23 +31,23 @@ Tree = tuple[Node, np.ndarray]
 
 @dataclass(frozen=True)
 class TreeModel:
-    """One saved model: its trees in boosting order, and the columns they test."""
+    """One saved model: the trees of each iteration in boosting order, and the columns they test."""
 
     spark: SparkSession
     name: str
     inputs: tuple[str, ...]
-    trees: tuple[Tree, ...]
+    iterations: dict[int, list[Tree]]
 
     def probability(self) -> Column:
         """The chance of a correct answer, for rows that have the model's inputs."""
         return self._apply(by_iteration=False)
 
     def probability_by_iteration(self) -> Column:
-        """An array of that chance after the first tree, the first two, and so on."""
+        """An array of that chance after the first iteration, the first two, and so on."""
         return self._apply(by_iteration=True)
 
     def _apply(self, by_iteration: bool) -> Column:
-        predict = _predictor(self.spark.sparkContext.broadcast(self.trees), by_iteration)
+        predict = _predictor(self.spark.sparkContext.broadcast(list(self.iterations.values())), by_iteration)
         # A model without a split tests nothing, but still needs a column to learn the batch size from.
         inputs = [F.col(name).cast("double") for name in self.inputs] or [F.lit(0.0)]
         return F.arrow_udf(predict, "array<double>" if by_iteration else "double")(*inputs)
@@ -94,12 +94,12 @@ def _assemble(spark: SparkSession, name: str, rows: Sequence[Row]) -> TreeModel:
     """Link the nodes into trees. A branch that ends without a leaf value adds nothing, with a warning."""
     nodes = {row.node_id: row for row in rows}
     inputs = tuple(sorted({row.feature_name for row in rows} - {None}))
-    roots = sorted((row.iteration, row.node_id) for row in rows if row.is_root)
-    if not roots or [iteration for iteration, _ in roots] != list(range(1, len(roots) + 1)):
-        raise ValueError(f"model {name} must have one root for each iteration from 1 on")
     if incomplete := [row.node_id for row in rows if not _is_complete(row, nodes)]:
         logger.warning("Model %s has %d incomplete nodes, among them node %d", name, len(incomplete), min(incomplete))
-    return TreeModel(spark, name, inputs, tuple(_link_tree(root_id, nodes, inputs) for _, root_id in roots))
+    iterations = {iteration: [] for iteration in sorted({row.iteration for row in rows})}
+    for root_id in sorted(row.node_id for row in rows if row.is_root):
+        iterations[nodes[root_id].iteration].append(_link_tree(root_id, nodes, inputs))
+    return TreeModel(spark, name, inputs, iterations)
 
 
 def _is_complete(node: Row, nodes: Mapping[int, Row]) -> bool:
@@ -126,7 +126,7 @@ def _link_tree(root_id: int, nodes: Mapping[int, Row], inputs: Sequence[str]) ->
     return link(root_id, frozenset()), np.array(leaf_values)
 
 
-def _predictor(trees: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
+def _predictor(iterations: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
     """A function over Arrow batches. It is self-contained, so executors need not install this package."""
 
     def predict(*inputs: pa.Array) -> pa.Array:
@@ -143,12 +143,17 @@ def _predictor(trees: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
             reached = on_right + (values[index] <= threshold) * (on_left - on_right)
             if missing is None:
                 return reached
-            on_missing = on_left if missing is left else on_right if missing is right else leaves_reached(missing, number_type)
+            if missing is left or missing is right:
+                on_missing = on_left if missing is left else on_right
+            else:
+                on_missing = leaves_reached(missing, number_type)
             return reached + is_missing[index] * (on_missing - reached)
 
         log_odds, stages = np.zeros(len(values[0])), []
-        for root, leaf_values in trees.value:
-            log_odds = log_odds + leaf_values.take(leaves_reached(root, np.min_scalar_type(-len(leaf_values)).type))
+        for trees in iterations.value:
+            for root, leaf_values in trees:
+                narrowest = np.min_scalar_type(-len(leaf_values)).type
+                log_odds = log_odds + leaf_values.take(leaves_reached(root, narrowest))
             if by_iteration:
                 stages.append(log_odds)
         if by_iteration:

@@ -46,7 +46,8 @@ def receive_feed(journal: Journal, events: DataFrame) -> FeedDelivery:
         events = waiting.unionByName(events.where(is_new))
     feed, newest = concurrently(journal.spark, lambda: align_labels(events), lambda: newest_group(events))
     is_pending = F.col("group_num") == F.lit(newest)
-    return FeedDelivery(feed, is_new, is_pending, {PENDING_GROUP: events.where(is_pending), LABEL_PROBLEMS: feed.problems})
+    bookkeeping = {PENDING_GROUP: events.where(is_pending), LABEL_PROBLEMS: feed.problems}
+    return FeedDelivery(feed, is_new, is_pending, bookkeeping)
 
 
 def catch_up_with_feed(journal: Journal, feed: DataFrame, apply: Callable[[AlignedFeed], Tables]) -> None:

@@ -11,13 +11,12 @@ from answercast.operators import curves, items, metrics, sketches, trees
 from answercast.operators.skew import lookup
 from answercast.plans.run import Run
 from answercast.session import concurrently
-from answercast.settings import CHALLENGER, DEFAULTS, PRIMARY, Settings
+from answercast.settings import DEFAULTS, PRIMARY, Settings
 from answercast.sources.csv_files import read_by_position
 from answercast.sources.inputs import Data
 from answercast.sources.schemas import EVALUATION
 from answercast.sources.scratch import materialize
 
-_BOTH_MODELS = (PRIMARY.name, CHALLENGER.name)
 _UNCATALOGUED_PART = -1
 
 
@@ -49,7 +48,7 @@ def saved_model_importance(spark: SparkSession, data: Data, output: str | None =
 def backtest_predictors(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Both saved models against two baselines that know only how easy the question or its section is."""
     run = Run(spark, data, settings=settings)
-    predictors = {name: model.probability() for name, model in trees.load_models(run.inputs.model_nodes(), _BOTH_MODELS).items()}
+    predictors = {name: model.probability() for name, model in run.both_models.items()}
     for baseline in "question_accuracy", "part_accuracy":
         predictors[baseline] = F.when(F.col(baseline) == MISSING, 0.5).otherwise(F.col(baseline))
     figures = metrics.evaluate(metrics.stack_scores(run.labelled_cases, "predictor", predictors), ["predictor"])
@@ -61,9 +60,10 @@ def backtest_by_segment(spark: SparkSession, data: Data, settings: Settings = DE
     run = Run(spark, data, settings=settings)
     parts = items.fill_catalogue(run.inputs.catalogue()).select("content_id", "part_num")
     answered = F.col("answered")
+    history = F.when(answered == 0, "new").when(answered <= settings.recent_window, "short").otherwise("long")
     cases = lookup(run.labelled_cases, parts, "content_id").select(
         F.coalesce("part_num", F.lit(_UNCATALOGUED_PART)).alias("part_num"),
-        F.when(answered == 0, "new").when(answered <= settings.recent_window, "short").otherwise("long").alias("history"),
+        history.alias("history"),
         run.primary_model.probability().alias(PROBABILITY),
         LABEL,
     )
@@ -76,11 +76,14 @@ def calibration_table(spark: SparkSession, data: Data, settings: Settings = DEFA
     return metrics.calibration(run.labelled_cases.withColumn(PROBABILITY, run.primary_model.probability()), bins)
 
 
-def approx_model_auc(spark: SparkSession, data: Data, settings: Settings = DEFAULTS, error: float = 0.0008) -> DataFrame:
+def approx_model_auc(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, error: float = 0.0008
+) -> DataFrame:
     """Both saved models on the whole log: exact log-loss, and AUC within `error` without sorting the scores."""
     run = Run(spark, data, settings=settings)
-    models = trees.load_models(run.inputs.model_nodes(), _BOTH_MODELS)
-    scored = materialize(run.training_matrix.select(LABEL, *(model.probability().alias(name) for name, model in models.items())))
+    models = run.both_models
+    chances = (model.probability().alias(name) for name, model in models.items())
+    scored = materialize(run.training_matrix.select(LABEL, *chances))
     exact = scored.unpivot(LABEL, list(models), "model", PROBABILITY).groupBy("model").agg(
         F.count("*").alias("row_count"),
         F.sum(LABEL).alias("correct"),

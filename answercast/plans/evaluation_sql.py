@@ -65,7 +65,9 @@ SELECT unnest(['question_accuracy', 'part_accuracy']),
 FROM ({_CASES})
 """
 
-BACKTEST_PREDICTORS = f"SELECT predictor, row_count, logloss, auc FROM ({FIGURES.format(keys='predictor', cases=_PREDICTORS)})"
+BACKTEST_PREDICTORS = f"""
+SELECT predictor, row_count, logloss, auc FROM ({FIGURES.format(keys="predictor", cases=_PREDICTORS)})
+"""
 
 BACKTEST_BY_SEGMENT = FIGURES.format(
     keys="part_num, history",

@@ -13,7 +13,8 @@ paired AS (
     FROM groups WINDOW w AS (ORDER BY group_num)
 ),
 lists AS (
-    SELECT *, if(regexp_full_match(list_text, {INTEGER_LIST}), regexp_extract_all(list_text, '-?[0-9]+'), NULL) AS labels
+    SELECT *,
+           if(regexp_full_match(list_text, {INTEGER_LIST}), regexp_extract_all(list_text, '-?[0-9]+'), NULL) AS labels
     FROM paired
 ),
 elements AS (SELECT group_num, unnest(labels) AS element, generate_subscripts(labels, 1) AS place FROM lists),

@@ -32,7 +32,8 @@ def prior_question_history(spark: SparkSession, data: Data, settings: Settings =
 
 def score_history(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The user's lifetime and recent difficulty-adjusted score just before each answer, and its trend."""
-    answers = Run(spark, data, settings=settings).rated_answers.select("user_id", *LOG_ORDER, LABEL, "question_accuracy")
+    run = Run(spark, data, settings=settings)
+    answers = run.rated_answers.select("user_id", *LOG_ORDER, LABEL, "question_accuracy")
     rows = history.user_history(answers, [history.score], settings)
     return rows.select(*_KEY, "cum_avg_score", "recent_avg_score", "trend_avg_score")
 

@@ -40,7 +40,8 @@ WITH scored AS (SELECT *, answered_correctly - question_accuracy + 1 AS score FR
 summed AS (SELECT *, if(lag(score) OVER ({_BY_USER}) IS NULL, 0, sum(score) OVER ({_EARLIER})) AS total FROM scored)
 SELECT user_id, answered, row_id,
        coalesce(total / nullif(answered, 0), -99) AS cum_avg_score,
-       coalesce((total - lag(total, 15, 0) OVER ({_BY_USER})) / nullif(least(answered, 15), 0), -99) AS recent_avg_score,
+       coalesce((total - lag(total, 15, 0) OVER ({_BY_USER})) / nullif(least(answered, 15), 0), -99)
+           AS recent_avg_score,
        if(answered > 15, recent_avg_score - cum_avg_score, -99) AS trend_avg_score
 FROM summed
 """

@@ -15,7 +15,8 @@ WITH fields AS (
 ),
 typed AS (
     SELECT *, {_INTEGER_FIELDS},
-           if(regexp_full_match(f[9], '[0-9]+(\.[0-9]+)?'), try_cast(f[9] AS DOUBLE), NULL) AS prior_question_elapsed_time,
+           if(regexp_full_match(f[9], '[0-9]+(\.[0-9]+)?'), try_cast(f[9] AS DOUBLE), NULL)
+               AS prior_question_elapsed_time,
            CASE WHEN lower(f[10]) IN ('true', '1', '1.0') THEN 1
                 WHEN lower(f[10]) IN ('false', '0', '0.0') THEN 0 END::DOUBLE AS prior_question_had_explanation
     FROM fields
@@ -33,6 +34,10 @@ FROM typed
 
 GOOD_LINES = f"SELECT line_id, {', '.join(LOG.names)} FROM ({PARSED_LINES}) WHERE is_good"
 
+REJECTED_LINES = f"""
+SELECT line_id, file_name, line_no, line_text FROM ({PARSED_LINES}) WHERE line_no > 1 AND NOT is_good
+"""
+
 NEWEST_LINES = f"SELECT * FROM ({GOOD_LINES}) QUALIFY line_id = max(line_id) OVER (PARTITION BY row_id)"
 
 LOG_FILE_AUDIT = f"""

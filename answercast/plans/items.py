@@ -34,19 +34,25 @@ def item_tag_accuracy(spark: SparkSession, data: Data, settings: Settings = DEFA
     return items.question_tag_accuracy(Run(spark, data, settings=settings).question_counts, settings)
 
 
-def item_features(spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def item_features(
+    spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the question feature table as `item_features`, and return it as read back."""
     return Run(spark, data, output, settings).item_features
 
 
-def enrich_with_items(spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def enrich_with_items(
+    spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every answer with the ten features of the saved question table; null for an unknown question."""
     run = Run(spark, data, output, settings)
     enriched = items.with_item_features(run.answers, run.item_features)
     return enriched.select("row_id", "user_id", "content_id", LABEL, *ITEM_FEATURES)
 
 
-def refresh_item_features(spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def refresh_item_features(
+    spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the feed's new labels to the stored question feature table.
 
     Only the first run on an `output` folder reads the log. Later runs start from the table's own
@@ -86,7 +92,9 @@ def leave_user_out_accuracy(spark: SparkSession, data: Data, settings: Settings
     return priors.leave_user_out(run.answers, run.question_counts, settings).drop(*items.COUNTS)
 
 
-def prior_strength_sweep(spark: SparkSession, data: Data, strengths: Sequence[int] = (1, 2, 5, 10, 20, 50, 100)) -> DataFrame:
+def prior_strength_sweep(
+    spark: SparkSession, data: Data, strengths: Sequence[int] = (1, 2, 5, 10, 20, 50, 100)
+) -> DataFrame:
     """How well each strength of smoothing predicts the answers of a user it has not seen."""
     run = Run(spark, data)
     return priors.prior_strength_sweep(run.answers, run.question_counts, strengths)

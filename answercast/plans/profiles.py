@@ -22,7 +22,9 @@ def feature_drift(spark: SparkSession, data: Data, settings: Settings = DEFAULTS
     return training.unionByName(scoring)
 
 
-def training_scoring_skew(spark: SparkSession, data: Data, settings: Settings = DEFAULTS, tolerance: float = 1e-4) -> DataFrame:
+def training_scoring_skew(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, tolerance: float = 1e-4
+) -> DataFrame:
     """Where training and scoring give a user feature different values for one and the same history."""
     return profiles.training_scoring_skew(Run(spark, data, settings=settings).rated_answers, tolerance, settings)
 
@@ -32,14 +34,18 @@ def recent_window_sweep(spark: SparkSession, data: Data, sizes: Sequence[int] =
     return profiles.recent_window_sweep(Inputs(spark, data).answers(), sizes)
 
 
-def approx_feature_auc(spark: SparkSession, data: Data, settings: Settings = DEFAULTS, error: float = 0.004) -> DataFrame:
+def approx_feature_auc(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, error: float = 0.004
+) -> DataFrame:
     """How well each feature alone separates correct from wrong answers, on the rows where it is defined."""
     matrix = profiles.missing_as_null(Run(spark, data, settings=settings).training_matrix)
     areas = sketches.approx_auc(matrix, FEATURES, error).withColumnRenamed("name", "feature_name")
     return metrics.for_every(areas, ["feature_name"], zip(FEATURES))
 
 
-def approx_feature_quantiles(spark: SparkSession, data: Data, settings: Settings = DEFAULTS, error: float = 0.0015) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, error: float = 0.0015
+) -> DataFrame:
     """The percentiles 1 to 99 of each feature's defined values, as cut points for histograms."""
     matrix = profiles.missing_as_null(Run(spark, data, settings=settings).training_matrix)
     cuts = sketches.approx_percentiles(matrix, FEATURES, range(1, 100), error)

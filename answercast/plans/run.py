@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from answercast.columns import LABEL
 from answercast.operators import history, items, scoring
 from answercast.operators.feed import AlignedFeed, align_labels
-from answercast.operators.trees import TreeModel, load_model
+from answercast.operators.trees import TreeModel, load_model, load_models
 from answercast.operators.upserts import LABEL_PROBLEMS
 from answercast.session import concurrently
-from answercast.settings import DEFAULTS, PRIMARY, Settings
+from answercast.settings import DEFAULTS, MODEL_NAMES, PRIMARY, Settings
 from answercast.sources.inputs import Data, Inputs
 from answercast.sources.journal import Journal, KeyedTable
 from answercast.sources.outputs import Outputs
@@ -88,6 +88,11 @@ class Run:
         """The saved model that scores the feed."""
         return load_model(self.inputs.model_nodes(), PRIMARY.name)
 
+    @cached_property
+    def both_models(self) -> dict[str, TreeModel]:
+        """The saved primary and challenger models, by name."""
+        return load_models(self.inputs.model_nodes(), MODEL_NAMES)
+
     @cached_property
     def stored_state(self) -> KeyedTable:
         """The user state in the journal, which begins as a copy of the saved state."""

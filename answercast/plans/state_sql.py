@@ -1,8 +1,8 @@
 """The user state jobs at their default settings, in DuckDB SQL over the input tables."""
 
+from answercast.operators.state import LIST_COLUMNS, STATE_COLUMNS
 from answercast.plans.feed_sql import FEED_QUESTIONS
 from answercast.plans.items_sql import RATED_ANSWERS, RATED_FEED_ANSWERS
-from answercast.sources.schemas import USER_STATE
 
 # The state columns as aggregates over answers: `{all}` follows each total and `{recent}` closes each list.
 STATE_OF_ANSWERS = """
@@ -19,14 +19,13 @@ coalesce(list(coalesce(prior_question_had_explanation, 0) {recent}, [])[-15:]
     AS recent_history_prior_question_had_explanation
 """
 
-_NAMES = USER_STATE.names[1:]
 _MERGED = ", ".join(
     f"(coalesce(earlier.{name}, []) || coalesce(later.{name}, []))[-15:] AS {name}"
-    if name.startswith("recent_history_")
+    if name in LIST_COLUMNS
     else f"coalesce(earlier.{name}, 0) + coalesce(later.{name}, 0) AS {name}"
-    for name in _NAMES
+    for name in STATE_COLUMNS
 )
-_OR_BLANK = ", ".join(f"coalesce({name}, {'[]' if name.startswith('recent_history_') else 0}) AS {name}" for name in _NAMES)
+_OR_BLANK = ", ".join(f"coalesce({name}, {[] if name in LIST_COLUMNS else 0}) AS {name}" for name in STATE_COLUMNS)
 
 SAVED_STATE = """
 SELECT user_id, answered, correct,

@@ -30,8 +30,10 @@ def approx_history_lengths(
     spark: SparkSession, data: Data, percents: Sequence[int] = (10, 25, 50, 75, 90, 95, 99), error: float = 0.002
 ) -> DataFrame:
     """Percentiles of the number of answers per user, for choosing the per-user caps."""
-    lengths = sketches.approx_percentiles(splits.count_users(Inputs(spark, data).answers()), ["answered"], percents, error)
-    return lengths.select("pct", F.col("row_count").alias("user_count"), F.round("value").cast("bigint").alias("history_length"))
+    counts = splits.count_users(Inputs(spark, data).answers())
+    lengths = sketches.approx_percentiles(counts, ["answered"], percents, error)
+    length = F.round("value").cast("bigint")
+    return lengths.select("pct", F.col("row_count").alias("user_count"), length.alias("history_length"))
 
 
 def approx_power_users(spark: SparkSession, data: Data, share: float = 0.002) -> DataFrame:

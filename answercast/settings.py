@@ -1,6 +1,6 @@
 """Everything that changes a result, with the values the service runs on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,20 @@ class Boosting:
     min_leaf_rows: int = 200
     max_bins: int = 64
     seed: int = 11
+    # What its importance report measures: "split_count" or "gain_share".
+    importance: str = "split_count"
+
+    def limited_to(self, iterations: int | None) -> "Boosting":
+        """These settings with another limit on iterations, if one is given."""
+        return replace(self, max_iterations=iterations) if iterations else self
 
 
 DEFAULTS = Settings()
+
 PRIMARY = Boosting("primary", max_depth=20, max_leaves=600)
-CHALLENGER = Boosting("challenger", max_depth=10, routes_missing=True)
+CHALLENGER = Boosting("challenger", max_depth=10, routes_missing=True, importance="gain_share")
+MODELS = (PRIMARY, CHALLENGER)
+MODEL_NAMES = tuple(model.name for model in MODELS)
+
+# Enough iterations to compare settings, at a fraction of the cost of a full fit.
+TRIAL_ITERATIONS = 20

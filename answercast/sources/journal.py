@@ -41,10 +41,12 @@ class Journal:
         if any(commit.partition("-")[2] == label for commit in self._commits):
             logger.info("Skipping %s, which %s already holds", label, self.folder)
             return
-        commit = f"{len(self._commits):08d}-{label}"
-        with scratch_scope(self.spark), files.publishing(self.spark, posixpath.join(self.folder, commit)) as staging:
-            writes = [partial(rows.write.parquet, posixpath.join(staging, name)) for name, rows in build().items()]
-            concurrently(self.spark, *writes)
+        with scratch_scope(self.spark):
+            tables = build()
+            commit = f"{len(self._commits):08d}-{label}"
+            with files.publishing(self.spark, posixpath.join(self.folder, commit)) as staging:
+                writes = (partial(rows.write.parquet, posixpath.join(staging, name)) for name, rows in tables.items())
+                concurrently(self.spark, *writes)
         self._commits.append(commit)
 
     def appended(self, name: str) -> DataFrame:

@@ -49,6 +49,7 @@ class LogStateStream(StreamJob):
     """Builds user state from the log. Recent answers keep their times, so a late one finds its place."""
 
     schema = schemas.LOG
+    items: DataFrame
 
     def prepare(self) -> None:
         self.items = self.run.item_features

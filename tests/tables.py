@@ -13,14 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from answercast.columns import ELAPSED, EXPLAINED, LABEL, LABEL_LIST
-from answercast.operators.skew import local_table
+from answercast.operators.tables import local_table
 from answercast.sources import schemas
 
 GUEST = 5_000_000_001
 
 
 def table(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple]) -> DataFrame:
-    return local_table(spark, list(rows), StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return local_table(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -89,7 +89,7 @@ def _log(chance: random.Random) -> list[dict]:
 
 def _catalogue() -> list[dict]:
     tags = ["1 2", None, "", "0", "2 2", "1  3", "3 ", "01 1", "é É e", "2 3 4"]
-    questions = [{"question_id": number, "part_num": number % 4 or None, "tags": text} for number, text in enumerate(tags)]
+    questions = [{"question_id": key, "part_num": key % 4 or None, "tags": text} for key, text in enumerate(tags)]
     return [*questions, {"question_id": 2**33, "part_num": 7, "tags": "unused 1"}]
 
 
@@ -135,13 +135,15 @@ def _summary(chance: random.Random, user: int) -> dict:
 
 
 def _uploads(chance: random.Random, log: list[dict]) -> list[dict]:
-    manglers = [str, str, str, "{}\r".format, " {} ".format, str.upper, "{},x".format, lambda line: line[:9], "+{}".format]
+    harmless = [str, str, str, "{}\r".format, " {} ".format, str.upper]
+    manglers = [*harmless, "{},x".format, lambda line: line[:9], "+{}".format]
     lines, line_ids = [], count(1, 7)
     for name, size in ("a.csv", 60), ("A.csv", 40), ("header only.csv", 0):
         texts = ["1,0,1,1,0,0,0,1,,"]
         for _ in range(size):
             event = {**_event(chance), "row_id": chance.choice([chance.choice(log)["row_id"], 7, 2**41 + len(texts)])}
-            fields = (chance.choice(["", "nan"]) if event[column] is None else event[column] for column in schemas.LOG.names)
+            values = (event[column] for column in schemas.LOG.names)
+            fields = (chance.choice(["", "nan"]) if value is None else value for value in values)
             texts.append(chance.choice(manglers)(",".join(map(str, fields))))
         for number, text in enumerate(texts, start=1):
             lines.append({"line_id": next(line_ids), "file_name": name, "line_no": number, "line_text": text})
@@ -149,7 +151,13 @@ def _uploads(chance: random.Random, log: list[dict]) -> list[dict]:
 
 
 def _models(chance: random.Random) -> list[dict]:
-    splits = {"question_accuracy": 0.5701, "answered": 15.0, "trend_accuracy": 0.0123, "recent_avg_score": 1.0171, ELAPSED: 1600.0}
+    splits = {
+        "question_accuracy": 0.5701,
+        "answered": 15.0,
+        "trend_accuracy": 0.0123,
+        "recent_avg_score": 1.0171,
+        ELAPSED: 1600.0,
+    }
     nodes, node_ids = [], count(1)
 
     def grow(model: str, iteration: int, depth: int) -> int:

@@ -1,7 +1,6 @@
 """Iterative fits reach their optimum, and sketches stay within their stated error."""
 
 import math
-import random
 
 import numpy as np
 import pytest
@@ -19,7 +18,8 @@ def log_likelihood(counts, alpha, beta):
     def log_beta(a, b):
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
-    return sum(log_beta(correct + alpha, answered - correct + beta) - log_beta(alpha, beta) for answered, correct in counts)
+    posteriors = (log_beta(correct + alpha, answered - correct + beta) for answered, correct in counts)
+    return sum(posterior - log_beta(alpha, beta) for posterior in posteriors)
 
 
 def assert_is_maximum(counts, fit):
@@ -43,7 +43,7 @@ def ridge_solution(answers, penalty):
     labels, weights = np.array([row[2:] for row in answers], dtype=float).T
     mean, weighted = np.average(labels, weights=weights), design.T * weights
     effects = np.linalg.solve(weighted @ design + penalty * np.eye(len(entities)), weighted @ (labels - mean))
-    return {entity: (count, mean + effect) for entity, count, effect in zip(entities, weighted.sum(1), effects, strict=True)}
+    return dict(zip(entities, zip(weighted.sum(axis=1), mean + effects, strict=True), strict=True))
 
 
 def assert_effects(fit, expected):
@@ -53,12 +53,20 @@ def assert_effects(fit, expected):
 
 def test_beta_prior_of_the_log(spark, small_data):
     counted = run_sql(f"FROM ({items_sql.COUNTED_QUESTIONS}) WHERE answered > 0", small_data).to_pylist()
-    assert_is_maximum([(row["answered"], row[LABEL]) for row in counted], items.fit_beta_prior(spark, small_data).first())
+    counts = [(row["answered"], row[LABEL]) for row in counted]
+    assert_is_maximum(counts, items.fit_beta_prior(spark, small_data).first())
 
 
 @pytest.mark.parametrize(
     "counts",
-    [[(100, 70)] * 20, [(5, 5)] * 9, [(9, 0), (9, 9), (7, 7)], [(1, 1), (1, 1), (1, 0)], [(10**7, 10**6), (50, 40), (9, 3)], []],
+    [
+        [(100, 70)] * 20,
+        [(5, 5)] * 9,
+        [(9, 0), (9, 9), (7, 7)],
+        [(1, 1), (1, 1), (1, 0)],
+        [(10**7, 10**6), (50, 40), (9, 3)],
+        [],
+    ],
     ids=["all alike", "all correct", "all or nothing", "single answers", "one popular", "no answers"],
 )
 def test_beta_prior_at_the_edges(spark, counts):
@@ -66,7 +74,7 @@ def test_beta_prior_at_the_edges(spark, counts):
 
 
 def test_ability_and_ease_of_the_log(spark, odd_data):
-    known = f"SELECT user_id, content_id, {LABEL}, 1 FROM ({items_sql.RATED_ANSWERS}) WHERE question_accuracy IS NOT NULL"
+    known = f"SELECT user_id, content_id, {LABEL}, 1 FROM ({items_sql.RATED_ANSWERS}) WHERE question_accuracy NOTNULL"
     answers = [tuple(row.values()) for row in run_sql(known, odd_data).to_pylist()]
     assert_effects(items.fit_ability_and_ease(spark, odd_data), ridge_solution(answers, 20))
 
@@ -99,7 +107,8 @@ def test_approximate_auc_with_ties_and_a_rare_label(spark):
 
 
 def test_heavy_users_among_many_light_ones(spark):
-    answers = spark.range(0, 50_000, numPartitions=6).selectExpr("if(id % 500 = 0, -1, if(id % 3 = 0, -2, id)) AS user_id")
+    user = "if(id % 500 = 0, -1, if(id % 3 = 0, -2, id)) AS user_id"
+    answers = spark.range(0, 50_000, numPartitions=6).selectExpr(user)
     assert rows_of(sketches.heavy_users(answers, 0.002)) == [(-2, 16_633, 50_000), (-1, 100, 50_000)]
 
 
@@ -108,8 +117,15 @@ def test_user_counts_beyond_the_exact_range_ignore_repeats(spark):
     catalogue = table(spark, "content_id bigint, part_num int, tags string", [(0, 1, "a a"), (1, 1, "a b")])
     counts = {(kind, name): count for kind, name, count in approx_user_counts(answers, catalogue).collect()}
     of_one, of_both = pytest.approx(30_000, rel=0.05), pytest.approx(40_000, rel=0.05)
-    assert counts == {("question", "0"): of_one, ("question", "1"): of_one, ("part", "1"): of_both, ("tag", "a"): of_both, ("tag", "b"): of_one}
-    assert_same_rows(approx_user_counts(answers.union(answers).repartition(3), catalogue), approx_user_counts(answers, catalogue))
+    assert counts == {
+        ("question", "0"): of_one,
+        ("question", "1"): of_one,
+        ("part", "1"): of_both,
+        ("tag", "a"): of_both,
+        ("tag", "b"): of_one,
+    }
+    repeated = answers.union(answers).repartition(3)
+    assert_same_rows(approx_user_counts(repeated, catalogue), approx_user_counts(answers, catalogue))
 
 
 def test_users_per_item_are_exact_while_few(spark, odd_data):

@@ -68,7 +68,8 @@ IN_SCORING = IN_TRAINING | {
 @pytest.fixture
 def answers(spark):
     schema = f"row_id bigint, user_id bigint, days bigint, question_accuracy double, {LABEL} int, {ELAPSED} double"
-    return table(spark, schema, ANSWERS).withColumns({"timestamp_ms": F.col("days") * MS_PER_DAY, EXPLAINED: F.lit(1.0)})
+    derived = {"timestamp_ms": F.col("days") * MS_PER_DAY, EXPLAINED: F.lit(1.0)}
+    return table(spark, schema, ANSWERS).withColumns(derived)
 
 
 def assert_features(rows, expected):
@@ -76,7 +77,8 @@ def assert_features(rows, expected):
 
 
 def test_question_features(spark):
-    catalogue = table(spark, "content_id int, part_num int, tags string", [(1, 1, "0 7"), (2, 1, "7"), (3, 2, None), (4, 2, "9")])
+    questions = [(1, 1, "0 7"), (2, 1, "7"), (3, 2, None), (4, 2, "9")]
+    catalogue = table(spark, "content_id int, part_num int, tags string", questions)
     outcomes = [(1, 1), (1, 1), (2, 0), (2, 0), (3, 1), (3, 1), (3, 1), (3, 0), (404, 1)]
     counted = items.question_counts(table(spark, f"content_id int, {LABEL} int", outcomes), catalogue)
     accuracies = (f"{level}_accuracy" for level in ("question", "part", "min_tag", "avg_tag", "max_tag"))
@@ -116,12 +118,14 @@ def test_state_of_a_history(answers):
 
 @pytest.mark.parametrize("cut", [0, 1, 5, 9, 99])
 def test_merging_the_pieces_of_a_history_gives_the_whole(answers, cut):
-    pieces = (state.build_state(answers.where(part), LOG_ORDER, SETTINGS) for part in (f"row_id < {cut}", f"row_id >= {cut}"))
+    is_early = F.col("row_id") < cut
+    pieces = (state.build_state(answers.where(part), LOG_ORDER, SETTINGS) for part in (is_early, ~is_early))
     assert_same_rows(state.merge_state(*pieces, SETTINGS), state.build_state(answers, LOG_ORDER, SETTINGS))
 
 
 def test_interleaved_summaries_combine_to_the_whole(answers):
-    halves = (state.summarise(answers.where(f"row_id % 2 = {half}"), ["user_id"], LOG_ORDER, SETTINGS) for half in (1, 0))
+    is_odd = F.col("row_id") % 2 == 1
+    halves = (state.summarise(answers.where(half), ["user_id"], LOG_ORDER, SETTINGS) for half in (is_odd, ~is_odd))
     combined = state.state_of_summary(state.combine_summaries(*halves, SETTINGS))
     assert_same_rows(combined, state.build_state(answers, LOG_ORDER, SETTINGS))
 
@@ -133,7 +137,9 @@ def test_missing_columns_are_named(answers):
         features_from_state(answers)
 
 
-@pytest.mark.parametrize("wrong", [{"recent_window": 0}, {"prior_wrong": 0}, {"validation_share": 2}, {"train_cap": -1}])
+@pytest.mark.parametrize(
+    "wrong", [{"recent_window": 0}, {"prior_wrong": 0}, {"validation_share": 2}, {"train_cap": -1}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)

@@ -48,7 +48,8 @@ def test_each_list_gets_its_verdict(spark):
     for group, text in enumerate(["[1, 1]", *(text for text, _ in verdicts)]):
         events += [(2 * group, group, 1, QUESTION, text), (2 * group + 1, group, 1, LECTURE, "[1, -1]")]
     feed = align_labels(feed_table(spark, events))
-    assert rows_of(feed.groups, "group_num", "status") == list(enumerate([*(status for _, status in verdicts), "pending"]))
+    statuses = [*(status for _, status in verdicts), "pending"]
+    assert rows_of(feed.groups, "group_num", "status") == list(enumerate(statuses))
     assert rows_of(feed.problems, "group_num") == list(zip(range(2, 9)))
     assert rows_of(feed.labelled, "row_id", LABEL, "label_group_num") == [(0, 1, 1), (2, 0, 2)]
 

@@ -27,7 +27,8 @@ def test_integers_are_ascii_and_fit_their_type(spark):
 
 
 def test_durations(spark):
-    check(spark, text.parse_duration, [("12", 12.0), ("0.50", 0.5), ("1.", None), (".5", None), ("-1", None), ("1e3", None)])
+    bad = ["1.", ".5", "-1", "1e3"]
+    check(spark, text.parse_duration, [("12", 12.0), ("0.50", 0.5), *((value, None) for value in bad)])
 
 
 def test_integer_lists_are_whole_or_null(spark):

@@ -80,6 +80,12 @@ def test_a_tree_with_hundreds_of_leaves(spark):
     assert log_odds(spark, model_of(spark, *nodes), map(float, range(600))) == pytest.approx(np.arange(600) / 100)
 
 
+def test_iterations_may_have_gaps_and_several_trees(spark):
+    model = model_of(spark, leaf(10, 5, 1.0), leaf(20, 2, -2.0), leaf(30, 5, 1.0))
+    curve = curves.loss_curve(table(spark, f"{LABEL} int", [(1,)]), model)
+    assert rows_of(curve, "iteration", "logloss") == [(2, pytest.approx(2.126928)), (5, pytest.approx(math.log(2)))]
+
+
 def test_probabilities_never_reach_zero_or_one(spark):
     for value in -900.0, 900.0:
         assert 0 < spark.range(1).select(model_of(spark, leaf(10, 1, value)).probability()).first()[0] < 1
@@ -94,8 +100,6 @@ def test_an_incomplete_branch_adds_nothing_and_is_reported(spark, caplog):
 def test_unusable_models_are_refused(spark):
     with pytest.raises(ValueError, match="own descendant"):
         model_of(spark, split(10, 1, "x", 2.0, 10, 10))
-    with pytest.raises(ValueError, match="one root"):
-        model_of(spark, leaf(10, 2, 1.0))
     with pytest.raises(ValueError, match="no model named m"):
         model_of(spark)
 
@@ -130,7 +134,7 @@ def test_fitting_stops_when_validation_stalls_and_saves_the_best(spark, planted,
     run = trees.load_model(boosting.read_nodes(spark, str(tmp_path), discarded=True), "small")
     losses = [loss for _, loss in rows_of(curves.loss_curve(planted[1], run), "iteration", "logloss")]
     assert fitted.best_iteration == np.argmin(losses) + 1 == len(losses) - 2
-    assert len(trees.load_model(boosting.read_nodes(spark, str(tmp_path)), "small").trees) == fitted.best_iteration
+    assert len(trees.load_model(boosting.read_nodes(spark, str(tmp_path)), "small").iterations) == fitted.best_iteration
     assert rows_of(spark.read.parquet(str(tmp_path / "features"))) == [(1, "x"), (2, "noise")]
 
 
@@ -175,7 +179,8 @@ def test_a_curve_without_cases_has_null_figures(spark, planted):
 def test_stopping_ignores_ties_and_whatever_comes_after_the_stop(spark):
     losses = {"late": [5, 4, 4, 6, 1], "never": [5, 6, 4, 3, 3], "null": [None] * 5}
     rows = [(name, index + 1, loss, loss) for name, curve in losses.items() for index, loss in enumerate(curve)]
-    stops = curves.stopping_points(table(spark, "model string, iteration int, logloss int, auc int", rows), ["logloss", "auc"], 2)
+    curve = table(spark, "model string, iteration int, logloss int, auc int", rows)
+    stops = curves.stopping_points(curve, ["logloss", "auc"], patience=2)
     assert rows_of(stops.where("metric = 'logloss'").drop("metric")) == [
         ("late", 2, 4, 4, True),
         ("never", 4, 3, 5, False),

@@ -58,5 +58,5 @@ def test_a_merge_that_stops_halfway_through_its_commit(spark, odd_data, tmp_path
             ingest.merge_log_uploads(spark, odd_data, tmp_path)
     for _ in range(2):
         assert_same_rows(ingest.merge_log_uploads(spark, odd_data, tmp_path), run_sql(ingest_sql.MERGED_LOG, odd_data))
-    rejected = run_sql(f"SELECT line_id, line_text FROM ({ingest_sql.PARSED_LINES}) WHERE line_no > 1 AND NOT is_good", odd_data)
-    assert_same_rows(Journal(spark, str(tmp_path / "journal")).appended("quarantine").select("line_id", "line_text"), rejected)
+    quarantine = Journal(spark, str(tmp_path / "journal")).appended("quarantine")
+    assert_same_rows(quarantine.drop("reason"), run_sql(ingest_sql.REJECTED_LINES, odd_data))

@@ -32,9 +32,9 @@ def by_brute_force(events, steps_over_all):
         for index, row in enumerate(ordered):
             history = [value for _, _, value, counts in ordered[:index] if counts or steps_over_all]
             before = [value for value in history if value is not None]
-            recent = tuple(value for value in history[-5:] if value is not None)
-            lag = history[-3] if len(history) >= 3 else None
-            expected.append((*row, index, len(ordered) - index, sum(before), max(before, default=None), lag, sum(recent), recent))
+            lag, recent = history[-3] if len(history) >= 3 else None, tuple(history[-5:])
+            totals = sum(before), max(before, default=None)
+            expected.append((*row, index, len(ordered) - index, *totals, lag, sum(filter(None, recent)), recent))
     return Counter(expected)
 
 
@@ -58,7 +58,8 @@ def test_timeline_equals_brute_force(spark, events, segment_rows, steps_over_all
 
 @pytest.mark.parametrize("hot_time", ["id", "cast(pow(1.0005, id) as bigint)", "7"], ids=["even", "bunched", "copies"])
 def test_no_segment_of_a_hot_key_is_large(spark, hot_time):
-    rows = spark.range(60_000).selectExpr("if(id < 20000, -1, id % 500) AS key", f"if(id < 20000, {hot_time}, id) AS time")
+    columns = "if(id < 20000, -1, id % 500) AS key", f"if(id < 20000, {hot_time}, id) AS time"
+    rows = spark.range(60_000).selectExpr(*columns)
     with session_options(spark, {SEGMENT_ROWS_OPTION: 1000}):
         segments = skew.split_into_segments(rows, ["key"], ["time"])
     sizes = segments.rows.groupBy("key", SEGMENT).count().collect()

@@ -59,7 +59,8 @@ def test_a_bad_value_in_a_trusted_export_fails(spark, tmp_path, line):
 def test_the_feed_is_typed(spark, tmp_path):
     lines = [",".join(schemas.FEED.names), '1,1,,7,4,0,,,False,"[1, -1]"', '2,1,5,7,4,1,3,2.5,,"[1, "']
     feed = ingest.ingest_scoring_events(spark, Locations(feed=csv_file(tmp_path, "\n".join(lines))))
-    assert rows_of(feed, "row_id", "timestamp_ms", EXPLAINED, LABEL_LIST) == [(1, None, 0.0, [1, -1]), (2, 5, None, None)]
+    typed = rows_of(feed, "row_id", "timestamp_ms", EXPLAINED, LABEL_LIST)
+    assert typed == [(1, None, 0.0, [1, -1]), (2, 5, None, None)]
 
 
 def test_missing_input_columns_are_named(spark, odd_data, tmp_path):
@@ -84,7 +85,7 @@ def test_each_delivered_line_gets_its_verdict(spark):
         ("1,2,3,4,0,5,2147483648,1,,", "bad_value"),
         ("1,2,3,4,0,5,2,1,12 s,", "bad_value"),
     ]
-    delivered = table(spark, schemas.UPLOADS, [(number, "f", number, text) for number, (text, _) in enumerate(lines, 1)])
+    delivered = table(spark, schemas.UPLOADS, [(place, "f", place, text) for place, (text, _) in enumerate(lines, 1)])
     parsed = uploads.parse_once(delivered)
     assert [verdict for _, verdict in rows_of(parsed, "line_no", "verdict")] == [verdict for _, verdict in lines]
     assert [row[1:] for row in rows_of(uploads.rejected(parsed), "line_no", "line_text", "reason")] == lines[3:]

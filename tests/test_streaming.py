@@ -82,9 +82,10 @@ def test_feed_streams_equal_their_batch_twins(deliver, inputs, odd_data, job_typ
 
 
 def test_quality_runs_on_across_batches(deliver, inputs, odd_data):
-    job = run_in_instalments(deliver, feed.QualityStream, inputs.feed(), "false", "group_num < 3000", "group_num >= 3000")
+    instalments = "false", "group_num < 3000", "group_num >= 3000"
+    job = run_in_instalments(deliver, feed.QualityStream, inputs.feed(), *instalments)
     cases = run_sql(evaluation_sql.PRIMARY_CASES, odd_data).to_pandas()
-    cases["loss"] = [-math.log(p if label else 1 - p) for p, label in zip(cases.p, cases.answered_correctly, strict=True)]
+    cases["loss"] = -cases.p.where(cases.answered_correctly == 1, 1 - cases.p).map(math.log)
     expected = [
         (group, len(rows), rows.answered_correctly.sum(), rows.p.mean(), rows.loss.mean(), so_far.loss.mean())
         for group, rows in cases.groupby("group_num")
@@ -94,10 +95,11 @@ def test_quality_runs_on_across_batches(deliver, inputs, odd_data):
 
 
 def test_ingest_keeps_the_latest_line_even_if_it_is_read_first(deliver, inputs, odd_data):
-    job = run_in_instalments(deliver, log.IngestStream, inputs.uploads(), *(f"line_id % 3 = {part}" for part in range(3)))
+    instalments = (f"line_id % 3 = {part}" for part in range(3))
+    job = run_in_instalments(deliver, log.IngestStream, inputs.uploads(), *instalments)
     assert_same_rows(job.result(), run_sql(ingest_sql.NEWEST_LINES, odd_data))
-    rejected = run_sql(f"SELECT line_id FROM ({ingest_sql.PARSED_LINES}) WHERE line_no > 1 AND NOT is_good", odd_data)
-    assert_same_rows(job.run.journal.appended("quarantine").select("line_id"), rejected)
+    quarantine = job.run.journal.appended("quarantine")
+    assert_same_rows(quarantine.drop("reason"), run_sql(ingest_sql.REJECTED_LINES, odd_data))
 
 
 @pytest.mark.parametrize(
