@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from answercast.columns import ELAPSED, EXPLAINED, LABEL, LABEL_LIST, require_columns
 from answercast.functions.formulas import is_question
 from answercast.functions.text import integer_list_length, list_elements
-from answercast.operators.skew import lookup, membership, with_next
+from answercast.operators.skew import deal_out, lookup, membership, with_next
 from answercast.operators.timeline import Timeline
 from answercast.session import concurrently
 from answercast.sources.scratch import materialize
@@ -114,8 +114,8 @@ def _explode_lists(groups: DataFrame) -> DataFrame:
     """
     keys = "group_num", "label_group_num"
     chunks = F.regexp_extract_all("labels", F.lit(f"(?:[^,]++,?+){{1,{_LABELS_PER_CHUNK}}}+"), 0)
-    dealt = groups.where(F.col("status") == OK).select(*keys, F.posexplode(chunks).alias("chunk", "text"))
-    elements = dealt.repartition("group_num", "chunk").select(
+    chunked = groups.where(F.col("status") == OK).select(*keys, F.posexplode(chunks).alias("chunk", "text"))
+    elements = deal_out(chunked, "group_num", "chunk").select(
         *keys, "chunk", F.posexplode(list_elements(F.col("text"))).alias("offset", "element")
     )
     value = F.col("element").try_cast("int")

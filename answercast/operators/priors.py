@@ -68,7 +68,7 @@ def fit_beta_prior(questions: DataFrame) -> DataFrame:
     Each step is one aggregation, which sums the likelihood and its derivatives at several step lengths.
     """
     questions = materialize(questions.where(F.col("answered") > 0).select("answered", LABEL))
-    best = _maximise(materialize(_likelihood_terms(questions)))
+    best = _maximise(_Likelihood(questions))
     alpha, beta = np.exp(best.position).clip(*PRIOR_BOUNDS).tolist()
     fitted = {"alpha": F.lit(alpha), "beta": F.lit(beta), "log_likelihood": F.lit(best.likelihood)}
     return questions.agg(F.count("*").alias("question_count")).withColumns(fitted)
@@ -102,47 +102,50 @@ class _Candidate:
         return step / max(1.0, np.abs(step).max())
 
 
-def _maximise(terms: DataFrame) -> _Candidate:
+class _Likelihood:
+    """The log-likelihood as a table of weighted terms ln Γ(count + parameter), with equal terms pooled."""
+
+    def __init__(self, questions: DataFrame):
+        answered, correct = F.col("answered"), F.col(LABEL)
+        terms = []
+        for kind, (count, sign) in enumerate([(correct, 1), (answered - correct, 1), (answered, -1)]):
+            # The second term is the question's part of the normalising constant.
+            for value, weight in (count, sign), (F.lit(0), -sign):
+                terms.append(F.struct(F.lit(kind).alias("kind"), value.alias("count"), F.lit(weight).alias("weight")))
+        pooled = questions.select(F.inline(F.array(*terms))).groupBy("kind", "count")
+        self._terms = materialize(pooled.agg(F.sum("weight").alias("weight")))
+        argument = F.col("count") + F.col("offset")
+        self._sums = [F.sum(F.col("weight") * function(argument)) for function in (log_gamma, digamma, trigamma)]
+
+    def best_of(self, positions: np.ndarray) -> _Candidate:
+        """The likeliest of several points, each moved within bounds, by one aggregation."""
+        positions = positions.clip(*np.log(PRIOR_BOUNDS))
+        offsets = F.array(*(F.lit(row) for row in _TERMS @ np.exp(positions).T))
+        trials = self._terms.select("*", F.posexplode(offsets[F.col("kind")]).alias("candidate", "offset"))
+        sums = np.zeros((len(positions), len(_TERMS), len(self._sums)))
+        for candidate, kind, *values in trials.groupBy("candidate", "kind").agg(*self._sums).collect():
+            sums[candidate, kind] = values
+        winner = sums[:, :, 0].sum(axis=1).argmax()
+        values, slopes, curvatures = sums[winner].T
+        # The chain rule, from the three kinds of argument to the logarithms of the two parameters.
+        jacobian = _TERMS * np.exp(positions[winner])
+        gradient = jacobian.T @ slopes
+        hessian = jacobian.T @ np.diag(curvatures) @ jacobian + np.diag(gradient)
+        return _Candidate(positions[winner], float(values.sum()), gradient, hessian)
+
+
+def _maximise(likelihood: _Likelihood) -> _Candidate:
     axis = np.linspace(*np.log(PRIOR_BOUNDS), _STARTING_POINTS_PER_AXIS)
-    best = _best_of(terms, np.array(list(product(axis, axis))))
+    best = likelihood.best_of(np.array(list(product(axis, axis))))
     for _ in range(_MAX_NEWTON_STEPS):
         step = best.newton_step()
         if np.abs(step).max() < _SMALL_STEP:
             # This near the top, rounding hides any gain in likelihood, but each full step still
             # doubles the number of correct digits.
-            best = _best_of(terms, np.array([best.position + step]))
+            best = likelihood.best_of(np.array([best.position + step]))
             return replace(best, position=best.position + best.newton_step().clip(-_SMALL_STEP, _SMALL_STEP))
-        found = _best_of(terms, best.position + np.outer(_STEP_LENGTHS, step))
+        found = likelihood.best_of(best.position + np.outer(_STEP_LENGTHS, step))
         if found.likelihood <= best.likelihood:
             return best
         best = found
     raise ArithmeticError(f"the prior did not converge in {_MAX_NEWTON_STEPS} steps")
-
-
-def _likelihood_terms(questions: DataFrame) -> DataFrame:
-    """The log-likelihood as a weighted sum of ln Γ(count + parameter), with equal terms pooled."""
-    answered, correct = F.col("answered"), F.col(LABEL)
-    terms = []
-    for kind, (count, sign) in enumerate([(correct, 1), (answered - correct, 1), (answered, -1)]):
-        # The second term is the question's part of the normalising constant.
-        for value, weight in (count, sign), (F.lit(0), -sign):
-            terms.append(F.struct(F.lit(kind).alias("kind"), value.alias("count"), F.lit(weight).alias("weight")))
-    return questions.select(F.inline(F.array(*terms))).groupBy("kind", "count").agg(F.sum("weight").alias("weight"))
-
-
-def _best_of(terms: DataFrame, positions: np.ndarray) -> _Candidate:
-    positions = positions.clip(*np.log(PRIOR_BOUNDS))
-    offsets = F.array(*(F.lit(row) for row in _TERMS @ np.exp(positions).T))
-    trials = terms.select("*", F.posexplode(offsets[F.col("kind")]).alias("candidate", "offset"))
-    argument = F.col("count") + F.col("offset")
-    totals = (F.sum(F.col("weight") * function(argument)) for function in (log_gamma, digamma, trigamma))
-    sums = np.zeros((len(positions), len(_TERMS), 3))
-    for candidate, kind, *values in trials.groupBy("candidate", "kind").agg(*totals).collect():
-        sums[candidate, kind] = values
-    winner = sums[:, :, 0].sum(axis=1).argmax()
-    values, slopes, curvatures = sums[winner].T
-    # The chain rule, from the three kinds of argument to the logarithms of the two parameters.
-    jacobian = _TERMS * np.exp(positions[winner])
-    gradient = jacobian.T @ slopes
-    hessian = jacobian.T @ np.diag(curvatures) @ jacobian + np.diag(gradient)
-    return _Candidate(positions[winner], float(values.sum()), gradient, hessian)

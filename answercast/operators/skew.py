@@ -25,9 +25,10 @@ SEGMENT = "_segment"
 SEGMENT_ROWS_OPTION, DEFAULT_SEGMENT_ROWS = "spark.answercast.segmentRows", 25_000
 BROADCAST_ROWS_OPTION, DEFAULT_BROADCAST_ROWS = "spark.answercast.broadcastRows", 100_000
 
-# Segments grow beyond the configured size rather than exceed this number, which therefore
-# bounds everything that is collected or broadcast in this module.
+# Segments grow beyond the configured size rather than exceed about this number. That bounds the
+# cuts between them, which are all that this module collects; the limit leaves room for chance.
 MAX_SEGMENTS = 100_000
+_MAX_CUTS = 2 * MAX_SEGMENTS
 
 # Telling large keys from small ones takes a denser sample than cutting up a whole table does.
 _SAMPLES_PER_KEY_SEGMENT, _SAMPLES_PER_TABLE_SEGMENT = 32, 4
@@ -113,6 +114,11 @@ def membership(members: DataFrame, key: str) -> Callable[[DataFrame, str], DataF
     return lambda rows, flag: lookup(rows, many.withColumn(flag, F.lit(True)), key).fillna(False, [flag])
 
 
+def deal_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread rows over all cores before they are exploded. Adaptive execution would merge them while small."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 @lru_cache(maxsize=8)
 def _row_count(table: DataFrame) -> int:
     """A job often looks up in one table several times."""
@@ -135,7 +141,7 @@ def _cuts_of_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         # The sample tells how large the table is, and is thinned to match if segments must grow.
         thinned = sample.sample(fraction=smallest / segment_size(spark, sampled * smallest // step), seed=1)
         ranked = thinned.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*position)))
-        return ranked.where(F.col("_rank") % step == 0).drop("_rank").orderBy(*position).limit(MAX_SEGMENTS).collect()
+        return ranked.where(F.col("_rank") % step == 0).drop("_rank").orderBy(*position).limit(_MAX_CUTS).collect()
     finally:
         sample.unpersist()
 
@@ -146,7 +152,7 @@ def _cuts_of_table(rows: DataFrame, order: str) -> list[Row]:
     ranges = max(math.ceil(total / segment_size(spark, total)), spark.sparkContext.defaultParallelism)
     step = _SAMPLES_PER_TABLE_SEGMENT
     sample = rows.select(order).sample(fraction=min(1.0, ranges * step / max(total, 1)), seed=0)
-    return sample.orderBy(order).limit(MAX_SEGMENTS * step).collect()[step - 1 :: step]
+    return sample.orderBy(order).limit(_MAX_CUTS * step).collect()[step - 1 :: step]
 
 
 def _number_segments(rows: DataFrame, position: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
@@ -199,12 +205,12 @@ def _spread_copies(rows: DataFrame, position: Sequence[str], crowded: Sequence[R
     layout = schemas.schema(**{_POSITION: rows.select(*position).schema.toNullable()})
     positions = _broadcast_table(rows.sparkSession, [(cut,) for cut in crowded], layout)
     is_crowded = F.struct(*position) == F.col(_POSITION)
-    counted = rows.join(positions, is_crowded, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    crowds = rows.join(positions, is_crowded, "left_semi").groupBy(*rows.columns)
+    counted = materialize(crowds.agg(F.count("*").alias("_copies")))
     smallest_block = math.ceil(segment_size(rows.sparkSession, 0) / 4)
     block_rows = F.greatest(F.lit(smallest_block), F.ceil(F.col("_copies") / MAX_SEGMENTS))
     blocks = counted.withColumn(_COPY_BLOCK, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, block_rows)))
-    # The blocks are tiny until they are expanded, so adaptive execution must not merge them.
-    blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *position, _COPY_BLOCK)
+    blocks = deal_out(blocks, *position, _COPY_BLOCK)
     members = F.sequence(F.lit(1), F.least(block_rows, F.col("_copies") - F.col(_COPY_BLOCK)))
     copies = blocks.withColumn("_member", F.explode(members)).drop("_copies", "_member")
     return rows.join(positions, is_crowded, "left_anti").withColumn(_COPY_BLOCK, F.lit(0)).unionByName(copies)

@@ -69,8 +69,11 @@ def test_no_segment_of_a_hot_key_is_large(spark, hot_time):
     assert rows_of(segments.of_split_keys.select("key").distinct()) == [(-1,)]
 
 
-def test_segments_grow_instead_of_multiplying(spark):
-    assert 10**13 / skew.segment_size(spark, 10**13) <= skew.MAX_SEGMENTS
+def test_segments_grow_instead_of_multiplying(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SEGMENTS", 10)
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 100}):
+        segments = skew.split_into_segments(spark.range(50_000).withColumn("key", F.lit(1)), ["key"], ["id"])
+    assert 7 <= segments.rows.select(SEGMENT).distinct().count() <= 14
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 500])
