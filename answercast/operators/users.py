@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answercast.columns import LABEL
-from answercast.functions.formulas import adjusted_score, is_question, smoothed_accuracy
+from answercast.functions.formulas import is_question, smoothed_accuracy
 from answercast.operators import items
 from answercast.operators.skew import lookup, with_next
 from answercast.operators.timeline import Timeline
@@ -25,15 +25,20 @@ def activity(log: DataFrame) -> DataFrame:
 
 
 def tag_profile(answers: DataFrame, questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each user's smoothed accuracy and mean adjusted score per tag of the counted `questions`."""
-    rated = questions.withColumn("question_accuracy", smoothed_accuracy(F.col(LABEL), F.col("answered"), settings))
+    """Each user's smoothed accuracy and mean adjusted score per tag of the counted `questions`.
+
+    Answers are counted per user and question first, so a popular question's tags multiply its users, not its answers.
+    """
+    answered, correct = F.col("answered"), F.col(LABEL)
+    rated = questions.withColumn("question_accuracy", smoothed_accuracy(correct, answered, settings))
     bridge = materialize(items.explode_tags(rated).select("content_id", "tag", "question_accuracy"))
-    answered, correct = F.count("*"), F.sum(LABEL)
-    return lookup(answers, bridge, "content_id", "inner").groupBy("user_id", "tag").agg(
-        answered.alias("answered"),
-        correct.alias("correct"),
-        smoothed_accuracy(correct, answered, settings).alias("accuracy"),
-        F.avg(adjusted_score()).alias("avg_score"),
+    tagged = lookup(items.count_answers(answers, "user_id", "content_id"), bridge, "content_id", "inner")
+    expected = F.sum(answered * F.col("question_accuracy"))
+    return tagged.groupBy("user_id", "tag").agg(
+        F.sum(answered).alias("answered"),
+        F.sum(correct).alias("correct"),
+        smoothed_accuracy(F.sum(correct), F.sum(answered), settings).alias("accuracy"),
+        ((F.sum(correct) - expected) / F.sum(answered) + 1).alias("avg_score"),
     )
 
 
