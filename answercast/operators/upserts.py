@@ -84,8 +84,10 @@ def upsert_lines(log: KeyedTable, lines: DataFrame) -> Tables:
     """Load delivered lines into the stored log. An event keeps its latest version, whatever is read first."""
     parsed = uploads.parse_once(lines)
     events = uploads.accepted(parsed)
-    if (stored := log.rows_for(events)) is not None:
+    if (stored := log.versions()) is not None:
         # Only a version from a later line can win, a filter that lets the scan skip most of the log.
         earliest = events.agg(F.min("line_id")).first()[0]
-        events = events.unionByName(stored.where(F.col("line_id") > F.lit(earliest)))
+        delivered = events.select("row_id").distinct()
+        rivals = stored.where(F.col("line_id") > F.lit(earliest)).join(delivered, "row_id", "left_semi")
+        events = events.unionByName(rivals)
     return log.upsert(uploads.newest_versions(events)) | {QUARANTINE: uploads.rejected(parsed)}

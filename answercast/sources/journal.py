@@ -1,7 +1,7 @@
 """Parquet tables that change over time, kept as a series of write-once commits.
 
-    <folder>/00000000-start/user_state/
-    <folder>/00000001-batch-0/user_state_changes/
+    <folder>/00000000-saved-state/user_state-0/
+    <folder>/00000001-batch-0/user_state-1/
                               predictions/
 
 A commit appears through one rename, so the tables in it change together or not at all, and its
@@ -10,10 +10,10 @@ label lets a repeated delivery be recognised. A folder takes one writer at a tim
 
 import logging
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote
+from functools import cache, partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,74 +28,79 @@ _MAX_KEYS_IN_FILTER = 200
 
 
 class Journal:
-    """The commits in one folder."""
+    """The commits that a folder held when this object was made, and those made through it since."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._commits = files.children(spark, folder)
+        self._labels = {unquote(commit.partition("-")[2]) for commit in self._commits}
+        self._table_names = cache(partial(files.children, spark))
+
+    def has(self, label: str) -> bool:
+        """Whether a commit has this label."""
+        return label in self._labels
 
     def commit_once(self, label: str, build: Callable[[], Mapping[str, DataFrame]]) -> None:
         """Write the tables that `build` returns as the next commit, unless one has this label already."""
-        label = quote(label, safe="")
-        if any(commit.partition("-")[2] == label for commit in self._commits):
+        if self.has(label):
             logger.info("Skipping %s, which %s already holds", label, self.folder)
             return
         with scratch_scope(self.spark):
             tables = build()
-            commit = f"{len(self._commits):08d}-{label}"
+            number = int(self._commits[-1].partition("-")[0]) + 1 if self._commits else 0
+            commit = f"{number:08d}-{quote(label, safe='')}"
             with files.publishing(self.spark, posixpath.join(self.folder, commit)) as staging:
                 writes = (partial(rows.write.parquet, posixpath.join(staging, name)) for name, rows in tables.items())
                 concurrently(self.spark, *writes)
         self._commits.append(commit)
+        self._labels.add(label)
+        logger.info("Committed %s to %s", label, self.folder)
 
-    def appended(self, name: str) -> DataFrame:
-        """A table that commits add rows to: all of those rows."""
-        return self.spark.read.parquet(*files.in_subfolders(self.spark, self.folder, name))
+    def tables(self) -> Iterator[tuple[str, str]]:
+        """The name and path of everything that was committed, newest first."""
+        for commit in reversed(self._commits):
+            folder = posixpath.join(self.folder, commit)
+            for name in self._table_names(folder):
+                yield name, posixpath.join(folder, name)
 
-    def latest(self, name: str) -> DataFrame | None:
-        """A table that commits replace: its newest version, if it has one."""
-        for commit in self.newest_first():
-            if files.exists(self.spark, path := posixpath.join(commit, name)):
-                return self.spark.read.parquet(path)
-        return None
+    def appended(self, name: str) -> DataFrame | None:
+        """A table that commits add rows to: all of those rows, or None before the first."""
+        paths = [path for table, path in self.tables() if table == name]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def newest_first(self) -> list[str]:
-        """The folders of all commits."""
-        return [posixpath.join(self.folder, commit) for commit in reversed(self._commits)]
+    def latest(self, name: str) -> DataFrame | None:
+        """A table that commits replace: its newest version, or None before the first."""
+        return next((self.spark.read.parquet(path) for table, path in self.tables() if table == name), None)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A journal table with one row per key. An upsert writes only the rows that change.
 
-    After `max_upserts` of them the table is written whole again, which keeps reads short.
+    They form a layer, `<name>-<n>`, that overrides the `n` layers beneath it. When there are
+    `max_layers`, the top ones are merged; a large layer is rewritten only once those above outweigh it.
     """
 
     journal: Journal
     name: str
     key: str
-    max_upserts: int = 24
+    max_layers: int = 24
 
     def read(self) -> DataFrame | None:
         """The current rows, or None if the table was never written."""
-        whole, upserts = self._paths()
-        if whole is None:
-            return None
-        rows = self.journal.spark.read.parquet(whole)
-        if not upserts:
-            return rows
-        changes = self.journal.spark.read.schema(rows.schema).parquet(*upserts)
-        if len(upserts) > 1:
-            # Commit folders are numbered, so the greatest path is the newest version of a row.
-            newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path")
-            changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
-        return self._overlay(rows, changes)
+        layers = self._layers()
+        return self._newest_rows(layers) if layers else None
+
+    def versions(self) -> DataFrame | None:
+        """The current rows and some that they override: a plain scan, which any filter can prune."""
+        layers = self._layers()
+        return self.journal.spark.read.parquet(*layers) if layers else None
 
     def rows_for(self, others: DataFrame) -> DataFrame | None:
         """The current rows whose key occurs in `others`.
 
-        Files are sorted by key, so a small delivery's keys let the scan skip nearly all of them.
+        Files are sorted by key, so a small delivery's keys let the scan skip most of each.
         """
         if (rows := self.read()) is None:
             return None
@@ -107,21 +112,36 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:
         """What to commit so that `changes` replace the rows with their keys and add the others."""
-        whole, upserts = self._paths()
-        if whole is not None and len(upserts) < self.max_upserts:
-            return {f"{self.name}_changes": changes.sortWithinPartitions(self.key)}
-        rows = changes if whole is None else self._overlay(self.read(), changes)
-        return {self.name: rows.sortWithinPartitions(self.key)}
+        layers = self._layers()
+        kept = len(layers)
+        if kept >= self.max_layers:
+            sizes = [files.size(self.journal.spark, layer) for layer in layers]
+            kept = next((depth for depth, size in enumerate(sizes) if size <= sum(sizes[depth + 1 :])), kept - 1)
+            changes = self._overlay(self._newest_rows(layers[kept:]), changes)
+        return {f"{self.name}-{kept}": changes.sortWithinPartitions(self.key)}
+
+    def _layers(self) -> list[str]:
+        """The paths of the layers in use, from the bottom up."""
+        layers, wanted = [], None
+        for table, path in self.journal.tables():
+            name, _, depth = table.rpartition("-")
+            if name == self.name and wanted in (None, int(depth)):
+                layers.insert(0, path)
+                if (wanted := int(depth) - 1) < 0:
+                    break
+        return layers
+
+    def _newest_rows(self, layers: Sequence[str]) -> DataFrame:
+        bottom, *upper = layers
+        rows = self.journal.spark.read.parquet(bottom)
+        if not upper:
+            return rows
+        changes = self.journal.spark.read.schema(rows.schema).parquet(*upper)
+        if len(upper) > 1:
+            # Commit folders are numbered, so the greatest path is the newest version of a row.
+            newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path")
+            changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+        return self._overlay(rows, changes)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.key, "left_anti").select(*rows.columns).unionByName(changes)
-
-    def _paths(self) -> tuple[str | None, list[str]]:
-        """The newest whole copy, and the upserts since."""
-        spark, upserts = self.journal.spark, []
-        for commit in self.journal.newest_first():
-            if files.exists(spark, whole := posixpath.join(commit, self.name)):
-                return whole, upserts
-            if files.exists(spark, f"{whole}_changes"):
-                upserts.append(f"{whole}_changes")
-        return None, upserts

@@ -20,7 +20,7 @@ class IngestStream(StreamJob):
     def process(self, batch: DataFrame) -> Tables:
         return upsert_lines(self._log, batch)
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self._log.read()
 
     @property
@@ -41,7 +41,7 @@ class ItemFeatureStream(StreamJob):
         counted = items.catalogue_counts(self.run.inputs.catalogue(), batch, self.run.settings)
         return {"item_features": items.item_features(counted, self.run.settings)}
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.run.journal.latest("item_features")
 
 
@@ -61,8 +61,9 @@ class LogStateStream(StreamJob):
             summaries = state.combine_summaries(stored, summaries, self.run.settings)
         return self._summaries.upsert(summaries)
 
-    def result(self) -> DataFrame:
-        return state.state_of_summary(self._summaries.read())
+    def result(self) -> DataFrame | None:
+        summaries = self._summaries.read()
+        return None if summaries is None else state.state_of_summary(summaries)
 
     @property
     def _summaries(self) -> KeyedTable:

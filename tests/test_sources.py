@@ -1,5 +1,6 @@
 """Reading and writing tables. The file contents, broken lines included, are made up for the tests."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -100,16 +101,17 @@ def test_a_result_is_whole_or_absent_and_never_replaced(spark, tmp_path):
     assert outputs.table("numbers", lambda: pytest.fail("built twice")).count() == 3
 
 
-def test_a_keyed_table_through_upserts_and_compaction(spark, tmp_path):
+def test_a_keyed_table_rewrites_its_bulk_only_when_the_changes_outweigh_it(spark, tmp_path):
     expected = {}
-    for step, keys in enumerate([range(400), [1, 2], [2, 500], [3], [], [1]]):
-        stored = KeyedTable(Journal(spark, str(tmp_path)), "numbers", "key", max_upserts=2)
-        changes = table(spark, "step int, key int", [(step, key) for key in keys])
-        stored.journal.commit_once(f"step {step}/a*", lambda rows=stored.upsert(changes): rows)
-        stored.journal.commit_once(f"step {step}/a*", lambda: pytest.fail("committed twice"))
+    for step, keys in enumerate([range(5000), [1, 2], [2, 9999], [3], [], [1], range(2, 9000), [4], [5]]):
+        stored = KeyedTable(Journal(spark, str(tmp_path)), "numbers", "key", max_layers=3)
+        changes = table(spark, "step int, key int", [(step, key) for key in keys]).coalesce(1)
+        stored.journal.commit_once(f"step {step}/a*", partial(stored.upsert, changes))
+        Journal(spark, str(tmp_path)).commit_once(f"step {step}/a*", lambda: pytest.fail("committed twice"))
         expected |= dict.fromkeys(keys, step)
         assert rows_of(stored.read(), "key", "step") == sorted(expected.items())
-    assert len(list(tmp_path.glob("*/numbers"))) == 2
+        assert len({Path(file).parent for file in stored.versions().inputFiles()}) <= 3
+        assert len(list(tmp_path.glob("*/numbers-0"))) == (1 if step < 7 else 2)
     for count in 3, 300:
         assert stored.rows_for(table(spark, "key int", zip(range(count)))).count() == count
 

@@ -110,3 +110,10 @@ def test_ingest_keeps_the_latest_line_even_if_it_is_read_first(deliver, inputs,
 def test_log_streams_take_rows_in_any_order(deliver, inputs, odd_data, job_type, sql):
     job = run_in_instalments(deliver, job_type, inputs.log(), F.hash("row_id") < 0, F.hash("row_id") >= 0)
     assert_same_rows(job.result(), run_sql(sql, odd_data))
+
+
+def test_a_stream_refuses_to_continue_without_its_checkpoint(deliver, inputs):
+    job = deliver(log.IngestStream, inputs.uploads())
+    job.run.journal.commit_once("batch-0", lambda: job.process(inputs.uploads()))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.catch_up()
