@@ -83,7 +83,7 @@ def attach_state(events: DataFrame, state: DataFrame) -> DataFrame:
 def state_before(timeline: Timeline, window: int) -> dict[str, Column]:
     """The state that the earlier rows of a timeline add up to."""
     values = _tracked_values()
-    recent = timeline.recent_values(F.struct(*(value.alias(name) for name, value in values.items())), window)
+    recent = timeline.recent_rows(values, window)
     return {
         "answered": timeline.history_length,
         **{total: timeline.sum_before(values[name]) for name, total in _TRACKED.items()},

@@ -12,7 +12,9 @@ from answercast.operators.skew import SEGMENT, split_into_segments
 
 RECENT_ROWS = "recent_rows"
 
+# The totals from other segments, on a segment's opening row.
 _CARRIED = "_carried"
+# True on a segment's own rows, false on those it borrows, and null on its opening row.
 _IS_OWN = "_is_own"
 
 
@@ -52,8 +54,7 @@ class Timeline:
         self._running: dict[str, Column] = {}
         self._lag_inputs: dict[str, Column] = {}
         self._lagged: dict[str, Column] = {}
-        self._arrays: dict[str, Column] = {}
-        self._steps = self._running, self._lag_inputs, self._lagged, self._arrays
+        self._steps = self._running, self._lag_inputs, self._lagged
 
     @cached_property
     def index(self) -> Column:
@@ -98,11 +99,17 @@ class Timeline:
         running = self._add(self._running, F.coalesce(F.sum(self._in_history(value)).over(self._before), F.lit(0)))
         return [running - F.coalesce(earlier, F.lit(0)) for earlier in self._lags(running, counts)]
 
-    def recent_values(self, value: Column, count: int) -> Column:
-        """The values of the `count` rows before this one, oldest first."""
-        padded = F.array(*self._lags(value, range(count, 0, -1)))
-        padding = F.greatest(count - self.history_length, F.lit(0)).cast("int")
-        return self._add(self._arrays, F.slice(padded, padding + 1, count))
+    def recent_rows(self, fields: Mapping[str, Column], count: int) -> Column:
+        """These fields of the `count` rows before this one, as an array of structs, oldest first."""
+        self._lookback = max(self._lookback, count)
+        row = F.struct(*(value.alias(name) for name, value in fields.items()))
+        values = F.collect_list(F.when(F.isnotnull(_IS_OWN), self._in_history(row)))
+        if self._history is None:
+            return self._add(self._running, values.over(self._window.rowsBetween(-count, -1)))
+        # Each row of history gathers its predecessors, and every row then takes the latest such list.
+        history_together = self._window.orderBy(self._history, *self._order, _IS_OWN).rowsBetween(1 - count, 0)
+        gathered = self._add(self._running, self._in_history(values.over(history_together)))
+        return self._add(self._lagged, F.coalesce(F.last(gathered, ignorenulls=True).over(self._before), F.array()))
 
     def with_columns(self, columns: Mapping[str, Column]) -> DataFrame:
         """The rows, with `columns` added or replaced. Large keys are looked for straight away."""

@@ -49,7 +49,7 @@ def test_timeline_equals_brute_force(spark, events, segment_rows, steps_over_all
         "highest": timeline.max_before(value),
         "lagged": timeline.lag(value, 3),
         "recent_total": timeline.recent_sum(value, 5),
-        "recent": timeline.recent_values(value, 5),
+        "recent": timeline.recent_rows({"value": value}, 5)["value"],
     }
     with session_options(spark, {SEGMENT_ROWS_OPTION: segment_rows}):
         rows = timeline.with_columns(columns).collect()
