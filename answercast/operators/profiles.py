@@ -1,6 +1,6 @@
 """Checks on the features themselves: their distributions, and whether training and scoring agree."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,15 @@ def missing_as_null(matrix: DataFrame) -> DataFrame:
 
 def describe_features(matrix: DataFrame) -> DataFrame:
     """Per feature, how often it is undefined, and the range, mean and spread of its other values."""
-
-    def figures(name: str) -> dict[str, Column]:
-        value = F.col(name).cast("double")
-        return {
-            "row_count": F.count("*"),
-            "missing_rows": F.count("*") - F.count(value),
-            "min_value": F.min(value),
-            "mean_value": F.avg(value),
-            "max_value": F.max(value),
-            "std_value": F.stddev_pop(value),
-        }
-
-    return _per_feature(missing_as_null(matrix), FEATURES, figures)
+    value = F.nullif(F.col("value"), F.lit(MISSING))
+    figures = {
+        "missing_rows": F.count("*") - F.count(value),
+        "min_value": F.min(value),
+        "mean_value": F.avg(value),
+        "max_value": F.max(value),
+        "std_value": F.stddev_pop(value),
+    }
+    return _per_feature(matrix, {name: F.col(name) for name in FEATURES}, figures).fillna(0, ["missing_rows"])
 
 
 def training_scoring_skew(answers: DataFrame, tolerance: float, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,17 +43,11 @@ def training_scoring_skew(answers: DataFrame, tolerance: float, settings: Settin
             trained |= family(timeline, window)
         return {f"trained_{name}": value for name, value in trained.items()} | state_before(timeline, window)
 
-    def figures(name: str) -> dict[str, Column]:
-        gap = F.abs(F.col(name) - F.col(f"trained_{name}")).cast("double")
-        difference = F.when(gap > tolerance, gap)
-        return {
-            "row_count": F.count("*"),
-            "differing_rows": F.count(difference),
-            "max_difference": F.coalesce(F.max(difference), F.lit(0.0)),
-        }
-
     both = features_from_state(history.user_history(answers, [trained_and_state], settings), settings)
-    return _per_feature(both, USER_FEATURES, figures)
+    gaps = {name: F.abs(F.col(name) - F.col(f"trained_{name}")) for name in USER_FEATURES}
+    difference = F.when(F.col("value") > tolerance, F.col("value"))
+    figures = {"differing_rows": F.count(difference), "max_difference": F.max(difference)}
+    return _per_feature(both, gaps, figures).fillna(0)
 
 
 def recent_window_sweep(answers: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -73,10 +63,14 @@ def recent_window_sweep(answers: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return metrics.for_every(figures, ["window_size"], zip(sizes))
 
 
-def _per_feature(rows: DataFrame, features: Sequence[str], figures: Callable[[str], dict[str, Column]]) -> DataFrame:
-    """Aggregate all features in one pass, and only then turn the one resulting row into one per feature."""
-    results = [
-        F.struct(F.lit(name).alias("feature_name"), *(value.alias(figure) for figure, value in figures(name).items()))
-        for name in features
-    ]
-    return rows.agg(F.array(*results).alias("features")).select(F.inline("features"))
+def _per_feature(rows: DataFrame, values: Mapping[str, Column], figures: Mapping[str, Column]) -> DataFrame:
+    """One row per feature, with `row_count` and the aggregates `figures` of its `value`, in one pass.
+
+    Grouping by position is several times faster than grouping by name or one very wide aggregate.
+    """
+    packed = rows.select(F.array(*values.values()).alias("values"))
+    stacked = packed.select(F.posexplode("values").alias("position", "value"))
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    results = stacked.groupBy("position").agg(F.count("*").alias("row_count"), *aggregates)
+    named = results.select(F.lit(list(values))[F.col("position")].alias("feature_name"), "row_count", *figures)
+    return metrics.for_every(named, ["feature_name"], zip(values))

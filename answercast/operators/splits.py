@@ -18,7 +18,7 @@ from answercast.sources.scratch import materialize
 
 RESERVED, MODELLED, TRAIN, VALIDATION = "question_features", "user_model", "train", "val"
 
-_HISTOGRAM_BITS = 12
+_HISTOGRAM_BITS = 8
 
 
 def count_users(events: DataFrame, *attributes: str) -> DataFrame:
@@ -35,7 +35,7 @@ def among_lowest(users: DataFrame, value: Column, count: int) -> Column:
     """A condition that holds for the `count` users with the lowest `value`, a distinct 64-bit integer.
 
     The threshold is narrowed down with histograms of ever more of the value's leading bits, so the
-    users are never sorted and no more than 4,096 counts are collected at a time.
+    users are never sorted and no more than 256 counts are collected at a time.
     """
     shift = 64
     while True:

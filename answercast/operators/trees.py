@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,12 @@ MAX_MODEL_NODES = 4_000_000
 # Within these log-odds, a probability stays strictly between 0 and 1 in double precision.
 _MAX_LOG_ODDS = 36.0
 
-# A node is the number of a leaf, or a split: (input index, threshold, left, right, child for missing or None).
-Node = int | tuple
-# A tree is its root and the values of its leaves. Plain tuples need no import to be unpickled.
-Tree = tuple[Node, np.ndarray]
+# A tree is an array of these records, children before their parents. `children` holds the positions
+# of the left, the right and the missing child; those of a leaf, whose height is 0, are its own.
+_NODE = np.dtype([("input", int), ("threshold", float), ("children", int, 3), ("value", float), ("height", int)])
+
+# Up to this many nodes, testing every row at every split is faster than following each row's path.
+_SMALL_TREE = 50
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class TreeModel:
     spark: SparkSession
     name: str
     inputs: tuple[str, ...]
-    iterations: dict[int, list[Tree]]
+    iterations: dict[int, list[np.ndarray]]
 
     def probability(self) -> Column:
         """The chance of a correct answer, for rows that have the model's inputs."""
@@ -46,8 +48,12 @@ class TreeModel:
         """An array of that chance after the first iteration, the first two, and so on."""
         return self._apply(by_iteration=True)
 
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(list(self.iterations.values()))
+
     def _apply(self, by_iteration: bool) -> Column:
-        predict = _predictor(self.spark.sparkContext.broadcast(list(self.iterations.values())), by_iteration)
+        predict = _predictor(self._broadcast, by_iteration)
         # A model without a split tests nothing, but still needs a column to learn the batch size from.
         inputs = [F.col(name).cast("double") for name in self.inputs] or [F.lit(0.0)]
         return F.arrow_udf(predict, "array<double>" if by_iteration else "double")(*inputs)
@@ -108,52 +114,67 @@ def _is_complete(node: Row, nodes: Mapping[int, Row]) -> bool:
     return node.threshold is not None and node.left_id in nodes and node.right_id in nodes
 
 
-def _link_tree(root_id: int, nodes: Mapping[int, Row], inputs: Sequence[str]) -> Tree:
-    leaf_values: list[float] = []
+def _link_tree(root_id: int, nodes: Mapping[int, Row], inputs: Sequence[str]) -> np.ndarray:
+    records: list[tuple] = []
+    heights: list[int] = []
+    positions: dict[int | None, int] = {}
 
-    def link(node_id: int | None, above: frozenset[int]) -> Node:
+    def place(node_id: int | None, above: frozenset[int]) -> int:
         if node_id in above:
             raise ValueError(f"node {node_id} is its own descendant")
+        if node_id in positions:
+            return positions[node_id]
         node = nodes.get(node_id)
         if node is None or node.feature_name is None:
-            leaf_values.append(0.0 if node is None or node.leaf_value is None else node.leaf_value)
-            return len(leaf_values) - 1
-        child = cache(lambda child_id: link(child_id, above | {node_id}))
-        threshold = np.nan if node.threshold is None else node.threshold
-        missing = None if node.missing_id is None else child(node.missing_id)
-        return inputs.index(node.feature_name), threshold, child(node.left_id), child(node.right_id), missing
+            heights.append(0)
+            records.append((0, 0.0, [len(records)] * 3, (node and node.leaf_value) or 0.0, 0))
+        else:
+            threshold = np.nan if node.threshold is None else node.threshold
+            ordinary_side = node.left_id if threshold >= MISSING else node.right_id
+            missing_id = ordinary_side if node.missing_id is None else node.missing_id
+            children = [place(child, above | {node_id}) for child in (node.left_id, node.right_id, missing_id)]
+            heights.append(1 + max(heights[child] for child in children))
+            records.append((inputs.index(node.feature_name), threshold, children, 0.0, heights[-1]))
+        return positions.setdefault(node_id, len(records) - 1)
 
-    return link(root_id, frozenset()), np.array(leaf_values)
+    place(root_id, frozenset())
+    return np.array(records, _NODE)
 
 
 def _predictor(iterations: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
-    """A function over Arrow batches. It is self-contained, so executors need not install this package."""
+    """A function over Arrow batches. It is self-contained, so executors need not install this package.
+
+    Both ways of finding the leaves take a matrix with one row per input, and neither branches on the data.
+    """
+
+    def leaves_by_split(tree: np.ndarray, values: np.ndarray, is_missing: np.ndarray) -> np.ndarray:
+        reached = list(np.arange(len(tree), dtype=np.int8))
+        for position, (index, threshold, children, _, height) in enumerate(tree.tolist()):
+            if height:
+                left, right, missing = (reached[child] for child in children)
+                ordinary = right + (values[index] <= threshold) * (left - right)
+                reached[position] = ordinary + is_missing[index] * (missing - ordinary)
+        return reached[-1]
+
+    def leaves_by_level(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
+        rows = np.arange(values.shape[1])
+        starts, thresholds, children = tree["input"] * len(rows), tree["threshold"].copy(), tree["children"].ravel()
+        reached = np.full_like(rows, len(tree) - 1)
+        for _ in range(tree["height"][-1]):
+            tested = values.take(starts.take(reached) + rows)
+            side = np.maximum(~(tested <= thresholds.take(reached)), np.int8(2) * (tested == MISSING))
+            reached = children.take(3 * reached + side)
+        return reached
 
     def predict(*inputs: pa.Array) -> pa.Array:
-        values = [column.to_numpy(zero_copy_only=False) for column in inputs]
-        is_missing = [column == MISSING for column in values]
-
-        def leaves_reached(node: Node, number_type: type) -> np.ndarray:
-            # Selecting by arithmetic on narrow integers runs without branches, which makes testing
-            # every row at every split faster than sending each row down its own path.
-            if not isinstance(node, tuple):
-                return number_type(node)
-            index, threshold, left, right, missing = node
-            on_left, on_right = leaves_reached(left, number_type), leaves_reached(right, number_type)
-            reached = on_right + (values[index] <= threshold) * (on_left - on_right)
-            if missing is None:
-                return reached
-            if missing is left or missing is right:
-                on_missing = on_left if missing is left else on_right
-            else:
-                on_missing = leaves_reached(missing, number_type)
-            return reached + is_missing[index] * (on_missing - reached)
-
-        log_odds, stages = np.zeros(len(values[0])), []
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in inputs])
+        is_missing = values == MISSING
+        log_odds, stages = np.zeros(values.shape[1]), []
         for trees in iterations.value:
-            for root, leaf_values in trees:
-                narrowest = np.min_scalar_type(-len(leaf_values)).type
-                log_odds = log_odds + leaf_values.take(leaves_reached(root, narrowest))
+            for tree in trees:
+                is_small = len(tree) <= _SMALL_TREE
+                leaves = leaves_by_split(tree, values, is_missing) if is_small else leaves_by_level(tree, values)
+                log_odds = log_odds + tree["value"].take(leaves)
             if by_iteration:
                 stages.append(log_odds)
         if by_iteration:

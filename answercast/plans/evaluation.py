@@ -1,6 +1,7 @@
 """Jobs that judge the saved models by the labels the feed later revealed."""
 
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from answercast.functions.formulas import log_loss
 from answercast.operators import curves, items, metrics, sketches, trees
 from answercast.operators.skew import lookup
 from answercast.plans.run import Run
-from answercast.session import concurrently
 from answercast.settings import DEFAULTS, PRIMARY, Settings
 from answercast.sources.csv_files import read_by_position
 from answercast.sources.inputs import Data
@@ -37,11 +37,8 @@ def saved_model_importance(spark: SparkSession, data: Data, output: str | None =
     """Which features the saved models split on, and how much they gain by it. Saves `<model>_importance.csv`."""
     run = Run(spark, data, output)
     importance = materialize(trees.feature_importance(run.inputs.model_nodes()))
-    reports = (
-        partial(run.outputs.csv, f"{name}_importance", partial(importance.where, F.col("model") == name))
-        for (name,) in importance.select("model").distinct().collect()
-    )
-    concurrently(spark, *reports)
+    for (name,) in importance.select("model").distinct().collect():
+        run.outputs.csv(f"{quote(name, safe='')}_importance", partial(importance.where, F.col("model") == name))
     return importance
 
 

@@ -38,7 +38,7 @@ def item_features(
     spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the question feature table as `item_features`, and return it as read back."""
-    return Run(spark, data, output, settings).item_features
+    return Run(spark, data, output, settings).save_item_features()
 
 
 def enrich_with_items(

@@ -41,9 +41,7 @@ class Run:
     @cached_property
     def item_features(self) -> DataFrame:
         """The given question feature table, or else one computed from the log and saved."""
-        if self.inputs.locations.item_features:
-            return self.inputs.item_features()
-        return self.outputs.table("item_features", lambda: items.item_features(self.question_counts, self.settings))
+        return self.inputs.item_features() if self.inputs.locations.item_features else self.save_item_features()
 
     @cached_property
     def question_accuracy(self) -> DataFrame:
@@ -100,6 +98,10 @@ class Run:
         self.journal.commit_once("saved-state", lambda: table.upsert(self.inputs.user_state()))
         return table
 
+    def save_item_features(self) -> DataFrame:
+        """Save the feature table of `question_counts`, and return it as read back."""
+        return self.outputs.table("item_features", lambda: items.item_features(self.question_counts, self.settings))
+
     def report_label_problems(self) -> None:
         """Save the groups whose label lists are unusable."""
         self.outputs.csv(LABEL_PROBLEMS, lambda: self.feed.problems)

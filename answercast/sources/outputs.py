@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,10 @@ class Outputs:
         if files.exists(self.spark, path):
             logger.info("Keeping %s, which is already finished", path)
             return path
+        started = time.monotonic()
         with files.publishing(self.spark, path) as staging:
             write(staging)
-        logger.info("Wrote %s", path)
+        logger.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         return path
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:

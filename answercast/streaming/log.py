@@ -49,13 +49,10 @@ class LogStateStream(StreamJob):
     """Builds user state from the log. Recent answers keep their times, so a late one finds its place."""
 
     schema = schemas.LOG
-    items: DataFrame
-
-    def prepare(self) -> None:
-        self.items = self.run.item_features
+    needs = ("item_features",)
 
     def process(self, batch: DataFrame) -> Tables:
-        answers = items.with_item_features(batch.where(is_question()), self.items, "question_accuracy")
+        answers = items.with_item_features(batch.where(is_question()), self.run.item_features, "question_accuracy")
         summaries = materialize(state.summarise(answers, ["user_id"], LOG_ORDER, self.run.settings))
         if (stored := self._summaries.rows_for(summaries)) is not None:
             summaries = state.combine_summaries(stored, summaries, self.run.settings)

@@ -56,6 +56,12 @@ def planted(spark):
     return cases(1), cases(2)
 
 
+@pytest.fixture(params=[100, 0], ids=["by split", "by level"])
+def either_walk(request, monkeypatch):
+    monkeypatch.setattr(trees, "_SMALL_TREE", request.param)
+
+
+@pytest.mark.usefixtures("either_walk")
 def test_splits_send_ties_left_and_missing_values_their_own_way(spark):
     plain = [split(10, 1, "x", 2.0, 11, 12), leaf(11, 1, -1.0), leaf(12, 1, 1.0)]
     routed = [split(20, 2, "x", 2.0, 21, 22, missing=22), leaf(21, 2, 0.0), leaf(22, 2, 0.25)]
@@ -91,6 +97,7 @@ def test_probabilities_never_reach_zero_or_one(spark):
         assert 0 < spark.range(1).select(model_of(spark, leaf(10, 1, value)).probability()).first()[0] < 1
 
 
+@pytest.mark.usefixtures("either_walk")
 def test_an_incomplete_branch_adds_nothing_and_is_reported(spark, caplog):
     model = model_of(spark, split(10, 1, "x", 2.0, None, 12), leaf(12, 1, 1.0))
     assert log_odds(spark, model, [1.0, 3.0]) == pytest.approx([0.0, 1.0])
