@@ -48,14 +48,16 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(runs_of(offsets_of(sizes)[:-1] // limit).tolist()))
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about `TEXT_BYTES_AT_ONCE`. No text is cut."""
-    return portions(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE)
+def text_portions(texts: pa.Array, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
+    """Slices of about `limit` bytes. No text is cut."""
+    return portions(pc.binary_length(texts).to_numpy(), limit)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about `TEXT_BYTES_AT_ONCE` in `column`."""
-    return (batch[portion] for batch in batches for portion in text_portions(batch[column]))
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = TEXT_BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about `limit` bytes in `column`."""
+    return (batch[portion] for batch in batches for portion in text_portions(batch[column], limit))
 
 
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,11 +3,22 @@
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answercast.llm import bpe, chat, licenses, sharding
-from answercast.llm.documents import text_of
+from answercast.llm import (
+    bpe,
+    chat,
+    decontamination,
+    jaccard_join,
+    language_model,
+    licenses,
+    line_dedup,
+    neighbours,
+    sharding,
+    toxicity,
+)
+from answercast.llm.documents import fold, text_of
 from answercast.llm.license_rules import RULES, Rule
 from answercast.sources.scratch import new_folder
 
@@ -31,6 +42,43 @@ def corpus_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labels for `docs`, without the fifth of them that is held out."""
+    return toxicity.train(docs, read_table(spark, folder, "labels").where(~_held_out_from_toxicity()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was held out from training."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, docs, folder))
+    return scored.select("doc_id", _held_out_from_toxicity().alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows among all embeddings, for each row whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by a model trained on six sevenths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), fold(7).eqNullSafe(2)
+    model = language_model.train(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    scored = language_model.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, word for word or with other values."""
+    return decontamination.flag_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one exactly or nearly."""
+    return line_dedup.deduplicate_lines(read_table(spark, folder, "documents"))
+
+
 def shard_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the documents as shards, by default to scratch space, and list what the written files hold."""
     docs = read_table(spark, folder, "documents")
@@ -73,8 +121,18 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component, where documents link if their four-word shingles are 85% alike."""
+    settings = jaccard_join.JoinSettings(words=4, min_percent=85)
+    return jaccard_join.similarity_components(read_table(spark, folder, "documents"), settings)
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the text that they decode to."""
     encoded = bpe.encode(read_table(spark, folder, "documents"), corpus_tokenizer(tokenizer_dir), and_decode=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def _held_out_from_toxicity() -> Column:
+    return fold(5).eqNullSafe(0)
