@@ -1,12 +1,15 @@
 """Training a zstandard dictionary per class of text, and comparing how well the two compress windows.
 
-Two dictionaries trained independently differ mostly by chance, and that noise drowns the few words
-that tell the classes apart. So both end in the same background, which zstandard trains on all of the
-sample, and each starts with the segments that cover its own class's texts and are rare in the other's.
+Two dictionaries trained independently differ mostly by chance, and that noise drowns the few words that
+tell the classes apart. So each starts with the words that mark its own class, and both end alike: in the
+parts of those words that the other class uses too, and in a background that zstandard trains on ordinary texts.
+A window without a marking word then compresses to the same length with both.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+import math
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,24 +17,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from answercast.llm.batches import offsets_of, owners_of, ranges, runs_of, unpack
+from answercast.llm.batches import offsets_of, ranges, unpack
 
-# The shortest match that the compressor takes, and so the length of the grams that training counts.
-_GRAM = 5
-# Windows overlap so that none of the text's grams is cut, and are too short for entropy coding to blur a match.
+# The shortest match that the compressor takes.
+_MIN_MATCH = 5
+# Windows overlap so that a word at an edge is seen, and are too short for entropy coding to blur a match.
 _WINDOW, _STRIDE = 60, 52
 # A run after each window keeps zstandard from storing it uncompressed and from skipping matches at its end.
 _PADDING = 24
-
-_BACKGROUND_BYTES, _SEGMENT_BYTES = 4 << 10, 60 << 10
-_PIECE_BYTES, _MIN_PIECES = 512, 32
-# A gram is distinctive if texts of its class hold it this many times as often as the others.
-_MIN_ENRICHMENT = 20
-# Covering stops when no gram adds this much to the summed logarithms of the texts' hits.
-_MIN_COVER_GAIN = 1.5
-_MAX_COVER_GRAMS = 2000
 _WINDOWS_AT_ONCE = 1 << 16
-_SPACE = ord(" ")
+
+_BACKGROUND_BYTES, _PIECE_BYTES, _MIN_PIECES = 4 << 10, 512, 32
+# A word marks a class by its stem: a beginning of the word, or all of it, up to this length.
+_MAX_STEM = 16
+# A stem must be this many times as frequent in its class, with a log-likelihood ratio that chance rarely reaches.
+_MIN_ENRICHMENT, _MIN_SURPRISE = 20, 10
+# Covering stops when no stem adds this much to the summed logarithms of the texts' hits.
+_MIN_COVER_GAIN = 1.0
+# One hit says less about a long text, so a text starts with a hit for every so many distinct words.
+_WORDS_PER_HIT = 150
+_MAX_MARKING_WORDS = 2000
+
+# The distinct words of one training text, each with the space after it.
+Example = frozenset[bytes]
 
 
 class DictionaryPair(NamedTuple):
@@ -41,34 +49,28 @@ class DictionaryPair(NamedTuple):
     toxic: bytes
 
 
-class Example(NamedTuple):
-    """A normalized training text, its distinct grams and how often it holds each."""
-
-    text: np.ndarray
-    grams: np.ndarray
-    counts: np.ndarray
-
-
 def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of the texts in lower case, with spaces for ASCII punctuation and around each text."""
+    """Bytes and offsets of the texts in lower case, with spaces for ASCII punctuation and around each text.
+
+    A bit of every word's first byte is flipped, so that no match mistakes the middle of a word for its start.
+    """
     data, offsets = unpack(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "), np.uint8)
-    kept = [byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)]
-    return np.array(kept, np.uint8)[data], offsets
+    data = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)[data]
+    is_space = data == ord(" ")
+    data[1:] ^= (is_space[:-1] & ~is_space[1:]) * np.uint8(0x20)
+    return data, offsets
 
 
 def examples_of(texts: pa.Array) -> list[Example]:
     """The texts, prepared for `train_dictionaries`."""
-    data, offsets = normalize(texts)
-    examples = []
-    for text in np.split(data, offsets[1:])[:-1]:
-        grams, counts = np.unique(_grams(text), return_counts=True)
-        examples.append(Example(text, grams[grams > 0], counts[grams > 0].astype(np.int32)))
-    return examples
+    (data, offsets), shared_copy = normalize(texts), {}
+    texts = (text.tobytes() for text in np.split(data, offsets[1:])[:-1])
+    return [frozenset(shared_copy.setdefault(word, (word + b" ")[:_WINDOW]) for word in text.split()) for text in texts]
 
 
-def train_background(examples: Sequence[Example]) -> bytes:
-    """What all texts have in common. A sample too small for zstandard's trainer gives nothing."""
-    text = b"".join(example.text.tobytes() for example in examples)
+def train_background(texts: pa.Array) -> bytes:
+    """What these texts have in common. A sample too small for zstandard's trainer gives nothing."""
+    text = normalize(texts)[0].tobytes()
     pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
     if len(pieces) < _MIN_PIECES:
         return b""
@@ -77,14 +79,20 @@ def train_background(examples: Sequence[Example]) -> bytes:
 
 def train_dictionaries(ordinary: Sequence[Example], toxic: Sequence[Example], background: bytes) -> DictionaryPair:
     """A dictionary for each class. Without examples of both, the two are equal."""
-    contrasts = (ordinary, toxic), (toxic, ordinary)
-    return DictionaryPair(*(b"\1" * 8 + _distinctive_segments(own, other) + background for own, other in contrasts))
+    classes, counts = (ordinary, toxic), [_count_stems(ordinary), _count_stems(toxic)]
+    own_parts, near_misses = [], set()
+    for own, other in (0, 1), (1, 0):
+        marking = _marking_words(classes[own], _distinctive_stems(counts[own], counts[other]))
+        own_parts.append(b"".join(b"\1 " + word for word in reversed(marking)))
+        near_misses.update(_near_misses(marking, classes[other]))
+    common = b"\1".join([b"", *sorted(near_misses), background])
+    return DictionaryPair(*(b"\1" * 8 + own_part + common + b"\1" * 8 for own_part in own_parts))
 
 
 def gain_meter(pair: DictionaryPair) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to the bytes that the toxic dictionary saves in each window, and the texts' offsets."""
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=16, chain_log=16, search_log=4, min_match=_GRAM, strategy=zstandard.STRATEGY_GREEDY
+        window_log=19, hash_log=16, chain_log=16, search_log=8, min_match=_MIN_MATCH, strategy=zstandard.STRATEGY_GREEDY
     )
     compressors = []
     for content in pair:
@@ -114,59 +122,68 @@ def gain_meter(pair: DictionaryPair) -> Callable[[pa.Array], tuple[np.ndarray, n
     return measure
 
 
-def _grams(text: np.ndarray) -> np.ndarray:
-    """The gram at each place as a number; 0 where it would reach from one word into the next."""
-    count = max(len(text) - _GRAM + 1, 0)
-    grams, is_in_word = np.zeros(count, np.int64), np.ones(count, bool)
-    for shift in range(_GRAM):
-        grams = grams << 8 | text[shift : shift + count]
-        if 0 < shift < _GRAM - 1:
-            is_in_word &= text[shift : shift + count] != _SPACE
-    return grams * is_in_word
-
+def _stems(word: bytes) -> list[bytes]:
+    return [word[:length] for length in range(_MIN_MATCH - 1, min(len(word), _MAX_STEM) + 1)]
 
-def _distinctive_segments(own: Sequence[Example], other: Sequence[Example]) -> bytes:
-    """The runs of distinctive grams around the covering ones. The most frequent come last, where matches are cheapest."""
-    if not own or not other:
-        return b""
-    distinctive = _distinctive_grams(own, other)
-    covering, segments = _cover(own, distinctive), Counter()
-    for example in own:
-        grams = _grams(example.text)
-        runs = runs_of(_is_among(grams, distinctive))
-        for run in np.unique(runs.searchsorted(np.flatnonzero(_is_among(grams, covering)), "right")):
-            segments[example.text[runs[run - 1] : runs[run] + _GRAM - 1].tobytes()] += 1
-    return b"".join(segment + b"\1" for segment, _ in reversed(segments.most_common()))[-_SEGMENT_BYTES:]
 
+def _count_stems(examples: Sequence[Example]) -> Counter[bytes]:
+    words, stems = Counter(), Counter()
+    for example in examples:
+        words.update(example)
+    for word, count in words.items():
+        for stem in _stems(word):
+            stems[stem] = stems.get(stem, 0) + count
+    return stems
 
-def _distinctive_grams(own: Sequence[Example], other: Sequence[Example]) -> np.ndarray:
-    grams, holders = np.unique(np.concatenate([example.grams for example in own]), return_counts=True)
-    elsewhere = np.concatenate([example.grams for example in other])
-    elsewhere.sort()
-    other_holders = elsewhere.searchsorted(grams, "right") - elsewhere.searchsorted(grams)
-    return grams[(holders > 1) & (holders / len(own) >= _MIN_ENRICHMENT * other_holders / len(other))]
 
-
-def _cover(examples: Sequence[Example], candidates: np.ndarray) -> np.ndarray:
-    """Greedily pick the grams that hit the texts with the fewest hits so far.
-
-    A gram that is distinctive by chance mostly lies in long texts that better grams already explain.
+def _distinctive_stems(own: Counter[bytes], other: Counter[bytes]) -> dict[bytes, float]:
+    """The stems that mark a class, each with the uses that the other class's rate would explain."""
+    if not own or not other:
+        return {}
+    odds, distinctive = own.total() / other.total(), {}
+    for stem, count in own.items():
+        elsewhere = other.get(stem, 0)
+        if count > 1 and count >= _MIN_ENRICHMENT * odds * elsewhere:
+            expected = (count + elsewhere) / (1 + odds)
+            surprise = count * math.log(count / (odds * expected)) + elsewhere * math.log(max(elsewhere, 1) / expected)
+            if surprise >= _MIN_SURPRISE:
+                distinctive[stem] = odds * elsewhere
+    return distinctive
+
+
+def _marking_words(examples: Sequence[Example], distinctive: dict[bytes, float]) -> dict[bytes, bytes]:
+    """The words, with their stem, of stems picked greedily to hit the texts with the fewest hits so far.
+
+    A stem that only a group of near copies makes distinctive gains little once these are explained.
     """
-    held = [_is_among(example.grams, candidates) for example in examples]
-    gram = candidates.searchsorted(np.concatenate([each.grams[mask] for each, mask in zip(examples, held, strict=True)]))
-    count = np.concatenate([each.counts[mask] for each, mask in zip(examples, held, strict=True)])
-    holder = owners_of(offsets_of([mask.sum() for mask in held]))
-    hits, picked = np.ones(len(examples)), []
-    while len(gram) and len(picked) < _MAX_COVER_GRAMS:
-        gains = np.bincount(gram, np.log1p(count / hits[holder]))
-        best = gains.argmax()
-        if gains[best] >= _MIN_COVER_GAIN:
-            picked.append(best)
-            hits[holder[gram == best]] += count[gram == best]
-        remains = (gains[gram] >= _MIN_COVER_GAIN) & (gram != best)
-        gram, count, holder = gram[remains], count[remains], holder[remains]
-    return candidates[sorted(picked)]
-
-
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return ordered.take(ordered.searchsorted(values), mode="clip") == values if len(ordered) else values < 0
+    stems = sorted(distinctive)
+    numbers = {stem: number for number, stem in enumerate(stems)}
+    stems_of = {word: [numbers[stem] for stem in _stems(word) if stem in numbers] for word in set().union(*examples) if stems}
+    uses, words_of = Counter(), defaultdict(Counter)
+    for place, example in enumerate(examples):
+        for word in filter(stems_of.get, example):
+            for number in stems_of[word]:
+                uses[number, place] += 1
+                words_of[number][word] += 1
+    stem, text, count = np.array([(*use, times) for use, times in sorted(uses.items())], int).reshape(-1, 3).T
+
+    hits = np.array([max(len(example) / _WORDS_PER_HIT, 1) for example in examples], float)
+    costs, marking = np.array([distinctive[each] for each in stems]), {}
+    while stems and len(marking) < _MAX_MARKING_WORDS:
+        gains = np.bincount(stem, np.log1p(count / hits[text]), len(stems)) - costs
+        if gains[best := gains.argmax()] < _MIN_COVER_GAIN:
+            break
+        fresh = sorted(words_of[best].keys() - marking.keys(), key=lambda word: (-words_of[best][word], word))
+        marking |= dict.fromkeys(fresh[: _MAX_MARKING_WORDS - len(marking)], stems[best])
+        hits[text[stem == best]] += count[stem == best]
+        # Longer and shorter stems of the same words would count the same hits again.
+        costs[[each.startswith(stems[best]) or stems[best].startswith(each) for each in stems]] = np.inf
+    return marking
+
+
+def _near_misses(marking: dict[bytes, bytes], other: Sequence[Example]) -> Iterator[bytes]:
+    """The parts of marking words that would also match in the other class's texts, but never a whole stem."""
+    elsewhere = b" " + b"".join(set().union(*other)) if marking else b""
+    for part in {b" " + stem[:-1] for stem in marking.values()} | {word[1:] for word in marking}:
+        is_used = bytes(part[start : start + _MIN_MATCH] in elsewhere for start in range(len(part) - _MIN_MATCH + 1))
+        yield from (part[run.start() : run.end() + _MIN_MATCH - 1] for run in re.finditer(b"\1+", is_used))

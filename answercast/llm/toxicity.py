@@ -102,8 +102,8 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> pa.Table:
 
 def _fit_dictionaries(sample: pa.Table) -> list[DictionaryPair]:
     """The pair trained on the whole sample, then those trained without each fold."""
-    examples = examples_of(sample["text"].combine_chunks())
-    background, labels, folds = train_background(examples), sample["toxic"].to_numpy(), sample["fold"].to_numpy()
+    texts, labels, folds = sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["fold"].to_numpy()
+    examples, background = examples_of(texts), train_background(texts.filter(labels == 0))
 
     def without_fold(fold: int) -> DictionaryPair:
         classes = ([examples[row] for row in np.flatnonzero((labels == label) & (folds != fold))] for label in (0, 1))
