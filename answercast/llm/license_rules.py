@@ -168,7 +168,7 @@ _FAMILIES = [
     ("ogl", "government", "open government LICENSE", "1.0 2.0 3.0"),
 ]
 _GNU_FAMILIES = [
-    ("gpl", "general", "(?<!lesser |library |affero |affero gnu )(?:gnu )?general public LICENSE", "1.0 2.0 3.0"),
+    ("gpl", "general", "(?:gnu )?general public LICENSE", "1.0 2.0 3.0"),
     ("lgpl", "lesser library", "(?:gnu )?(?:lesser|library) general public LICENSE", "2.0 2.1 3.0"),
     ("agpl", "affero", "(?:gnu )?affero (?:gnu )?general public LICENSE", "1.0 3.0"),
     ("gfdl", "documentation", "(?:gnu )?free documentation LICENSE", "1.1 1.2 1.3"),
