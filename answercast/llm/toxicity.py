@@ -29,6 +29,7 @@ _LOWEST_GAIN, _HIGHEST_GAIN = -2, 8
 _GRADES = _HIGHEST_GAIN - _LOWEST_GAIN + 1
 # Each labelled text is measured with dictionaries that were trained without its fold.
 _FOLDS = 5
+_PASSAGE_WINDOWS = 64
 _RIDGE, _NEWTON_STEPS = 0.05, 50
 
 
@@ -154,12 +155,17 @@ def _window_evidence(graded: DataFrame) -> np.ndarray:
 
 
 def _features(grades: np.ndarray, offsets: np.ndarray, window_evidence: np.ndarray) -> np.ndarray:
-    """Per text: 1, and logarithms of the evidence of its most toxic stretch and of its number of windows."""
+    """Per text: 1, and logarithms of the evidence of its most toxic stretch and of its number of windows.
+
+    A long text is judged like one passage, less the evidence that the best of so many passages has by chance.
+    """
     evidence, strongest = window_evidence[grades], []
     for start, stop in pairwise(offsets):
         running = evidence[start:stop].cumsum()
         strongest.append((running - np.minimum.accumulate(running).clip(max=0)).max())
-    return np.column_stack([np.ones(len(strongest)), np.log1p(strongest), np.log(np.diff(offsets))])
+    windows = np.diff(offsets).clip(max=_PASSAGE_WINDOWS)
+    excess = (strongest - np.log(np.diff(offsets) / windows)).clip(min=0)
+    return np.column_stack([np.ones(len(excess)), np.log1p(excess), np.log(windows)])
 
 
 def _calibrate(graded: DataFrame, window_evidence: np.ndarray) -> np.ndarray:
