@@ -5,28 +5,31 @@ corpus is first cut where no link can cross: between documents that are not conn
 shingles. These neighbourhoods are the first regions. A region too large for one task is divided around
 pivots by further Spark jobs, and one that fits is divided and joined inside its task.
 
-Only as many links are produced as connect each component. Shingles are known by 64-bit hashes.
+Copies are joined as one set. Tasks count links but do not list them: they emit one row per set, which
+is enough to connect each component. Shingles are known by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from answercast.llm.components import TASK_EDGES, connected_components
-from answercast.llm.documents import document_key
 from answercast.llm.expressions import indexes
 from answercast.llm.shingles import CHUNK_BYTES, profile_documents
 from answercast.llm.staging import store, without
 from answercast.llm.voronoi import PIVOTS, SetSpace
 from answercast.operators.skew import lookup
 from answercast.operators.tables import union_all
+from answercast.sources.schemas import BIGINT, schema
 
-_SET = ("doc_id", "n_shingles", "shared")
+_SET = ("fingerprint", "doc_id", "copies", "n_shingles", "shared")
+_JOINED = schema(fingerprint=BinaryType(), doc_id=BIGINT, anchor=BIGINT, n_links=BIGINT)
 # Every set weighs this much more than its shingles, which bounds the number of sets in a task.
 _BYTES_PER_SET = 2048
 # A region that keeps more than this share of its parent, or lies this deep, is not divided again.
@@ -37,11 +40,13 @@ _LEAST_PROGRESS, _MAX_DEPTH = 0.75, 8
 class JoinSettings:
     """Two documents link if their sets of shingles of `words` words have a similarity of `min_percent` or more.
 
-    The other fields size the tasks. They change speed, never results.
+    Counting links takes a comparison for each, also within a large group of near copies. Components alone
+    need only about one per member. The other fields size the tasks; they change speed, never results.
     """
 
     words: int = 5
     min_percent: int = 80
+    count_links: bool = True
     chunk_bytes: int = CHUNK_BYTES
     region_bytes: int = 16 << 20
     task_edges: int = TASK_EDGES
@@ -57,31 +62,43 @@ class JoinSettings:
 
 
 def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links lead to.
+    """One row per input row: `doc_id`, `n_shingles`, `component_id` and, if they are counted, `n_links`.
 
-    Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a shingle
-    has one shingle; a null or empty one has none and links with nothing. Texts of any length count whole.
-    Rows with the same id are one node, and a row without an id has no links and a null component. Other
-    columns are ignored.
+    A component is named by the smallest id that links lead to. Words are split at ASCII white space, with
+    A to Z in lower case. A text of fewer words than a shingle has one shingle; a null or empty one has none
+    and links with nothing. Texts of any length count whole. Rows with the same id are one node, which has the
+    most links of any of them. A row without an id has no links and a null component. Other columns are ignored.
     """
     profiles = profile_documents(docs, settings.words, settings.threshold, settings.chunk_bytes)
     linkable = profiles.dropna(subset=["doc_id", "fingerprint"])
+    figures = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     of_any_copy = (F.first(name).alias(name) for name in ("n_shingles", "shared", "rarest"))
-    sets = store(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *of_any_copy))
-
-    originals = sets.select("fingerprint", F.col("doc_id").alias("anchor"))
-    copies = lookup(linkable.select("doc_id", "fingerprint"), originals, "fingerprint").drop("fingerprint")
-    links = union_all([copies, *_links(_neighbourhoods(sets, settings), settings)])
-    components = connected_components(links, settings.task_edges).toDF("doc_id", "component_id")
-    labelled = lookup(profiles.select("doc_id", "n_shingles"), components, "doc_id")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    sets = store(linkable.groupBy("fingerprint").agg(*figures, *of_any_copy))
+    joined = store(union_all(_join_regions(_neighbourhoods(sets, settings), settings)))
+
+    degrees = joined.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    originals = sets.join(degrees, "fingerprint", "left").withColumns({"anchor": F.col("doc_id"), "n_links": n_links})
+    originals = store(originals.select("fingerprint", "anchor", "n_links"))
+    members = lookup(linkable.select("doc_id", "fingerprint"), originals, "fingerprint")
+
+    edges = members.select("doc_id", "anchor").union(joined.select("doc_id", "anchor"))
+    components = connected_components(edges, settings.task_edges).toDF("doc_id", "component_id")
+    nodes = members.groupBy("doc_id").agg(F.max("n_links").alias("n_links")).join(components, "doc_id", "left")
+    result = lookup(profiles, store(nodes), "doc_id").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+    return result if settings.count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of `docs`, with all their columns, that have the smallest id of their component, or no id."""
-    components = similarity_components(docs, settings)
+    components = similarity_components(docs, replace(settings, count_links=False))
     duplicates = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return without(docs, document_key(docs)["doc_id"], duplicates)
+    return without(docs, docs["doc_id"].cast("long"), duplicates)
 
 
 def _neighbourhoods(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -91,30 +108,33 @@ def _neighbourhoods(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     firsts = store(firsts.where(F.col("first") < F.col("last")).drop("last"))
     neighbours = holders.join(firsts, "shingle").select("doc_id", "first")
     regions = connected_components(neighbours, settings.task_edges).toDF("doc_id", "region")
-    return lookup(sets.select(*_SET), regions, "doc_id", "inner").withColumn("anchor", F.lit(None).cast("long"))
+    unmarked = {"marks": F.lit(0).cast("long"), "anchor": F.lit(None).cast("long")}
+    return lookup(sets.select(*_SET), regions, "doc_id", "inner").withColumns(unmarked)
 
 
-def _links(regions: DataFrame, settings: JoinSettings) -> Iterator[DataFrame]:
-    """Tables of `doc_id` and `anchor` that together connect all linked sets of each region."""
-    for depth in range(1, _MAX_DEPTH + 1):
+def _join_regions(regions: DataFrame, settings: JoinSettings) -> Iterator[DataFrame]:
+    """Tables that give a set an `anchor` to which it is connected, and a part of its `n_links`."""
+    is_large = F.col("weight").isNotNull()
+    for depth in range(_MAX_DEPTH):
         large = store(_weights(regions).where(F.col("weight") > settings.region_bytes).select("region", "weight"))
         if large.isEmpty():
             break
         weighed = lookup(regions, large, "region")
-        yield _join_in_tasks(weighed.where(F.col("weight").isNull()), ["region"], settings)
-        divided = store(_divide(weighed.where(F.col("weight").isNotNull()), settings))
-        yield divided.select("doc_id", "anchor").dropna()
-
-        most = F.greatest(F.col("parent_weight") * (_LEAST_PROGRESS if depth < _MAX_DEPTH else 0), F.lit(settings.region_bytes))
-        stuck = store(_weights(divided, "parent_weight").where(F.col("weight") > most).drop("parent_weight"))
-        marked = lookup(divided, stuck, "region")
-        yield _join_in_tasks(_tiles(marked.where(F.col("weight").isNotNull()), settings), ["region", "low", "high"], settings)
-        regions = marked.where(F.col("weight").isNull()).select("region", *_SET, "anchor")
+        yield _join_in_tasks(weighed.where(~is_large), ["region"], settings)
+        divided = store(_divide(weighed.where(is_large), depth, settings))
+        yield divided.select("fingerprint", "doc_id", "anchor", F.lit(0).alias("n_links")).dropna()
+
+        share = _LEAST_PROGRESS if depth + 1 < _MAX_DEPTH else 0
+        is_stuck = (F.col("weight") > share * F.col("parent_weight")) & (F.col("weight") > settings.region_bytes)
+        stuck = store(_weights(divided, "parent_weight").where(is_stuck).drop("parent_weight"))
+        weighed = lookup(divided, stuck, "region")
+        yield _join_in_tasks(_tiles(weighed.where(is_large), settings), ["region", "low", "high"], settings)
+        regions = weighed.where(~is_large).select("region", *_SET, "marks", "anchor")
     yield _join_in_tasks(regions, ["region"], settings)
 
 
 def _weights(regions: DataFrame, *carried: str) -> DataFrame:
-    """The bytes of each region, and of its loose sets: those that are not linked with its pivot."""
+    """The bytes of each region, and of its loose sets: those that are not anchored to its pivot."""
     weight = F.octet_length("shared") + _BYTES_PER_SET
     loose = F.when(F.col("anchor").isNull(), weight).otherwise(0)
     return regions.groupBy("region", *carried).agg(F.sum(weight).alias("weight"), F.sum(loose).alias("loose_weight"))
@@ -124,33 +144,38 @@ def _blocks(weight: Column, block_bytes: float) -> Column:
     return F.ceil(weight / block_bytes).cast("int")
 
 
-def _divide(regions: DataFrame, settings: JoinSettings) -> DataFrame:
+def _divide(regions: DataFrame, depth: int, settings: JoinSettings) -> DataFrame:
     """Replace each region by its Voronoi regions. Every part of it is given the same candidates for pivots."""
     members = regions.withColumn("parts", _blocks(F.col("weight"), settings.region_bytes))
-    most_typical = F.desc(F.round(F.octet_length("shared") / F.col("n_shingles"), 1)), F.xxhash64("region", *_SET)
-    ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(*most_typical)))
-    candidates = ranked.where(F.col("rank") <= 4 * PIVOTS).select("region", "parts", "rank", *_SET)
+    typicality = F.round(F.octet_length("shared") / F.col("n_shingles"), 1)
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(-typicality, F.xxhash64("region", "fingerprint")))
+    candidates = members.select("region", "parts", rank.alias("rank"), *_SET).where(F.col("rank") <= 4 * PIVOTS)
     candidates = store(candidates).withColumn("part", F.explode(indexes(F.col("parts"))))
-    parts = members.select("region", F.pmod(F.hash(*_SET), F.col("parts")).alias("part"), "weight", *_SET)
-    layout = "parent long, cell long, parent_weight long, doc_id long, n_shingles long, shared binary, anchor long"
+    part = F.pmod(F.hash("fingerprint"), F.col("parts")).alias("part")
+    parts = members.select("region", part, F.col("weight").alias("parent_weight"), *_SET, "marks")
+
     met = parts.groupBy("region", "part").cogroup(candidates.groupBy("region", "part"))
-    divided = met.applyInArrow(_divider(settings.threshold), layout)
-    return divided.select(F.xxhash64("parent", "cell").alias("region"), "parent_weight", *_SET, "anchor")
+    divided = met.applyInArrow(_divider(settings), f"{parts.schema.toDDL()}, cell long, is_guest boolean, anchor long")
+    marks = F.col("marks") + F.col("is_guest").cast("long") * (1 << depth)
+    return divided.withColumns({"region": F.xxhash64("region", "cell"), "marks": marks})
+
 
+def _divider(settings: JoinSettings) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A set that is linked with a region's pivot is anchored to it, unless its links must still be counted."""
 
-def _divider(threshold: Fraction) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def divide(part: pa.Table, candidates: pa.Table) -> pa.Table:
         rows = pa.concat_tables([part.select(_SET), candidates.sort_by("rank").select(_SET)], promote_options="default")
-        space, members = SetSpace(rows, threshold), np.arange(len(part))
+        space, members = SetSpace(rows, settings.threshold), np.arange(len(part))
         pivots, _ = space.choose_pivots(np.arange(len(part), len(rows)))
-        distances, linked = zip(*(space.compare(pivot, members) for pivot in pivots), strict=True)
-        anchors = [pa.array(np.full(len(part), space.ids[pivot]), mask=~mask) for pivot, mask in zip(pivots, linked, strict=True)]
-        anchors.append(pa.nulls(len(part), pa.int64()))
-        parent = part.select(["region", "weight", *_SET]).rename_columns({"region": "parent", "weight": "parent_weight"})
-        return pa.concat_tables(
-            parent.append_column("cell", pa.repeat(cell, len(part))).append_column("anchor", anchors[cell]).filter(mask)
-            for cell, mask in enumerate(space.regions(np.column_stack(distances)))
-        )
+        distances, links = zip(*(space.compare(pivot, members) for pivot in pivots), strict=True)
+        cells = []
+        for cell, (is_member, is_guest) in enumerate(space.regions(np.column_stack(distances))):
+            anchors = pa.nulls(len(part), pa.int64())
+            if cell < len(pivots) and not settings.count_links:
+                anchors = pa.array(np.full(len(part), space.ids[pivots[cell]]), mask=~links[cell])
+            columns = [*part.columns, pa.repeat(cell, len(part)), is_guest, anchors]
+            cells.append(pa.table(columns, [*part.column_names, "cell", "is_guest", "anchor"]).filter(is_member))
+        return pa.concat_tables(cells)
 
     return divide
 
@@ -158,20 +183,23 @@ def _divider(threshold: Fraction) -> Callable[[pa.Table, pa.Table], pa.Table]:
 def _tiles(regions: DataFrame, settings: JoinSettings) -> DataFrame:
     """Let blocks of a region that pivots cannot divide meet in pairs, `low` with `high`.
 
-    Sets linked with the pivot are connected already, so their blocks meet only the loose ones, which come first.
+    Anchored sets are connected already, so their blocks meet only the loose ones, which come first.
+    Where two blocks meet, each is marked, so that its own pairs are left to the tile in which it is alone.
     """
-    loose, anchored = (_blocks(F.expr(weight), settings.region_bytes / 2) for weight in ("loose_weight", "weight - loose_weight"))
-    is_loose, draw = F.col("anchor").isNull(), F.hash(*_SET)
+    loose = _blocks(F.col("loose_weight"), settings.region_bytes / 2)
+    anchored = _blocks(F.col("weight") - F.col("loose_weight"), settings.region_bytes / 2)
+    is_loose, draw, other = F.col("anchor").isNull(), F.hash("fingerprint"), F.col("other")
     own = F.when(is_loose, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, anchored))
+    side = F.when(own < other, 1 << _MAX_DEPTH).when(own > other, 2 << _MAX_DEPTH).otherwise(0)
     met = regions.withColumn("other", F.explode(indexes(F.when(is_loose, loose + anchored).otherwise(loose))))
-    return met.withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
+    return met.withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "marks": F.col("marks") + side})
 
 
 def _join_in_tasks(sets: DataFrame, keys: list[str], settings: JoinSettings) -> DataFrame:
     def join(rows: pa.Table) -> pa.Table:
-        space = SetSpace(rows, settings.threshold)
+        space = SetSpace(rows, settings.threshold, settings.count_links)
         space.unite(np.flatnonzero(rows["anchor"].is_valid()))
-        space.join(np.arange(len(rows)))
-        return space.links()
+        space.join(np.arange(len(rows)), rows["marks"].to_numpy())
+        return pa.table([rows["fingerprint"], space.ids, space.anchors, space.n_links], _JOINED.names)
 
-    return sets.select(*keys, *_SET, "anchor").groupBy(*keys).applyInArrow(join, "doc_id long, anchor long")
+    return sets.select(*keys, *_SET, "marks", "anchor").groupBy(*keys).applyInArrow(join, _JOINED)

@@ -65,13 +65,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), fold(7).eqNullSafe(2)
     model = language_model.train(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    scored = language_model.score_documents(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = language_model.score_documents(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, word for word or with other values."""
-    return decontamination.flag_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontamination.flag_documents(docs, benchmark)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +123,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's component, where documents link if their four-word shingles are 85% alike."""
+    """Every document's component and links, where documents link if their four-word shingles are 85% alike."""
     settings = jaccard_join.JoinSettings(words=4, min_percent=85)
     return jaccard_join.similarity_components(read_table(spark, folder, "documents"), settings)
 

@@ -28,18 +28,21 @@ SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1 : i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))])
-        AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 3, 1)),
+        lambda i: array_to_string(words[i + 1 : i + 4], ' '))) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), intersections AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM intersections JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
 ), reachable(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(reached) AS component_id,
+    (SELECT count(*) FROM links WHERE one = doc_id AND other <> doc_id) AS n_links
+FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 """

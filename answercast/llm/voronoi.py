@@ -9,11 +9,12 @@ region, that of an imaginary last pivot at distance 1/2 from everything, which k
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from answercast.llm.batches import offsets_of, ranges, unpack
+from answercast.llm.batches import offsets_of, owners_of, ranges, unpack
 from answercast.llm.shingles import SHINGLE
 
 PIVOTS = 16
@@ -23,27 +24,39 @@ _OUTER_DISTANCE = 0.5
 _SLACK = 1e-9
 # Dividing must leave at most this share of the pairs. Otherwise the sets are compared directly.
 _PAIRS_LEFT = 0.9
+_MARK_BITS = 63
+
+
+class Region(NamedTuple):
+    """Masks over the sets that were divided: those in this region, and those at home in another."""
+
+    is_member: np.ndarray
+    is_guest: np.ndarray
 
 
 class SetSpace:
-    """Rows with `doc_id`, `n_shingles` and `shared` shingles, and the classes that the links found so far form."""
-
-    def __init__(self, rows: pa.Table, threshold: Fraction):
-        self.ids, self._sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
-        shingles, self._offsets = unpack(rows["shared"], SHINGLE)
-        numbered = pa.array(shingles).dictionary_encode()
-        self._shingles, self._is_marked = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), bool)
-        self._shared = np.diff(self._offsets)
-        self._threshold, self._radius = threshold, 1 - float(threshold) + _SLACK
+    """The sets that one task holds, and the classes that the links found so far form.
+
+    Rows have `doc_id`, `n_shingles`, the `shared` shingles, and the number of `copies` that the set stands for.
+    Unless links are counted, sets that are already connected are not compared.
+    """
+
+    def __init__(self, rows: pa.Table, threshold: Fraction, count_links: bool = False):
+        self.ids, self._sizes, self._copies = (rows[name].to_numpy() for name in ("doc_id", "n_shingles", "copies"))
+        self._overlaps = _Overlaps(*unpack(rows["shared"], SHINGLE))
+        self._shared = self._overlaps.sizes
+        self._threshold, self._radius, self._counts_links = threshold, 1 - float(threshold) + _SLACK, count_links
         self._classes = np.arange(len(rows))
+        self.n_links = np.zeros(len(rows), np.int64)
+
+    @property
+    def anchors(self) -> np.ndarray:
+        """For each set, the id of one and the same member of its class."""
+        return self.ids[self._classes]
 
     def compare(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distances from one set to others, and which of them it is linked with."""
-        own, lengths = self._shingles[self._offsets[one] : self._offsets[one + 1]], self._shared[others]
-        self._is_marked[own] = True
-        hits = self._is_marked[self._shingles[ranges(self._offsets[others], lengths)]]
-        self._is_marked[own] = False
-        common = np.add.reduceat(hits, offsets_of(lengths)[:-1], dtype=np.int64)
+        common = self._overlaps.between(one, others)
         return 1 - common / (self._sizes[one] + self._sizes[others] - common), self._suffices(common, one, others)
 
     def choose_pivots(self, members: np.ndarray) -> tuple[list[int], np.ndarray]:
@@ -60,44 +73,51 @@ class SetSpace:
             typicality[columns[-1] <= _OUTER_DISTANCE] = 0
         return pivots, np.column_stack(columns)
 
-    def regions(self, distances: np.ndarray) -> list[np.ndarray]:
-        """Given the distances to the pivots, a mask of the members of each pivot's region and of the outer one."""
-        nearest, home = distances.min(axis=1, keepdims=True), distances.argmin(axis=1, keepdims=True)
-        in_window = distances <= np.minimum(nearest + 2 * self._radius, _OUTER_DISTANCE + self._radius)
-        inner = in_window & (nearest <= _OUTER_DISTANCE) & (np.arange(distances.shape[1]) >= home)
-        return [*inner.T, nearest[:, 0] >= _OUTER_DISTANCE - self._radius]
+    def regions(self, distances: np.ndarray) -> list[Region]:
+        """Given the distances to the pivots, each pivot's region and then the outer one."""
+        nearest, outer = distances.min(axis=1), distances.shape[1]
+        home = np.where(nearest <= _OUTER_DISTANCE, distances.argmin(axis=1), outer)
+        reach = np.minimum(nearest + 2 * self._radius, _OUTER_DISTANCE + self._radius)
+        windows = [*(distances.T <= reach), nearest >= _OUTER_DISTANCE - self._radius]
+        return [Region(window & (home <= number), home != number) for number, window in enumerate(windows)]
 
-    def join(self, members: np.ndarray) -> None:
-        """Unite all of `members` that are linked."""
-        if self._are_united(members):
+    def join(self, members: np.ndarray, marks: np.ndarray) -> None:
+        """Find the links among `members`, except between two whose `marks` share a bit: those meet elsewhere.
+
+        Each division marks its guests with a new bit, so every pair is examined in exactly one region.
+        """
+        if self._is_settled(members):
             return
         _, distances = self.choose_pivots(members)
-        regions = [members[mask] for mask in self.regions(distances)]
-        if sum(len(region) ** 2 for region in regions) <= _PAIRS_LEFT * len(members) ** 2:
-            for region in regions:
-                self.join(region)
-        elif not self._are_united(members):
-            self._join_directly(members, distances)
+        regions, bit = self.regions(distances), int(marks.max()).bit_length()
+        pairs_left = sum(int(region.is_member.sum()) ** 2 for region in regions) / len(members) ** 2
+        if pairs_left <= _PAIRS_LEFT and bit < _MARK_BITS:
+            for is_member, is_guest in regions:
+                self.join(members[is_member], (marks | is_guest.astype(np.int64) << bit)[is_member])
+        elif not self._is_settled(members):
+            self._join_directly(members, marks, distances)
 
     def unite(self, members: np.ndarray) -> None:
         """Merge the classes of `members`."""
         if not self._are_united(members):
             self._classes[np.isin(self._classes, self._classes[members])] = self._classes[members[0]]
 
-    def links(self) -> pa.Table:
-        """Pairs of ids that connect each class, one per member."""
-        members = np.flatnonzero(self._classes != np.arange(len(self.ids)))
-        return pa.table({"doc_id": self.ids[members], "anchor": self.ids[self._classes[members]]})
-
-    def _join_directly(self, members: np.ndarray, distances: np.ndarray) -> None:
-        """Compare the pairs that are not yet connected, and that neither their sizes nor a pivot keeps apart."""
-        for place, one in enumerate(members):
-            later = np.arange(place + 1, len(members))
-            later = later[self._classes[members[later]] != self._classes[one]]
-            later = later[self._suffices(np.minimum(self._shared[one], self._shared[members[later]]), one, members[later])]
+    def _join_directly(self, members: np.ndarray, marks: np.ndarray, distances: np.ndarray) -> None:
+        """Compare the pairs that neither their sizes nor their distances to a pivot keep apart."""
+        for place, one in enumerate(members[:-1]):
+            later = place + 1 + np.flatnonzero(marks[place + 1 :] & marks[place] == 0)
+            if not self._counts_links:
+                later = later[self._classes[members[later]] != self._classes[one]]
             others = members[later[(np.abs(distances[later] - distances[place]) <= self._radius).all(axis=1)]]
+            others = others[self._suffices(np.minimum(self._shared[one], self._shared[others]), one, others)]
             if len(others):
-                self.unite(np.append(others[self.compare(one, others)[1]], one))
+                linked = others[self.compare(one, others)[1]]
+                self.unite(np.append(linked, one))
+                self.n_links[one] += self._copies[linked].sum()
+                self.n_links[linked] += self._copies[one]
+
+    def _is_settled(self, members: np.ndarray) -> bool:
+        return len(members) < 2 or (not self._counts_links and self._are_united(members))
 
     def _suffices(self, common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         union = self._sizes[one] + self._sizes[others] - common
@@ -105,3 +125,33 @@ class SetSpace:
 
     def _are_united(self, members: np.ndarray) -> bool:
         return (self._classes[members] == self._classes[members[:1]]).all()
+
+
+class _Overlaps:
+    """Intersection sizes. Each set is kept as its deviations from a core: the shingles that most of the sets hold.
+
+    Near copies thus become short lists, however long their text is.
+    """
+
+    def __init__(self, shingles: np.ndarray, offsets: np.ndarray):
+        self.sizes = np.diff(offsets)
+        numbers, owners = pa.array(shingles).dictionary_encode().indices.to_numpy(), owners_of(offsets)
+        is_core = np.bincount(numbers) > len(self.sizes) / 2
+        core, in_core = np.flatnonzero(is_core), is_core[numbers]
+        is_absent = np.ones((len(self.sizes), len(core)), bool)
+        is_absent[owners[in_core], core.searchsorted(numbers[in_core])] = False
+        lacking, lacked = np.nonzero(is_absent)
+
+        deviating = np.concatenate([owners[~in_core], lacking])
+        self._deviations = np.concatenate([numbers[~in_core], core[lacked]])[deviating.argsort(kind="stable")]
+        self._lengths = np.bincount(deviating, minlength=len(self.sizes))
+        self._starts, self._core_size, self._absent = offsets_of(self._lengths), len(core), is_absent.sum(axis=1)
+        self._is_marked = np.zeros(len(is_core), bool)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        own, lengths = self._deviations[self._starts[one] : self._starts[one + 1]], self._lengths[others]
+        self._is_marked[own] = True
+        hits = self._is_marked[self._deviations[ranges(self._starts[others], lengths)]]
+        self._is_marked[own] = False
+        same_deviations = np.diff(offsets_of(hits)[offsets_of(lengths)])
+        return self._core_size - self._absent[one] - self._absent[others] + same_deviations

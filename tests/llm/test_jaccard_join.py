@@ -1,9 +1,10 @@
 """The metric-space join against comparing all pairs."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from answercast.llm.jaccard_join import JoinSettings, drop_near_duplicates, simi
 from answercast.llm.voronoi import SetSpace
 from tests.llm.corpora import ascii_words, documents, in_order, prose, rows_of, table, words
 
+SMALL_TASKS = JoinSettings(words=4, min_percent=85, chunk_bytes=9000, region_bytes=60_000)
+
 
 def smallest_reachable(nodes, links):
     groups = {node: {node} for node in nodes}
@@ -33,8 +36,10 @@ def brute_force(rows, settings):
     for doc_id, text in rows:
         text = ascii_words(text)
         sets[doc_id] = {tuple(text[n : n + settings.words]) for n in range(max(len(text) - settings.words + 1, 1)) if text}
-    components = smallest_reachable(sets, all_links(sets, settings.min_percent))
-    return in_order((doc_id, len(sets[doc_id]), components[doc_id]) for doc_id in sets)
+    links = all_links(sets, settings.min_percent)
+    components, degrees = smallest_reachable(sets, links), Counter(chain(*links))
+    result = ((doc_id, len(sets[doc_id]), components[doc_id], degrees[doc_id]) for doc_id in sets)
+    return in_order(row if settings.count_links else row[:3] for row in result)
 
 
 def drifting_corpus(rng):
@@ -51,20 +56,22 @@ def drifting_corpus(rng):
 
 
 @pytest.mark.parametrize("percent", [40, 70, 85, 100])
-@pytest.mark.parametrize("seed", range(4))
-def test_every_linked_pair_shares_a_region_and_ends_in_one_class(seed, percent):
-    rng = random.Random(seed)
-    sets = {n: set(range(start := rng.randrange(300), start + rng.randint(25, 40))) for n in range(200)}
+@pytest.mark.parametrize("spread", [15, 60, 300, 2000])
+@pytest.mark.parametrize("count_links", [False, True])
+def test_every_link_is_found_in_exactly_one_region(count_links, spread, percent):
+    rng = random.Random(spread)
+    sets = {n: set(range(start := rng.randrange(spread), start + rng.randint(25, 40))) for n in range(200)}
     shared = [np.array(sorted(members), "<u8").tobytes() for members in sets.values()]
-    rows = pa.table({"doc_id": list(sets), "n_shingles": list(map(len, sets.values())), "shared": shared})
-    space, everyone, links = SetSpace(rows, Fraction(percent, 100)), np.arange(200), all_links(sets, percent)
-    regions = space.regions(space.choose_pivots(everyone)[1])
-    assert all(any(region[one] and region[other] for region in regions) for one, other in links)
-    space.join(everyone)
-    assert smallest_reachable(sets, zip(*space.links().to_pydict().values(), strict=True)) == smallest_reachable(sets, links)
+    sizes = list(map(len, sets.values()))
+    rows = pa.table({"doc_id": list(sets), "n_shingles": sizes, "shared": shared, "copies": [1] * 200})
+    space, links = SetSpace(rows, Fraction(percent, 100), count_links), all_links(sets, percent)
+    space.join(np.arange(200), np.zeros(200, np.int64))
+    assert smallest_reachable(sets, enumerate(space.anchors)) == smallest_reachable(sets, links)
+    if count_links:
+        assert Counter(dict(enumerate(space.n_links))) == Counter(chain(*links))
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(4, 85, chunk_bytes=9000, region_bytes=60_000)])
+@pytest.mark.parametrize("settings", [JoinSettings(), SMALL_TASKS, replace(SMALL_TASKS, count_links=False)])
 def test_components_equal_brute_force_however_the_work_is_cut(spark, settings):
     rows = drifting_corpus(random.Random(5))
     assert rows_of(similarity_components(documents(spark, rows), settings)) == brute_force(rows, settings)
@@ -73,8 +80,9 @@ def test_components_equal_brute_force_however_the_work_is_cut(spark, settings):
 def test_the_threshold_itself_links(spark):
     numbers = [str(number) for number in range(100)]
     rows = [(1, " ".join(numbers)), (2, " ".join(numbers[:85])), (3, " ".join(numbers[16:]))]
-    settings = replace(JoinSettings(), words=1, min_percent=85)
-    assert rows_of(similarity_components(documents(spark, rows), settings)) == [(1, 100, 1), (2, 85, 1), (3, 84, 3)]
+    settings = JoinSettings(words=1, min_percent=85)
+    found = similarity_components(documents(spark, rows), settings)
+    assert rows_of(found) == [(1, 100, 1, 1), (2, 85, 1, 1), (3, 84, 3, 0)]
 
 
 def test_odd_rows(spark):
