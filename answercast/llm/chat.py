@@ -82,7 +82,8 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     span = {}
     for unit, size in (("", F.length), ("byte_", F.octet_length)):
-        span[f"{unit}start"] = F.sum(size(rendered)).over(so_far) - size(rendered) + size(F.lit(template.begin + opening))
+        before = F.sum(size(rendered)).over(so_far) - size(rendered)
+        span[f"{unit}start"] = before + size(F.lit(template.begin + opening))
         span[f"{unit}length"] = size(rendered) - size(F.lit(opening + closing))
     loss_span = F.when(F.col("role") == template.trained_role, record(**span))
     placed = rows.withColumns({"place": F.row_number().over(in_order), "loss_span": loss_span})

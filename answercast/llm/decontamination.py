@@ -137,12 +137,14 @@ def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
     """
 
     def window_hash(width: int) -> Column:
-        template, tokens = ([F.get(name, F.col("start") + step) for step in range(width)] for name in ("template", "tokens"))
+        template = [F.get("template", F.col("start") + step) for step in range(width)]
+        tokens = [F.get("tokens", F.col("start") + step) for step in range(width)]
         slots = sum(token.startswith("<").cast("int") for token in template)
         return F.when(2 * slots <= width, F.xxhash64(*template)).otherwise(F.xxhash64(*map(F.lower, tokens)))
 
     started = rows.withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
-    return started.withColumn("hash", F.coalesce(*(F.when(F.col("width") == each, window_hash(each)) for each in widths)))
+    by_width = (F.when(F.col("width") == width, window_hash(width)) for width in widths)
+    return started.withColumn("hash", F.coalesce(*by_width))
 
 
 def _in_window(name: str) -> Column:

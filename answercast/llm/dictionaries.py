@@ -156,9 +156,10 @@ def _marking_words(examples: Sequence[Example], distinctive: dict[bytes, float])
 
     A stem that only a group of near copies makes distinctive gains little once these are explained.
     """
-    stems = sorted(distinctive)
+    if not (stems := sorted(distinctive)):
+        return {}
     numbers = {stem: number for number, stem in enumerate(stems)}
-    stems_of = {word: [numbers[stem] for stem in _stems(word) if stem in numbers] for word in set().union(*examples) if stems}
+    stems_of = {word: [numbers[stem] for stem in _stems(word) if stem in numbers] for word in set().union(*examples)}
     uses, words_of = Counter(), defaultdict(Counter)
     for place, example in enumerate(examples):
         for word in filter(stems_of.get, example):
@@ -169,7 +170,7 @@ def _marking_words(examples: Sequence[Example], distinctive: dict[bytes, float])
 
     hits = np.array([max(len(example) / _WORDS_PER_HIT, 1) for example in examples], float)
     costs, marking = np.array([distinctive[each] for each in stems]), {}
-    while stems and len(marking) < _MAX_MARKING_WORDS:
+    while len(marking) < _MAX_MARKING_WORDS:
         gains = np.bincount(stem, np.log1p(count / hits[text]), len(stems)) - costs
         if gains[best := gains.argmax()] < _MIN_COVER_GAIN:
             break

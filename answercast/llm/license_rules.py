@@ -175,7 +175,12 @@ _GNU_FAMILIES = [
 ]
 
 # Creative Commons conditions as they are spelled out, their combinations, and the versions of the suite.
-_CC_CONDITIONS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
+_CC_CONDITIONS = {
+    "by": "attribution",
+    "nc": "non ?commercial",
+    "sa": "share ?alike",
+    "nd": "no ?deriv(?:s|atives|ative works)",
+}
 _CC_LICENSES = ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"]
 _CC_VERSION = "(?: [1-4] [05])?"
 
@@ -230,7 +235,8 @@ def _creative_commons_rules() -> Iterator[Rule]:
 
 
 def _all_rules() -> Iterator[Rule]:
-    for priority, table in {DENIAL: _DENIALS, VARIANT: _VARIANTS, WORDING: _WORDINGS, NAME: _NAMES, HINT: _HINTS}.items():
+    tables = {DENIAL: _DENIALS, VARIANT: _VARIANTS, WORDING: _WORDINGS, NAME: _NAMES, HINT: _HINTS}
+    for priority, table in tables.items():
         yield from (_rule(*entry, priority) for entry in table)
     yield from _apache_rules()
     yield from _creative_commons_rules()

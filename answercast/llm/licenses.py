@@ -17,7 +17,7 @@ from answercast.llm.license_rules import RULES, Rule
 
 # Digits, small letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_TYPE = "struct<number: int, label: string, keywords: array<string>, pattern: string, priority: int, pinned: boolean>"
+_RULE_FIELDS = "number int, label string, keywords array<string>, pattern string, priority int, pinned boolean"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -29,7 +29,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ids pass through, and other columns are ignored.
     """
     numbered = [asdict(rule) | {"number": n, "pattern": f" ({rule.pattern})(?= )"} for n, rule in enumerate(rules)]
-    rule_table = constant(numbered, f"array<{_RULE_TYPE}>")
+    rule_table = constant(numbered, f"array<struct<{_RULE_FIELDS}>>")
     keywords = constant(sorted({keyword for rule in rules for keyword in rule.keywords}), "array<string>")
 
     def scan(words: Column) -> Column:
@@ -45,7 +45,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
     scanned = id_and_text(docs).select("doc_id", F.inline(F.array(let(words, scan))))
     labels = F.sort_array(F.array_distinct("detections.label"))
-    return scanned.withColumns({"labels": labels, "score": F.coalesce(F.array_max("detections.priority"), F.lit(0)) / 100})
+    score = F.coalesce(F.array_max("detections.priority"), F.lit(0)) / 100
+    return scanned.withColumns({"labels": labels, "score": score})
 
 
 def _matches(text: Column, rules: Column) -> Column:
@@ -91,5 +92,6 @@ def _suppresses(rival: Column, detection: Column) -> Column:
     overlaps = (rival["first"] <= detection["last"]) & (detection["first"] <= rival["last"])
     contains = (rival["first"] <= detection["first"]) & (detection["last"] <= rival["last"])
     is_longer = rival["last"] - rival["first"] > detection["last"] - detection["first"]
-    wins_tie = (rival["priority"] == detection["priority"]) & contains & (is_longer | (rival["rule"] < detection["rule"]))
-    return overlaps & ((rival["priority"] > detection["priority"]) | wins_tie)
+    wins_tie = contains & (is_longer | (rival["rule"] < detection["rule"]))
+    lead = rival["priority"] - detection["priority"]
+    return overlaps & ((lead > 0) | ((lead == 0) & wins_tie))

@@ -116,7 +116,8 @@ def _shape(rows: DataFrame) -> tuple[int, int | None]:
 
 def _tune_probes(rows: DataFrame, queries: DataFrame, k: int, hashing: HashTables, settings: SearchSettings) -> int:
     """The fewest probes per table that reach the target share of the sampled queries' true neighbours."""
-    sample = queries.dropDuplicates(["id"]).orderBy(F.xxhash64("id")).limit(settings.tuning_queries).toArrow().sort_by("id")
+    shuffled = queries.dropDuplicates(["id"]).orderBy(F.xxhash64("id"))
+    sample = shuffled.limit(settings.tuning_queries).toArrow().sort_by("id")
     truth = exact_neighbours(rows, sample, k, hashing.dimension).withColumnRenamed("query_id", "id").toArrow()
     if not len(truth):
         return 1 << hashing.bits
@@ -177,7 +178,8 @@ def _prober(layout: _Layout, probes: int) -> Callable[[Iterator[pa.RecordBatch]]
     """A query travels once to each cell, with the list of buckets that it probes there."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[part] for batch in batches for part in _slices(len(batch), probes * layout.hashing.dimension)):
+        width = probes * layout.hashing.dimension
+        for batch in (whole[part] for whole in batches for part in _slices(len(whole), width)):
             _, vectors = _ids_and_vectors(batch, layout.hashing.dimension)
             for table in range(layout.hashing.tables):
                 buckets = np.sort(layout.hashing.probes(vectors, table, probes), axis=1)

@@ -13,7 +13,9 @@ zero one two three four five six seven eight nine ten eleven twelve thirteen fou
 eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
 
-_UNIT_SIGNS = "% ° $ € £ ¥ ₹ mm cm m km ft yd mi mg g kg oz lb lbs ml l gal ms sec min h hr hrs mph kph kb mb gb".split()
+_UNIT_SIGNS = """
+% ° $ € £ ¥ ₹ mm cm m km ft yd mi mg g kg oz lb lbs ml l gal ms sec min h hr hrs mph kph kb mb gb
+""".split()
 _IRREGULAR_UNITS = "inch inches foot feet percent celsius fahrenheit yen penny pence".split()
 # These also count with an s at the end.
 _UNIT_WORDS = """

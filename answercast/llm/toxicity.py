@@ -98,7 +98,8 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> pa.Table:
     shares = F.lit([sample_bytes / max(totals.get(label, 0), 1) for label in (0, 1)])
     drawn = eligible.where(draw < shares[F.col("toxic")]).distinct()
     filled = drawn.withColumn("filled", F.sum(size).over(Window.partitionBy("toxic").orderBy(draw)))
-    return filled.where(F.col("filled") <= sample_bytes).toArrow().sort_by([("toxic", "ascending"), ("filled", "ascending")])
+    sample = filled.where(F.col("filled") <= sample_bytes).toArrow()
+    return sample.sort_by([("toxic", "ascending"), ("filled", "ascending")])
 
 
 def _fit_dictionaries(sample: pa.Table) -> list[DictionaryPair]:
@@ -142,7 +143,8 @@ def _window_evidence(graded: DataFrame) -> np.ndarray:
         for batch in batches:
             grades, offsets = unpack(batch["grades"], np.uint8)
             cells = np.repeat(batch["toxic"].to_numpy(), np.diff(offsets)) * _GRADES + grades
-            yield pa.record_batch({"cell": np.arange(2 * _GRADES), "windows": np.bincount(cells, minlength=2 * _GRADES)})
+            seen, windows = np.unique(cells, return_counts=True)
+            yield pa.record_batch({"cell": seen.astype(np.int64), "windows": windows})
 
     counts = np.zeros((2, _GRADES))
     for cell, windows in graded.mapInArrow(count, "cell long, windows long").groupBy("cell").sum("windows").collect():
