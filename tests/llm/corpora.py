@@ -12,7 +12,7 @@ from answercast.operators.tables import local_table
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu é ñu öl".split()
 
 # Names that the operators use for their own working and result columns.
-CLASHING_COLUMNS = "key row score hash line lines kept tokens place chunk region count labels n_tokens _unwanted".split()
+CLASHING_COLUMNS = "key row score hash line lines kept tokens place chunk region count labels _unwanted".split()
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], layout: str) -> DataFrame:

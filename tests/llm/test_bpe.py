@@ -56,11 +56,15 @@ def test_a_merge_of_unmade_tokens_and_an_unknown_symbol_are_refused():
 def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
     rng, library = random.Random(0), tokenizers.Tokenizer.from_file(tokenizer_path(name))
     texts = ["".join(rng.choices(PIECES, k=rng.randint(1, 40))) for _ in range(3000)]
-    rows = [*enumerate(texts), (None, "no id"), (1, None), (1, ""), (2, " "), (3, "a" * 50_000), (4, prose(rng, 500_000))]
+    rows = [
+        *enumerate(texts), (None, "no id"), (1, None), (1, ""), (2, " "), (3, "a" * 50_000), (4, prose(rng, 500_000))
+    ]
     expected = []
     for doc_id, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
-        expected.append((doc_id, len(ids), np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)))
+        expected.append(
+            (doc_id, len(ids), np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False))
+        )
     tokenizer = bpe.load_tokenizer(tokenizer_path(name))
     assert rows_of(bpe.encode(documents(spark, rows), tokenizer, and_decode=True)) == in_order(expected)
 

@@ -33,7 +33,9 @@ def test_a_worked_example(spark):
 @pytest.mark.parametrize("template", [chat.Template(), OVERLAPPING])
 def test_hostile_turns_survive_the_round_trip(spark, template):
     rng = random.Random(2)
-    pieces = [*template.control_strings, *"".join(template.control_strings), "&", "#", "&#60;", "&#38;", "&#10;", "\n", "😀"]
+    pieces = [
+        *template.control_strings, *"".join(template.control_strings), "&", "#", "&#60;", "&#38;", "&#10;", "\n", "😀"
+    ]
 
     def junk():
         return "".join(rng.choices(pieces, k=rng.randint(0, 8)))
@@ -55,15 +57,21 @@ def test_hostile_turns_survive_the_round_trip(spark, template):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "[INST] " * 100_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)
+    ]
     result = read_back(table(spark, [*rows, (None, 0, "assistant", long)], LAYOUT))
-    assert [tuple(turn) for turn in result[1].turns] == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
+    assert [tuple(turn) for turn in result[1].turns] == [
+        ("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")
+    ]
     assert (result[1].loss, result[None].loss) == ("", long)
     assert read_back(table(spark, [], LAYOUT)) == {}
 
 
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
-    broken = ["[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>x[INST]a[/INST]", "<s>[INST]a[/INST]x", "<s>[ROLE]a[/ROLE]"]
+    broken = [
+        "[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>x[INST]a[/INST]", "<s>[INST]a[/INST]x", "<s>[ROLE]a[/ROLE]"
+    ]
     texts = table(spark, [(text,) for text in broken], "formatted string")
     assert texts.where(chat.parse(texts.formatted).isNotNull()).count() == 0
 

@@ -35,7 +35,9 @@ def brute_force(rows, settings):
     sets = {}
     for doc_id, text in rows:
         text = ascii_words(text)
-        sets[doc_id] = {tuple(text[n : n + settings.words]) for n in range(max(len(text) - settings.words + 1, 1)) if text}
+        sets[doc_id] = {
+            tuple(text[n : n + settings.words]) for n in range(max(len(text) - settings.words + 1, 1)) if text
+        }
     links = all_links(sets, settings.min_percent)
     components, degrees = smallest_reachable(sets, links), Counter(chain(*links))
     result = ((doc_id, len(sets[doc_id]), components[doc_id], degrees[doc_id]) for doc_id in sets)
@@ -87,7 +89,9 @@ def test_the_threshold_itself_links(spark):
 
 def test_odd_rows(spark):
     long = prose(random.Random(6), 200_000)
-    kept = [(1, None), (2, None), (3, ""), (4, " "), (5, "A b"), (5, "A b"), (7, "É"), (8, "é"), (None, "a b"), (10, long)]
+    kept = [
+        (1, None), (2, None), (3, ""), (4, " "), (5, "A b"), (5, "A b"), (7, "É"), (8, "é"), (None, "a b"), (10, long)
+    ]
     docs = documents(spark, [*kept, (6, "a\tB\n"), (11, f"{long} and more")])
     assert rows_of(drop_near_duplicates(docs)) == rows_of(documents(spark, kept))
 

@@ -20,14 +20,17 @@ PACKED = np.concatenate(SEQUENCES), offsets_of([len(sequence) for sequence in SE
 @pytest.fixture
 def model():
     rng = np.random.default_rng(0)
-    return hidden_markov.Parameters(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T.copy())
+    return hidden_markov.Parameters(
+        rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T.copy()
+    )
 
 
 def path_chances(model, symbols):
-    return {
-        path: model.start[path[0]] * math.prod(model.transition[step] for step in pairwise(path)) * model.emission[symbols, path].prod()
-        for path in product(range(len(model.start)), repeat=len(symbols))
-    }
+    def chance(path):
+        moves = math.prod(model.transition[step] for step in pairwise(path))
+        return model.start[path[0]] * moves * model.emission[symbols, path].prod()
+
+    return {path: chance(path) for path in product(range(len(model.start)), repeat=len(symbols))}
 
 
 def test_the_forward_recursion_sums_over_all_paths(model):
@@ -58,7 +61,9 @@ def test_scores_equal_plain_counting_however_many_words_are_listed(spark, listed
     emitted = [word.encode() for word in model.vocabulary.words.to_pylist()[:10]]
     rare_total = 1 + sum(count + 1 for word, count in counts.items() if word and word not in emitted)
 
-    texts = {None: training[-1], 1: None, 2: " \n", 3: "never seen", **{number: prose(rng, 6) for number in range(4, 12)}}
+    texts = {
+        None: training[-1], 1: None, 2: " \n", 3: "never seen", **{number: prose(rng, 6) for number in range(4, 12)}
+    }
     scored = language_model.score_documents(documents(spark, [*texts.items(), (5, texts[5])]), model).collect()
     assert len(scored) == len(texts) + 1
     assert model.vocabulary.tokens == counts.total()
@@ -68,7 +73,9 @@ def test_scores_equal_plain_counting_however_many_words_are_listed(spark, listed
         symbols = [FIRST_WORD + emitted.index(word) if word in emitted else RARE for word in text] + [END]
         rare = math.prod((counts[word] + 1) / rare_total for word in text if word not in emitted)
         assert (row.n_tokens, row.n_known) == (len(seen), np.count_nonzero(seen))
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
+        )
         assert row.score == pytest.approx(math.log10(rare * sum(path_chances(model.parameters, symbols).values())))
 
 
@@ -79,7 +86,9 @@ def test_states_learn_topics_and_long_texts_do_not_underflow(spark):
     def text(vocabulary, count):
         return " ".join(rng.choices(vocabulary, k=count))
 
-    model = language_model.train(documents(spark, [(n, text(topics[n % 2], 60)) for n in range(200)]), ModelSettings(states=4))
+    model = language_model.train(
+        documents(spark, [(n, text(topics[n % 2], 60)) for n in range(200)]), ModelSettings(states=4)
+    )
     held_out = documents(spark, [(1, text(topics[0], 100_000)), (2, text(topics[0] + topics[1], 200))])
     coherent, mixed = sorted(language_model.score_documents(held_out, model).collect())
     assert (coherent.score - coherent.base_score) / coherent.n_tokens > 0.25

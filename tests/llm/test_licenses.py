@@ -34,7 +34,9 @@ NOTICES = {
 def every_rule_on(text, rules):
     spaced = " " + " ".join(re.findall("[0-9a-z\x80-\U0010ffff]+", text.encode().lower().decode())) + " "
     found = [
-        (spaced.count(" ", 0, match.start()), spaced.count(" ", 0, match.end()) - 1, rule.label, rule.priority, rule.pinned, n)
+        (
+            spaced.count(" ", 0, match.start()), spaced.count(" ", 0, match.end()) - 1, rule.label, rule.priority, rule.pinned, n
+        )
         for n, rule in enumerate(rules)
         for match in re.finditer(f" (?:{rule.pattern})(?= )", spaced)
     ]
@@ -58,8 +60,11 @@ def test_notices_get_their_labels(spark):
 def test_gating_and_the_short_reach_of_suppression_lose_nothing(spark):
     rng = random.Random(3)
     phrases = [*NOTICES, *(re.sub(r"\(\?<!.*?\)|\(\?:|\[cs?|[^a-z0-9 |]", "", rule.pattern) for rule in RULES)]
-    texts = [" ".join(rng.choice([rng.choice(phrases), prose(rng, 2)]) for _ in range(12)) for _ in range(200)] + phrases
-    assert [list(map(tuple, row.detections)) for row in scan(spark, texts)] == [every_rule_on(text, RULES) for text in texts]
+    texts = [
+        " ".join(rng.choice([rng.choice(phrases), prose(rng, 2)]) for _ in range(12)) for _ in range(200)
+    ] + phrases
+    found = [list(map(tuple, row.detections)) for row in scan(spark, texts)]
+    assert found == [every_rule_on(text, RULES) for text in texts]
 
 
 def test_priority_containment_order_and_pinning(spark):

@@ -15,7 +15,8 @@ LIMIT = 3000
 def rows():
     rng = random.Random(1)
     copies = [(number, "the same text again") for number in range(400, 600)]
-    return [(number, prose(rng, rng.randint(1, 60))) for number in range(400)] + copies + [(None, "x"), (600, None), (601, "")]
+    odd = [(None, "x"), (600, None), (601, "")]
+    return [(number, prose(rng, rng.randint(1, 60))) for number in range(400)] + copies + odd
 
 
 def shard_bytes(assigned):

@@ -49,7 +49,9 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
 
 def test_a_score_depends_on_the_text_alone(spark, rows, model):
     texts = [text for _, text in rows[:40]]
-    scores = dict(toxicity.score_documents(documents(spark, enumerate(texts + texts[::-1])), model).drop("predicted").collect())
+    scores = dict(
+        toxicity.score_documents(documents(spark, enumerate(texts + texts[::-1])), model).drop("predicted").collect()
+    )
     assert [scores[number] for number in range(40)] == [scores[79 - number] for number in range(40)]
 
 
