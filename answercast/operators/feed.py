@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from answercast.columns import ELAPSED, EXPLAINED, LABEL, LABEL_LIST, require_columns
 from answercast.functions.formulas import is_question
 from answercast.functions.text import integer_list_length, list_elements
-from answercast.operators.skew import deal_out, lookup, membership, with_next
+from answercast.operators.skew import beside, deal_out, lookup, membership, with_next
 from answercast.operators.timeline import Timeline
 from answercast.session import concurrently
 from answercast.sources.scratch import materialize
@@ -85,9 +85,9 @@ def _check_lists(feed: DataFrame) -> DataFrame:
     )
     # Lists are joined rather than aggregated, because an aggregate would copy a long one at every row.
     lists = feed.where(F.isnotnull(LABEL_LIST)).select("row_id", F.col(LABEL_LIST).alias("carried"))
-    groups = groups.join(lists.withColumn("length", integer_list_length(F.col("carried"))), "row_id", "left")
+    groups = groups.join(beside(lists.withColumn("length", integer_list_length(F.col("carried")))), "row_id", "left")
     from_next_group = {"label_group_num": "group_num", "labels": "carried", "label_count": "length"}
-    groups = with_next(materialize(groups), "group_num", **from_next_group)
+    groups = with_next(groups, "group_num", **from_next_group)
     length = F.col("label_count")
     status = (
         F.when(F.isnull("label_group_num"), PENDING)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from answercast.operators.tables import local_table
+from answercast.session import runs_in_one_task
 from answercast.sources import schemas
 from answercast.sources.scratch import materialize
 
@@ -75,11 +76,14 @@ def with_next(rows: DataFrame, order: str, **values: str) -> DataFrame:
     Each keyword names a new column and the column it is taken from. Every range of the table
     borrows the first row of the next range, so that no task needs more than its own range.
     """
+    window = Window.partitionBy(SEGMENT).orderBy(order)
+    following = {name: F.lead(source).over(window) for name, source in values.items()}
+    if runs_in_one_task():
+        return rows.coalesce(1).withColumn(SEGMENT, F.spark_partition_id()).withColumns(following).drop(SEGMENT)
+    rows = materialize(rows)
     cuts = _cuts_of_table(rows, order)
     own = _number_segments(rows, [order], cuts).withColumn("_is_own", F.lit(True))
     borrowed = _with_keys_of(own, [order], cuts).withColumns({SEGMENT: F.col(SEGMENT) - 1, "_is_own": F.lit(False)})
-    window = Window.partitionBy(SEGMENT).orderBy(order)
-    following = {name: F.lead(source).over(window) for name, source in values.items()}
     return own.unionByName(borrowed).withColumns(following).where("_is_own").drop(SEGMENT, "_is_own")
 
 
@@ -94,7 +98,7 @@ def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left", col
     is_small = _row_count(table) <= int(spark.conf.get(BROADCAST_ROWS_OPTION, str(DEFAULT_BROADCAST_ROWS)))
     table = table.select(key, *columns) if columns else table
     if is_small:
-        return events.join(F.broadcast(table), key, how)
+        return events.join(beside(table) if runs_in_one_task() else F.broadcast(table), key, how)
     cuts = _cuts_of_large_keys(events, [key], [])
     if not cuts:
         return events.join(table, key, how)
@@ -114,9 +118,14 @@ def membership(members: DataFrame, key: str) -> Callable[[DataFrame, str], DataF
     return lambda rows, flag: lookup(rows, many.withColumn(flag, F.lit(True)), key).fillna(False, [flag])
 
 
+def beside(table: DataFrame) -> DataFrame:
+    """Mark the second side of a join. Within `one_task` it is read by the joining task, not broadcast by a job."""
+    return table.coalesce(1).hint("shuffle_hash") if runs_in_one_task() else table
+
+
 def deal_out(rows: DataFrame, *by: str) -> DataFrame:
     """Spread rows over all cores before they are exploded. Adaptive execution would merge them while small."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows if runs_in_one_task() else rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 @lru_cache(maxsize=8)
@@ -131,6 +140,8 @@ def _broadcast_table(spark: SparkSession, rows: Sequence[tuple], schema: StructT
 
 def _cuts_of_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """Sorted positions (keys, then order) that lie about a segment apart within each key."""
+    if runs_in_one_task():
+        return []
     spark, position = rows.sparkSession, [*keys, *order]
     smallest = segment_size(spark, 0)
     step = min(smallest, _SAMPLES_PER_KEY_SEGMENT)

@@ -16,7 +16,7 @@ from answercast.operators.timeline import latest
 from answercast.settings import DEFAULTS, Settings
 from answercast.sources.scratch import materialize
 
-RESERVED, MODELLED, TRAIN, VALIDATION = "question_features", "user_model", "train", "val"
+RESERVED, MODELLED, TRAIN, VALIDATION, TEST = "question_features", "user_model", "train", "val", "test"
 
 _HISTOGRAM_BITS = 8
 
@@ -92,6 +92,14 @@ def deal_folds(users: DataFrame, folds: int, seed: int) -> Column:
     return sum(((~is_in).cast("int") for is_in in in_first_folds), F.lit(1))
 
 
+def split_in_time(events: DataFrame) -> Column:
+    """The first three fifths of the feed's groups are for training, the next for validation, the rest for a test."""
+    groups, number = materialize(events.select("group_num").distinct()), F.col("group_num")
+    total = groups.count()
+    is_train, is_seen = (among_lowest(groups, number, fifths * total // 5) for fifths in (3, 4))
+    return F.when(is_train, TRAIN).when(is_seen, VALIDATION).otherwise(TEST)
+
+
 def stable_split(settings: Settings = DEFAULTS) -> Column:
     """Each user's set by their id alone. Sizes are approximate, but nobody moves as the log grows."""
     chance = F.shiftrightunsigned(_lot(settings.reserved_seed), 11) / 2.0**53

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from answercast.columns import ELAPSED, EXPLAINED, FEED_ORDER, LABEL, PRIOR_VALUES, require_columns
 from answercast.functions.arrays import keep_last
-from answercast.operators.skew import lookup
+from answercast.operators.skew import beside, lookup
 from answercast.operators.timeline import RECENT_ROWS, Timeline, latest_as_array
 from answercast.settings import DEFAULTS, Settings
 from answercast.sources.schemas import USER_STATE
@@ -44,7 +44,7 @@ def summarise(
     tracked = answers.select(*keys, *order, *(value.alias(name) for name, value in _tracked_values().items()))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(total) for name, total in _TRACKED.items())
     totals = tracked.groupBy(*keys).agg(F.count("*").alias("answered"), *sums)
-    return totals.join(latest_as_array(tracked, keys, order, settings.recent_window), list(keys))
+    return totals.join(beside(latest_as_array(tracked, keys, order, settings.recent_window)), list(keys))
 
 
 def combine_summaries(first: DataFrame, second: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,7 +70,7 @@ def build_state(
 
 def merge_state(old: DataFrame, new: DataFrame, settings: Settings = DEFAULTS, how: str = "full") -> DataFrame:
     """Add the state of later answers to that of earlier ones. `how="right"` gives the changed users only."""
-    both = _packed(old, "old").join(_packed(new, "new"), "user_id", how)
+    both = _packed(old, "old").join(beside(_packed(new, "new")), "user_id", how)
     return both.withColumns(_merged(F.col("old"), F.col("new"), settings)).select("user_id", *STATE_COLUMNS)
 
 

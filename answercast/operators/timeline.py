@@ -188,15 +188,21 @@ class Timeline:
         return context.select(*self._keys, SEGMENT, "_row.*", *marks)
 
     def _summaries(self, split: DataFrame) -> DataFrame:
-        """Each segment's totals and, as `_tail`, as many of its last rows as a later row looks back."""
-        figures = [F.count("*"), *(total.combine(total.value).alias(name) for name, total in self._totals.items())]
-        if self._lookback:
-            backwards = Window.partitionBy(*self._keys, SEGMENT).orderBy(*map(F.desc, self._order))
-            place = F.count(self._in_history(F.lit(1))).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-            row = F.when(F.col("_place") <= self._lookback, _sortable_row(self._rows, self._keys, self._order))
-            figures.append(F.sort_array(F.collect_list(self._in_history(row))).alias("_tail"))
-            split = split.withColumn("_place", place)
-        return split.groupBy(*self._keys, SEGMENT).agg(*figures)
+        """Each segment's totals and, as `_tail`, as many of its last rows as a later row looks back.
+
+        Both are reduced before their shuffle, so the rows of a large key are shuffled only once.
+        """
+        segment = [*self._keys, SEGMENT]
+        figures = (total.combine(total.value).alias(name) for name, total in self._totals.items())
+        totals = split.groupBy(*segment).agg(F.count("*"), *figures)
+        if not self._lookback:
+            return totals
+        place = F.row_number().over(Window.partitionBy(*segment).orderBy(*map(F.desc, self._order)))
+        history = split if self._history is None else split.where(self._history)
+        last_rows = history.withColumn("_place", place).where(F.col("_place") <= self._lookback)
+        tail = F.sort_array(F.collect_list(_sortable_row(self._rows, self._keys, self._order))).alias("_tail")
+        joined = totals.join(last_rows.groupBy(*segment).agg(tail).hint("merge"), segment, "left")
+        return joined.withColumn("_tail", F.coalesce("_tail", F.array()))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None, place: str) -> DataFrame:

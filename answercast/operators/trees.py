@@ -1,18 +1,22 @@
 """Applying boosted trees that are stored as a table of nodes."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from answercast.columns import MISSING, require_columns
-from answercast.sources.schemas import MODEL_NODES
+from answercast.operators.tables import local_table
+from answercast.sources.schemas import INT, MODEL_NODES, STRING, schema
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +30,7 @@ _MAX_LOG_ODDS = 36.0
 # A tree is an array of these records, children before their parents. `children` holds the positions
 # of the left, the right and the missing child; those of a leaf, whose height is 0, are its own.
 _NODE = np.dtype([("input", int), ("threshold", float), ("children", int, 3), ("value", float), ("height", int)])
+_SIDES = "left", "right", "missing"
 
 # Up to this many nodes, testing every row at every split is faster than following each row's path.
 _SMALL_TREE = 50
@@ -33,45 +38,53 @@ _SMALL_TREE = 50
 
 @dataclass(frozen=True)
 class TreeModel:
-    """One saved model: the trees of each iteration in boosting order, and the columns they test."""
+    """One saved model: its rows of the node table, the columns they test, and the trees of each iteration in order."""
 
     spark: SparkSession
     name: str
+    nodes: pa.Table
     inputs: tuple[str, ...]
     iterations: dict[int, list[np.ndarray]]
 
+    def log_odds(self) -> Column:
+        """The sum of the leaves that a row reaches, for rows that have the model's inputs."""
+        return F.arrow_udf(_predictor(self._broadcast, by_iteration=False), "double")(*self.input_columns())
+
     def probability(self) -> Column:
-        """The chance of a correct answer, for rows that have the model's inputs."""
-        return self._apply(by_iteration=False)
+        """The chance of a correct answer."""
+        return 1 / (1 + F.exp(-F.greatest(F.least(self.log_odds(), F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
 
     def probability_by_iteration(self) -> Column:
         """An array of that chance after the first iteration, the first two, and so on."""
-        return self._apply(by_iteration=True)
+        return F.arrow_udf(_predictor(self._broadcast, by_iteration=True), "array<double>")(*self.input_columns())
+
+    def starting_at(self, iteration: int) -> "TreeModel":
+        """The same model, with all trees up to `iteration` counted as that one."""
+        earlier = [tree for number, trees in self.iterations.items() if number <= iteration for tree in trees]
+        later = {number: trees for number, trees in self.iterations.items() if number > iteration}
+        return replace(self, iterations={iteration: earlier} | later)
+
+    def input_columns(self) -> list[Column]:
+        """The inputs as numbers. A model without a split still needs a column to learn a batch's size from."""
+        return [F.col(name).cast("double") for name in self.inputs] or [F.lit(0.0).alias("nothing")]
 
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(list(self.iterations.values()))
 
-    def _apply(self, by_iteration: bool) -> Column:
-        predict = _predictor(self._broadcast, by_iteration)
-        # A model without a split tests nothing, but still needs a column to learn the batch size from.
-        inputs = [F.col(name).cast("double") for name in self.inputs] or [F.lit(0.0)]
-        return F.arrow_udf(predict, "array<double>" if by_iteration else "double")(*inputs)
-
 
 def load_models(nodes: DataFrame, names: Sequence[str] | None = None) -> dict[str, TreeModel]:
     """The named models of a node table, by default all of them."""
     require_columns(nodes, MODEL_NODES.names, "the model table")
     wanted = nodes if names is None else nodes.where(F.col("model").isin(*names))
-    rows = wanted.limit(MAX_MODEL_NODES + 1).collect()
-    if len(rows) > MAX_MODEL_NODES:
+    if wanted.count() > MAX_MODEL_NODES:
         raise ValueError(f"more than {MAX_MODEL_NODES:,} nodes; load the models one at a time")
-    by_model: dict[str, list[Row]] = {}
-    for row in rows:
-        by_model.setdefault(row.model, []).append(row)
-    if absent := [name for name in names or () if name not in by_model]:
+    rows = wanted.select(*MODEL_NODES.names).toArrow().cast(to_arrow_schema(MODEL_NODES))
+    present = sorted(rows["model"].unique().to_pylist())
+    if absent := [name for name in names or () if name not in present]:
         raise ValueError(f"the model table has no model named {', '.join(absent)}")
-    return {name: _assemble(nodes.sparkSession, name, by_model[name]) for name in names or sorted(by_model)}
+    spark = nodes.sparkSession
+    return {name: assemble_model(spark, name, rows.filter(pc.field("model") == name)) for name in names or present}
 
 
 def load_model(nodes: DataFrame, name: str) -> TreeModel:
@@ -96,54 +109,69 @@ def feature_importance(nodes: DataFrame, features: Sequence[str] | None = None)
     )
 
 
-def _assemble(spark: SparkSession, name: str, rows: Sequence[Row]) -> TreeModel:
-    """Link the nodes into trees. A branch that ends without a leaf value adds nothing, with a warning."""
-    nodes = {row.node_id: row for row in rows}
-    inputs = tuple(sorted({row.feature_name for row in rows} - {None}))
-    if incomplete := [row.node_id for row in rows if not _is_complete(row, nodes)]:
-        logger.warning("Model %s has %d incomplete nodes, among them node %d", name, len(incomplete), min(incomplete))
-    iterations = {iteration: [] for iteration in sorted({row.iteration for row in rows})}
-    for root_id in sorted(row.node_id for row in rows if row.is_root):
-        iterations[nodes[root_id].iteration].append(_link_tree(root_id, nodes, inputs))
-    return TreeModel(spark, name, inputs, iterations)
-
-
-def _is_complete(node: Row, nodes: Mapping[int, Row]) -> bool:
-    if node.feature_name is None:
-        return node.leaf_value is not None
-    return node.threshold is not None and node.left_id in nodes and node.right_id in nodes
-
-
-def _link_tree(root_id: int, nodes: Mapping[int, Row], inputs: Sequence[str]) -> np.ndarray:
-    records: list[tuple] = []
-    heights: list[int] = []
-    positions: dict[int | None, int] = {}
-
-    def place(node_id: int | None, above: frozenset[int]) -> int:
-        if node_id in above:
-            raise ValueError(f"node {node_id} is its own descendant")
-        if node_id in positions:
-            return positions[node_id]
-        node = nodes.get(node_id)
-        if node is None or node.feature_name is None:
-            heights.append(0)
-            records.append((0, 0.0, [len(records)] * 3, (node and node.leaf_value) or 0.0, 0))
-        else:
-            threshold = np.nan if node.threshold is None else node.threshold
-            ordinary_side = node.left_id if threshold >= MISSING else node.right_id
-            missing_id = ordinary_side if node.missing_id is None else node.missing_id
-            children = [place(child, above | {node_id}) for child in (node.left_id, node.right_id, missing_id)]
-            heights.append(1 + max(heights[child] for child in children))
-            records.append((inputs.index(node.feature_name), threshold, children, 0.0, heights[-1]))
-        return positions.setdefault(node_id, len(records) - 1)
-
-    place(root_id, frozenset())
-    return np.array(records, _NODE)
+def tree_shapes(model: TreeModel) -> DataFrame:
+    """Per iteration, the depth of its tree (0 for a lone leaf) and its number of leaves."""
+    shapes = []
+    for iteration, trees in model.iterations.items():
+        heights = np.concatenate([tree["height"] for tree in trees])
+        shapes.append((model.name, iteration, heights.max(), (heights == 0).sum()))
+    return local_table(model.spark, shapes, schema(model=STRING, iteration=INT, tree_depth=INT, leaf_count=INT))
+
+
+def assemble_model(spark: SparkSession, name: str, nodes: pa.Table) -> TreeModel:
+    """Link one model's nodes into trees. A branch that ends without a leaf value adds nothing, with a warning."""
+    nodes = nodes.sort_by("node_id")
+    inputs = tuple(sorted(nodes["feature_name"].drop_null().unique().to_pylist()))
+    records = _link(name, nodes, inputs)
+    roots, numbers = np.flatnonzero(nodes["is_root"].to_numpy()), nodes["iteration"].to_numpy()
+    iterations = {iteration: [] for iteration in np.unique(numbers).tolist()}
+    for root in roots:
+        iterations[numbers[root]].append(_tree_under(root, records))
+    return TreeModel(spark, name, nodes, inputs, iterations)
+
+
+def _link(name: str, nodes: pa.Table, inputs: Sequence[str]) -> np.ndarray:
+    """A record for each node, and a last, empty leaf that stands for every null or absent child."""
+    ids, size = nodes["node_id"].combine_chunks(), len(nodes)
+    left, right, missing = (pc.index_in(nodes[f"{side}_id"], ids).fill_null(size).to_numpy() for side in _SIDES)
+    threshold, value = nodes["threshold"].to_numpy(), nodes["leaf_value"].to_numpy()
+    missing = np.where(nodes["missing_id"].is_valid(), missing, np.where(threshold >= MISSING, left, right))
+    is_split = nodes["feature_name"].is_valid().to_numpy()
+    is_incomplete = np.where(is_split, np.isnan(threshold) | (left == size) | (right == size), np.isnan(value))
+    if len(incomplete := ids.filter(is_incomplete)):
+        logger.warning("Model %s has %d incomplete nodes, among them node %s", name, len(incomplete), incomplete[0])
+
+    records, splits = np.zeros(size + 1, _NODE), np.flatnonzero(is_split)
+    records["input"][:size] = pc.index_in(nodes["feature_name"], pa.array(inputs, pa.string())).fill_null(0)
+    records["threshold"][:size], records["value"][:size] = threshold, np.where(is_split | np.isnan(value), 0, value)
+    records["children"] = np.arange(size + 1)[:, None]
+    records["children"][splits] = np.column_stack([left, right, missing])[splits]
+
+    is_placed = np.append(~is_split, True)
+    for height in count(1):
+        if not (is_ready := is_placed[records["children"][splits]].all(axis=1)).any():
+            break
+        records["height"][splits[is_ready]], is_placed[splits[is_ready]], splits = height, True, splits[~is_ready]
+    if len(splits):
+        raise ValueError(f"node {ids[splits[0]]} leads to a node that is its own descendant")
+    return records
+
+
+def _tree_under(root: int, records: np.ndarray) -> np.ndarray:
+    levels = [np.array([root])]
+    while len(splits := levels[-1][records["height"][levels[-1]] > 0]):
+        levels.append(np.unique(records["children"][splits]))
+    members = np.unique(np.concatenate(levels))
+    lowest_first = records["height"][members].argsort(kind="stable")
+    tree = records[members[lowest_first]]
+    tree["children"] = lowest_first.argsort()[members.searchsorted(tree["children"])]
+    return tree
 
 
 def _predictor(iterations: Broadcast, by_iteration: bool) -> Callable[..., pa.Array]:
-    """A function over Arrow batches. It is self-contained, so executors need not install this package.
+    """A function from Arrow batches to log-odds, or to each iteration's probability.
 
+    It is self-contained, so executors need not install this package.
     Both ways of finding the leaves take a matrix with one row per input, and neither branches on the data.
     """
 
@@ -177,11 +205,9 @@ def _predictor(iterations: Broadcast, by_iteration: bool) -> Callable[..., pa.Ar
                 log_odds = log_odds + tree["value"].take(leaves)
             if by_iteration:
                 stages.append(log_odds)
-        if by_iteration:
-            log_odds = np.column_stack(stages).ravel()
-        chances = pa.array(1 / (1 + np.exp(-log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))))
         if not by_iteration:
-            return chances
+            return pa.array(log_odds)
+        chances = 1 / (1 + np.exp(-np.column_stack(stages).ravel().clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
         return pa.ListArray.from_arrays(np.arange(0, len(chances) + 1, len(stages), dtype=np.int32), chances)
 
     return predict

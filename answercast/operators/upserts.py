@@ -1,71 +1,91 @@
-"""Folding a delivery into stored tables exactly once. Batch jobs and streams share these steps.
-
-Each step returns the tables to commit, and leaves the committing to its caller.
-"""
+"""Folding a delivery into stored tables exactly once. Batch jobs and streams share these steps."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answercast.operators import uploads
 from answercast.operators.feed import AlignedFeed, align_labels
+from answercast.operators.skew import lookup
 from answercast.operators.state import merge_state
-from answercast.session import concurrently
 from answercast.settings import Settings
-from answercast.sources.journal import Journal, KeyedTable
+from answercast.sources.journal import Changes, Journal, KeyedTable, Replace
 from answercast.sources.scratch import materialize
 
-PENDING_GROUP, LABEL_PROBLEMS, QUARANTINE = "pending_group", "label_problems", "quarantine"
+LABEL_PROBLEMS, QUARANTINE, REJECTED_EVENTS = "label_problems", "quarantine", "rejected_events"
+ACCEPTED, REPEATED, LATE = "accepted", "repeated", "late"
+DELIVERY = "delivery_num"
 
-Tables = dict[str, DataFrame]
+_PENDING_GROUP, _NEWEST_GROUP, _ACCEPTED_GROUPS = "pending_group", "newest_group", "accepted_groups"
 
 
 @dataclass(frozen=True)
 class FeedDelivery:
-    """New groups of the feed, aligned together with the group that was waiting for its labels.
+    """The `accepted` events of new groups, and as `feed` aligned with the group that was waiting for its labels.
 
-    `is_new` tells the new groups from the waiting one and from any that had already passed, and
-    `is_pending` picks the group that waits from now on. `bookkeeping` must be committed with
-    whatever is made of the delivery.
+    In `feed`, `is_new` tells the new groups from the waiting one, and `is_pending` picks the group that
+    waits from now on. Events of groups that had passed are `rejected`, if there are any, with the `status`
+    repeated or late. `bookkeeping` must be committed with whatever is made of the delivery.
     """
 
+    accepted: DataFrame
+    rejected: DataFrame | None
     feed: AlignedFeed
     is_new: Column
     is_pending: Column
-    bookkeeping: Tables
+    bookkeeping: Changes
 
 
 def receive_feed(journal: Journal, events: DataFrame) -> FeedDelivery:
-    """Take in whole groups of feed events. Groups that the journal has already passed are left out."""
-    is_new = F.lit(True)
-    waiting = journal.latest(PENDING_GROUP)
-    if waiting is not None and (passed := newest_group(waiting)) is not None:
-        is_new = F.col("group_num") > passed
-        events = waiting.unionByName(events.where(is_new))
-    feed, newest = concurrently(journal.spark, lambda: align_labels(events), lambda: newest_group(events))
-    is_pending = F.col("group_num") == F.lit(newest)
-    bookkeeping = {PENDING_GROUP: events.where(is_pending), LABEL_PROBLEMS: feed.problems}
-    return FeedDelivery(feed, is_new, is_pending, bookkeeping)
-
-
-def catch_up_with_feed(journal: Journal, feed: DataFrame, apply: Callable[[AlignedFeed], Tables]) -> None:
-    """Commit what `apply` makes of the labels in `feed` that the journal has not seen.
+    """Take in deliveries of whole groups, in the order of their `delivery_num`; null counts as one, the first.
 
-    `feed` may be only the new groups or the whole feed so far.
+    A group is accepted if its number exceeds all those of earlier deliveries.
     """
+    group, delivery = F.col("group_num"), F.coalesce(DELIVERY, F.lit(-1))
+    passed = newest = journal.note(_NEWEST_GROUP)
+    bars = {}
+    for number, lowest, highest in sorted(events.groupBy(delivery).agg(F.min(group), F.max(group)).collect()):
+        if newest is not None and lowest <= newest:
+            bars[number] = newest
+        newest = highest if newest is None else max(newest, highest)
+
+    accepted, rejected = events, None
+    if bars:
+        bar = F.try_element_at(F.create_map(*map(F.lit, chain(*bars.items()))), delivery)
+        accepted = events.where(bar.isNull() | (group > bar))
+        rejected = _with_reason(journal, events.where(group <= bar), accepted)
+    waiting = journal.read(_PENDING_GROUP)
+    current = accepted if waiting is None else materialize(waiting.unionByName(accepted))
+    feed, is_pending = align_labels(current), group == F.lit(newest)
+    bookkeeping = {
+        _NEWEST_GROUP: newest,
+        _PENDING_GROUP: Replace(current.where(is_pending)),
+        _ACCEPTED_GROUPS: accepted.select(group).distinct(),
+        LABEL_PROBLEMS: feed.problems,
+    }
+    is_new = F.lit(True) if passed is None else group > passed
+    return FeedDelivery(accepted, rejected, feed, is_new, is_pending, bookkeeping)
+
+
+def catch_up_with_feed(journal: Journal, feed: DataFrame, apply: Callable[[AlignedFeed], Changes]) -> None:
+    """Commit what `apply` makes of the labels in `feed` that the journal has not seen.
 
-    def changes() -> Tables:
-        delivery = receive_feed(journal, feed)
-        return delivery.bookkeeping | apply(delivery.feed)
-
-    journal.commit_once(f"through-group-{newest_group(feed)}", changes)
+    `feed` may be only the new groups or the whole feed so far, so repeats are expected. A group
+    that was never seen and comes too late is reported, once, in `rejected_events`.
+    """
 
+    def changes() -> Changes:
+        delivery = receive_feed(journal, feed.withColumn(DELIVERY, F.lit(None).cast("int")))
+        tables = delivery.bookkeeping | apply(delivery.feed)
+        if delivery.rejected is not None:
+            late, reported = delivery.rejected.where(F.col("status") == LATE), journal.read(REJECTED_EVENTS)
+            tables[REJECTED_EVENTS] = late if reported is None else late.subtract(reported)
+        return tables
 
-def newest_group(events: DataFrame) -> int | None:
-    """The highest group number, or None if there are no events."""
-    return events.agg(F.max("group_num")).first()[0]
+    journal.commit_once(f"events-{fingerprint(feed.select('row_id', 'group_num'))}", changes)
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -74,13 +94,29 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}-{int(digest or 0) % 2**64:016x}"
 
 
-def upsert_state(table: KeyedTable, later: DataFrame, settings: Settings) -> Tables:
+def upsert_state(table: KeyedTable, later: DataFrame, settings: Settings) -> Changes:
     """Merge the state of later answers into the stored state, writing only the users it touches."""
     later = materialize(later)
     return table.upsert(merge_state(table.rows_for(later), later, settings, how="right"))
 
 
-def upsert_lines(log: KeyedTable, lines: DataFrame) -> Tables:
+def stored_log(journal: Journal, first_events: Callable[[], DataFrame] | None = None) -> KeyedTable:
+    """The journal's log: each event once, with the `line_id` that delivered it. It may start from `first_events`."""
+    log = KeyedTable(journal, "log", "row_id", bucket_bytes=None)
+    if first_events:
+        undelivered = F.lit(None).cast("bigint").alias("line_id")
+        journal.commit_once("start", lambda: log.upsert(first_events().distinct().select(undelivered, "*")))
+    return log
+
+
+def merge_uploads(log: KeyedTable, lines: DataFrame) -> str:
+    """Commit `upsert_lines`, unless these lines were merged before. Returns the label that they are known by."""
+    label = f"lines-{fingerprint(lines.select('line_id'))}"
+    log.journal.commit_once(label, lambda: upsert_lines(log, lines))
+    return label
+
+
+def upsert_lines(log: KeyedTable, lines: DataFrame) -> Changes:
     """Load delivered lines into the stored log. An event keeps its latest version, whatever is read first."""
     parsed = uploads.parse_once(lines)
     events = uploads.accepted(parsed)
@@ -91,3 +127,12 @@ def upsert_lines(log: KeyedTable, lines: DataFrame) -> Tables:
         rivals = stored.where(F.col("line_id") > F.lit(earliest)).join(delivered, "row_id", "left_semi")
         events = events.unionByName(rivals)
     return log.upsert(uploads.newest_versions(events)) | {QUARANTINE: uploads.rejected(parsed)}
+
+
+def _with_reason(journal: Journal, rejected: DataFrame, accepted: DataFrame) -> DataFrame:
+    groups = accepted.select("group_num").distinct()
+    if (earlier := journal.read(_ACCEPTED_GROUPS)) is not None:
+        groups = groups.union(earlier)
+    repeats = groups.join(rejected.select("group_num").distinct(), "group_num", "left_semi")
+    marked = lookup(rejected, materialize(repeats.withColumn("status", F.lit(REPEATED))), "group_num")
+    return marked.select(*rejected.columns, F.coalesce("status", F.lit(LATE)).alias("status"))

@@ -91,4 +91,4 @@ def approx_model_auc(
 
 
 def _feed_curve(run: Run) -> DataFrame:
-    return curves.evaluation_curve(run.labelled_cases, trees.load_models(run.inputs.model_nodes()).values(), "feed")
+    return curves.evaluation_curve(run.labelled_cases, trees.load_models(run.model_nodes()).values(), "feed")

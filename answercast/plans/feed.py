@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answercast.columns import LABEL
-from answercast.operators import feed
-from answercast.operators.upserts import Tables, catch_up_with_feed
+from answercast.operators import feed, replay
+from answercast.operators.upserts import catch_up_with_feed
 from answercast.plans.run import Run
 from answercast.sources.inputs import ANSWER_COLUMNS, Data
+from answercast.sources.journal import Changes
 
 
 def align_delayed_labels(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -35,9 +36,18 @@ def append_feedback_to_log(spark: SparkSession, data: Data, output: str | None =
     """
     run = Run(spark, data, output)
 
-    def answers_from(source: str, rows: DataFrame) -> Tables:
+    def answers_from(source: str, rows: DataFrame) -> Changes:
         return {"answers": rows.select(F.lit(source).alias("source"), *ANSWER_COLUMNS)}
 
     run.journal.commit_once("start", lambda: answers_from("log", run.answers))
     catch_up_with_feed(run.journal, run.inputs.feed(), lambda aligned: answers_from("feed", aligned.labelled))
-    return run.journal.appended("answers")
+    return run.journal.read("answers")
+
+
+def build_replay_feed(
+    spark: SparkSession, data: Data, output: str | None = None, bundles_per_group: int = 25
+) -> DataFrame:
+    """Turn the whole log into a feed, to rehearse scoring on known outcomes. Saves it as `feed`."""
+    run = Run(spark, data, output)
+    options = {"bundles_per_group": bundles_per_group}
+    return run.outputs.table("feed", lambda: replay.replay_feed(run.inputs.log(), bundles_per_group), options=options)

@@ -72,3 +72,23 @@ FROM (
     UNION ALL BY NAME SELECT 'feed' AS source, * FROM ({LABELLED_QUESTIONS})
 )
 """
+
+REPLAY_FEED = """
+WITH events AS (
+    SELECT *, dense_rank() OVER (PARTITION BY user_id ORDER BY timestamp_ms) AS turn
+    FROM (SELECT DISTINCT * FROM interactions)
+),
+cut AS (SELECT *, (dense_rank() OVER (PARTITION BY turn ORDER BY user_id) - 1) // 25 AS piece FROM events),
+grouped AS (SELECT *, dense_rank() OVER (ORDER BY turn, piece) - 1 AS group_num FROM cut),
+lists AS (
+    SELECT min(row_id) AS row_id,
+           lag('[' || string_agg(answered_correctly, ', ' ORDER BY row_id) || ']', 1, '[]') OVER (ORDER BY group_num)
+               AS prior_group_answers_correct
+    FROM grouped GROUP BY group_num
+)
+SELECT row_id, group_num, timestamp_ms, user_id, content_id, content_type_id, task_container_id,
+       prior_question_elapsed_time,
+       CASE prior_question_had_explanation WHEN 1 THEN true WHEN 0 THEN false END AS prior_question_had_explanation,
+       prior_group_answers_correct
+FROM grouped LEFT JOIN lists USING (row_id)
+"""

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from answercast.columns import EXPLAINED, LABEL_LIST
 from answercast.functions.text import parse_integer_list
 from answercast.operators import uploads, users
-from answercast.operators.upserts import QUARANTINE, fingerprint, upsert_lines
+from answercast.operators.upserts import QUARANTINE, merge_uploads, stored_log
 from answercast.plans.run import Run
 from answercast.sources.inputs import Data, Inputs
-from answercast.sources.journal import KeyedTable
 
 
 def ingest_log(spark: SparkSession, data: Data) -> DataFrame:
@@ -49,11 +48,8 @@ def merge_log_uploads(spark: SparkSession, data: Data, output: str | None = None
     The first run on an `output` folder stores the log. Later runs write only the events they change.
     """
     run = Run(spark, data, output)
-    log = KeyedTable(run.journal, "log", "row_id")
-    undelivered = F.lit(None).cast("bigint").alias("line_id")
-    run.journal.commit_once("start", lambda: log.upsert(run.inputs.log().distinct().select(undelivered, "*")))
-    lines = run.inputs.uploads()
-    run.journal.commit_once(f"lines-{fingerprint(lines.select('line_id'))}", lambda: upsert_lines(log, lines))
+    log = stored_log(run.journal, run.inputs.log)
+    merge_uploads(log, run.inputs.uploads())
     return log.read().drop("line_id")
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from answercast.columns import ITEM_FEATURES, LABEL
 from answercast.operators import ability, items, priors
 from answercast.operators.feed import AlignedFeed
-from answercast.operators.upserts import Tables, catch_up_with_feed
+from answercast.operators.upserts import catch_up_with_feed
 from answercast.plans.run import Run
 from answercast.settings import DEFAULTS, Settings
 from answercast.sources.inputs import Data, Inputs
+from answercast.sources.journal import Changes, Replace
 
 
 def item_accuracy(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,12 +62,12 @@ def refresh_item_features(
     run = Run(spark, data, output, settings)
     run.journal.commit_once("start", lambda: {"item_features": items.item_features(run.question_counts, settings)})
 
-    def add_labels(feed: AlignedFeed) -> Tables:
-        counted = items.add_answers(run.journal.latest("item_features"), feed.labelled, settings)
-        return {"item_features": items.item_features(counted, settings)}
+    def add_labels(feed: AlignedFeed) -> Changes:
+        counted = items.add_answers(run.journal.read("item_features"), feed.labelled, settings)
+        return {"item_features": Replace(items.item_features(counted, settings))}
 
     catch_up_with_feed(run.journal, run.inputs.feed(), add_labels)
-    return run.journal.latest("item_features")
+    return run.journal.read("item_features")
 
 
 def unknown_items(spark: SparkSession, data: Data) -> DataFrame:

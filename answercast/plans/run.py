@@ -1,5 +1,6 @@
 """The inputs, outputs and shared intermediate results of one run of a job."""
 
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +15,43 @@ from answercast.settings import DEFAULTS, MODEL_NAMES, PRIMARY, Settings
 from answercast.sources.inputs import Data, Inputs
 from answercast.sources.journal import Journal, KeyedTable
 from answercast.sources.outputs import Outputs
+from answercast.sources.provenance import Provenance
 from answercast.sources.scratch import materialize
 
 
 class Run:
     """Each property is computed when a job first needs it, and then kept for the rest of the run."""
 
-    def __init__(self, spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data: Data,
+        output: str | None = None,
+        settings: Settings = DEFAULTS,
+        outlasts_inputs: bool = False,
+    ):
+        """A run that `outlasts_inputs` keeps what it saved at its first start, even if the inputs change."""
         self.spark = spark
         self.inputs = Inputs(spark, data)
         self.settings = settings
-        self.outputs = Outputs(spark, output)
-        # Tables that later runs keep changing.
-        self.journal = Journal(spark, self.outputs.path("journal"))
+        facts = asdict(settings) | {"the kind of run": type(self).__name__}
+        self.outputs = Outputs(spark, output, Provenance(facts, None if outlasts_inputs else self.inputs))
+
+    @cached_property
+    def journal(self) -> Journal:
+        """Tables that later runs keep changing. These bring new inputs, but must keep the settings."""
+        journal, provenance = Journal(self.spark, self.outputs.path("journal")), Provenance(asdict(self.settings))
+        journal.commit_once("settings", lambda: {"provenance": provenance.describe({})})
+        provenance.check(journal.folder, journal.note("provenance"), {})
+        return journal
+
+    def saved_state(self) -> DataFrame:
+        """The given user state, which must have been built with this run's recent window."""
+        return self.inputs.user_state(self.settings.recent_window)
+
+    def model_nodes(self) -> DataFrame:
+        """The given models, which must not have been trained with another recent window."""
+        return self.inputs.model_nodes(self.settings.recent_window)
 
     @cached_property
     def answers(self) -> DataFrame:
@@ -73,7 +98,7 @@ class Run:
     @cached_property
     def scoring_matrix(self) -> DataFrame:
         """The state and model inputs of every feed question, and the label that later arrived for it, if any."""
-        parts = concurrently(self.spark, lambda: self.feed, self.inputs.user_state, lambda: self.item_features)
+        parts = concurrently(self.spark, lambda: self.feed, self.saved_state, lambda: self.item_features)
         return scoring.scoring_features(*parts, self.settings)
 
     @cached_property
@@ -84,18 +109,18 @@ class Run:
     @cached_property
     def primary_model(self) -> TreeModel:
         """The saved model that scores the feed."""
-        return load_model(self.inputs.model_nodes(), PRIMARY.name)
+        return load_model(self.model_nodes(), PRIMARY.name)
 
     @cached_property
     def both_models(self) -> dict[str, TreeModel]:
         """The saved primary and challenger models, by name."""
-        return load_models(self.inputs.model_nodes(), MODEL_NAMES)
+        return load_models(self.model_nodes(), MODEL_NAMES)
 
     @cached_property
     def stored_state(self) -> KeyedTable:
         """The user state in the journal, which begins as a copy of the saved state."""
         table = KeyedTable(self.journal, "user_state", "user_id")
-        self.journal.commit_once("saved-state", lambda: table.upsert(self.inputs.user_state()))
+        self.journal.commit_once("saved-state", lambda: table.upsert(self.saved_state()))
         return table
 
     def save_item_features(self) -> DataFrame:

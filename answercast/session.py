@@ -1,8 +1,9 @@
-"""Starting a Spark session, and running independent Spark work side by side."""
+"""Starting a Spark session, and choosing how widely work is spread in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ _SESSION_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_in_one_task: ContextVar[bool] = ContextVar("in_one_task", default=False)
+
 
 def start_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs in this library. Without `master`, `spark-submit` decides where it runs."""
@@ -36,3 +39,22 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]
+
+
+@contextmanager
+def one_task(is_small: bool = True) -> Iterator[None]:
+    """Declare that the rows which this block works on have been counted, and fit in one task.
+
+    Operators then look for no large keys and keep their intermediate tables in one partition, which
+    needs no shuffle. That spares a small delivery most of its Spark jobs, and changes no result.
+    """
+    token = _in_one_task.set(is_small)
+    try:
+        yield
+    finally:
+        _in_one_task.reset(token)
+
+
+def runs_in_one_task() -> bool:
+    """Whether the caller is inside `one_task`."""
+    return _in_one_task.get()

@@ -1,6 +1,6 @@
 """Everything that changes a result, with the values the service runs on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -47,13 +47,16 @@ class Boosting:
 
     name: str
     max_depth: int
-    max_leaves: int | None = None
+    # 0 sets no limit.
+    max_leaves: int = 0
     # Whether each split learns a side for undefined inputs, instead of reading them as low numbers.
     routes_missing: bool = False
     max_iterations: int = 1000
-    # Iterations without a lower validation log-loss after which fitting stops.
+    # Fitting stops once any of these validation metrics has gone `patience` iterations without a new best.
+    metrics: tuple[str, ...] = ("logloss",)
     patience: int = 50
     learning_rate: float = 0.05
+    # The share of the rows that each tree is fitted on, and how many of those a leaf needs.
     subsample: float = 0.5
     min_leaf_rows: int = 200
     max_bins: int = 64
@@ -61,10 +64,23 @@ class Boosting:
     # What its importance report measures: "split_count" or "gain_share".
     importance: str = "split_count"
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= 30 or self.max_leaves < 0 or self.max_leaves == 1:
+            raise ValueError("max_depth must lie between 0 and 30, and max_leaves must be 0 or at least 2")
+        if min(self.max_iterations, self.patience, self.min_leaf_rows, self.max_bins - 1) < 1:
+            raise ValueError("max_iterations, patience and min_leaf_rows must be at least 1, and max_bins at least 2")
+        if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1):
+            raise ValueError("learning_rate and subsample must be above 0 and at most 1")
+        if not self.metrics or not set(self.metrics) <= {"logloss", "auc"}:
+            raise ValueError("metrics must name logloss, auc or both")
+
 
 DEFAULTS = Settings()
 
 PRIMARY = Boosting("primary", max_depth=20, max_leaves=600)
 CHALLENGER = Boosting("challenger", max_depth=10, routes_missing=True, importance="gain_share")
-MODELS = (PRIMARY, CHALLENGER)
-MODEL_NAMES = tuple(model.name for model in MODELS)
+MODEL_NAMES = (PRIMARY.name, CHALLENGER.name)
+
+# Smaller trees and larger steps: a quicker starting point for trying out settings.
+COMPACT_PRIMARY = replace(PRIMARY, max_depth=12, max_leaves=64, learning_rate=0.1, metrics=("logloss", "auc"))
+COMPACT_CHALLENGER = replace(CHALLENGER, max_depth=4, learning_rate=0.1, metrics=("auc",))

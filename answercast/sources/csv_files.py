@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from answercast.columns import ELAPSED, EXPLAINED, require_columns
-from answercast.functions.text import format_number_list, is_absent, parse_flag
+from answercast.functions.text import format_number_list, is_absent, parse_flag, parse_number_list
 from answercast.sources import schemas
 
 _DIALECT = {
@@ -21,8 +22,7 @@ _FORMER_NAMES = {"timestamp": "timestamp_ms", "part": "part_num"}
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Arrays become text such as `[0.5, nan]`."""
-    lists = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]
-    as_text = frame.withColumns({name: format_number_list(F.col(name)) for name in lists})
+    as_text = frame.withColumns({name: format_number_list(F.col(name)) for name in _list_columns(frame.schema)})
     as_text.write.options(**_DIALECT).csv(path)
 
 
@@ -40,10 +40,10 @@ def read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFram
     header = spark.read.options(**options).csv(path)
     renames = {old: new for old, new in _FORMER_NAMES.items() if new not in header.columns}
     require_columns(header.withColumnsRenamed(renames), schema.names, path)
-    types = {field.name: field.dataType for field in schema}
+    types = {field.name: field.dataType for field in _as_text(schema, *_list_columns(schema))}
     layout = [StructField(name, types.get(renames.get(name, name), schemas.STRING)) for name in header.columns]
     rows = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").schema(StructType(layout)).csv(path)
-    return rows.withColumnsRenamed(renames).select(*schema.names)
+    return with_lists_decoded(rows.withColumnsRenamed(renames), schema)
 
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -58,14 +58,28 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the feed. Its label lists stay text, because a broken list must be reported, not lost."""
-    rows = _parse_prior_values(read_by_name(spark, path, _as_text(schemas.FEED, ELAPSED, EXPLAINED)))
-    return rows.withColumn(EXPLAINED, F.col(EXPLAINED) == 1.0)
+    return _typed_feed(read_by_name(spark, path, _as_text(schemas.FEED, ELAPSED, EXPLAINED)))
 
 
-def read_user_state_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported user state, with its lists still as text."""
-    lists = [field.name for field in schemas.USER_STATE if isinstance(field.dataType, ArrayType)]
-    return read_by_name(spark, path, _as_text(schemas.USER_STATE, *lists))
+def stream_feed_csv(reader: DataStreamReader, path: str) -> DataFrame:
+    """Follow a folder of feed files. A header that does not list the feed's columns in order stops the stream."""
+    reader = reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return _typed_feed(reader.schema(_as_text(schemas.FEED, ELAPSED, EXPLAINED)).csv(path))
+
+
+def with_lists_decoded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema` in its types. Lists that were written as text become arrays again."""
+    as_text = [name for name in _list_columns(schema) if rows.schema[name].dataType == schemas.STRING]
+    decoded = rows.withColumns({name: parse_number_list(F.col(name)) for name in as_text})
+    return decoded.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def _typed_feed(rows: DataFrame) -> DataFrame:
+    return _parse_prior_values(rows).withColumn(EXPLAINED, F.col(EXPLAINED) == 1.0)
+
+
+def _list_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, ArrayType)]
 
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:

@@ -1,9 +1,11 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import json
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -21,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Like `exists`, for a path that may hold wildcards."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under `folder`."""
     file_system, location = locate(spark, folder)
@@ -42,6 +50,22 @@ def in_subfolders(spark: SparkSession, folder: str, name: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
 
 
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small file, and any folders above it."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a file that `write_json` wrote, or None if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder to write into, then rename it to `path`.

@@ -3,17 +3,18 @@
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from answercast.columns import ITEM_FEATURES, LABEL, PRIOR_VALUES, require_columns
 from answercast.functions.formulas import is_question
-from answercast.functions.text import parse_number_list
 from answercast.sources import csv_files, files, schemas
 
 ANSWER_COLUMNS = ("row_id", "timestamp_ms", "user_id", "content_id", LABEL, *PRIOR_VALUES)
+MODEL_SETTINGS_FILE = "model_settings.json"
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 _USUAL_NAMES = {
@@ -43,24 +44,32 @@ class Locations:
     models: str | None = None
     item_features: str | None = None
 
+    def has(self, table: str) -> bool:
+        """Whether the path of an input is known."""
+        return bool(getattr(self, table)) or (self.folder is not None and table in _USUAL_NAMES)
+
     def of(self, table: str) -> str:
         """The path of one input."""
-        if path := getattr(self, table):
-            return path
-        if self.folder is None or table not in _USUAL_NAMES:
+        if not self.has(table):
             raise ValueError(f"no location given for {table}")
-        return posixpath.join(self.folder, _USUAL_NAMES[table])
+        return getattr(self, table) or posixpath.join(self.folder, _USUAL_NAMES[table])
 
 
 Data = str | Locations
 
 
+class MismatchError(ValueError):
+    """Something saved was made from other inputs or with other settings than the present run's."""
+
+
 class Inputs:
-    """The input tables, typed and checked for their required columns."""
+    """The input tables, typed and checked for their required columns. `used` names those asked for so far."""
 
     def __init__(self, spark: SparkSession, data: Data):
         self.spark = spark
         self.locations = data if isinstance(data, Locations) else Locations(str(data))
+        self.used: set[str] = set()
+        self.identity = cache(self._identity)
 
     def log(self) -> DataFrame:
         """Every event: questions answered and lectures watched."""
@@ -82,26 +91,32 @@ class Inputs:
 
     def uploads(self) -> DataFrame:
         """The unparsed lines of delivered log files."""
-        return read_parquet(self.spark, schemas.UPLOADS, self.locations.of("uploads"))
+        return read_parquet(self.spark, schemas.UPLOADS, self._path("uploads"))
 
-    def model_nodes(self) -> DataFrame:
-        """The saved models: one node table, or the `models` folder of a training run."""
-        path = self.locations.of("models")
+    def model_nodes(self, recent_window: int | None = None) -> DataFrame:
+        """The saved models: one node table, or the `models` folder of a training run.
+
+        A model that was saved with another `recent_window` is refused.
+        """
+        path = self._path("models")
         paths = files.in_subfolders(self.spark, path, "nodes") or [path]
+        for folder in (posixpath.dirname(nodes.rstrip("/")) for nodes in paths):
+            saved = files.read_json(self.spark, posixpath.join(folder, MODEL_SETTINGS_FILE)) or {}
+            trained_with = saved.get("recent_window", recent_window)
+            if recent_window and trained_with != recent_window:
+                raise MismatchError(f"{folder} was trained with recent_window {trained_with}, not {recent_window}")
         return read_parquet(self.spark, schemas.MODEL_NODES, *paths)
 
-    def user_state(self) -> DataFrame:
-        """The saved user state, whether its lists were stored as arrays or exported as text."""
-        path = self.locations.of("user_state")
-        saved = csv_files.read_user_state_csv(self.spark, path) if _is_csv(path) else self.spark.read.parquet(path)
-        require_columns(saved, schemas.USER_STATE.names, path)
-        columns = []
-        for field in schemas.USER_STATE:
-            column = F.col(field.name)
-            if isinstance(field.dataType, ArrayType) and saved.schema[field.name].dataType == schemas.STRING:
-                column = parse_number_list(column)
-            columns.append(column.cast(field.dataType).alias(field.name))
-        return saved.select(*columns)
+    def user_state(self, recent_window: int | None = None) -> DataFrame:
+        """The saved user state, whether its lists were stored as arrays or exported as text.
+
+        A row whose lists were not cut to `recent_window` fails the job that reads it.
+        """
+        path, schema = self._path("user_state"), schemas.USER_STATE
+        saved = csv_files.read_by_name(self.spark, path, schema) if _is_csv(path) else self.spark.read.parquet(path)
+        require_columns(saved, schema.names, path)
+        state = csv_files.with_lists_decoded(saved, schema)
+        return _checked_against(state, recent_window) if recent_window else state
 
     def item_features(self) -> DataFrame:
         """The key and the ten model inputs of a saved question feature table."""
@@ -110,9 +125,22 @@ class Inputs:
         return self._read("item_features", schema, lambda spark, path: csv_files.read_by_name(spark, path, schema))
 
     def _read(self, table: str, schema: StructType, read_csv: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        path = self.locations.of(table)
+        path = self._path(table)
         return read_csv(self.spark, path) if _is_csv(path) else read_parquet(self.spark, schema, path)
 
+    def _path(self, table: str) -> str:
+        self.used.add(table)
+        return self.locations.of(table)
+
+    def _identity(self, table: str) -> str:
+        """A description of an input's files that changes whenever they do. They are listed, not read."""
+        if not self.locations.has(table) or not files.matches_any(self.spark, path := self.locations.of(table)):
+            return "absent"
+        listing = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        last_change = F.max(F.unix_millis("modificationTime"))
+        count, size, changed = listing.agg(F.count("*"), F.sum("length"), last_change).first()
+        return f"{path} ({count} files, {size} bytes, changed at {changed} ms)"
+
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read with a declared schema, failing on columns that Spark would silently fill with nulls."""
@@ -120,5 +148,14 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _checked_against(state: DataFrame, recent_window: int) -> DataFrame:
+    """The check rides on a column that every feature needs, so it costs no pass of its own."""
+    length = F.size(f"recent_history_{LABEL}")
+    complaint = f"the saved state does not fit recent_window {recent_window}: user %d has a list of %d"
+    refusal = F.raise_error(F.format_string(complaint, "user_id", length))
+    is_misfit = length != F.least("answered", F.lit(recent_window))
+    return state.withColumn("answered", F.when(is_misfit, refusal).otherwise(F.col("answered")))
+
+
 def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(_CSV_SUFFIXES)

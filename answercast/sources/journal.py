@@ -1,147 +1,234 @@
 """Parquet tables that change over time, kept as a series of write-once commits.
 
-    <folder>/00000000-saved-state/user_state-0/
-    <folder>/00000001-batch-0/user_state-1/
-                              predictions/
+    <folder>/commits/00/00/00/07/manifest.json
+                                 predictions/
+                                 user_state/
+    <folder>/labels/3f/batch-6
 
 A commit appears through one rename, so the tables in it change together or not at all, and its
-label lets a repeated delivery be recognised. A folder takes one writer at a time.
+label lets a repeated delivery be recognised. Its manifest names the few layers that make up each
+table, so opening and reading a journal cost the same after any number of commits. Layers that the
+newest manifest no longer names are left in place. A folder takes one writer at a time.
 """
 
 import logging
 import posixpath
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import zlib
+from collections.abc import Callable, Collection
+from copy import deepcopy
 from dataclasses import dataclass
-from functools import cache, partial
-from urllib.parse import quote, unquote
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from answercast.session import concurrently
+from answercast.session import concurrently, runs_in_one_task
 from answercast.sources import files
-from answercast.sources.scratch import scratch_scope
+from answercast.sources.scratch import new_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
+_MANIFEST, _BUCKET = "manifest.json", "bucket"
+# Commit numbers are spelt in this many levels of folders, with two digits each.
+_LEVELS = 4
 _MAX_KEYS_IN_FILTER = 200
+_MAX_BUCKETS = 1 << 16
+
+
+class Layer(NamedTuple):
+    """One commit's rows of a table: their folder within the journal, their size, and the hash buckets they are in."""
+
+    folder: str
+    size: int
+    buckets: int
+
+
+@dataclass(frozen=True)
+class Replace:
+    """Rows that take the place of all of a table's layers but the lowest `kept`, in hash `buckets` of `key`."""
+
+    rows: DataFrame
+    kept: int = 0
+    key: str | None = None
+    buckets: int = 1
+
+
+# What a commit holds, by name: rows to append, rows that replace others, or a note of plain JSON data.
+Changes = dict[str, DataFrame | Replace | object]
 
 
 class Journal:
-    """The commits that a folder held when this object was made, and those made through it since."""
+    """The tables that a folder held when this object was made, with the commits made through it since.
+
+    When a table has `max_layers`, its top ones are merged. A large layer is rewritten only once
+    those above it outweigh it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self._commits = files.children(spark, folder)
-        self._labels = {unquote(commit.partition("-")[2]) for commit in self._commits}
-        self._table_names = cache(partial(files.children, spark))
+    def __init__(self, spark: SparkSession, folder: str, max_layers: int = 24):
+        self.spark, self.folder, self._max_layers = spark, folder, max_layers
+        self._manifest = {"number": -1, "label": None, "layers": {}, "schemas": {}, "notes": {}}
+        if newest := self._newest_commit(posixpath.join(folder, "commits"), _LEVELS):
+            self._manifest = files.read_json(spark, posixpath.join(newest, _MANIFEST))
 
     def has(self, label: str) -> bool:
         """Whether a commit has this label."""
-        return label in self._labels
+        return label == self._manifest["label"] or files.exists(self.spark, self._marker(label))
 
-    def commit_once(self, label: str, build: Callable[[], Mapping[str, DataFrame]]) -> None:
-        """Write the tables that `build` returns as the next commit, unless one has this label already."""
+    def note(self, name: str, default: object = None) -> object:
+        """The value last committed under `name`."""
+        return self._manifest["notes"].get(name, default)
+
+    def commit_once(self, label: str, build: Callable[[], Changes]) -> None:
+        """Write what `build` returns as the next commit, unless one has this label already."""
         if self.has(label):
             logger.info("Skipping %s, which %s already holds", label, self.folder)
             return
+        if (previous := self._manifest["label"]) is not None:
+            files.write_json(self.spark, self._marker(previous), self._manifest["number"])
         with scratch_scope(self.spark):
-            tables = build()
-            number = int(self._commits[-1].partition("-")[0]) + 1 if self._commits else 0
-            commit = f"{number:08d}-{quote(label, safe='')}"
-            with files.publishing(self.spark, posixpath.join(self.folder, commit)) as staging:
-                writes = (partial(rows.write.parquet, posixpath.join(staging, name)) for name, rows in tables.items())
-                concurrently(self.spark, *writes)
-        self._commits.append(commit)
-        self._labels.add(label)
+            self._manifest = self._write_commit(label, build())
         logger.info("Committed %s to %s", label, self.folder)
 
-    def tables(self) -> Iterator[tuple[str, str]]:
-        """The name and path of everything that was committed, newest first."""
-        for commit in reversed(self._commits):
-            folder = posixpath.join(self.folder, commit)
-            for name in self._table_names(folder):
-                yield name, posixpath.join(folder, name)
-
-    def appended(self, name: str) -> DataFrame | None:
-        """A table that commits add rows to: all of those rows, or None before the first."""
-        paths = [path for table, path in self.tables() if table == name]
-        return self.spark.read.parquet(*paths) if paths else None
+    def read(self, name: str, lowest: int = 0, hashes: Collection[int] | None = None) -> DataFrame | None:
+        """The rows in a table's layers from `lowest` up, or None if it was never written.
 
-    def latest(self, name: str) -> DataFrame | None:
-        """A table that commits replace: its newest version, or None before the first."""
-        return next((self.spark.read.parquet(path) for table, path in self.tables() if table == name), None)
+        Given the `hashes` of some keys, buckets that hold none of them are left unopened.
+        """
+        if name not in self._manifest["schemas"]:
+            return None
+        paths = []
+        for layer in self.layers(name)[lowest:]:
+            folder = posixpath.join(self.folder, layer.folder)
+            wanted = {hashed % layer.buckets for hashed in hashes or ()}
+            if hashes is None or 2 * len(wanted) > layer.buckets:
+                paths.append(folder)
+            else:
+                buckets = (f"{folder}/{_BUCKET}={number}" for number in wanted)
+                paths += (bucket for bucket in buckets if files.exists(self.spark, bucket))
+        reader = self.spark.read.schema(StructType.fromJson(self._manifest["schemas"][name]))
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def layers(self, name: str) -> list[Layer]:
+        """A table's layers from the bottom up."""
+        return [Layer(*layer) for layer in self._manifest["layers"].get(name, ())]
+
+    def layers_to_keep(self, name: str) -> int:
+        """How many of a table's layers may stay as they are when one more is added."""
+        sizes = [layer.size for layer in self.layers(name)]
+        if len(sizes) < self._max_layers:
+            return len(sizes)
+        return next((depth for depth, size in enumerate(sizes) if size <= sum(sizes[depth + 1 :])), len(sizes) - 1)
+
+    def _write_commit(self, label: str, changes: Changes) -> dict:
+        tables = {name: change for name, change in changes.items() if isinstance(change, Replace)}
+        tables |= {name: self._append(name, rows) for name, rows in changes.items() if isinstance(rows, DataFrame)}
+        number = self._manifest["number"] + 1
+        commit = posixpath.join("commits", *(f"{number // 100**level % 100:02d}" for level in reversed(range(_LEVELS))))
+        manifest = deepcopy(self._manifest) | {"number": number, "label": label}
+        manifest["notes"] |= {name: note for name, note in changes.items() if name not in tables}
+        with files.publishing(self.spark, posixpath.join(self.folder, commit)) as staging:
+            writes = (partial(_write, table, posixpath.join(staging, name)) for name, table in tables.items())
+            for (name, table), size in zip(tables.items(), concurrently(self.spark, *writes), strict=True):
+                layer = Layer(posixpath.join(commit, name), size, table.buckets)
+                manifest["layers"][name] = [*self.layers(name)[: table.kept], layer]
+                manifest["schemas"][name] = table.rows.schema.jsonValue()
+            files.write_json(self.spark, posixpath.join(staging, _MANIFEST), manifest)
+        return manifest
+
+    def _append(self, name: str, rows: DataFrame) -> Replace:
+        kept = self.layers_to_keep(name)
+        return Replace(self.read(name, kept).unionByName(rows) if kept < len(self.layers(name)) else rows, kept)
+
+    def _marker(self, label: str) -> str:
+        return posixpath.join(self.folder, "labels", f"{zlib.crc32(label.encode()) % 256:02x}", quote(label, safe=""))
+
+    def _newest_commit(self, folder: str, levels: int) -> str | None:
+        """A commit that was given up can leave empty folders behind, which are passed over."""
+        if not levels:
+            return folder
+        for name in reversed(files.children(self.spark, folder)):
+            if newest := self._newest_commit(posixpath.join(folder, name), levels - 1):
+                return newest
+        return None
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A journal table with one row per key. An upsert writes only the rows that change.
+    """A journal table with one row per key. An upsert writes only the rows that change, as a layer over the others.
 
-    They form a layer, `<name>-<n>`, that overrides the `n` layers beneath it. When there are
-    `max_layers`, the top ones are merged; a large layer is rewritten only once those above outweigh it.
+    Layers are kept in hash buckets of about `bucket_bytes`, so looking up a few keys costs the same in a
+    table of any size. A table that is only ever scanned can do without, by setting it to None.
     """
 
     journal: Journal
     name: str
     key: str
-    max_layers: int = 24
+    bucket_bytes: int | None = 2 << 20
 
     def read(self) -> DataFrame | None:
         """The current rows, or None if the table was never written."""
-        layers = self._layers()
-        return self._newest_rows(layers) if layers else None
+        return self._current_rows(0) if self.journal.layers(self.name) else None
 
     def versions(self) -> DataFrame | None:
         """The current rows and some that they override: a plain scan, which any filter can prune."""
-        layers = self._layers()
-        return self.journal.spark.read.parquet(*layers) if layers else None
+        return self.journal.read(self.name)
 
     def rows_for(self, others: DataFrame) -> DataFrame | None:
-        """The current rows whose key occurs in `others`.
-
-        Files are sorted by key, so a small delivery's keys let the scan skip most of each.
-        """
-        if (rows := self.read()) is None:
+        """The current rows whose key occurs in `others`. Only the buckets of those keys are read."""
+        if not self.journal.layers(self.name):
             return None
-        keys = others.select(self.key).distinct()
-        few = [key for (key,) in keys.limit(_MAX_KEYS_IN_FILTER + 1).collect()]
+        keys = others.select(self.key, _bucket(self.key, _MAX_BUCKETS).alias(_BUCKET)).distinct()
+        few = dict(keys.limit(_MAX_KEYS_IN_FILTER + 1).collect())
         if len(few) <= _MAX_KEYS_IN_FILTER:
-            return rows.where(F.col(self.key).isin(few))
-        return rows.join(keys, self.key, "left_semi")
+            versions = self._dated_versions(0, few.values()).where(F.col(self.key).isin(*few))
+            return self._newest(versions.coalesce(1))
+        hashes = [hashed for (hashed,) in keys.select(_BUCKET).distinct().collect()]
+        return self._newest(self._dated_versions(0, hashes).join(keys, self.key, "left_semi"))
 
-    def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:
+    def upsert(self, changes: DataFrame) -> Changes:
         """What to commit so that `changes` replace the rows with their keys and add the others."""
-        layers = self._layers()
-        kept = len(layers)
-        if kept >= self.max_layers:
-            sizes = [files.size(self.journal.spark, layer) for layer in layers]
-            kept = next((depth for depth, size in enumerate(sizes) if size <= sum(sizes[depth + 1 :])), kept - 1)
-            changes = self._overlay(self._newest_rows(layers[kept:]), changes)
-        return {f"{self.name}-{kept}": changes.sortWithinPartitions(self.key)}
-
-    def _layers(self) -> list[str]:
-        """The paths of the layers in use, from the bottom up."""
-        layers, wanted = [], None
-        for table, path in self.journal.tables():
-            name, _, depth = table.rpartition("-")
-            if name == self.name and wanted in (None, int(depth)):
-                layers.insert(0, path)
-                if (wanted := int(depth) - 1) < 0:
-                    break
-        return layers
-
-    def _newest_rows(self, layers: Sequence[str]) -> DataFrame:
-        bottom, *upper = layers
-        rows = self.journal.spark.read.parquet(bottom)
-        if not upper:
-            return rows
-        changes = self.journal.spark.read.schema(rows.schema).parquet(*upper)
-        if len(upper) > 1:
-            # Commit folders are numbered, so the greatest path is the newest version of a row.
-            newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path")
-            changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
-        return self._overlay(rows, changes)
+        spark, kept = self.journal.spark, self.journal.layers_to_keep(self.name)
+        merged = self.journal.layers(self.name)[kept:]
+        size = sum(layer.size for layer in merged)
+        if self.bucket_bytes and not runs_in_one_task():
+            size += _write(Replace(changes), path := posixpath.join(new_folder(spark, "upsert"), "changes"))
+            changes = spark.read.schema(changes.schema).parquet(path)
+        if merged:
+            changes = self._overlay(self._current_rows(kept), changes)
+        buckets = min(1 << (size // self.bucket_bytes).bit_length(), _MAX_BUCKETS) if self.bucket_bytes else 1
+        return {self.name: Replace(changes, kept, self.key, buckets)}
+
+    def _current_rows(self, lowest: int) -> DataFrame:
+        """Only the upper layers are grouped by key. The bulk beneath them is scanned."""
+        bottom, *upper = self.journal.layers(self.name)[lowest:]
+        reader = self.journal.spark.read.schema(self.versions().schema)
+        rows = reader.parquet(posixpath.join(self.journal.folder, bottom.folder), recursiveFileLookup=True)
+        return self._overlay(rows, self._newest(self._dated_versions(lowest + 1))) if upper else rows
+
+    def _dated_versions(self, lowest: int, hashes: Collection[int] | None = None) -> DataFrame:
+        rows = self.journal.read(self.name, lowest, hashes)
+        return rows.select(self.key, F.struct(*rows.columns).alias("row"), "_metadata.file_path")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """Commit folders are numbered, so the greatest path is the newest version of a row."""
+        return versions.groupBy(self.key).agg(F.max_by("row", "file_path").alias("row")).select("row.*")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.key, "left_anti").select(*rows.columns).unionByName(changes)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets))
+
+
+def _write(table: Replace, path: str) -> int:
+    """Write a layer and return its size."""
+    if table.buckets > 1:
+        bucketed = table.rows.withColumn(_BUCKET, _bucket(table.key, table.buckets)).repartition(_BUCKET)
+        bucketed.sortWithinPartitions(_BUCKET, table.key).write.partitionBy(_BUCKET).parquet(path)
+    else:
+        (table.rows.sortWithinPartitions(table.key) if table.key else table.rows).write.parquet(path)
+    return files.size(table.rows.sparkSession, path)

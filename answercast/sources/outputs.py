@@ -3,57 +3,91 @@
 import logging
 import posixpath
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from answercast.sources import files
 from answercast.sources.csv_files import write_csv
+from answercast.sources.inputs import MismatchError
+from answercast.sources.provenance import Provenance
 from answercast.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
+_PROVENANCE_FILE, _SCHEMA_FILE = "_provenance.json", "_schema.json"
+
 
 class Outputs:
     """Results are written once, atomically, and never replaced.
 
     Each result is passed as a function that builds it. If the folder already holds that result,
-    the function is not called, so starting a job again on the same folder resumes it. Without a
+    the function is not called, so starting a job again on the same folder resumes it. With a
+    `provenance`, a result made from other inputs or settings is refused instead. Without a
     folder, results go to scratch space that lasts as long as the application.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, provenance: Provenance | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, "run")
+        self._provenance = provenance if folder else None
 
     def path(self, name: str) -> str:
         """Where the result called `name` is, or will be."""
         return posixpath.join(self.folder, name)
 
-    def publish(self, name: str, write: Callable[[str], None]) -> str:
-        """Have `write` fill a new folder, unless the result exists. Returns the result's path."""
+    def publish(self, name: str, write: Callable[[str], None], options: Mapping[str, object] | None = None) -> str:
+        """Have `write` fill a new folder, unless the result exists. Returns the result's path.
+
+        `options` are what the result depends on besides the run's inputs and settings.
+        """
         path = self.path(name)
         if files.exists(self.spark, path):
+            if self._provenance:
+                if (saved := files.read_json(self.spark, posixpath.join(path, _PROVENANCE_FILE))) is None:
+                    raise MismatchError(f"{path} exists, but does not say what it was made from")
+                self._provenance.check(path, saved, options or {})
             logger.info("Keeping %s, which is already finished", path)
             return path
         started = time.monotonic()
         with files.publishing(self.spark, path) as staging:
             write(staging)
+            if self._provenance:
+                record = self._provenance.describe(options or {})
+                files.write_json(self.spark, posixpath.join(staging, _PROVENANCE_FILE), record)
         logger.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         return path
 
-    def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    def table(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ) -> DataFrame:
         """Save a Parquet table and return it as read back."""
-        reader = self.spark.read
 
         def write(path: str) -> None:
             rows = build()
             rows.write.partitionBy(*partition_by).parquet(path)
             # Knowing the schema saves a job, and lets an empty partitioned table be read at all.
-            reader.schema(rows.schema)
+            files.write_json(self.spark, posixpath.join(path, _SCHEMA_FILE), rows.schema.jsonValue())
 
-        return reader.parquet(self.publish(name, write))
+        return self._read_table(self.publish(name, write, options))
 
     def csv(self, name: str, build: Callable[[], DataFrame]) -> str:
         """Save a table as the CSV folder `<name>.csv` and return its path."""
         return self.publish(f"{name}.csv", lambda path: write_csv(build(), path))
+
+    def export_tables(self) -> None:
+        """Give every Parquet table in the folder and in its stages' subfolders a CSV copy beside it."""
+        for depth in ("", "[!_.]*/"):
+            for schema_file in files.in_subfolders(self.spark, self.folder, depth + _SCHEMA_FILE):
+                folder, name = posixpath.split(table := posixpath.dirname(schema_file))
+                Outputs(self.spark, folder).csv(name, partial(self._read_table, table))
+
+    def _read_table(self, path: str) -> DataFrame:
+        schema = StructType.fromJson(files.read_json(self.spark, posixpath.join(path, _SCHEMA_FILE)))
+        return self.spark.read.schema(schema).parquet(path)

@@ -82,6 +82,23 @@ MODEL_NODES = schema(
     leaf_value=DOUBLE,
 )
 
+# A prediction, and those columns of its wide form that say most about it.
+PREDICTION_SUMMARY = schema(
+    row_id=BIGINT,
+    group_num=BIGINT,
+    answered_correctly=DOUBLE,
+    user_id=BIGINT,
+    content_id=BIGINT,
+    question_accuracy=DOUBLE,
+    avg_tag_accuracy=DOUBLE,
+    tag_count=INT,
+    answered=BIGINT,
+    correct=BIGINT,
+    correct_baseline=DOUBLE,
+    recent_history_answered_correctly=ArrayType(INT),
+    recent_history_question_accuracy=ArrayType(DOUBLE),
+)
+
 EVALUATION = schema(logloss=DOUBLE, auc=DOUBLE, iteration=INT, eval_set=STRING, model=STRING)
 
 IMPORTANCE = schema(model=STRING, feature_name=STRING, feature_importance=DOUBLE)

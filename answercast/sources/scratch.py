@@ -4,12 +4,14 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answercast.session import runs_in_one_task
 from answercast.sources import files
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
@@ -64,4 +66,24 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     path = new_folder(spark, "table")
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    return copy.coalesce(1) if runs_in_one_task() else copy
+
+
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a `materialize` for loops. Each table is removed once the next is written, and the last at the end."""
+    folder, numbers = new_folder(spark, "loop"), count()
+    file_system, location = files.locate(spark, folder)
+
+    def write_next(frame: DataFrame) -> DataFrame:
+        number = next(numbers)
+        frame.write.parquet(f"{folder}/{number}")
+        if number:
+            file_system.delete(files.locate(spark, f"{folder}/{number - 1}")[1], True)
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{number}")
+
+    try:
+        yield write_next
+    finally:
+        file_system.delete(location, True)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from answercast.columns import LOG_ORDER
 from answercast.functions.formulas import is_question
 from answercast.operators import items, state
-from answercast.operators.upserts import Tables, upsert_lines
+from answercast.operators.upserts import stored_log, upsert_lines
 from answercast.sources import schemas
-from answercast.sources.journal import KeyedTable
+from answercast.sources.journal import Changes, KeyedTable, Replace
 from answercast.sources.scratch import materialize
 from answercast.streaming.job import StreamJob
 
@@ -17,15 +17,11 @@ class IngestStream(StreamJob):
 
     schema = schemas.UPLOADS
 
-    def process(self, batch: DataFrame) -> Tables:
-        return upsert_lines(self._log, batch)
+    def process(self, batch: DataFrame) -> Changes:
+        return upsert_lines(stored_log(self.run.journal), batch)
 
     def result(self) -> DataFrame | None:
-        return self._log.read()
-
-    @property
-    def _log(self) -> KeyedTable:
-        return KeyedTable(self.run.journal, "log", "row_id")
+        return stored_log(self.run.journal).read()
 
 
 class ItemFeatureStream(StreamJob):
@@ -37,12 +33,12 @@ class ItemFeatureStream(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return items.count_answers(stream.where(is_question()), "content_id")
 
-    def process(self, batch: DataFrame) -> Tables:
+    def process(self, batch: DataFrame) -> Changes:
         counted = items.catalogue_counts(self.run.inputs.catalogue(), batch, self.run.settings)
-        return {"item_features": items.item_features(counted, self.run.settings)}
+        return {"item_features": Replace(items.item_features(counted, self.run.settings))}
 
     def result(self) -> DataFrame | None:
-        return self.run.journal.latest("item_features")
+        return self.run.journal.read("item_features")
 
 
 class LogStateStream(StreamJob):
@@ -51,7 +47,7 @@ class LogStateStream(StreamJob):
     schema = schemas.LOG
     needs = ("item_features",)
 
-    def process(self, batch: DataFrame) -> Tables:
+    def process(self, batch: DataFrame) -> Changes:
         answers = items.with_item_features(batch.where(is_question()), self.run.item_features, "question_accuracy")
         summaries = materialize(state.summarise(answers, ["user_id"], LOG_ORDER, self.run.settings))
         if (stored := self._summaries.rows_for(summaries)) is not None:

@@ -19,6 +19,8 @@ from answercast.plans import (
     scoring_sql,
     state,
     state_sql,
+    updates,
+    updates_sql,
     users,
     users_sql,
 )
@@ -54,6 +56,8 @@ SQL = {
     feed.feed_group_audit: feed_sql.FEED_GROUP_AUDIT,
     feed.returning_and_new_users: feed_sql.RETURNING_AND_NEW_USERS,
     feed.append_feedback_to_log: feed_sql.ANSWERS_WITH_FEEDBACK,
+    feed.build_replay_feed: feed_sql.REPLAY_FEED,
+    updates.refresh_from_uploads: updates_sql.REFRESHED_STATE,
     state.build_user_state: state_sql.LOG_STATE,
     state.load_user_state: state_sql.SAVED_STATE,
     state.merge_user_state: state_sql.MERGED_STATE,
@@ -84,6 +88,7 @@ ON_SHARED_TABLES = [
     state.build_user_state,
     ingest.merge_log_uploads,
     evaluation.eval_curve,
+    feed.build_replay_feed,
 ]
 
 # Between them, these use every operator that treats large keys differently.
@@ -91,6 +96,7 @@ WITH_SPLIT_KEYS = [
     history.training_features,
     history.bundle_safe_accuracy,
     ingest.log_order_audit,
+    feed.build_replay_feed,
     scoring.generate_wide_predictions,
     state.attach_user_state,
     users.user_tag_accuracy,

@@ -3,15 +3,15 @@
 import math
 import random
 from dataclasses import replace
+from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from answercast.columns import LABEL, MISSING, PROBABILITY
-from answercast.operators import boosting, curves, metrics, trees
+from answercast.operators import boosting, curves, explanations, metrics, trees
 from answercast.operators.skew import SEGMENT_ROWS_OPTION
 from answercast.settings import Boosting
 from answercast.sources import schemas
@@ -88,7 +88,7 @@ def test_a_tree_with_hundreds_of_leaves(spark):
 
 def test_iterations_may_have_gaps_and_several_trees(spark):
     model = model_of(spark, leaf(10, 5, 1.0), leaf(20, 2, -2.0), leaf(30, 5, 1.0))
-    curve = curves.loss_curve(table(spark, f"{LABEL} int", [(1,)]), model)
+    curve = curves.evaluation_curve(table(spark, f"{LABEL} int", [(1,)]), [model], "val")
     assert rows_of(curve, "iteration", "logloss") == [(2, pytest.approx(2.126928)), (5, pytest.approx(math.log(2)))]
 
 
@@ -111,27 +111,59 @@ def test_unusable_models_are_refused(spark):
         model_of(spark)
 
 
-def test_the_node_table_predicts_what_mllib_does(spark, planted):
-    train, validation = planted
-    fitted = boosting.fit(train, validation, SMALL, ["x", "noise"])
-    vectors = [rows.withColumn("features", array_to_vector(F.array("x", "noise"))) for rows in planted]
-    options = {"maxIter": 4, "maxDepth": 2, "stepSize": 0.05, "subsamplingRate": 0.5, "minInstancesPerNode": 5}
-    native = GBTClassifier(labelCol=LABEL, maxBins=SMALL.max_bins, seed=SMALL.seed, **options).fit(vectors[0])
-    gap = vector_to_array("probability")[1] - trees.load_model(fitted.all_nodes, "small").probability()
-    assert native.transform(vectors[1]).agg(F.max(F.abs(gap))).first()[0] < 1e-12
+@pytest.mark.parametrize("routes_missing", [False, True])
+def test_every_leaf_from_the_first_tree_on_is_a_newton_step_at_the_learning_rate(planted, routes_missing):
+    train, _ = planted
+    model = boosting.fit(
+        train, train, replace(SMALL, subsample=1.0, routes_missing=routes_missing), ["x", "noise"]
+    ).model
+    labels, stages = map(np.array, zip(*train.select(LABEL, model.probability_by_iteration()).collect(), strict=True))
+    assert stages.shape[1] == SMALL.max_iterations
+    for before, after in pairwise([np.full(len(labels), 0.5), *stages.T]):
+        steps = (np.log(after / (1 - after)) - np.log(before / (1 - before))).round(10)
+        assert 1 < len(set(steps)) <= 4
+        for step in set(steps):
+            newton = (labels - before)[steps == step].sum() / (before * (1 - before))[steps == step].sum()
+            assert step == pytest.approx(SMALL.learning_rate * newton, abs=1e-9)
+
+
+def test_boosting_on_from_saved_trees_equals_one_longer_fit(planted):
+    train, features = planted[0], ["x", "noise"]
+    half = replace(SMALL, max_iterations=2)
+    resumed = boosting.fit(train, train, half, features, start=boosting.fit(train, train, half, features).model)
+    assert [row.iteration for row in resumed.curve] == [3, 4]
+    assert resumed.figures.logloss == pytest.approx(boosting.fit(train, train, SMALL, features).figures.logloss)
 
 
 def test_one_split_can_put_missing_values_with_the_high_ones(spark, planted):
     stump = replace(SMALL, max_depth=1, max_iterations=1, routes_missing=True)
-    model = trees.load_model(boosting.fit(*planted, stump, ["x", "noise"]).nodes, "small")
+    model = boosting.fit(*planted, stump, ["x", "noise"]).model
     low, high, missing = log_odds(spark, model, [0.1, 0.9, float(MISSING)])
     assert low < 0 < high == missing
 
 
-def test_the_leaf_limit_holds_at_any_depth(planted):
-    bushy = replace(SMALL, max_depth=20, max_leaves=6, max_iterations=2, min_leaf_rows=1, subsample=1.0)
-    nodes = boosting.fit(*planted, bushy, ["x", "noise"]).all_nodes
-    assert all(1 < leaves <= 6 for _, leaves in nodes.groupBy("iteration").agg(F.count("leaf_value")).collect())
+@pytest.mark.parametrize(("max_leaves", "least_leaves", "least_depth"), [(6, 2, 1), (600, 301, 11)])
+def test_trees_use_their_depth_and_keep_their_leaf_limit(spark, max_leaves, least_leaves, least_depth):
+    cases = spark.range(20_000, numPartitions=1).select(F.rand(1).alias("x"), F.rand(2).alias("noise"))
+    cases = materialize(cases.withColumn(LABEL, (F.rand(3) < F.col("x")).cast("int")))
+    bushy = replace(SMALL, max_depth=20, max_leaves=max_leaves, max_iterations=1, min_leaf_rows=1)
+    (shape,) = trees.tree_shapes(boosting.fit(cases, cases, bushy, ["x", "noise"]).model).collect()
+    assert least_leaves <= shape.leaf_count <= max_leaves
+    assert least_depth <= shape.tree_depth <= 20
+
+
+@pytest.mark.parametrize("watched", [("auc",), ("logloss", "auc")])
+def test_each_tree_is_fitted_once_and_the_first_stalled_metric_decides(planted, monkeypatch, watched):
+    fits, fit_tree = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *arguments: fits.append(1) or fit_tree(*arguments))
+    fitted = boosting.fit(*planted, replace(SMALL, max_iterations=1000, patience=3, metrics=watched), ["x", "noise"])
+    assert [row.iteration for row in fitted.curve] == list(range(1, len(fits) + 1))
+    assert fitted.best_iteration == np.argmax([row.auc for row in fitted.curve]) + 1 == len(fits) - 3
+    assert np.argmin([row.logloss for row in fitted.curve]) + 1 == len(fits)
+
+
+def test_a_single_training_row_can_be_fitted(planted):
+    assert len(boosting.fit(planted[0].limit(1), planted[1], SMALL, ["x"]).curve) == SMALL.max_iterations
 
 
 def test_fitting_stops_when_validation_stalls_and_saves_the_best(spark, planted, tmp_path):
@@ -139,8 +171,11 @@ def test_fitting_stops_when_validation_stalls_and_saves_the_best(spark, planted,
     fitted = boosting.fit(*planted, overfitting, ["x", "noise"])
     fitted.save(str(tmp_path))
     run = trees.load_model(boosting.read_nodes(spark, str(tmp_path), discarded=True), "small")
-    losses = [loss for _, loss in rows_of(curves.loss_curve(planted[1], run), "iteration", "logloss")]
+    losses = [loss for _, loss in rows_of(curves.evaluation_curve(planted[1], [run], "val"), "iteration", "logloss")]
     assert fitted.best_iteration == np.argmin(losses) + 1 == len(losses) - 2
+    assert [
+        loss for _, loss in rows_of(boosting.read_curve(spark, str(tmp_path)), "iteration", "logloss")
+    ] == pytest.approx(losses)
     assert len(trees.load_model(boosting.read_nodes(spark, str(tmp_path)), "small").iterations) == fitted.best_iteration
     assert rows_of(spark.read.parquet(str(tmp_path / "features"))) == [(1, "x"), (2, "noise")]
 
@@ -167,7 +202,7 @@ def test_ties_count_half_and_one_label_has_no_auc(spark):
 
 
 def test_auc_is_exact_when_scores_are_spread_over_tasks(spark, planted):
-    model = trees.load_model(boosting.fit(*planted, replace(SMALL, max_depth=4), ["x", "noise"]).all_nodes, "small")
+    model = boosting.fit(*planted, replace(SMALL, max_depth=4), ["x", "noise"]).model
     cases = planted[1].repartition(3)
     labels, stages = zip(*cases.select(LABEL, model.probability_by_iteration()).collect(), strict=True)
     expected = [pairwise_auc(scores, labels) for scores in np.array(stages).T]
@@ -194,3 +229,43 @@ def test_stopping_ignores_ties_and_whatever_comes_after_the_stop(spark):
         ("null", 1, None, 3, True),
     ]
     assert rows_of(stops.where("metric = 'auc' AND model = 'never'")) == [("never", "auc", 2, 6, 4, True)]
+
+
+@pytest.mark.parametrize("explained", [3, 40])
+def test_contributions_are_shapley_values_by_their_definition(spark, explained):
+    nodes = [
+        *(split(10, 1, "x", 2.0, 11, 12, missing=13), split(11, 1, "y", 1.0, 14, 15), split(12, 1, "z", 2.0, 16, None)),
+        *(leaf(13, 1, 0.7), leaf(14, 1, -1.0), split(15, 1, "x", 1.0, 17, 18), leaf(16, 1, 0.3), leaf(17, 1, 2.0)),
+        *(split(18, 1, "z", 1.0, 19, 21, missing=21), leaf(19, 1, -0.4), leaf(21, 1, 0.9), leaf(40, 3, 0.1)),
+        *(
+            split(30, 2, "y", 3.5, 31, 32), leaf(31, 2, 0.2), split(32, 2, "x", 1.0, 33, 34), leaf(33, 2, 5.0), leaf(34, 2, 1.0)
+        ),
+    ]
+    by_id, chance = {node[0]: node for node in nodes}, random.Random(3)
+    background = [tuple(chance.choices([-99.0, 1.0, 2.0, 3.0], k=3)) for _ in range(60)]
+    rows = [tuple(chance.choices([-99.0, 1.0, 2.0, 4.0], k=3)) for _ in range(explained)]
+
+    def worth(node_id, row, known, arrived):
+        if node_id is None or by_id[node_id][4] is None:
+            return node_id and by_id[node_id][-1] or 0
+        feature, threshold, left, right, missing = by_id[node_id][4:9]
+
+        def child_of(case):
+            value = case["xyz".index(feature)]
+            return missing if missing and value == MISSING else left if value <= threshold else right
+
+        votes = [child_of(row)] if feature in known else list(map(child_of, arrived)) or [left, right]
+        below = {
+            child: worth(child, row, known, [case for case in arrived if child_of(case) == child]) for child in set(votes)
+        }
+        return np.mean([below[child] for child in votes])
+
+    def total(row, known):
+        return sum(worth(root, row, known, background) for root in (10, 30, 40))
+
+    tables = (table(spark, "x double, y double, z double", cases).coalesce(1) for cases in (rows, background))
+    for *row, base, x, y, z, unused in explanations.explain(*tables, model_of(spark, *nodes), "xyzw").collect():
+        gains = [
+            [total(row, o[: o.index(f) + 1]) - total(row, o[: o.index(f)]) for f in "xyz"] for o in permutations("xyz")
+        ]
+        assert [base, x, y, z, unused] == pytest.approx([total(row, ""), *np.mean(gains, axis=0), 0], abs=1e-12)

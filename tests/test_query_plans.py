@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from answercast.operators import items as item_operators
-from answercast.operators.skew import BROADCAST_ROWS_OPTION
+from answercast.operators.skew import BROADCAST_ROWS_OPTION, SEGMENT_ROWS_OPTION
 from answercast.plans import history, items, state, users
 from answercast.plans.run import Run
+from answercast.sources.inputs import Inputs, Locations
 from tests.tables import session_options
 
 
@@ -41,6 +43,23 @@ def test_training_features_take_one_shuffle_and_one_sort_and_no_python(spark, sm
     assert "Python" not in plan
 
 
+def shuffled_rows(plan):
+    """The rows that all exchanges of an executed plan wrote."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+def test_the_rows_of_a_hot_user_are_shuffled_once(spark, medium_data, tmp_path, plan_of):
+    Inputs(spark, medium_data).log().withColumn("user_id", F.lit(2**40)).write.parquet(log := str(tmp_path / "log"))
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 5000}):
+        matrix = history.training_features(spark, Locations(medium_data, log=log))
+    assert re.search("WindowGroupLimit.*Partial", plan_of(matrix))
+    assert 1 < shuffled_rows(matrix._jdf.queryExecution().executedPlan()) / matrix.count() < 1.05
+
+
 def test_last_answers_are_trimmed_before_the_shuffle(spark, small_data, plan_of):
     assert re.search("WindowGroupLimit.*200, Partial", plan_of(users.last_answers_per_user(spark, small_data)))
 

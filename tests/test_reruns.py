@@ -1,12 +1,27 @@
-"""Jobs that change stored tables count nothing twice, however they are stopped and started."""
+"""Jobs that change stored tables count nothing twice, and no job passes off an old result as new."""
 
 import shutil
+from dataclasses import replace
 
 import pytest
 
-from answercast.plans import feed, feed_sql, ingest, ingest_sql, items, items_sql, state, state_sql
+from answercast.plans import (
+    feed,
+    feed_sql,
+    ingest,
+    ingest_sql,
+    items,
+    items_sql,
+    scoring,
+    state,
+    state_sql,
+    training,
+    updates,
+    updates_sql,
+)
+from answercast.settings import PRIMARY, Settings
 from answercast.sources import journal
-from answercast.sources.inputs import Inputs, Locations
+from answercast.sources.inputs import Inputs, Locations, MismatchError
 from answercast.sources.journal import Journal
 from tests.compare import assert_same_rows, run_sql
 
@@ -27,7 +42,7 @@ def test_a_growing_feed_is_applied_once(spark, odd_data, tmp_path, job, sql):
         result = job(spark, data, output)
     assert_same_rows(result, run_sql(sql, odd_data))
     problems = run_sql(f"FROM ({feed_sql.FEED_GROUP_AUDIT}) WHERE status NOT IN ('ok', 'pending')", odd_data)
-    assert_same_rows(Journal(spark, str(output / "journal")).appended("label_problems"), problems)
+    assert_same_rows(Journal(spark, str(output / "journal")).read("label_problems"), problems)
 
 
 def test_refreshing_question_features_needs_no_log(spark, odd_data, tmp_path):
@@ -47,10 +62,11 @@ def test_a_term_is_recognised_after_its_log_has_moved(spark, odd_data, tmp_path)
 
 
 def test_a_merge_that_stops_halfway_through_its_commit(spark, odd_data, tmp_path, monkeypatch):
-    def write_one_then_stop(_spark, first, *others):
-        first()
-        if others:
+    def write_one_then_stop(_spark, *writes):
+        sizes = [write() for write in writes[:1]]
+        if writes[1:]:
             raise InterruptedError
+        return sizes
 
     with monkeypatch.context() as patch:
         patch.setattr(journal, "concurrently", write_one_then_stop)
@@ -58,5 +74,58 @@ def test_a_merge_that_stops_halfway_through_its_commit(spark, odd_data, tmp_path
             ingest.merge_log_uploads(spark, odd_data, tmp_path)
     for _ in range(2):
         assert_same_rows(ingest.merge_log_uploads(spark, odd_data, tmp_path), run_sql(ingest_sql.MERGED_LOG, odd_data))
-    quarantine = Journal(spark, str(tmp_path / "journal")).appended("quarantine")
+    quarantine = Journal(spark, str(tmp_path / "journal")).read("quarantine")
     assert_same_rows(quarantine.drop("reason"), run_sql(ingest_sql.REJECTED_LINES, odd_data))
+
+
+def test_a_group_that_comes_too_late_is_reported_once(spark, odd_data, tmp_path):
+    events, output = Inputs(spark, odd_data).feed(), tmp_path / "output"
+    for number, condition in enumerate(["group_num < 2000 AND group_num != 504", "group_num < 2000", "true"]):
+        events.where(condition).write.parquet(path := str(tmp_path / f"feed-{number}"))
+        feed.append_feedback_to_log(spark, Locations(odd_data, feed=path), output)
+    report = Journal(spark, str(output / "journal")).read("rejected_events")
+    assert_same_rows(report.select(*events.columns), events.where("group_num = 504"))
+
+
+def test_uploads_in_pieces_or_twice_refresh_to_the_same_tables(spark, odd_data, tmp_path):
+    Inputs(spark, odd_data).uploads().where("line_id < 300").write.parquet(piece := str(tmp_path / "piece"))
+    for data in Locations(odd_data, uploads=piece), odd_data, odd_data:
+        refreshed = updates.refresh_from_uploads(spark, data, tmp_path / "output")
+    assert_same_rows(refreshed, run_sql(updates_sql.REFRESHED_STATE, odd_data))
+
+
+def test_changed_inputs_or_settings_are_named_and_an_identical_run_resumes(spark, odd_data, small_data, tmp_path):
+    log, output = str(tmp_path / "log"), tmp_path / "output"
+    Inputs(spark, odd_data).log().write.parquet(log)
+    data = Locations(odd_data, log=log)
+    first = items.item_features(spark, data, output)
+    assert items.item_features(spark, replace(data, feed="not read"), output).inputFiles() == first.inputFiles()
+    with pytest.raises(MismatchError, match="prior_wrong was 10.0, and is now 3"):
+        items.item_features(spark, data, output, Settings(prior_wrong=3))
+    with pytest.raises(MismatchError, match="catalogue was"):
+        items.item_features(spark, replace(data, folder=small_data), output)
+    with pytest.raises(MismatchError, match="the kind of run was"):
+        training.prepare_training_data(spark, data, output)
+    Inputs(spark, odd_data).log().write.mode("append").parquet(log)
+    with pytest.raises(MismatchError, match=r"log was .*1 files.* is now .*2 files"):
+        items.item_features(spark, data, output)
+
+
+def test_stored_tables_keep_their_settings(spark, odd_data, tmp_path):
+    state.merge_user_state(spark, odd_data, tmp_path)
+    with pytest.raises(MismatchError, match="recent_window was 15, and is now 30"):
+        state.apply_feedback(spark, odd_data, tmp_path, Settings(recent_window=30))
+
+
+def test_a_model_of_other_rounds_or_another_window_is_refused(spark, odd_data, tmp_path):
+    training.train_primary_model(spark, odd_data, tmp_path, primary=replace(PRIMARY, max_iterations=1))
+    with pytest.raises(MismatchError, match="max_iterations was 1, and is now 1000"):
+        training.train_primary_model(spark, odd_data, tmp_path)
+    with pytest.raises(MismatchError, match="recent_window 15, not 30"):
+        scoring.score_log(spark, Locations(odd_data, models=str(tmp_path / "models")), Settings(recent_window=30))
+
+
+@pytest.mark.parametrize(("job", "window"), [(scoring.features_from_state, 30), (scoring.scoring_features, 10)])
+def test_state_of_another_window_is_refused(spark, odd_data, job, window):
+    with pytest.raises(Exception, match=f"does not fit recent_window {window}"):
+        job(spark, odd_data, Settings(recent_window=window)).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from answercast.columns import ELAPSED, EXPLAINED, ITEM_FEATURES, LABEL_LIST, MissingColumnsError
 from answercast.operators import uploads
 from answercast.plans import ingest, items
-from answercast.sources import schemas, scratch
+from answercast.sources import files, schemas, scratch
 from answercast.sources.inputs import Inputs, Locations
 from answercast.sources.journal import Journal, KeyedTable
 from answercast.sources.outputs import Outputs
@@ -104,18 +104,49 @@ def test_a_result_is_whole_or_absent_and_never_replaced(spark, tmp_path):
 def test_a_keyed_table_rewrites_its_bulk_only_when_the_changes_outweigh_it(spark, tmp_path):
     expected = {}
     for step, keys in enumerate([range(5000), [1, 2], [2, 9999], [3], [], [1], range(2, 9000), [4], [5]]):
-        stored = KeyedTable(Journal(spark, str(tmp_path)), "numbers", "key", max_layers=3)
+        stored = KeyedTable(Journal(spark, str(tmp_path), max_layers=3), "numbers", "key")
         changes = table(spark, "step int, key int", [(step, key) for key in keys]).coalesce(1)
         stored.journal.commit_once(f"step {step}/a*", partial(stored.upsert, changes))
         Journal(spark, str(tmp_path)).commit_once(f"step {step}/a*", lambda: pytest.fail("committed twice"))
         expected |= dict.fromkeys(keys, step)
         assert rows_of(stored.read(), "key", "step") == sorted(expected.items())
         assert len({Path(file).parent for file in stored.versions().inputFiles()}) <= 3
-        assert len(list(tmp_path.glob("*/numbers-0"))) == (1 if step < 7 else 2)
+        assert stored.journal.layers("numbers")[0].folder == f"commits/00/00/00/0{0 if step < 7 else 7}/numbers"
     for count in 3, 300:
         assert stored.rows_for(table(spark, "key int", zip(range(count)))).count() == count
 
 
+@pytest.mark.parametrize("size", [2_000, 200_000])
+def test_a_lookup_opens_one_small_bucket_per_key_in_a_table_of_any_size(spark, tmp_path, size):
+    keys, rows = table(spark, "id bigint", [(3,), (1500,), (-1,)]), spark.range(size)
+    stored = KeyedTable(Journal(spark, str(tmp_path)), "state", "id", bucket_bytes=32_000)
+    stored.journal.commit_once("start", partial(stored.upsert, rows.withColumn("value", F.md5(F.bin("id")))))
+    found = stored.rows_for(keys)
+    assert rows_of(found, "id") == [(3,), (1500,)]
+    assert sum(files.size(spark, path) for path in found.inputFiles()) <= 3 * stored.bucket_bytes
+    assert stored.rows_for(spark.range(-5, 300)).count() == 300
+    assert stored.rows_for(keys.limit(0)).count() == 0
+
+
+def test_opening_and_reading_a_journal_do_not_grow_with_its_commits(spark, tmp_path, monkeypatch):
+    journal = Journal(spark, str(tmp_path), max_layers=3)
+    for number in range(130):
+        rows = {"numbers": spark.range(number, number + 1, numPartitions=1)} if number % 10 == 0 else {}
+        journal.commit_once(f"batch-{number}", partial(dict, rows, last=number))
+    listed, children = [], files.children
+
+    def listing(*arguments):
+        listed.extend(names := children(*arguments))
+        return names
+
+    monkeypatch.setattr(files, "children", listing)
+    reopened = Journal(spark, str(tmp_path))
+    assert (reopened.note("last"), reopened.has("batch-3"), reopened.has("batch-130")) == (129, True, False)
+    assert rows_of(reopened.read("numbers")) == list(zip(range(0, 130, 10)))
+    assert len({Path(file).parent for file in reopened.read("numbers").inputFiles()}) <= 3
+    assert len(listed) < 40
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope(spark):
         written = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))

@@ -1,12 +1,14 @@
 """Streams end with the results of their batch twins, whatever the batching, stops and restarts."""
 
 import math
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from answercast.plans import evaluation_sql, feed_sql, ingest_sql, items_sql, scoring_sql, state_sql
+from answercast.sources.csv_files import write_csv
 from answercast.sources.inputs import Inputs
 from answercast.sources.journal import Journal
 from answercast.sources.outputs import Outputs
@@ -59,16 +61,68 @@ def test_predictions_come_without_waiting_and_survive_a_crash(deliver, inputs, o
     assert_same_rows(job.result(), run_sql(scoring_sql.PREDICTIONS, odd_data))
 
 
+@pytest.mark.parametrize("from_csv", [False, True], ids=["parquet", "csv"])
+def test_a_delivery_may_split_groups_over_files_of_any_age(spark, inputs, odd_data, tmp_path, from_csv):
+    events, inbox = inputs.feed(), tmp_path / "inbox"
+    job = feed.PredictionStream(spark, odd_data, inbox, tmp_path / "output", from_csv=from_csv)
+    for age, (name, condition) in enumerate({"monday": "group_num < 500", "tuesday": "group_num >= 500"}.items()):
+        delivery = events.where(condition).repartitionByRange(4, "group_num", "row_id")
+        if from_csv:
+            write_csv(delivery, str(inbox / name))
+        else:
+            delivery.write.parquet(str(inbox / name))
+        for place, path in enumerate(sorted((inbox / name).glob("part-*"))):
+            os.utime(path, (0, 1e9 - 1e8 * age - 1e6 * place))
+        job.catch_up()
+    assert_same_rows(job.result(), run_sql(scoring_sql.PREDICTIONS, odd_data))
+    assert job.run.journal.read("rejected_events") is None
+
+
+def test_a_batch_of_one_group_takes_few_spark_jobs(spark, deliver, inputs):
+    events, tracker = inputs.feed(), spark.sparkContext.statusTracker()
+    query = deliver(feed.PredictionStream, events.where("group_num < 504")).start("0 seconds")
+    try:
+        query.processAllAvailable()
+        before = set(tracker.getJobIdsForGroup(str(query.runId)))
+        deliver(feed.PredictionStream, events.where("group_num = 504"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < len(set(tracker.getJobIdsForGroup(str(query.runId))) - before) <= 15
+
+
+def test_every_delivered_event_is_accounted_for(deliver, inputs):
+    for groups in [0, 56], [19, 56, 117], [0, 19]:
+        job = deliver(feed.InboxStream, inputs.feed().where(F.col("group_num").isin(groups)))
+    job.catch_up()
+    verdicts = job.result().groupBy("delivery_num", "group_num", "status").agg(F.count("answered_correctly") > 0)
+    assert sorted(map(tuple, verdicts.collect())) == [
+        (0, 0, "accepted", True),
+        (0, 56, "accepted", True),
+        (1, 19, "late", False),
+        (1, 56, "repeated", False),
+        (1, 117, "accepted", True),
+        (2, 0, "repeated", False),
+        (2, 19, "late", False),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_batches_give_the_same_predictions(deliver, inputs, odd_data):
+    job = run_in_instalments(deliver, feed.PredictionStream, inputs.feed(), "group_num < 2000", "group_num >= 2000")
+    assert_same_rows(job.result(), run_sql(scoring_sql.PREDICTIONS, odd_data))
+
+
 def test_feedback_rejects_groups_that_have_passed(deliver, inputs, odd_data):
     events = inputs.feed()
     for condition in "group_num <= 504", "group_num = 504", "group_num > 504 OR group_num = 0":
         job = deliver(feed.FeedbackStream, events.where(condition))
-    job.catch_up(max_files_per_batch=1)
+    job.catch_up()
     result, journal = job.result(), job.run.journal
     assert_same_rows(result, run_sql(items_sql.RATED_FEED_ANSWERS, odd_data).select(result.columns))
-    assert_same_rows(journal.appended("rejected_events"), events.where("group_num IN (0, 504)"))
+    assert_same_rows(journal.read("rejected_events").select(*events.columns), events.where("group_num IN (0, 504)"))
     problems = run_sql(f"FROM ({feed_sql.FEED_GROUP_AUDIT}) WHERE status NOT IN ('ok', 'pending')", odd_data)
-    assert_same_rows(journal.appended("label_problems"), problems)
+    assert_same_rows(journal.read("label_problems"), problems)
 
 
 @pytest.mark.parametrize(
@@ -98,7 +152,7 @@ def test_ingest_keeps_the_latest_line_even_if_it_is_read_first(deliver, inputs,
     instalments = (f"line_id % 3 = {part}" for part in range(3))
     job = run_in_instalments(deliver, log.IngestStream, inputs.uploads(), *instalments)
     assert_same_rows(job.result(), run_sql(ingest_sql.NEWEST_LINES, odd_data))
-    quarantine = job.run.journal.appended("quarantine")
+    quarantine = job.run.journal.read("quarantine")
     assert_same_rows(quarantine.drop("reason"), run_sql(ingest_sql.REJECTED_LINES, odd_data))
 
 
