@@ -70,7 +70,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
     broken = [
-        "[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>x[INST]a[/INST]", "<s>[INST]a[/INST]x", "<s>[ROLE]a[/ROLE]"
+        "[INST]a[/INST]",
+        "<s>[INST]a",
+        "<s>[INST]a</s>",
+        "<s>x[INST]a[/INST]",
+        "<s>[INST]a[/INST]x",
+        "<s>[ROLE]a[/ROLE]",
     ]
     texts = table(spark, [(text,) for text in broken], "formatted string")
     assert texts.where(chat.parse(texts.formatted).isNotNull()).count() == 0

@@ -35,7 +35,12 @@ def every_rule_on(text, rules):
     spaced = " " + " ".join(re.findall("[0-9a-z\x80-\U0010ffff]+", text.encode().lower().decode())) + " "
     found = [
         (
-            spaced.count(" ", 0, match.start()), spaced.count(" ", 0, match.end()) - 1, rule.label, rule.priority, rule.pinned, n
+            spaced.count(" ", 0, match.start()),
+            spaced.count(" ", 0, match.end()) - 1,
+            rule.label,
+            rule.priority,
+            rule.pinned,
+            n,
         )
         for n, rule in enumerate(rules)
         for match in re.finditer(f" (?:{rule.pattern})(?= )", spaced)
