@@ -237,9 +237,8 @@ def test_contributions_are_shapley_values_by_their_definition(spark, explained):
         *(split(10, 1, "x", 2.0, 11, 12, missing=13), split(11, 1, "y", 1.0, 14, 15), split(12, 1, "z", 2.0, 16, None)),
         *(leaf(13, 1, 0.7), leaf(14, 1, -1.0), split(15, 1, "x", 1.0, 17, 18), leaf(16, 1, 0.3), leaf(17, 1, 2.0)),
         *(split(18, 1, "z", 1.0, 19, 21, missing=21), leaf(19, 1, -0.4), leaf(21, 1, 0.9), leaf(40, 3, 0.1)),
-        *(
-            split(30, 2, "y", 3.5, 31, 32), leaf(31, 2, 0.2), split(32, 2, "x", 1.0, 33, 34), leaf(33, 2, 5.0), leaf(34, 2, 1.0)
-        ),
+        *(split(30, 2, "y", 3.5, 31, 32), leaf(31, 2, 0.2)),
+        *(split(32, 2, "x", 1.0, 33, 34), leaf(33, 2, 5.0), leaf(34, 2, 1.0)),
     ]
     by_id, chance = {node[0]: node for node in nodes}, random.Random(3)
     background = [tuple(chance.choices([-99.0, 1.0, 2.0, 3.0], k=3)) for _ in range(60)]
@@ -256,7 +255,8 @@ def test_contributions_are_shapley_values_by_their_definition(spark, explained):
 
         votes = [child_of(row)] if feature in known else list(map(child_of, arrived)) or [left, right]
         below = {
-            child: worth(child, row, known, [case for case in arrived if child_of(case) == child]) for child in set(votes)
+            child: worth(child, row, known, [case for case in arrived if child_of(case) == child])
+            for child in set(votes)
         }
         return np.mean([below[child] for child in votes])
 

@@ -60,7 +60,10 @@ EXPECTED = [
         history.bundle_safe_accuracy,
         "user_id = 1",
         [
-            (1, 1, 1, 0, -99, -99, -99), (1, 2, 2, 1, 1, 1, -99), (1, 3, 3, 1, 1, 1, -99), (1, 4, 7, 3, 2 / 3, 2 / 3, -99)
+            (1, 1, 1, 0, -99, -99, -99),
+            (1, 2, 2, 1, 1, 1, -99),
+            (1, 3, 3, 1, 1, 1, -99),
+            (1, 4, 7, 3, 2 / 3, 2 / 3, -99),
         ],
     ),
     (ingest.log_order_audit, "true", [(1, 4, 0, 0, 0, False), (2, 3, 1, 2, 60, True)]),
@@ -69,7 +72,13 @@ EXPECTED = [
         feed.returning_and_new_users,
         "true",
         [
-            (1, 1, 1, True), (1, 2, 1, False), (2, 2, 1, True), (2, 3, 1, False), (4, 2, 1, True), (4, 3, 2, False), (5, 3, 1, True)
+            (1, 1, 1, True),
+            (1, 2, 1, False),
+            (2, 2, 1, True),
+            (2, 3, 1, False),
+            (4, 2, 1, True),
+            (4, 3, 2, False),
+            (5, 3, 1, True),
         ],
     ),
     (
@@ -103,7 +112,8 @@ EXPECTED = [
         profiles.feature_drift,
         "feature_name = 'tag_count'",
         [
-            ("scoring", "tag_count", 8, 2, 1, 8 / 3, 3, sqrt(5) / 3), ("training", "tag_count", 7, 3, 1, 2.5, 3, sqrt(3) / 2)
+            ("scoring", "tag_count", 8, 2, 1, 8 / 3, 3, sqrt(5) / 3),
+            ("training", "tag_count", 7, 3, 1, 2.5, 3, sqrt(3) / 2),
         ],
     ),
     (
