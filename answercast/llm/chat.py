@@ -63,19 +63,28 @@ class Template:
         return sorted({marker[0] for marker in self.control_strings})
 
 
+def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """One row per input row: `conv_id`, `turn`, `role`, the turn as `rendered`, and the `level` of its escaping.
+
+    Null roles and texts are empty, nothing is truncated, and other columns are ignored. No shuffle is
+    needed, so conversations may be of any length.
+    """
+    require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversation table")
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    piece = _render_faithfully(role, text, template)
+    return turns.select("conv_id", "turn", role.alias("role"), F.inline(F.array(piece)))
+
+
 def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """One row per `conv_id`: the `formatted` text, its `loss_spans`, and the number of `escaped_turns`.
 
     A span gives `start` (from 0) and `length` of one trained turn's content in code points, and again
     in UTF-8 bytes. Rows are taken by `turn`, nulls last, and ties by role and text; a repeated row is
-    a repeated turn. Null roles and texts are empty, rows without a `conv_id` form one conversation,
-    and other columns are ignored. Nothing is truncated. Turns are escaped and verified before the
-    shuffle, which only lines them up; a conversation must fit in one value, as it is one in the result.
+    a repeated turn. Rows without a `conv_id` form one conversation, and no rows give none. The shuffle
+    only lines up what `render_turns` made. A conversation must fit in one value, as it is one in the result.
     """
-    require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversation table")
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), _render_faithfully(role, text, template).alias("piece"))
-    rendered, (opening, closing) = F.col("piece.rendered"), template.roles[template.trained_role]
+    rows = render_turns(turns, template)
+    rendered, (opening, closing) = F.col("rendered"), template.roles[template.trained_role]
 
     source_text = _parse_turns(rendered, template)[0]["text"]
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", source_text)
@@ -92,7 +101,7 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     return placed.groupBy("conv_id").agg(
         F.concat(F.lit(template.begin), F.array_join(pieces, "")).alias("formatted"),
         F.sort_array(F.collect_list("loss_span")).alias("loss_spans"),
-        F.count_if(F.col("piece.level") > VERBATIM).alias("escaped_turns"),
+        F.count_if(F.col("level") > VERBATIM).alias("escaped_turns"),
     )
 
 

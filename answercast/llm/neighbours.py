@@ -79,8 +79,8 @@ def nearest_neighbours(
     return found
 
 
-def exact_neighbours(rows: DataFrame, queries: pa.Table, k: int, dimension: int) -> DataFrame:
-    """Brute force for a few queries held in memory, with each neighbour's `vector`. Both have `id` and `vector`."""
+def _exact_neighbours(rows: DataFrame, queries: pa.Table, k: int, dimension: int) -> DataFrame:
+    """Brute force for a few queries held in memory, with each neighbour's `vector`."""
     query_ids, query_vectors = _ids_and_vectors(queries, dimension)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +118,7 @@ def _tune_probes(rows: DataFrame, queries: DataFrame, k: int, hashing: HashTable
     """The fewest probes per table that reach the target share of the sampled queries' true neighbours."""
     shuffled = queries.dropDuplicates(["id"]).orderBy(F.xxhash64("id"))
     sample = shuffled.limit(settings.tuning_queries).toArrow().sort_by("id")
-    truth = exact_neighbours(rows, sample, k, hashing.dimension).withColumnRenamed("query_id", "id").toArrow()
+    truth = _exact_neighbours(rows, sample, k, hashing.dimension).withColumnRenamed("query_id", "id").toArrow()
     if not len(truth):
         return 1 << hashing.bits
     (ids, vectors), (asked_by, neighbours) = (_ids_and_vectors(table, hashing.dimension) for table in (sample, truth))
