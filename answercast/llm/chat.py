@@ -70,9 +70,9 @@ def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
     needed, so conversations may be of any length.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversation table")
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    piece = _render_faithfully(role, text, template)
-    return turns.select("conv_id", "turn", role.alias("role"), F.inline(F.array(piece)))
+    filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    piece = _render_faithfully(F.col("role"), F.col("text"), template)
+    return turns.select("conv_id", "turn", *filled).select("conv_id", "turn", "role", F.inline(F.array(piece)))
 
 
 def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
