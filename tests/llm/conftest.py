@@ -5,10 +5,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.tables import session_options
+PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
 
 
 @pytest.fixture(scope="package", autouse=True)
 def few_partitions(spark: SparkSession) -> Iterator[None]:
-    with session_options(spark, {"spark.sql.shuffle.partitions": 3}):
-        yield
+    usual = spark.conf.get(PARTITIONS_OPTION)
+    spark.conf.set(PARTITIONS_OPTION, 3)
+    yield
+    spark.conf.set(PARTITIONS_OPTION, usual)
