@@ -18,6 +18,8 @@ from answercast.sources.scratch import materialize
 LABEL_PROBLEMS, QUARANTINE, REJECTED_EVENTS = "label_problems", "quarantine", "rejected_events"
 ACCEPTED, REPEATED, LATE = "accepted", "repeated", "late"
 DELIVERY = "delivery_num"
+# A journal's note of how many rows, at most, it holds back for the next delivery.
+WAITING_ROWS = "waiting_rows"
 
 _PENDING_GROUP, _NEWEST_GROUP, _ACCEPTED_GROUPS = "pending_group", "newest_group", "accepted_groups"
 
@@ -46,11 +48,13 @@ def receive_feed(journal: Journal, events: DataFrame) -> FeedDelivery:
     """
     group, delivery = F.col("group_num"), F.coalesce(DELIVERY, F.lit(-1))
     passed = newest = journal.note(_NEWEST_GROUP)
-    bars = {}
-    for number, lowest, highest in sorted(events.groupBy(delivery).agg(F.min(group), F.max(group)).collect()):
+    spans = events.groupBy(delivery).agg(F.min(group), F.max(group), F.count("*")).collect()
+    bars, waiting_rows = {}, journal.note(WAITING_ROWS, 0)
+    for number, lowest, highest, rows in sorted(spans):
         if newest is not None and lowest <= newest:
             bars[number] = newest
-        newest = highest if newest is None else max(newest, highest)
+        if newest is None or highest > newest:
+            newest, waiting_rows = highest, rows
 
     accepted, rejected = events, None
     if bars:
@@ -62,6 +66,7 @@ def receive_feed(journal: Journal, events: DataFrame) -> FeedDelivery:
     feed, is_pending = align_labels(current), group == F.lit(newest)
     bookkeeping = {
         _NEWEST_GROUP: newest,
+        WAITING_ROWS: waiting_rows,
         _PENDING_GROUP: Replace(current.where(is_pending)),
         _ACCEPTED_GROUPS: accepted.select(group).distinct(),
         LABEL_PROBLEMS: feed.problems,

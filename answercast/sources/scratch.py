@@ -22,14 +22,17 @@ _choosing_folder = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
+    if configured := spark.conf.get(SHARED_FOLDER_OPTION, None):
+        return configured
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_OPTION, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_OPTION} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="answercast-"))
-    return configured or context.getCheckpointDir()
+            context.setCheckpointDir(folder := tempfile.mkdtemp(prefix="answercast-"))
+            file_system, location = files.locate(spark, folder)
+            file_system.deleteOnExit(location)
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
