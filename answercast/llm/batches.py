@@ -7,10 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays are many times the size of their text, so tasks take about this much at a time.
 TEXT_BYTES_AT_ONCE = 2 << 20
 
+_BATCH_BYTES_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 
 class Words(NamedTuple):
     """The words of several texts: text `i` is `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
@@ -20,6 +23,12 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets their size, have Arrow batches hold a few megabytes. Both the JVM and Python keep one."""
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

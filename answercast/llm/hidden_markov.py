@@ -13,7 +13,7 @@ import numpy as np
 from answercast.llm.batches import offsets_of, portions, ranges
 
 # Forward vectors are kept for about this many values of steps times states.
-_VALUES_AT_ONCE = 1 << 23
+_VALUES_AT_ONCE = 1 << 22
 # Imaginary observations per state, which keep every probability positive.
 _PRIOR_TRANSITIONS, _PRIOR_EMISSIONS_PER_SYMBOL = 1.0, 0.5
 _INITIAL_STICKINESS = 0.95
@@ -47,7 +47,8 @@ def maximize(counts: Parameters, unigram: np.ndarray) -> Parameters:
     """The probabilities that expected counts call for. Thinly observed emissions lean toward the unigram."""
     start, transition = (part + _PRIOR_TRANSITIONS / len(counts.start) for part in counts[:2])
     emission = counts.emission + _PRIOR_EMISSIONS_PER_SYMBOL * len(unigram) * unigram[:, None]
-    return Parameters(start / start.sum(), transition / transition.sum(axis=1)[:, None], emission / emission.sum(axis=0))
+    totals = start.sum(), transition.sum(axis=1, keepdims=True), emission.sum(axis=0)
+    return Parameters(*map(np.divide, (start, transition, emission), totals))
 
 
 def log10_likelihoods(model: Parameters, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -79,7 +80,9 @@ def _step_by_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     return places, [slice(*bounds) for bounds in pairwise(offsets_of(running).tolist())]
 
 
-def _forward(model: Parameters, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _forward(
+    model: Parameters, symbols: np.ndarray, steps: list[slice]
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Each step with its scaled forward vectors and their scales."""
     predicted, ones = model.start[None], np.ones_like(model.start)
     for step in steps:

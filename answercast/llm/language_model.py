@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answercast.llm import hidden_markov
-from answercast.llm.batches import Words, as_lists, offsets_of, owners_of, pack, runs_of, small_batches, split_words, unpack
+from answercast.llm.batches import (
+    Words,
+    as_lists,
+    owners_of,
+    pack,
+    prefer_small_batches,
+    runs_of,
+    small_batches,
+    split_words,
+    unpack,
+)
 from answercast.llm.documents import document_key, id_and_text
 from answercast.llm.hidden_markov import Parameters
 from answercast.llm.staging import store
@@ -31,7 +41,7 @@ _PARTIAL_COUNTS = 1 << 20
 # Expected counts are summed in blocks of this many values, each by one task.
 _COUNT_BLOCK = 1 << 12
 # The more sequences advance together, the less each step costs; this much text is taken at once.
-_SCORED_BYTES = 12 << 20
+_SCORED_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -104,13 +114,14 @@ def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> Languag
     A null or empty text is one end token, and a repeated row counts again. No rows give a model that
     knows no token.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = id_and_text(docs).select("text")
     partial = texts.mapInArrow(_count_words, "word string, count long")
     counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(counts, settings)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, limit=_SCORED_BYTES):
+        for batch in small_batches(batches):
             words = split_words(batch["text"])
             yield pa.record_batch({"symbols": pack(*vocabulary.symbols(words, vocabulary.ranks(words)))})
 
@@ -135,7 +146,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return (_score_listed(batch, vocabulary, parameters) for batch in small_batches(batches, limit=_SCORED_BYTES))
 
     def find_unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_unlisted_words(batch, vocabulary) for batch in small_batches(batches, limit=_SCORED_BYTES))
+        return (_unlisted_words(batch, vocabulary) for batch in small_batches(batches))
 
     parameters, key_type = model.parameters, rows.schema["key"].dataType.simpleString()
     layout = f"key {key_type}, n_tokens long, n_known long, n_unlisted long, base_score double, score double"
