@@ -9,6 +9,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answercast.llm.batches import as_lists, offsets_of, pack, ranges, small_batches, unpack
+from answercast.llm.batches import as_lists, offsets_of, pack, prefer_small_batches, ranges, small_batches, unpack
 from answercast.llm.documents import id_and_text
 from answercast.llm.merge_automaton import Merge, MergeAutomaton, compile_merges
 
@@ -26,8 +27,10 @@ TOKEN_ID = np.dtype("<u4")
 
 # Stands for the end of a word in the automaton's labels. Byte-level alphabets never contain it.
 _WORD_END = "\0"
-# A task remembers this many encoded spans, and as many words, of up to this length.
-_MEMO_ENTRIES, _MEMO_LENGTH = 300_000, 64
+# A task remembers this many encoded spans of up to this length.
+_MEMO_ENTRIES, _MEMO_LENGTH = 400_000, 64
+# A text cut into spans in each of the ways that `_span_starts` cuts.
+_SAMPLE_SPANS = "One", ".", " Two", ",3", " \n four;", "\nfive"
 
 
 @dataclass(frozen=True)
@@ -49,17 +52,17 @@ class Tokenizer:
 def load_tokenizer(path: str) -> Tokenizer:
     """Compile a BPE file of the `tokenizers` library. Options that the automaton cannot honour are refused.
 
-    Its alphabet must be byte-level, and no word may run on from other characters into white space.
+    Its alphabet must be byte-level, and a word must end before white space and between a letter and "." or ",".
     """
     source = Path(path).read_text(encoding="utf-8")
     spec, parsed = json.loads(source), tokenizers.Tokenizer.from_str(source)
-    _check_supported(spec)
+    _check_supported(spec, parsed)
     vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
     merges = [Merge(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
     endings = {"": "", suffix: _WORD_END} if suffix else {"": ""}
     byte_of = _byte_alphabet()
-    alphabet = {vocabulary[char + ending]: (char + mark).encode() for char in byte_of for ending, mark in endings.items()}
+    alphabet = {vocabulary[char + end]: (char + mark).encode() for char in byte_of for end, mark in endings.items()}
 
     added_tokens = {token["content"]: token["id"] for token in spec["added_tokens"]}
     labels = {}
@@ -91,6 +94,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, and_decode: bool = False) -> D
             columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "token_ids": pack(ids, offsets)}
             yield pa.record_batch(columns | ({"decoded": _emit_labels(tokenizer, ids, offsets)} if and_decode else {}))
 
+    prefer_small_batches(docs.sparkSession)
     layout = "doc_id long, n_tokens long, token_ids binary" + (", decoded string" if and_decode else "")
     return id_and_text(docs).mapInArrow(encode_partition, layout)
 
@@ -111,17 +115,19 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.mapInArrow(decode_partition, "doc_id long, decoded string")
 
 
-def _check_supported(spec: dict) -> None:
+def _check_supported(spec: dict, parsed: tokenizers.Tokenizer) -> None:
     model = spec["model"]
     problems = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
     if model.get("type") != "BPE" or '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"]):
         problems.append("a model other than byte-level BPE")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         problems.append(f"the decoder {spec['decoder']['type']}")
-    if re.search('"add_prefix_space": true|"Prepend"|"Strip"', json.dumps([spec["normalizer"], spec["pre_tokenizer"]])):
-        problems.append("special handling of a text's ends")
+    samples = "".join(_SAMPLE_SPANS), *_SAMPLE_SPANS
+    whole, *spans = (parsed.encode(text, add_special_tokens=False).ids for text in samples)
+    if whole != list(chain(*spans)):
+        problems.append("words that depend on their neighbours")
     for token in spec["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"]):
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"]):
             problems.append(f"the context rules of {token['content']!r}")
         if token["normalized"] and spec["normalizer"]:
             problems.append(f"normalizing {token['content']!r}")
@@ -142,7 +148,7 @@ class _Memo(dict):
     def __init__(self, function: Callable):
         self._function = function
 
-    def __missing__(self, key: str | bytes) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
         result = self._function(key)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
@@ -163,12 +169,13 @@ def _span_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
         path = tokenizer.automaton.encode((word + tokenizer.word_end).encode())
         return struct.pack(f"<{len(path)}I", *path)
 
-    words = _Memo(encode_word)
-
     def encode_span(span: bytes) -> bytes:
         ids = []
         for piece in split_at_added(span.decode(errors="replace")):
-            ids += [added[piece]] if piece in added else [words[word] for word, _ in split_into_words(normalize(piece))]
+            if piece in added:
+                ids.append(added[piece])
+            else:
+                ids += [encode_word(word) for word, _ in split_into_words(normalize(piece))]
         return b"".join(ids)
 
     return _Memo(encode_span).__getitem__
@@ -178,7 +185,7 @@ def _encode_texts(texts: pa.Array, encode_span: Callable[[bytes], bytes]) -> tup
     """Encode each distinct span once, and lay the ids out text by text."""
     data, text_offsets = unpack(texts, np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[text_offsets] = is_cut[_starts_of_white_space(data)] = True
+    is_cut[text_offsets] = is_cut[_span_starts(data)] = True
     cuts = np.flatnonzero(is_cut)
     spans = pack(data, cuts).dictionary_encode()
     ids, offsets = unpack(pa.array(map(encode_span, spans.dictionary.to_numpy(False)), pa.binary()), TOKEN_ID)
@@ -187,12 +194,15 @@ def _encode_texts(texts: pa.Array, encode_span: Callable[[bytes], bytes]) -> tup
     return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[cuts.searchsorted(text_offsets)]
 
 
-def _starts_of_white_space(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that surely follow no white space. No word reaches across such a place."""
-    places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    last, second, third = (data.take(places - distance, mode="clip") for distance in (1, 2, 3))
+def _span_starts(data: np.ndarray) -> np.ndarray:
+    """Places that no word reaches across: where white space surely begins, and where "." or "," follows a letter."""
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, second, third = (data.take(spaces - distance, mode="clip") for distance in (1, 2, 3))
     # Beyond ASCII, white space is two bytes led by C2, or three led by E1, E2 or E3.
-    return places[(last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+    begins_space = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data.take(marks - 1, mode="clip")
+    return np.concatenate([spaces[begins_space], marks[(before >= ord("a")) & (before <= ord("z"))]])
 
 
 def _emit_labels(tokenizer: Tokenizer, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
