@@ -65,10 +65,12 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
 
 def write_shards(docs: DataFrame, directory: Directory, path: str) -> DataFrame:
     """Publish a new folder with one Parquet file per occupied shard and the directory. Returns it as read back."""
-    spark, assigned = docs.sparkSession, assign_shards(docs, directory)
+    # Hashing shards to tasks would give some tasks several of them, and others none.
+    numbered = docs.withColumn("shard", _place_among(directory.prefixes, _key_hash(docs)))
+    one_per_task = numbered.repartitionById(len(directory.prefixes), "shard")
+    spark, assigned = docs.sparkSession, assign_shards(one_per_task, directory)
     with files.publishing(spark, path) as staging:
-        by_shard = assigned.repartition(len(directory.prefixes), "shard").sortWithinPartitions("shard", "doc_id")
-        by_shard.write.partitionBy("shard").parquet(staging, compression="zstd")
+        assigned.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(staging, compression="zstd")
         buckets = spark.createDataFrame(pa.table({"prefix": directory.prefixes}))
         buckets.write.parquet(f"{staging}/{_DIRECTORY_FOLDER}")
     return spark.read.schema(assigned.schema).parquet(path)
@@ -87,7 +89,7 @@ class _Histogram:
         if sum(1 << bits for bits in buckets.values()) > MAX_DIRECTORY_ENTRIES:
             raise ValueError(f"the directory would exceed {MAX_DIRECTORY_ENTRIES:,} entries; raise max_bytes")
         cells = [cell for prefix, bits in buckets.items() for cell in _extensions(prefix, bits)]
-        cell = _look_up(cells, pa.array(np.arange(len(cells))), "long", F.col("hash"))
+        cell = _place_among(cells, F.col("hash"))
         figures = F.min("hash").alias("lowest"), F.max("hash").alias("highest"), F.sum("n_bytes").alias("n_bytes")
         occupied = sizes.groupBy(cell.alias("cell")).agg(*figures).toArrow().sort_by("cell")
         self._lowest, self._highest = occupied["lowest"].to_numpy(), occupied["highest"].to_numpy()
@@ -119,6 +121,10 @@ def _extensions(prefix: str, bits: int) -> list[str]:
     return [f"{prefix}{number:0{bits}b}" for number in range(1 << bits)] if bits else [prefix]
 
 
+def _place_among(prefixes: Sequence[str], hashed: Column) -> Column:
+    return _look_up(prefixes, pa.array(np.arange(len(prefixes), dtype=np.int32)), "int", hashed)
+
+
 def _look_up(prefixes: Sequence[str], values: pa.Array, data_type: str, hashed: Column) -> Column:
     """The value of the prefix that a hash starts with. A search needs no slot for every prefix of full depth."""
     starts = np.array([_first_hash(prefix) for prefix in prefixes])
