@@ -35,12 +35,37 @@ _HINTS = [
     ("all-rights-reserved", "direitos", "todos os direitos reservados"),
     ("all-rights-reserved", "diritti", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
+    ("all-rights-reserved", "prawa", "wszelkie prawa zastrze[zż]one"),
+    ("all-rights-reserved", "rättigheter", "alla rättigheter (?:förbehållna|reserverade)"),
+    ("all-rights-reserved", "rettigheder rettigheter", "alle rettighe[dt]er (?:forbeholdes|forbeholdt|reservert)"),
+    ("all-rights-reserved", "oikeudet", "kaikki oikeudet pidätetään"),
+    ("all-rights-reserved", "vyhrazena", "všechna práva vyhrazena"),
+    ("all-rights-reserved", "fenntartva", "minden jog fenntartva"),
+    ("all-rights-reserved", "drepturile", "toate drepturile (?:sunt )?rezervate"),
+    ("all-rights-reserved", "saklıdır", "tüm hakları saklıdır"),
     ("some-rights-reserved", "reserved", "some rights reserved"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution)(?: \S+){0,9} prohibited"),
     ("proprietary", "reproduced", r"no part of this \S+ may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "agreement", "end user LICENSE agreement"),
+    ("proprietary", "proprietary", "LICENSE (?:identifier )?(?:licenseref )?proprietary"),
+    ("proprietary", "sold", "(?:software|product) is LICENSEd not sold"),
+    ("proprietary", "secrets", "contains? (?:valuable )?trade secrets"),
+    ("proprietary", "unpublished", "unpublished (?:proprietary )?(?:source code|work) of"),
+    ("proprietary", "decompile", "may not (?:reverse engineer )?decompile (?:or )?disassemble"),
+    ("proprietary", "internal", "for internal use only"),
+    ("no-redistribution", "redistribute", "(?:do|may) not redistribute"),
+    ("no-redistribution", "redistribution", "redistribution is (?:strictly )?(?:prohibited|not permitted)"),
+    ("by-permission", "permission", "(?:reprinted|reproduced|republished) (?:with|by) (?:kind )?permission"),
+    ("personal-use", "personal", "for personal (?:non ?commercial )?use only"),
+    ("educational-use", "educational", "for educational (?:use|purposes) only"),
+    ("evaluation-use", "evaluation", "for evaluation (?:use|purposes) only"),
+    ("editorial-use", "editorial", "editorial use only"),
+    ("crown-copyright", "crown", "crown copyright"),
+    ("us-government-work", "government", "work of the (?:u s|us|united states) (?:federal )?government"),
+    ("no-known-copyright", "restrictions", "no known copyright restrictions"),
+    ("no-machine-learning", "noai noimageai", "noai|noimageai"),
     ("non-commercial", "commercial noncommercial", "for non ?commercial (?:use|purposes) only"),
     ("non-commercial", "commercial", "not (?:be used )?for commercial (?:use|purposes)"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
@@ -77,6 +102,76 @@ _NAMES = [
     ("sleepycat", "sleepycat", "sleepycat (?:public )?LICENSE"),
     ("unicode", "unicode", "unicode (?:inc )?LICENSE"),
     ("w3c", "w3c", "w3c (?:software |document )(?:notice and |and document )?LICENSE"),
+    ("aal", "assurance", "attribution assurance LICENSE"),
+    ("aladdin", "aladdin", "aladdin free public LICENSE"),
+    ("apl", "adaptive", "adaptive public LICENSE"),
+    ("arphic", "arphic", "arphic public LICENSE"),
+    ("bitstream-vera", "bitstream", "bitstream vera (?:fonts? )?LICENSE"),
+    ("bittorrent", "bittorrent", "bittorrent open source LICENSE"),
+    ("bzip2", "bzip2", "bzip2 (?:and libbzip2 )?LICENSE"),
+    ("cal", "autonomy", "cryptographic autonomy LICENSE"),
+    ("cdla-permissive", "permissive", "(?:cdla|community data LICENSE agreement) permissive"),
+    ("cdla-sharing", "sharing", "(?:cdla|community data LICENSE agreement) sharing"),
+    ("cern-ohl", "cern", "cern (?:ohl|open hardware LICENSE)"),
+    ("cnri-python", "cnri", "cnri (?:python|open source) LICENSE"),
+    ("condor", "condor", "condor public LICENSE"),
+    ("cpol", "project", "code project open LICENSE"),
+    ("c-uda", "computational", "computational use of data agreement"),
+    ("dl-de", "datenlizenz", "datenlizenz deutschland"),
+    ("efl", "eiffel", "eiffel forum LICENSE"),
+    ("entessa", "entessa", "entessa public LICENSE"),
+    ("erlpl", "erlang", "erlang public LICENSE"),
+    ("etalab", "ouverte etalab", "licence ouverte|etalab open LICENSE"),
+    ("fair-source", "fair", "fair source LICENSE"),
+    ("freeimage", "freeimage", "freeimage public LICENSE"),
+    ("fsl", "functional", "functional source LICENSE"),
+    ("gsoap", "gsoap", "gsoap public LICENSE"),
+    ("hpnd", "historical", "historical permission notice and disclaimer"),
+    ("idpl", "developer", "initial developer s public LICENSE"),
+    ("info-zip", "zip", "info zip LICENSE"),
+    ("interbase", "interbase", "interbase public LICENSE"),
+    ("ipa", "ipa", "ipa font LICENSE"),
+    ("ipl", "ibm", "ibm public LICENSE"),
+    ("lal", "art", "free art LICENSE|licence art libre"),
+    ("lpl", "lucent", "lucent public LICENSE"),
+    ("miros", "miros", "miros LICENSE"),
+    ("motosoto", "motosoto", "motosoto (?:open source )?LICENSE"),
+    ("ms-rsl", "microsoft", "microsoft reference source LICENSE"),
+    ("nasa", "nasa", "nasa open source agreement"),
+    ("naumen", "naumen", "naumen public LICENSE"),
+    ("ngpl", "nethack", "nethack general public LICENSE"),
+    ("nlod", "norwegian", "norwegian LICENSE for open government data"),
+    ("nokia", "nokia", "nokia open source LICENSE"),
+    ("npl", "netscape", "netscape public LICENSE"),
+    ("npsl", "nmap", "nmap public source LICENSE"),
+    ("ntp", "ntp", "ntp LICENSE"),
+    ("oclc", "oclc", "oclc research public LICENSE"),
+    ("odc-by", "commons odc", "open data commons attribution LICENSE|odc by"),
+    ("oldap", "openldap", "openldap public LICENSE"),
+    ("opl", "publication", "open publication LICENSE"),
+    ("o-uda", "agreement", "open use of data agreement"),
+    ("parity", "parity", "parity public LICENSE"),
+    ("php", "php", "php LICENSE"),
+    ("prosperity", "prosperity", "prosperity public LICENSE"),
+    ("qpl", "q", "q public LICENSE"),
+    ("rpl", "reciprocal", "reciprocal public LICENSE"),
+    ("rpsl", "realnetworks", "realnetworks public source LICENSE"),
+    ("rsal", "redis", "redis source available LICENSE"),
+    ("sendmail", "sendmail", "sendmail LICENSE"),
+    ("sgi-b", "sgi", "sgi free software LICENSE b"),
+    ("shl", "solderpad", "solderpad hardware LICENSE"),
+    ("sissl", "standards", "sun industry standards source LICENSE"),
+    ("spl", "sun", "sun public LICENSE"),
+    ("tapr-ohl", "tapr", "tapr open hardware LICENSE"),
+    ("tcl", "tcl", "tcl (?:tk )?LICENSE"),
+    ("ubuntu-font", "ubuntu", "ubuntu font LICENSE"),
+    ("vsl", "vovida", "vovida software LICENSE"),
+    ("watcom", "watcom", "open watcom public LICENSE"),
+    ("wxwindows", "wxwindows", "wxwindows (?:library )?LICENSE"),
+    ("xfree86", "xfree86", "xfree86 (?:1 1 )?LICENSE"),
+    ("ypl", "yahoo", "yahoo public LICENSE"),
+    ("zend", "zend", "zend (?:engine )?LICENSE"),
+    ("zimbra", "zimbra", "zimbra public LICENSE"),
     ("ms-pl", "microsoft ms", "microsoft public LICENSE|ms pl"),
     ("ms-rl", "microsoft ms", "microsoft reciprocal LICENSE|ms rl"),
     ("perl", "perl", "same terms as perl itself"),
@@ -113,6 +208,27 @@ _WORDINGS = [
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby granted"),
     ("hpnd", "fee", "its documentation for any purpose and without fee is hereby granted"),
+    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
+    ("apache-2", "reproduction", "terms and conditions for use reproduction and distribution"),
+    ("gpl-2", "licenses", "the licenses for most software are designed to take away your freedom"),
+    ("gpl-3", "copyleft", "a free copyleft license for software and other kinds of works(?! specifically)"),
+    ("agpl-3", "cooperation", "to ensure cooperation with the community in the case of network server software"),
+    ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
+    ("mpl-2", "secondary", "this source code form is incompatible with secondary licenses"),
+    ("mpl", "mpl", "if a copy of the mpl was not distributed with this file"),
+    ("cddl", "cddl", "include this cddl header in each file"),
+    ("eupl", "eupl", "approved by the european commission subsequent versions of the eupl"),
+    ("artistic", "semblance", "maintains some semblance of artistic control over the development"),
+    ("ofl", "font", "with reserved font names?"),
+    ("psf", "psf", "this license agreement is between the python software foundation psf"),
+    ("php", "php", "this product includes php software freely available from"),
+    ("openssl", "cryptographic", "this product includes cryptographic software written by"),
+    ("unicode", "unicode", "obtaining a copy of the unicode data files"),
+    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
+    ("ms-pl", "governs", "this license governs use of the accompanying software"),
+    ("ogl", "sector", "contains public sector information licensed"),
+    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
     ("cc0", "waived", "waived all copyright and related or neighbou?ring rights"),
 ]
 
@@ -128,6 +244,13 @@ _VARIANTS = [
     ("bsd-3-clause-clear", "bsd", "bsd 3 clause clear|clear bsd LICENSE"),
     ("bsd-4-clause", "bsd", "bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd LICENSE"),
     ("apache-2-llvm", "llvm", "apache (?:LICENSE )?VERSION2 0 with llvm exceptions?"),
+    ("cecill-b", "cecill", "cecill b"),
+    ("cecill-c", "cecill", "cecill c"),
+    ("nposl", "profit", "non profit open software LICENSE"),
+    ("clarified-artistic", "clarified", "clarified artistic LICENSE"),
+    ("autoconf-exception", "autoconf", "autoconf (?:configure script )?exception"),
+    ("bison-exception", "bison", "bison exception|part or all of the bison parser skeleton"),
+    ("linux-syscall-note", "syscall", "linux syscall note"),
     ("classpath-exception", "classpath", "classpath exception"),
     ("gcc-exception", "gcc", "gcc (?:runtime library )?exception"),
     ("ofl", "font", "to any person obtaining a copy of the font software"),
