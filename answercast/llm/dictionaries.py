@@ -6,10 +6,8 @@ parts of those words that the other class uses too, and in a background that zst
 A window without a marking word then compresses to the same length with both.
 """
 
-import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from answercast.llm.batches import offsets_of, ranges, unpack
+from answercast.llm.batches import offsets_of, owners_of, ranges, runs_of, unpack
 
 # The shortest match that the compressor takes.
 _MIN_MATCH = 5
@@ -28,8 +26,8 @@ _PADDING = 24
 _WINDOWS_AT_ONCE = 1 << 16
 
 _BACKGROUND_BYTES, _PIECE_BYTES, _MIN_PIECES = 4 << 10, 512, 32
-# A word marks a class by its stem: a beginning of the word, or all of it, up to this length.
-_MAX_STEM = 16
+# Words are known by up to this many bytes, the space after them included. A stem is any beginning of that.
+_WORD_BYTES = 24
 # A stem must be this many times as frequent in its class, with a log-likelihood ratio that chance rarely reaches.
 _MIN_ENRICHMENT, _MIN_SURPRISE = 20, 10
 # Covering stops when no stem adds this much to the summed logarithms of the texts' hits.
@@ -38,9 +36,6 @@ _MIN_COVER_GAIN = 1.0
 _WORDS_PER_HIT = 150
 _MAX_MARKING_WORDS = 2000
 
-# The distinct words of one training text, each with the space after it.
-Example = frozenset[bytes]
-
 
 class DictionaryPair(NamedTuple):
     """The contents of the two dictionaries."""
@@ -49,6 +44,15 @@ class DictionaryPair(NamedTuple):
     toxic: bytes
 
 
+class _Stem(NamedTuple):
+    """The range of words that share their first `length` bytes, and the hits that chance would explain."""
+
+    first: int
+    stop: int
+    length: int
+    cost: float
+
+
 def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of the texts in lower case, with spaces for ASCII punctuation and around each text.
 
@@ -61,32 +65,68 @@ def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def examples_of(texts: pa.Array) -> list[Example]:
-    """The texts, prepared for `train_dictionaries`."""
-    (data, offsets), shared_copy = normalize(texts), {}
-    texts = (text.tobytes() for text in np.split(data, offsets[1:])[:-1])
-    return [frozenset(shared_copy.setdefault(word, (word + b" ")[:_WINDOW]) for word in text.split()) for text in texts]
-
-
-def train_background(texts: pa.Array) -> bytes:
-    """What these texts have in common. A sample too small for zstandard's trainer gives nothing."""
-    text = normalize(texts)[0].tobytes()
-    pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
-    if len(pieces) < _MIN_PIECES:
-        return b""
-    return zstandard.train_dictionary(_BACKGROUND_BYTES, pieces, k=64, d=6, dict_id=1).as_bytes()
-
-
-def train_dictionaries(ordinary: Sequence[Example], toxic: Sequence[Example], background: bytes) -> DictionaryPair:
-    """A dictionary for each class. Without examples of both, the two are equal."""
-    classes, counts = (ordinary, toxic), [_count_stems(ordinary), _count_stems(toxic)]
-    own_parts, near_misses = [], set()
-    for own, other in (0, 1), (1, 0):
-        marking = _marking_words(classes[own], _distinctive_stems(counts[own], counts[other]))
-        own_parts.append(b"".join(b"\1 " + word for word in reversed(marking)))
-        near_misses.update(_near_misses(marking, classes[other]))
-    common = b"\1".join([b"", *sorted(near_misses), background])
-    return DictionaryPair(*(b"\1" * 8 + own_part + common + b"\1" * 8 for own_part in own_parts))
+class DictionaryTrainer:
+    """A sample of texts, labelled 1 if toxic and 0 if not, from any part of which dictionaries can be trained."""
+
+    def __init__(self, texts: pa.Array, labels: np.ndarray):
+        data, offsets = normalize(texts)
+        per_text = [np.unique(_words_of(text.tobytes())) for text in np.split(data, offsets[1:])]
+        # Each use is one word in one text. The words are sorted, so those with the same stem are neighbours.
+        self._words, self._word_of_use = np.unique(np.concatenate(per_text), return_inverse=True)
+        self._text_of_use = owners_of(offsets_of(list(map(len, per_text))))
+        self._labels, self._background = labels, _train_background(texts.filter(labels == 0))
+
+    def train(self, is_used: np.ndarray) -> DictionaryPair:
+        """A dictionary for each class, from the chosen texts. Without texts of both, the two are equal."""
+        uses = [(is_used & (self._labels == label))[self._text_of_use] for label in (0, 1)]
+        counts = [np.bincount(self._word_of_use[mask], minlength=len(self._words)) for mask in uses]
+        own_parts, near_misses = [], set()
+        for own, other in (0, 1), (1, 0):
+            marking = self._marking_words(uses[own], list(self._distinctive_stems(counts[own], counts[other])))
+            own_parts.append(b"".join(b"\1 " + word for word in reversed(marking)))
+            near_misses.update(_near_misses(marking, self._words[counts[other] > 0]))
+        common = b"\1".join([b"", *sorted(near_misses), self._background])
+        return DictionaryPair(*(b"\1" * 8 + own_part + common + b"\1" * 8 for own_part in own_parts))
+
+    def _distinctive_stems(self, own: np.ndarray, other: np.ndarray) -> Iterator[_Stem]:
+        """The stems that mark a class, given how often it and the other class use each word."""
+        if not own.any() or not other.any():
+            return
+        odds, word_lengths = own.sum() / other.sum(), np.strings.str_len(self._words)
+        for length in range(_MIN_MATCH - 1, _WORD_BYTES + 1):
+            runs = runs_of(self._words.astype(f"S{length}"))
+            here, there = (np.add.reduceat(counts, runs[:-1]) for counts in (own, other))
+            expected = np.maximum(here + there, 1) / (1 + odds)
+            surprise = here * np.log(here.clip(1) / (odds * expected)) + there * np.log(there.clip(1) / expected)
+            is_distinctive = (here >= _MIN_ENRICHMENT * odds * there) & (surprise >= _MIN_SURPRISE)
+            for run in np.flatnonzero(is_distinctive & (word_lengths[runs[:-1]] >= length)):
+                yield _Stem(runs[run], runs[run + 1], length, odds * there[run])
+
+    def _marking_words(self, is_own_use: np.ndarray, stems: list[_Stem]) -> dict[bytes, bytes]:
+        """The words, with their stem, of stems picked greedily to hit the texts with the fewest hits so far.
+
+        A stem that only a group of near copies makes distinctive gains little once these are explained.
+        """
+        if not stems:
+            return {}
+        first, stop, length, cost = map(np.array, zip(*stems, strict=True))
+        uses = np.flatnonzero(is_own_use)[self._word_of_use[is_own_use].argsort()]
+        low, high = self._word_of_use[uses].searchsorted([first, stop])
+        pairs = [owners_of(offsets_of(high - low)), self._text_of_use[uses[ranges(low, high - low)]]]
+        (stem, text), count = np.unique(pairs, axis=1, return_counts=True)
+
+        hits, marking = np.maximum(np.bincount(self._text_of_use) / _WORDS_PER_HIT, 1), {}
+        while len(marking) < _MAX_MARKING_WORDS:
+            gains = np.bincount(stem, np.log1p(count / hits[text])) - cost
+            if gains[best := gains.argmax()] < _MIN_COVER_GAIN:
+                break
+            used, times = np.unique(self._word_of_use[uses[low[best] : high[best]]], return_counts=True)
+            most_used = self._words[used[np.argsort(-times, kind="stable")]][: _MAX_MARKING_WORDS - len(marking)]
+            marking |= {word: word[: length[best]] for word in most_used.tolist()}
+            hits[text[stem == best]] += count[stem == best]
+            # Longer and shorter stems of the same words would count the same hits again.
+            cost[(first < stop[best]) & (first[best] < stop)] = np.inf
+        return marking
 
 
 def gain_meter(pair: DictionaryPair) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
@@ -122,69 +162,22 @@ def gain_meter(pair: DictionaryPair) -> Callable[[pa.Array], tuple[np.ndarray, n
     return measure
 
 
-def _stems(word: bytes) -> list[bytes]:
-    return [word[:length] for length in range(_MIN_MATCH - 1, min(len(word), _MAX_STEM) + 1)]
-
+def _words_of(text: bytes) -> np.ndarray:
+    return np.array([word + b" " for word in text.split()], f"S{_WORD_BYTES}")
 
-def _count_stems(examples: Sequence[Example]) -> Counter[bytes]:
-    words, stems = Counter(), Counter()
-    for example in examples:
-        words.update(example)
-    for word, count in words.items():
-        for stem in _stems(word):
-            stems[stem] = stems.get(stem, 0) + count
-    return stems
-
-
-def _distinctive_stems(own: Counter[bytes], other: Counter[bytes]) -> dict[bytes, float]:
-    """The stems that mark a class, each with the uses that the other class's rate would explain."""
-    if not own or not other:
-        return {}
-    odds, distinctive = own.total() / other.total(), {}
-    for stem, count in own.items():
-        elsewhere = other.get(stem, 0)
-        if count > 1 and count >= _MIN_ENRICHMENT * odds * elsewhere:
-            expected = (count + elsewhere) / (1 + odds)
-            surprise = count * math.log(count / (odds * expected)) + elsewhere * math.log(max(elsewhere, 1) / expected)
-            if surprise >= _MIN_SURPRISE:
-                distinctive[stem] = odds * elsewhere
-    return distinctive
 
+def _train_background(texts: pa.Array) -> bytes:
+    """What these texts have in common. A sample too small for zstandard's trainer gives nothing."""
+    text = normalize(texts)[0].tobytes()
+    pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
+    if len(pieces) < _MIN_PIECES:
+        return b""
+    return zstandard.train_dictionary(_BACKGROUND_BYTES, pieces, k=64, d=6, dict_id=1).as_bytes()
 
-def _marking_words(examples: Sequence[Example], distinctive: dict[bytes, float]) -> dict[bytes, bytes]:
-    """The words, with their stem, of stems picked greedily to hit the texts with the fewest hits so far.
 
-    A stem that only a group of near copies makes distinctive gains little once these are explained.
-    """
-    if not (stems := sorted(distinctive)):
-        return {}
-    numbers = {stem: number for number, stem in enumerate(stems)}
-    stems_of = {word: [numbers[stem] for stem in _stems(word) if stem in numbers] for word in set().union(*examples)}
-    uses, words_of = Counter(), defaultdict(Counter)
-    for place, example in enumerate(examples):
-        for word in filter(stems_of.get, example):
-            for number in stems_of[word]:
-                uses[number, place] += 1
-                words_of[number][word] += 1
-    stem, text, count = np.array([(*use, times) for use, times in sorted(uses.items())], int).reshape(-1, 3).T
-
-    hits = np.array([max(len(example) / _WORDS_PER_HIT, 1) for example in examples], float)
-    costs, marking = np.array([distinctive[each] for each in stems]), {}
-    while len(marking) < _MAX_MARKING_WORDS:
-        gains = np.bincount(stem, np.log1p(count / hits[text]), len(stems)) - costs
-        if gains[best := gains.argmax()] < _MIN_COVER_GAIN:
-            break
-        fresh = sorted(words_of[best].keys() - marking.keys(), key=lambda word: (-words_of[best][word], word))
-        marking |= dict.fromkeys(fresh[: _MAX_MARKING_WORDS - len(marking)], stems[best])
-        hits[text[stem == best]] += count[stem == best]
-        # Longer and shorter stems of the same words would count the same hits again.
-        costs[[each.startswith(stems[best]) or stems[best].startswith(each) for each in stems]] = np.inf
-    return marking
-
-
-def _near_misses(marking: dict[bytes, bytes], other: Sequence[Example]) -> Iterator[bytes]:
-    """The parts of marking words that would also match in the other class's texts, but never a whole stem."""
-    elsewhere = b" " + b"".join(set().union(*other)) if marking else b""
+def _near_misses(marking: dict[bytes, bytes], other_words: np.ndarray) -> Iterator[bytes]:
+    """The parts of marking words that would also match in the other class's words, but never a whole stem."""
+    elsewhere = b" " + b"".join(other_words.tolist())
     for part in {b" " + stem[:-1] for stem in marking.values()} | {word[1:] for word in marking}:
         is_used = bytes(part[start : start + _MIN_MATCH] in elsewhere for start in range(len(part) - _MIN_MATCH + 1))
         yield from (part[run.start() : run.end() + _MIN_MATCH - 1] for run in re.finditer(b"\1+", is_used))

@@ -38,7 +38,8 @@ _ROUNDING = 1e-12
 class SearchSettings:
     """How the tables are laid out and probed."""
 
-    tables: int = 8
+    # Every table shuffles each vector once; fewer tables need more probes.
+    tables: int = 4
     # Keys get as many bits as leave about this many rows in a bucket.
     bucket_rows: int = 64
     # The vector components, of rows and again of queries, that one task takes.

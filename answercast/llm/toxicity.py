@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answercast.columns import require_columns
-from answercast.llm.batches import pack, small_batches, text_portions, unpack
-from answercast.llm.dictionaries import DictionaryPair, examples_of, gain_meter, train_background, train_dictionaries
+from answercast.llm.batches import pack, prefer_small_batches, small_batches, text_portions, unpack
+from answercast.llm.dictionaries import DictionaryPair, DictionaryTrainer, gain_meter
 from answercast.llm.documents import id_and_text, text_of
 from answercast.llm.staging import store
 from answercast.operators.skew import lookup
@@ -50,6 +50,7 @@ class ToxicityModel:
                 features = [_features(*grade(texts[portion]), self.window_evidence) for portion in text_portions(texts)]
                 yield pa.array(_logistic(np.concatenate(features) @ self.weights))
 
+        prefer_small_batches(docs.sparkSession)
         # Marked so that the optimizer does not compute it once for every use.
         return F.arrow_udf(scores, "double").asNondeterministic()(text_of(docs))
 
@@ -63,6 +64,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES)
     score, which is below the threshold unless all labels say toxic.
     """
     require_columns(labels, ["doc_id", "toxic"], "the label table")
+    prefer_small_batches(docs.sparkSession)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     verdicts = store(verdicts.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)))
     labelled = lookup(id_and_text(docs), verdicts, "doc_id", "inner")
@@ -104,14 +106,8 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> pa.Table:
 
 def _fit_dictionaries(sample: pa.Table) -> list[DictionaryPair]:
     """The pair trained on the whole sample, then those trained without each fold."""
-    texts, labels, folds = sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["fold"].to_numpy()
-    examples, background = examples_of(texts), train_background(texts.filter(labels == 0))
-
-    def without_fold(fold: int) -> DictionaryPair:
-        classes = ([examples[row] for row in np.flatnonzero((labels == label) & (folds != fold))] for label in (0, 1))
-        return train_dictionaries(*classes, background)
-
-    return [without_fold(fold) for fold in range(-1, _FOLDS)]
+    trainer = DictionaryTrainer(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    return [trainer.train(sample["fold"].to_numpy() != fold) for fold in range(-1, _FOLDS)]
 
 
 def _grader(pair: DictionaryPair) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
