@@ -10,6 +10,9 @@ _RELEASE_SHUFFLES_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 # The 64-bit words of a key filter, and so the most rows that it broadcasts.
 _FILTER_WORDS = 1 << 18
+# A Bloom filter is broadcast as blocks of 64-bit words, 32 MB at most.
+_BLOCK_WORDS, _MAX_BLOCKS = 1 << 8, 1 << 14
+_KEYS_PER_WORD = 4
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -36,6 +39,26 @@ def possibly_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def bloom_filtered(rows: DataFrame, table: DataFrame, key: str, count: int) -> DataFrame:
+    """Like `possibly_in`, for a `key` that is a 64-bit hash and a `table` of about `count` rows, even millions."""
+    blocks = min(1 << (count // (_KEYS_PER_WORD * _BLOCK_WORDS)).bit_length(), _MAX_BLOCKS)
+    word = F.shiftright(key, 24).bitwiseAND(blocks * _BLOCK_WORDS - 1)
+    bits = F.lit(0).cast("long")
+    for shift in range(0, 24, 6):
+        place = F.shiftright(key, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    def block_of(number: Column) -> Column:
+        return F.shiftright(number, _BLOCK_WORDS.bit_length() - 1)
+
+    blank = rows.sparkSession.range(blocks * _BLOCK_WORDS).withColumn("bits", F.lit(0).cast("long"))
+    words = blank.union(table.select(word, bits)).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
+    bitmap = store(words.groupBy(block_of(F.col("id")).alias("_block")).agg(in_order.alias("_words")))
+    is_set = F.get("_words", word.bitwiseAND(_BLOCK_WORDS - 1).cast("int")).bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(bitmap), (block_of(word) == F.col("_block")) & is_set).drop("_block", "_words")
+
+
 def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose `key` is not in the one-column table `unwanted`, which is broadcast if it counts as small."""
     unwanted = store(unwanted.distinct().toDF("_unwanted"))
