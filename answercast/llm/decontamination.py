@@ -30,6 +30,8 @@ class MatchSettings:
     min_item_tokens: int = 5
     # The share of slot assignments that must agree with each other, unless enough windows match word for word.
     min_consistency: float = 0.8
+    # A match with fewer words outside its slots would fit any list of names or numbers, and must be word for word.
+    min_words: int = 2
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_item_tokens <= self.window <= self.min_covered:
@@ -56,17 +58,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
 
     hits = lookup(suspects, index, "hash", "inner").withColumn("slots", F.array_compact(F.transform("template", slot)))
     is_verbatim = F.forall("slots", lambda each: each["was"] == each["now"])
+    words = F.transform("template", lambda token, place: F.when(~token.isin(*PLACEHOLDERS), F.col("start") + place))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     # A group has one hit per window of its item, and reading, however long or often repeated the document is.
     matches = hits.groupBy("key", "item_id", "item_hash", "item_tokens", "width", offset).agg(
         F.collect_set("start").alias("starts"),
         F.collect_set(F.when(is_verbatim, F.col("start"))).alias("verbatim_starts"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.array_compact(words))))).alias("words"),
     )
     needed = F.least("item_tokens", F.lit(settings.min_covered))
     measured = matches.withColumns({"covered": _covered("starts"), "consistency": _consistency(F.col("slots"))})
-    is_consistent = (F.col("consistency") >= settings.min_consistency) | (_covered("verbatim_starts") >= needed)
-    return measured.where((F.col("covered") >= needed) & is_consistent).select(
+    fits_template = (F.col("consistency") >= settings.min_consistency) & (F.col("words") >= settings.min_words)
+    is_copy = fits_template | (_covered("verbatim_starts") >= needed)
+    return measured.where((F.col("covered") >= needed) & is_copy).select(
         "key",
         "item_id",
         F.array_min("starts").alias("first_token"),
@@ -131,20 +136,23 @@ def _with_template(rows: DataFrame) -> DataFrame:
 
 
 def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per window of each row's `width`, which is one of `widths`, with its `start` and `hash`.
+    """The `start` and template `hash` of every window of each row's `width`, which is one of `widths`.
 
-    A window that is mostly slots would fit any list of names or numbers, so its own words are hashed instead.
+    A window that is mostly slots comes a second time, hashed by its own words. That finds a copy whose
+    words look like names only because it has gained capitals.
     """
 
     def window_hash(width: int) -> Column:
         template = [F.get("template", F.col("start") + step) for step in range(width)]
         tokens = [F.get("tokens", F.col("start") + step) for step in range(width)]
         slots = sum(token.startswith("<").cast("int") for token in template)
-        return F.when(2 * slots <= width, F.xxhash64(*template)).otherwise(F.xxhash64(*map(F.lower, tokens)))
+        by_template = F.when(~F.col("is_literal"), F.xxhash64(*template))
+        return by_template.when(2 * slots > width, F.xxhash64(*map(F.lower, tokens)))
 
-    started = rows.withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
+    both = rows.withColumn("is_literal", F.explode(F.lit([False, True])))
+    started = both.withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
     by_width = (F.when(F.col("width") == width, window_hash(width)) for width in widths)
-    return started.withColumn("hash", F.coalesce(*by_width))
+    return started.withColumn("hash", F.explode(F.array(F.coalesce(*by_width)))).where(F.col("hash").isNotNull())
 
 
 def _in_window(name: str) -> Column:
