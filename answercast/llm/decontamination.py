@@ -4,11 +4,14 @@ Items and documents are reduced to templates, and windows of template tokens are
 that place an item at the same offset in a document form one match. A match counts if it is long enough
 and fills the slots consistently: where the item repeats a value, so does the document, and different
 names stay different. Everything runs as built-in expressions, and no text is shuffled.
+
+A value may change its number of tokens, as from "12" to "twenty five". Templates are therefore also matched
+in a collapsed form, in which each run of placeholders of one type is a single slot.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answercast.columns import require_columns
@@ -18,6 +21,8 @@ from answercast.llm.staging import possibly_in, store, without
 from answercast.llm.templates import NAME, PLACEHOLDERS, template_token, tokens_of
 from answercast.operators.skew import lookup
 
+_WINDOW = ("span", "tokens", "bounds")
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -50,10 +55,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
     widths = [width for (width,) in index.select("width").distinct().collect()] or [settings.window]
     templated = _with_template(rows.select(document_key(rows).alias("key"), "text"))
     windows = _windows(templated.withColumn("width", F.explode(F.lit(widths))), widths)
-    suspects = store(possibly_in(windows, index, "hash").select("key", "hash", "start", _in_window("tokens")))
+    suspects = store(_cut_to_window(possibly_in(windows, index, "hash")).select("key", "hash", "start", *_WINDOW))
+    suspects = suspects.withColumn("values", _values())
 
     def slot(template: Column, place: Column) -> Column:
-        was, now = F.lower(F.col("item_values")[place]), F.lower(F.col("tokens")[place])
+        was, now = F.col("item_values")[place], F.col("values")[place]
         return F.when(template.isin(*PLACEHOLDERS), record(kind=template, was=was, now=now))
 
     hits = lookup(suspects, index, "hash", "inner").withColumn("slots", F.array_compact(F.transform("template", slot)))
@@ -61,20 +67,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
     words = F.transform("template", lambda token, place: F.when(~token.isin(*PLACEHOLDERS), F.col("start") + place))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     # A group has one hit per window of its item, and reading, however long or often repeated the document is.
-    matches = hits.groupBy("key", "item_id", "item_hash", "item_tokens", "width", offset).agg(
-        F.collect_set("start").alias("starts"),
-        F.collect_set(F.when(is_verbatim, F.col("start"))).alias("verbatim_starts"),
+    matches = hits.groupBy("key", "item_id", "item_hash", "item_tokens", "is_collapsed", offset).agg(
+        F.min("span.first").alias("first_token"),
+        F.max("span.last").alias("last_token"),
+        F.collect_set("item_span").alias("spans"),
+        F.collect_set(F.when(is_verbatim, F.col("item_span"))).alias("verbatim_spans"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         F.size(F.array_distinct(F.flatten(F.collect_set(F.array_compact(words))))).alias("words"),
     )
     needed = F.least("item_tokens", F.lit(settings.min_covered))
-    measured = matches.withColumns({"covered": _covered("starts"), "consistency": _consistency(F.col("slots"))})
+    measured = matches.withColumns({"covered": _covered("spans"), "consistency": _consistency(F.col("slots"))})
     fits_template = (F.col("consistency") >= settings.min_consistency) & (F.col("words") >= settings.min_words)
-    is_copy = fits_template | (_covered("verbatim_starts") >= needed)
-    return measured.where((F.col("covered") >= needed) & is_copy).select(
+    is_copy = fits_template | (_covered("verbatim_spans") >= needed)
+    return _best_per_place(measured.where((F.col("covered") >= needed) & is_copy)).select(
         "key",
         "item_id",
-        F.array_min("starts").alias("first_token"),
+        "first_token",
         "covered",
         "item_tokens",
         "consistency",
@@ -114,25 +122,42 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     text = text_of(benchmark)
     readings = F.explode(F.array(text, F.lower(text))).alias("text")
     items = _with_template(benchmark.select("item_id", F.xxhash64(text).alias("item_hash"), readings).distinct())
-    size = F.size("tokens")
+    items, size = items.withColumn("item_tokens", F.size("tokens")), F.size("template")
     items = items.where(size >= settings.min_item_tokens).withColumn("width", F.least(size, F.lit(settings.window)))
-    windows = _windows(items, list(range(settings.min_item_tokens, settings.window + 1))).select(
+    windows = _cut_to_window(_windows(items, list(range(settings.min_item_tokens, settings.window + 1)))).select(
         "hash",
         "item_id",
         "item_hash",
-        size.alias("item_tokens"),
+        "item_tokens",
+        "is_collapsed",
         "width",
         F.col("start").alias("item_start"),
-        _in_window("template"),
-        F.transform(_in_window("tokens"), F.lower).alias("item_values"),
+        F.col("span").alias("item_span"),
+        F.slice("template", F.col("start") + 1, F.col("width")).alias("template"),
+        _values().alias("item_values"),
     )
     return windows.distinct()
 
 
 def _with_template(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `tokens` and their `template`."""
+    """Replace `text` by its `tokens` and their `template`, in a row that `is_collapsed` and one that is not.
+
+    Entry i of a collapsed template stands for the tokens from `bounds[i]` up to `bounds[i + 1]`.
+    """
+    template, is_collapsed = F.col("template"), F.col("is_collapsed")
+
+    def begins_entry(token: Column, place: Column) -> Column:
+        return ~(token.startswith("<") & token.eqNullSafe(F.get(template, place - 1)))
+
+    starts = F.filter(indexes(F.size(template)), lambda place: begins_entry(template[place], place))
+    form = record(
+        bounds=F.when(is_collapsed, F.concat(starts, F.array(F.size(template)))),
+        entries=F.when(is_collapsed, F.filter(template, begins_entry)).otherwise(template),
+    )
     tokenized = rows.withColumn("tokens", F.explode(F.array(tokens_of(F.col("text"))))).drop("text")
-    return tokenized.withColumn("template", F.explode(F.array(F.transform("tokens", template_token))))
+    templated = tokenized.withColumn("template", F.explode(F.array(F.transform("tokens", template_token))))
+    both = templated.withColumn("is_collapsed", F.explode(F.lit([False, True])))
+    return both.select("*", F.inline(F.array(form))).drop("template").withColumnRenamed("entries", "template")
 
 
 def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
@@ -146,27 +171,63 @@ def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
         template = [F.get("template", F.col("start") + step) for step in range(width)]
         tokens = [F.get("tokens", F.col("start") + step) for step in range(width)]
         slots = sum(token.startswith("<").cast("int") for token in template)
-        by_template = F.when(~F.col("is_literal"), F.xxhash64(*template))
-        return by_template.when(2 * slots > width, F.xxhash64(*map(F.lower, tokens)))
+        by_template = F.when(~F.col("is_literal"), F.xxhash64("is_collapsed", *template))
+        return by_template.when(2 * slots > width, F.xxhash64("is_collapsed", *map(F.lower, tokens)))
 
     both = rows.withColumn("is_literal", F.explode(F.lit([False, True])))
+    both = both.where(~(F.col("is_literal") & F.col("is_collapsed")))
     started = both.withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
     by_width = (F.when(F.col("width") == width, window_hash(width)) for width in widths)
     return started.withColumn("hash", F.explode(F.array(F.coalesce(*by_width)))).where(F.col("hash").isNotNull())
 
 
-def _in_window(name: str) -> Column:
-    return F.slice(name, F.col("start") + 1, F.col("width")).alias(name)
+def _cut_to_window(windows: DataFrame) -> DataFrame:
+    """Keep only the window's `tokens` and `bounds`, and add its `span`: the numbers of its first and last token."""
+    start, width = F.col("start"), F.col("width")
+    first, end = (F.coalesce(F.get("bounds", entry), entry) for entry in (start, start + width))
+    tokens, bounds = F.slice("tokens", first + 1, end - first), F.slice("bounds", start + 1, width + 1)
+    return windows.withColumns({"span": record(first=first, last=end - 1), "tokens": tokens, "bounds": bounds})
+
 
+def _values() -> Column:
+    """What each entry of a cut window stands for, in lower case."""
+    bounds = F.col("bounds")
 
-def _covered(starts: str) -> Column:
-    """The number of tokens in the windows with these starts."""
-    windows = F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1))
+    def run(entry: Column) -> Column:
+        return F.array_join(F.slice("tokens", bounds[entry] - bounds[0] + 1, bounds[entry + 1] - bounds[entry]), " ")
+
+    runs = F.transform(indexes(F.size(bounds) - 1), run)
+    return F.transform(F.when(bounds.isNull(), F.col("tokens")).otherwise(runs), F.lower)
+
+
+def _covered(spans: str) -> Column:
+    """The number of tokens in these spans."""
+    windows = F.transform(spans, lambda span: F.sequence(span["first"], span["last"]))
     return F.size(F.array_distinct(F.flatten(windows)))
 
 
-def _consistency(slots: Column) -> Column:
-    """1 if each of the item's values became one value and no two names became the same; less with every conflict."""
+def _best_per_place(matches: DataFrame) -> DataFrame:
+    """Of an item's overlapping matches, keep those that cover most, and at a tie those that are not collapsed."""
+    item = "key", "item_id", "item_hash"
+    in_order = Window.partitionBy(*item).orderBy("first_token")
+    reached = F.max("last_token").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    marked = matches.withColumn("is_apart", F.col("first_token") > F.coalesce(reached, F.lit(-1)))
+    placed = marked.withColumn("place", F.count_if("is_apart").over(in_order))
+    merit = 2 * F.col("covered") - F.col("is_collapsed").cast("int")
+    return placed.withColumn("is_best", merit == F.max(merit).over(Window.partitionBy(*item, "place"))).where("is_best")
+
+
+def _consistency(all_slots: Column) -> Column:
+    """1 if each of the item's values became one value and no two names became the same; less with every conflict.
+
+    A run at the edge of a match may take in its neighbours, so a value that only lengthens another is no conflict.
+    """
+
+    def lengthens(one: Column, other: Column) -> Column:
+        head, tail = F.concat(other["now"], F.lit(" ")), F.concat(F.lit(" "), other["now"])
+        return (one["was"] == other["was"]) & (one["now"].startswith(head) | one["now"].endswith(tail))
+
+    slots = F.filter(all_slots, lambda one: ~F.exists(all_slots, lambda other: lengthens(one, other)))
     names = F.filter(slots, lambda each: each["kind"] == NAME)
     split_values = F.size(slots) - F.size(F.array_distinct(slots["was"]))
     merged_names = F.size(names) - F.size(F.array_distinct(names["now"]))
