@@ -12,14 +12,19 @@ from answercast.llm import (
     decontamination,
     jaccard_join,
     language_model,
+    lexical_search,
     licenses,
     line_dedup,
     neighbours,
+    quality,
     sharding,
     toxicity,
+    whitening,
 )
 from answercast.llm.documents import fold, text_of
+from answercast.llm.expressions import constant
 from answercast.llm.license_rules import RULES, Rule
+from answercast.llm.staging import store
 from answercast.sources.scratch import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -44,14 +49,14 @@ def corpus_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
     """A model trained on the folder's labels for `docs`, without the fifth of them that is held out."""
-    return toxicity.train(docs, read_table(spark, folder, "labels").where(~_held_out_from_toxicity()))
+    return toxicity.train(docs, read_table(spark, folder, "labels").where(~_label_is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being toxic, and whether its label was held out from training."""
     docs = read_table(spark, folder, "documents")
     scored = toxicity.score_documents(docs, toxicity_model(spark, docs, folder))
-    return scored.select("doc_id", _held_out_from_toxicity().alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", "predicted")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,5 +140,47 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
-def _held_out_from_toxicity() -> Column:
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding on each of 32 whitened components, with figures to audit the fit by.
+
+    Entries are first put on a grid of integers far from the origin, where their sums are exact and careless
+    centring would show. `deviation` is n squared times the squared distance from the mean; null if it overflows.
+    """
+    finite = read_table(spark, folder, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    on_grid = F.transform("embedding", lambda entry: F.floor(64 * entry.cast("double")) + 1_000_000)
+    vectors = store(finite.select("vec_id", on_grid.alias("embedding")))
+    model, vector = whitening.fit(vectors, components=32), F.col("embedding")
+    vectors, n = vectors.where(model.accepts(vector)), F.lit(model.count).cast("long")
+
+    totals = sorted(vectors.select(F.posexplode(vector)).groupBy("pos").sum("col").collect())
+    gaps = F.zip_with(vector, constant([total for _, total in totals], "array<long>"), lambda x, total: n * x - total)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = vectors.select("vec_id", deviation.alias("deviation"), model.transform(vector).alias("coordinates"))
+    return rows.select("vec_id", "deviation", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, and whether it passes the base limits and the rules learned from the labels."""
+    statistics = store(quality.text_statistics(read_table(spark, folder, "documents")))
+    rules = quality.learn_rules(statistics, read_table(spark, folder, "labels").where(~_label_is_held_out()))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    verdicts = "base_failed", "kept", "rule", _label_is_held_out().alias("held_out")
+    return quality.judge(statistics, rules).select("doc_id", *counts, *verdicts)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its terms best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))
+
+
+def _label_is_held_out() -> Column:
     return fold(5).eqNullSafe(0)

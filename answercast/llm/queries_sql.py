@@ -46,3 +46,48 @@ SELECT doc_id, n_shingles, min(reached) AS component_id,
     (SELECT count(*) FROM links WHERE one = doc_id AND other <> doc_id) AS n_links
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+BASE_TEXT_STATISTICS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(len(words) - 2)) AS start,
+        unnest(list_transform(range(len(words) - 2), lambda i: array_to_string(words[i + 1 : i + 3], ' '))) AS phrase
+    FROM texts
+), repeats AS (
+    SELECT doc_id, count(DISTINCT place) AS n_repeat_words
+    FROM (SELECT doc_id, unnest([start, start + 1, start + 2]) AS place
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(repeats.n_repeat_words, 0) AS n_repeat_words,
+    len(words) < 50 OR 100 * coalesce(repeats.n_repeat_words, 0) > 50 * len(words) AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id)
+"""
+
+_TERMS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BEST_DOCUMENTS_PER_ITEM = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf)::BIGINT AS n FROM postings GROUP BY doc_id
+), corpus AS (
+    SELECT count(*) AS n_documents, sum(n)::BIGINT AS n_terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_documents
+), scores AS (
+    SELECT item_id, doc_id,
+        sum(w * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
