@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answercast.columns import ITEM_FEATURES, LABEL, MISSING, PRIOR_VALUES, require_columns
+from answercast.columns import FEATURES, FEED_IDS, ITEM_FEATURES, LABEL, MISSING, PRIOR_VALUES, require_columns
 from answercast.functions.arrays import array_sum
 from answercast.functions.formulas import averages, averages_and_trend, or_missing, questions_per_day
 from answercast.operators.feed import AlignedFeed
 from answercast.operators.items import with_item_features
-from answercast.operators.state import STATE_COLUMNS, state_as_of_group
+from answercast.operators.state import LIST_COLUMNS, STATE_COLUMNS, state_as_of_group
+from answercast.operators.trees import TreeModel
 from answercast.settings import DEFAULTS, Settings
 
 
@@ -49,8 +50,18 @@ def questions_with_state(
 
 def scoring_features(feed: AlignedFeed, saved: DataFrame, items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every feed question with its state and its 25 model inputs, none of which saw a label too early."""
-    rows = features_from_state(questions_with_state(feed, saved, items, settings), settings)
-    return with_item_features(rows, items).fillna(MISSING, list(ITEM_FEATURES))
+    return model_inputs(questions_with_state(feed, saved, items, settings), items, settings)
+
+
+def model_inputs(questions: DataFrame, items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add all 25 model inputs to questions that carry their user's state."""
+    return with_item_features(features_from_state(questions, settings), items).fillna(MISSING, list(ITEM_FEATURES))
+
+
+def wide_predictions(questions: DataFrame, model: TreeModel) -> DataFrame:
+    """Each question's probability, after the model inputs and the state that it came from."""
+    shown_state = ("correct", "correct_baseline", *LIST_COLUMNS)
+    return questions.select(*FEED_IDS, "content_id", *FEATURES, *shown_state, model.probability().alias(LABEL))
 
 
 def _recent(name: str) -> Column:

@@ -56,6 +56,11 @@ def segment_size(spark: SparkSession, total: int) -> int:
     return max(configured, math.ceil(total / MAX_SEGMENTS))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows that may be sent to every executor at once."""
+    return int(spark.conf.get(BROADCAST_ROWS_OPTION, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def split_into_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments:
     """Cut each large key into consecutive ranges of `order`. All other keys stay in one piece.
 
@@ -95,7 +100,7 @@ def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left", col
     keys, which are few.
     """
     spark = events.sparkSession
-    is_small = _row_count(table) <= int(spark.conf.get(BROADCAST_ROWS_OPTION, str(DEFAULT_BROADCAST_ROWS)))
+    is_small = _row_count(table) <= broadcast_limit(spark)
     table = table.select(key, *columns) if columns else table
     if is_small:
         return events.join(beside(table) if runs_in_one_task() else F.broadcast(table), key, how)
@@ -118,6 +123,11 @@ def membership(members: DataFrame, key: str) -> Callable[[DataFrame, str], DataF
     return lambda rows, flag: lookup(rows, many.withColumn(flag, F.lit(True)), key).fillna(False, [flag])
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Within `one_task`, the rows as one partition, which can be grouped and joined without a shuffle."""
+    return rows.coalesce(1) if runs_in_one_task() else rows
+
+
 def beside(table: DataFrame) -> DataFrame:
     """Mark the second side of a join. Within `one_task` it is read by the joining task, not broadcast by a job."""
     return table.coalesce(1).hint("shuffle_hash") if runs_in_one_task() else table

@@ -68,9 +68,9 @@ def build_state(
     return state_of_summary(summarise(answers, keys, order, settings))
 
 
-def merge_state(old: DataFrame, new: DataFrame, settings: Settings = DEFAULTS, how: str = "full") -> DataFrame:
-    """Add the state of later answers to that of earlier ones. `how="right"` gives the changed users only."""
-    both = _packed(old, "old").join(beside(_packed(new, "new")), "user_id", how)
+def merge_state(old: DataFrame, new: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the state of later answers to that of earlier ones."""
+    both = _packed(old, "old").join(beside(_packed(new, "new")), "user_id", "full")
     return both.withColumns(_merged(F.col("old"), F.col("new"), settings)).select("user_id", *STATE_COLUMNS)
 
 

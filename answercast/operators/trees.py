@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 MAX_MODEL_NODES = 4_000_000
 
 # Within these log-odds, a probability stays strictly between 0 and 1 in double precision.
-_MAX_LOG_ODDS = 36.0
+MAX_LOG_ODDS = 36.0
 
 # A tree is an array of these records, children before their parents. `children` holds the positions
 # of the left, the right and the missing child; those of a leaf, whose height is 0, are its own.
@@ -48,15 +48,15 @@ class TreeModel:
 
     def log_odds(self) -> Column:
         """The sum of the leaves that a row reaches, for rows that have the model's inputs."""
-        return F.arrow_udf(_predictor(self._broadcast, by_iteration=False), "double")(*self.input_columns())
+        return F.arrow_udf(_predictor(self.broadcast, by_iteration=False), "double")(*self.input_columns())
 
     def probability(self) -> Column:
         """The chance of a correct answer."""
-        return 1 / (1 + F.exp(-F.greatest(F.least(self.log_odds(), F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
+        return 1 / (1 + F.exp(-F.greatest(F.least(self.log_odds(), F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))))
 
     def probability_by_iteration(self) -> Column:
         """An array of that chance after the first iteration, the first two, and so on."""
-        return F.arrow_udf(_predictor(self._broadcast, by_iteration=True), "array<double>")(*self.input_columns())
+        return F.arrow_udf(_predictor(self.broadcast, by_iteration=True), "array<double>")(*self.input_columns())
 
     def starting_at(self, iteration: int) -> "TreeModel":
         """The same model, with all trees up to `iteration` counted as that one."""
@@ -69,7 +69,8 @@ class TreeModel:
         return [F.col(name).cast("double") for name in self.inputs] or [F.lit(0.0).alias("nothing")]
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
+    def broadcast(self) -> Broadcast:
+        """The trees of each iteration, as tasks receive them."""
         return self.spark.sparkContext.broadcast(list(self.iterations.values()))
 
 
@@ -207,7 +208,7 @@ def _predictor(iterations: Broadcast, by_iteration: bool) -> Callable[..., pa.Ar
                 stages.append(log_odds)
         if not by_iteration:
             return pa.array(log_odds)
-        chances = 1 / (1 + np.exp(-np.column_stack(stages).ravel().clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
+        chances = 1 / (1 + np.exp(-np.column_stack(stages).ravel().clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)))
         return pa.ListArray.from_arrays(np.arange(0, len(chances) + 1, len(stages), dtype=np.int32), chances)
 
     return predict

@@ -1,7 +1,9 @@
 """Folding a delivery into stored tables exactly once. Batch jobs and streams share these steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -9,88 +11,97 @@ from pyspark.sql import functions as F
 
 from answercast.operators import uploads
 from answercast.operators.feed import AlignedFeed, align_labels
-from answercast.operators.skew import lookup
+from answercast.operators.skew import gathered, lookup, segment_size
 from answercast.operators.state import merge_state
+from answercast.session import one_task
 from answercast.settings import Settings
-from answercast.sources.journal import Changes, Journal, KeyedTable, Replace
+from answercast.sources import schemas
 from answercast.sources.scratch import materialize
+from answercast.sources.stored import Append, BucketedTable, Changes, Replace, StoredTables
 
 LABEL_PROBLEMS, QUARANTINE, REJECTED_EVENTS = "label_problems", "quarantine", "rejected_events"
+PENDING_GROUP = "pending_group"
 ACCEPTED, REPEATED, LATE = "accepted", "repeated", "late"
 DELIVERY = "delivery_num"
-# A journal's note of how many rows, at most, it holds back for the next delivery.
-WAITING_ROWS = "waiting_rows"
 
-_PENDING_GROUP, _NEWEST_GROUP, _ACCEPTED_GROUPS = "pending_group", "newest_group", "accepted_groups"
+_ACCEPTED_GROUPS = "accepted_groups"
+# The delivery numbers that stand for the pending group and for events that have no number.
+_PENDING, _UNNUMBERED = -2, -1
 
 
 @dataclass(frozen=True)
 class FeedDelivery:
-    """The `accepted` events of new groups, and as `feed` aligned with the group that was waiting for its labels.
+    """The `accepted` events of new groups, and as `feed` aligned with the group that was `waiting` for its labels.
 
-    In `feed`, `is_new` tells the new groups from the waiting one, and `is_pending` picks the group that
-    waits from now on. Events of groups that had passed are `rejected`, if there are any, with the `status`
-    repeated or late. `bookkeeping` must be committed with whatever is made of the delivery.
+    In `feed`, `is_new` tells the new groups from the waiting one. Events of groups that had passed are `rejected`,
+    if there are any, with the `status` repeated or late. `bookkeeping` makes the newest group the pending one,
+    and must be applied together with whatever is made of the delivery.
     """
 
     accepted: DataFrame
     rejected: DataFrame | None
+    waiting: DataFrame
     feed: AlignedFeed
     is_new: Column
-    is_pending: Column
     bookkeeping: Changes
 
 
-def receive_feed(journal: Journal, events: DataFrame) -> FeedDelivery:
-    """Take in deliveries of whole groups, in the order of their `delivery_num`; null counts as one, the first.
+@contextmanager
+def receiving(tables: StoredTables, events: DataFrame) -> Iterator[FeedDelivery]:
+    """Take in deliveries of whole groups, in the order of their `delivery_num`; those without one come first.
 
-    A group is accepted if its number exceeds all those of earlier deliveries.
+    A group is accepted if its number exceeds all those of earlier deliveries. If the events and the pending
+    group are few, the block runs as `one_task`.
     """
-    group, delivery = F.col("group_num"), F.coalesce(DELIVERY, F.lit(-1))
-    passed = newest = journal.note(_NEWEST_GROUP)
-    spans = events.groupBy(delivery).agg(F.min(group), F.max(group), F.count("*")).collect()
-    bars, waiting_rows = {}, journal.note(WAITING_ROWS, 0)
-    for number, lowest, highest, rows in sorted(spans):
+    group, number = F.col("group_num"), F.coalesce(DELIVERY, F.lit(_UNNUMBERED))
+    if DELIVERY not in events.columns:
+        events = events.withColumn(DELIVERY, F.lit(None).cast("int"))
+    if (waiting := tables.read(PENDING_GROUP)) is None:
+        waiting = events.select(*schemas.FEED.names).limit(0)
+    both = events.select(*schemas.FEED.names, DELIVERY).unionByName(waiting.withColumn(DELIVERY, F.lit(_PENDING)))
+    spans = sorted(both.groupBy(number).agg(F.min(group), F.max(group), F.count("*")).collect())
+
+    bars, newest, is_new = {}, None, F.lit(True)
+    for delivery, lowest, highest, _ in spans:
+        if delivery == _PENDING:
+            is_new = group > highest
         if newest is not None and lowest <= newest:
-            bars[number] = newest
-        if newest is None or highest > newest:
-            newest, waiting_rows = highest, rows
-
-    accepted, rejected = events, None
+            bars[delivery] = newest
+        newest = highest if newest is None else max(newest, highest)
+    is_accepted = F.lit(True)
     if bars:
-        bar = F.try_element_at(F.create_map(*map(F.lit, chain(*bars.items()))), delivery)
-        accepted = events.where(bar.isNull() | (group > bar))
-        rejected = _with_reason(journal, events.where(group <= bar), accepted)
-    waiting = journal.read(_PENDING_GROUP)
-    current = accepted if waiting is None else materialize(waiting.unionByName(accepted))
-    feed, is_pending = align_labels(current), group == F.lit(newest)
-    bookkeeping = {
-        _NEWEST_GROUP: newest,
-        WAITING_ROWS: waiting_rows,
-        _PENDING_GROUP: Replace(current.where(is_pending)),
-        _ACCEPTED_GROUPS: accepted.select(group).distinct(),
-        LABEL_PROBLEMS: feed.problems,
-    }
-    is_new = F.lit(True) if passed is None else group > passed
-    return FeedDelivery(accepted, rejected, feed, is_new, is_pending, bookkeeping)
-
-
-def catch_up_with_feed(journal: Journal, feed: DataFrame, apply: Callable[[AlignedFeed], Changes]) -> None:
-    """Commit what `apply` makes of the labels in `feed` that the journal has not seen.
+        bar = F.try_element_at(F.create_map(*map(F.lit, chain(*bars.items()))), number)
+        is_accepted = bar.isNull() | (group > bar)
+
+    with one_task(sum(rows for *_, rows in spans) <= segment_size(tables.spark, 0)):
+        events, both = gathered(events), gathered(both)
+        accepted, current = events.where(is_accepted), both.where(is_accepted).drop(DELIVERY)
+        rejected = _with_reason(tables, events.where(~is_accepted), accepted) if bars else None
+        feed = align_labels(current)
+        bookkeeping = {
+            PENDING_GROUP: Replace(current.where(group == F.lit(newest))),
+            _ACCEPTED_GROUPS: Append(accepted.select(group).distinct()),
+            LABEL_PROBLEMS: Append(feed.problems),
+        }
+        yield FeedDelivery(accepted, rejected, waiting, feed, is_new, bookkeeping)
+
+
+def catch_up_with_feed(tables: StoredTables, feed: DataFrame, apply: Callable[[AlignedFeed], Changes]) -> None:
+    """Make the changes that `apply` derives from the labels in `feed` which the tables have not seen.
 
     `feed` may be only the new groups or the whole feed so far, so repeats are expected. A group
     that was never seen and comes too late is reported, once, in `rejected_events`.
     """
 
     def changes() -> Changes:
-        delivery = receive_feed(journal, feed.withColumn(DELIVERY, F.lit(None).cast("int")))
-        tables = delivery.bookkeeping | apply(delivery.feed)
+        with receiving(tables, feed) as delivery:
+            made = delivery.bookkeeping | apply(delivery.feed)
         if delivery.rejected is not None:
-            late, reported = delivery.rejected.where(F.col("status") == LATE), journal.read(REJECTED_EVENTS)
-            tables[REJECTED_EVENTS] = late if reported is None else late.subtract(reported)
-        return tables
+            late, reported = delivery.rejected.where(F.col("status") == LATE), tables.read(REJECTED_EVENTS)
+            made[REJECTED_EVENTS] = Append(late if reported is None else late.subtract(reported))
+        return made
 
-    journal.commit_once(f"events-{fingerprint(feed.select('row_id', 'group_num'))}", changes)
+    tables.apply_once(f"events-{fingerprint(feed.select('row_id', 'group_num'))}", changes)
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -99,44 +110,50 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}-{int(digest or 0) % 2**64:016x}"
 
 
-def upsert_state(table: KeyedTable, later: DataFrame, settings: Settings) -> Changes:
-    """Merge the state of later answers into the stored state, writing only the users it touches."""
-    later = materialize(later)
-    return table.upsert(merge_state(table.rows_for(later), later, settings, how="right"))
+def upsert_state(table: BucketedTable, later: DataFrame, settings: Settings) -> Changes:
+    """Merge the state of later answers into the stored state, rewriting only the buckets of their users."""
+    return table.merge(materialize(later), partial(merge_state, settings=settings))
+
+
+def stored_log(tables: StoredTables, first_events: Callable[[], DataFrame] | None = None) -> BucketedTable:
+    """The stored log: each event once, with the `line_id` that delivered it. It may start from `first_events`.
+
+    Event ids rise as events arrive, so a delivery of new ones falls into few buckets.
+    """
+    log = BucketedTable(tables, "log", "row_id", bucket_bytes=16 << 20, run_length=1 << 16)
 
+    def first_table() -> Changes:
+        events = first_events()
+        return log.create(events.distinct().select(F.lit(None).cast("bigint").alias("line_id"), "*"), events.count())
 
-def stored_log(journal: Journal, first_events: Callable[[], DataFrame] | None = None) -> KeyedTable:
-    """The journal's log: each event once, with the `line_id` that delivered it. It may start from `first_events`."""
-    log = KeyedTable(journal, "log", "row_id", bucket_bytes=None)
     if first_events:
-        undelivered = F.lit(None).cast("bigint").alias("line_id")
-        journal.commit_once("start", lambda: log.upsert(first_events().distinct().select(undelivered, "*")))
+        tables.apply_once("first-log", first_table)
     return log
 
 
-def merge_uploads(log: KeyedTable, lines: DataFrame) -> str:
-    """Commit `upsert_lines`, unless these lines were merged before. Returns the label that they are known by."""
+def merge_uploads(log: BucketedTable, lines: DataFrame) -> str:
+    """Apply `upsert_lines`, unless these lines were merged before. Returns the label that they are known by."""
     label = f"lines-{fingerprint(lines.select('line_id'))}"
-    log.journal.commit_once(label, lambda: upsert_lines(log, lines))
+    log.tables.apply_once(label, lambda: upsert_lines(log, lines))
     return label
 
 
-def upsert_lines(log: KeyedTable, lines: DataFrame) -> Changes:
+def upsert_lines(log: BucketedTable, lines: DataFrame) -> Changes:
     """Load delivered lines into the stored log. An event keeps its latest version, whatever is read first."""
     parsed = uploads.parse_once(lines)
     events = uploads.accepted(parsed)
-    if (stored := log.versions()) is not None:
+    if (stored := log.read()) is not None:
         # Only a version from a later line can win, a filter that lets the scan skip most of the log.
         earliest = events.agg(F.min("line_id")).first()[0]
         delivered = events.select("row_id").distinct()
         rivals = stored.where(F.col("line_id") > F.lit(earliest)).join(delivered, "row_id", "left_semi")
         events = events.unionByName(rivals)
-    return log.upsert(uploads.newest_versions(events)) | {QUARANTINE: uploads.rejected(parsed)}
+    return log.upsert(materialize(uploads.newest_versions(events))) | {QUARANTINE: Append(uploads.rejected(parsed))}
 
 
-def _with_reason(journal: Journal, rejected: DataFrame, accepted: DataFrame) -> DataFrame:
+def _with_reason(tables: StoredTables, rejected: DataFrame, accepted: DataFrame) -> DataFrame:
     groups = accepted.select("group_num").distinct()
-    if (earlier := journal.read(_ACCEPTED_GROUPS)) is not None:
+    if (earlier := tables.read(_ACCEPTED_GROUPS)) is not None:
         groups = groups.union(earlier)
     repeats = groups.join(rejected.select("group_num").distinct(), "group_num", "left_semi")
     marked = lookup(rejected, materialize(repeats.withColumn("status", F.lit(REPEATED))), "group_num")

@@ -8,7 +8,7 @@ from answercast.operators import feed, replay
 from answercast.operators.upserts import catch_up_with_feed
 from answercast.plans.run import Run
 from answercast.sources.inputs import ANSWER_COLUMNS, Data
-from answercast.sources.journal import Changes
+from answercast.sources.stored import Append, Changes
 
 
 def align_delayed_labels(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -37,11 +37,11 @@ def append_feedback_to_log(spark: SparkSession, data: Data, output: str | None =
     run = Run(spark, data, output)
 
     def answers_from(source: str, rows: DataFrame) -> Changes:
-        return {"answers": rows.select(F.lit(source).alias("source"), *ANSWER_COLUMNS)}
+        return {"answers": Append(rows.select(F.lit(source).alias("source"), *ANSWER_COLUMNS))}
 
-    run.journal.commit_once("start", lambda: answers_from("log", run.answers))
-    catch_up_with_feed(run.journal, run.inputs.feed(), lambda aligned: answers_from("feed", aligned.labelled))
-    return run.journal.read("answers")
+    run.tables.apply_once("first-answers", lambda: answers_from("log", run.answers))
+    catch_up_with_feed(run.tables, run.inputs.feed(), lambda aligned: answers_from("feed", aligned.labelled))
+    return run.tables.read("answers")
 
 
 def build_replay_feed(

@@ -45,10 +45,10 @@ def log_file_audit(spark: SparkSession, data: Data) -> DataFrame:
 def merge_log_uploads(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Upsert delivered files into the stored log, which holds each event once, in its latest version.
 
-    The first run on an `output` folder stores the log. Later runs write only the events they change.
+    The first run on an `output` folder stores the log. Later runs rewrite only the buckets that they change.
     """
     run = Run(spark, data, output)
-    log = stored_log(run.journal, run.inputs.log)
+    log = stored_log(run.tables, run.inputs.log)
     merge_uploads(log, run.inputs.uploads())
     return log.read().drop("line_id")
 

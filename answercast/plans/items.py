@@ -12,7 +12,7 @@ from answercast.operators.upserts import catch_up_with_feed
 from answercast.plans.run import Run
 from answercast.settings import DEFAULTS, Settings
 from answercast.sources.inputs import Data, Inputs
-from answercast.sources.journal import Changes, Replace
+from answercast.sources.stored import Changes, Replace
 
 
 def item_accuracy(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,14 +60,16 @@ def refresh_item_features(
     counts and take only the labels they have not seen.
     """
     run = Run(spark, data, output, settings)
-    run.journal.commit_once("start", lambda: {"item_features": items.item_features(run.question_counts, settings)})
 
-    def add_labels(feed: AlignedFeed) -> Changes:
-        counted = items.add_answers(run.journal.read("item_features"), feed.labelled, settings)
+    def features_of(counted: DataFrame) -> Changes:
         return {"item_features": Replace(items.item_features(counted, settings))}
 
-    catch_up_with_feed(run.journal, run.inputs.feed(), add_labels)
-    return run.journal.read("item_features")
+    def add_labels(feed: AlignedFeed) -> Changes:
+        return features_of(items.add_answers(run.tables.read("item_features"), feed.labelled, settings))
+
+    run.tables.apply_once("first-features", lambda: features_of(run.question_counts))
+    catch_up_with_feed(run.tables, run.inputs.feed(), add_labels)
+    return run.tables.read("item_features")
 
 
 def unknown_items(spark: SparkSession, data: Data) -> DataFrame:

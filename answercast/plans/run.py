@@ -1,22 +1,23 @@
 """The inputs, outputs and shared intermediate results of one run of a job."""
 
 from dataclasses import asdict
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answercast.columns import LABEL
-from answercast.operators import history, items, scoring
+from answercast.columns import FEED_ORDER, LABEL
+from answercast.operators import history, items, scoring, state
 from answercast.operators.feed import AlignedFeed, align_labels
 from answercast.operators.trees import TreeModel, load_model, load_models
-from answercast.operators.upserts import LABEL_PROBLEMS
+from answercast.operators.upserts import LABEL_PROBLEMS, upsert_state
 from answercast.session import concurrently
-from answercast.settings import DEFAULTS, MODEL_NAMES, PRIMARY, Settings
+from answercast.settings import DEFAULTS, MODEL_NAMES, PRIMARY, Boosting, Settings
+from answercast.sources import files
 from answercast.sources.inputs import Data, Inputs
-from answercast.sources.journal import Journal, KeyedTable
-from answercast.sources.outputs import Outputs
+from answercast.sources.outputs import PROVENANCE_FILE, STORED_TABLES, Outputs
 from answercast.sources.provenance import Provenance
 from answercast.sources.scratch import materialize
+from answercast.sources.stored import BucketedTable, Changes, StoredTables
 
 
 class Run:
@@ -34,16 +35,21 @@ class Run:
         self.spark = spark
         self.inputs = Inputs(spark, data)
         self.settings = settings
+        self._has_output = bool(output)
         facts = asdict(settings) | {"the kind of run": type(self).__name__}
         self.outputs = Outputs(spark, output, Provenance(facts, None if outlasts_inputs else self.inputs))
 
     @cached_property
-    def journal(self) -> Journal:
+    def tables(self) -> StoredTables:
         """Tables that later runs keep changing. These bring new inputs, but must keep the settings."""
-        journal, provenance = Journal(self.spark, self.outputs.path("journal")), Provenance(asdict(self.settings))
-        journal.commit_once("settings", lambda: {"provenance": provenance.describe({})})
-        provenance.check(journal.folder, journal.note("provenance"), {})
-        return journal
+        tables = StoredTables(self.spark, self.outputs.path(STORED_TABLES))
+        provenance = Provenance(asdict(self.settings))
+        if saved := files.read_json(self.spark, tables.path(PROVENANCE_FILE)):
+            provenance.check(tables.folder, saved, {})
+        else:
+            with files.publishing(self.spark, tables.path(PROVENANCE_FILE)) as aside:
+                files.write_json(self.spark, aside, provenance.describe({}))
+        return tables
 
     def saved_state(self) -> DataFrame:
         """The given user state, which must have been built with this run's recent window."""
@@ -117,12 +123,23 @@ class Run:
         return load_models(self.model_nodes(), MODEL_NAMES)
 
     @cached_property
-    def stored_state(self) -> KeyedTable:
-        """The user state in the journal, which begins as a copy of the saved state."""
-        table = KeyedTable(self.journal, "user_state", "user_id")
-        self.journal.commit_once("saved-state", lambda: table.upsert(self.saved_state()))
+    def stored_state(self) -> BucketedTable:
+        """The stored table `user_state`, which begins as a copy of the saved state."""
+        table = BucketedTable(self.tables, "user_state", "user_id")
+        self.tables.apply_once("saved-state", lambda: table.create(self.saved_state()))
         return table
 
+    def add_labels_to_state(self, feed: AlignedFeed, accuracy: DataFrame) -> Changes:
+        """The change that brings `stored_state` up to date with a feed's labels, given each question's accuracy."""
+        later = state.build_state(scoring.rated_answers(feed, accuracy), FEED_ORDER, self.settings)
+        return upsert_state(self.stored_state, later, self.settings)
+
+    def fitting_progress(self, model: Boosting) -> str | None:
+        """The folder from which a stopped fit of this model resumes. A run without an output folder cannot."""
+        if not self._has_output:
+            return None
+        return self.outputs.publish(f"progress/{model.name}", partial(files.make_folder, self.spark), asdict(model))
+
     def save_item_features(self) -> DataFrame:
         """Save the feature table of `question_counts`, and return it as read back."""
         return self.outputs.table("item_features", lambda: items.item_features(self.question_counts, self.settings))

@@ -30,6 +30,22 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def with_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set session options for the length of a block. A stream that is started in it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's stragglers do not leave the cluster idle.
 

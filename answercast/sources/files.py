@@ -50,6 +50,22 @@ def in_subfolders(spark: SparkSession, folder: str, name: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any above it, unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    file_system, location = locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, value: object) -> None:
     """Write a small file, and any folders above it."""
     file_system, location = locate(spark, path)
@@ -76,9 +92,6 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, staged = locate(spark, staging)
     try:
         yield staging
-        if exists(spark, path):
-            raise FileExistsError(path)
-        if not file_system.rename(staged, locate(spark, path)[1]):
-            raise OSError(f"could not rename {staging} to {path}")
+        move(spark, staging, path)
     finally:
         file_system.delete(staged, True)

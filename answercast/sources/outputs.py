@@ -17,7 +17,9 @@ from answercast.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
-_PROVENANCE_FILE, _SCHEMA_FILE = "_provenance.json", "_schema.json"
+PROVENANCE_FILE, SCHEMA_FILE = "_provenance.json", "_schema.json"
+# The subfolder for tables that later runs change.
+STORED_TABLES = "tables"
 
 
 class Outputs:
@@ -46,7 +48,7 @@ class Outputs:
         path = self.path(name)
         if files.exists(self.spark, path):
             if self._provenance:
-                if (saved := files.read_json(self.spark, posixpath.join(path, _PROVENANCE_FILE))) is None:
+                if (saved := files.read_json(self.spark, posixpath.join(path, PROVENANCE_FILE))) is None:
                     raise MismatchError(f"{path} exists, but does not say what it was made from")
                 self._provenance.check(path, saved, options or {})
             logger.info("Keeping %s, which is already finished", path)
@@ -56,7 +58,7 @@ class Outputs:
             write(staging)
             if self._provenance:
                 record = self._provenance.describe(options or {})
-                files.write_json(self.spark, posixpath.join(staging, _PROVENANCE_FILE), record)
+                files.write_json(self.spark, posixpath.join(staging, PROVENANCE_FILE), record)
         logger.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         return path
 
@@ -73,7 +75,7 @@ class Outputs:
             rows = build()
             rows.write.partitionBy(*partition_by).parquet(path)
             # Knowing the schema saves a job, and lets an empty partitioned table be read at all.
-            files.write_json(self.spark, posixpath.join(path, _SCHEMA_FILE), rows.schema.jsonValue())
+            files.write_json(self.spark, posixpath.join(path, SCHEMA_FILE), rows.schema.jsonValue())
 
         return self._read_table(self.publish(name, write, options))
 
@@ -82,12 +84,13 @@ class Outputs:
         return self.publish(f"{name}.csv", lambda path: write_csv(build(), path))
 
     def export_tables(self) -> None:
-        """Give every Parquet table in the folder and in its stages' subfolders a CSV copy beside it."""
+        """Give every finished Parquet table in the folder and in its stages' subfolders a CSV copy beside it."""
         for depth in ("", "[!_.]*/"):
-            for schema_file in files.in_subfolders(self.spark, self.folder, depth + _SCHEMA_FILE):
+            for schema_file in files.in_subfolders(self.spark, self.folder, depth + SCHEMA_FILE):
                 folder, name = posixpath.split(table := posixpath.dirname(schema_file))
-                Outputs(self.spark, folder).csv(name, partial(self._read_table, table))
+                if not (depth and posixpath.basename(folder) == STORED_TABLES):
+                    Outputs(self.spark, folder).csv(name, partial(self._read_table, table))
 
     def _read_table(self, path: str) -> DataFrame:
-        schema = StructType.fromJson(files.read_json(self.spark, posixpath.join(path, _SCHEMA_FILE)))
+        schema = StructType.fromJson(files.read_json(self.spark, posixpath.join(path, SCHEMA_FILE)))
         return self.spark.read.schema(schema).parquet(path)

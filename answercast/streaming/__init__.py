@@ -1 +1 @@
-"""Structured Streaming jobs that run the batch operators on each new delivery."""
+"""Structured Streaming jobs that follow an inbox of deliveries."""

@@ -1,5 +1,7 @@
 """Streams over the labelled log and its delivered files. Rows may come in any order, however late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from answercast.columns import LOG_ORDER
@@ -7,8 +9,8 @@ from answercast.functions.formulas import is_question
 from answercast.operators import items, state
 from answercast.operators.upserts import stored_log, upsert_lines
 from answercast.sources import schemas
-from answercast.sources.journal import Changes, KeyedTable, Replace
 from answercast.sources.scratch import materialize
+from answercast.sources.stored import BucketedTable, Changes, Replace
 from answercast.streaming.job import StreamJob
 
 
@@ -17,11 +19,11 @@ class IngestStream(StreamJob):
 
     schema = schemas.UPLOADS
 
-    def process(self, batch: DataFrame) -> Changes:
-        return upsert_lines(stored_log(self.run.journal), batch)
+    def process(self, batch: DataFrame, label: str) -> Changes:
+        return upsert_lines(stored_log(self.run.tables), batch)
 
     def result(self) -> DataFrame | None:
-        return stored_log(self.run.journal).read()
+        return stored_log(self.run.tables).read()
 
 
 class ItemFeatureStream(StreamJob):
@@ -33,12 +35,12 @@ class ItemFeatureStream(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return items.count_answers(stream.where(is_question()), "content_id")
 
-    def process(self, batch: DataFrame) -> Changes:
+    def process(self, batch: DataFrame, label: str) -> Changes:
         counted = items.catalogue_counts(self.run.inputs.catalogue(), batch, self.run.settings)
         return {"item_features": Replace(items.item_features(counted, self.run.settings))}
 
     def result(self) -> DataFrame | None:
-        return self.run.journal.read("item_features")
+        return self.run.tables.read("item_features")
 
 
 class LogStateStream(StreamJob):
@@ -47,17 +49,15 @@ class LogStateStream(StreamJob):
     schema = schemas.LOG
     needs = ("item_features",)
 
-    def process(self, batch: DataFrame) -> Changes:
+    def process(self, batch: DataFrame, label: str) -> Changes:
         answers = items.with_item_features(batch.where(is_question()), self.run.item_features, "question_accuracy")
         summaries = materialize(state.summarise(answers, ["user_id"], LOG_ORDER, self.run.settings))
-        if (stored := self._summaries.rows_for(summaries)) is not None:
-            summaries = state.combine_summaries(stored, summaries, self.run.settings)
-        return self._summaries.upsert(summaries)
+        return self._summaries.merge(summaries, partial(state.combine_summaries, settings=self.run.settings))
 
     def result(self) -> DataFrame | None:
         summaries = self._summaries.read()
         return None if summaries is None else state.state_of_summary(summaries)
 
     @property
-    def _summaries(self) -> KeyedTable:
-        return KeyedTable(self.run.journal, "summaries", "user_id")
+    def _summaries(self) -> BucketedTable:
+        return BucketedTable(self.run.tables, "summaries", "user_id")

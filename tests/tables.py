@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from answercast.columns import ELAPSED, EXPLAINED, LABEL, LABEL_LIST
 from answercast.operators.tables import local_table
-from answercast.sources import schemas
+from answercast.sources import files, schemas
 
 GUEST = 5_000_000_001
 
@@ -45,6 +46,20 @@ def session_options(spark: SparkSession, options: Mapping[str, object]) -> Itera
             spark.conf.unset(name)
 
 
+@contextmanager
+def stopping_before_move(part_of_path: str = "", spared: int = 0) -> Iterator[None]:
+    """Interrupt a job as it is about to rename a folder whose path holds this text, after sparing some such renames."""
+    move, seen = files.move, count()
+
+    def move_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        if part_of_path in source and next(seen) >= spared:
+            raise InterruptedError
+        move(spark, source, target)
+
+    with mock.patch.object(files, "move", move_or_stop):
+        yield
+
+
 def write_odd_tables(folder: Path) -> str:
     """Write six small tables in which every kind of awkward row is common, and return the folder."""
     chance = random.Random(5)

@@ -17,6 +17,8 @@ from answercast.plans import (
     profiles_sql,
     scoring,
     scoring_sql,
+    serving,
+    serving_sql,
     state,
     state_sql,
     updates,
@@ -70,6 +72,8 @@ SQL = {
     scoring.scoring_features: scoring_sql.SCORING_FEATURES,
     scoring.features_from_state: scoring_sql.FEATURES_FROM_SAVED_STATE,
     scoring.score_log: scoring_sql.SCORED_LOG,
+    serving.score_next_group: serving_sql.LAST_TWO_GROUPS,
+    serving.plan_next_practice: serving_sql.PRACTICE_PLAN,
     evaluation.eval_curve: evaluation_sql.EVAL_CURVE,
     evaluation.early_stopping_round: evaluation_sql.EARLY_STOPPING,
     evaluation.saved_model_importance: evaluation_sql.SAVED_MODEL_IMPORTANCE,
@@ -99,6 +103,8 @@ WITH_SPLIT_KEYS = [
     feed.build_replay_feed,
     scoring.generate_wide_predictions,
     state.attach_user_state,
+    serving.score_next_group,
+    serving.plan_next_practice,
     users.user_tag_accuracy,
     profiles.recent_window_sweep,
 ]

@@ -20,10 +20,10 @@ from answercast.plans import (
     updates_sql,
 )
 from answercast.settings import PRIMARY, Settings
-from answercast.sources import journal
 from answercast.sources.inputs import Inputs, Locations, MismatchError
-from answercast.sources.journal import Journal
+from answercast.sources.stored import StoredTables
 from tests.compare import assert_same_rows, run_sql
+from tests.tables import stopping_before_move
 
 
 @pytest.mark.parametrize(
@@ -42,7 +42,7 @@ def test_a_growing_feed_is_applied_once(spark, odd_data, tmp_path, job, sql):
         result = job(spark, data, output)
     assert_same_rows(result, run_sql(sql, odd_data))
     problems = run_sql(f"FROM ({feed_sql.FEED_GROUP_AUDIT}) WHERE status NOT IN ('ok', 'pending')", odd_data)
-    assert_same_rows(Journal(spark, str(output / "journal")).read("label_problems"), problems)
+    assert_same_rows(StoredTables(spark, output / "tables").read("label_problems"), problems)
 
 
 def test_refreshing_question_features_needs_no_log(spark, odd_data, tmp_path):
@@ -61,20 +61,27 @@ def test_a_term_is_recognised_after_its_log_has_moved(spark, odd_data, tmp_path)
     assert_same_rows(merged, run_sql(state_sql.MERGED_STATE, odd_data))
 
 
-def test_a_merge_that_stops_halfway_through_its_commit(spark, odd_data, tmp_path, monkeypatch):
-    def write_one_then_stop(_spark, *writes):
-        sizes = [write() for write in writes[:1]]
-        if writes[1:]:
-            raise InterruptedError
-        return sizes
+@pytest.mark.parametrize(
+    ("job", "sql", "unmoved"),
+    [
+        (state.merge_user_state, state_sql.MERGED_STATE, "parts/user_state"),
+        (state.apply_feedback, state_sql.STATE_AFTER_FEEDBACK, "parts/label_problems"),
+    ],
+    ids=["with a bucket taken out", "with only the pending group in place"],
+)
+def test_an_upsert_of_state_that_stops_halfway_counts_nothing_twice(spark, odd_data, tmp_path, job, sql, unmoved):
+    with stopping_before_move(unmoved), pytest.raises(InterruptedError):
+        job(spark, odd_data, tmp_path)
+    assert_same_rows(job(spark, odd_data, tmp_path), run_sql(sql, odd_data))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "tables/user_state")).drop("bucket"), run_sql(sql, odd_data))
+
 
-    with monkeypatch.context() as patch:
-        patch.setattr(journal, "concurrently", write_one_then_stop)
-        with pytest.raises(InterruptedError):
-            ingest.merge_log_uploads(spark, odd_data, tmp_path)
+def test_a_merge_that_stops_between_its_two_tables(spark, odd_data, tmp_path):
+    with stopping_before_move("parts/quarantine"), pytest.raises(InterruptedError):
+        ingest.merge_log_uploads(spark, odd_data, tmp_path)
     for _ in range(2):
         assert_same_rows(ingest.merge_log_uploads(spark, odd_data, tmp_path), run_sql(ingest_sql.MERGED_LOG, odd_data))
-    quarantine = Journal(spark, str(tmp_path / "journal")).read("quarantine")
+    quarantine = StoredTables(spark, tmp_path / "tables").read("quarantine")
     assert_same_rows(quarantine.drop("reason"), run_sql(ingest_sql.REJECTED_LINES, odd_data))
 
 
@@ -83,7 +90,7 @@ def test_a_group_that_comes_too_late_is_reported_once(spark, odd_data, tmp_path)
     for number, condition in enumerate(["group_num < 2000 AND group_num != 504", "group_num < 2000", "true"]):
         events.where(condition).write.parquet(path := str(tmp_path / f"feed-{number}"))
         feed.append_feedback_to_log(spark, Locations(odd_data, feed=path), output)
-    report = Journal(spark, str(output / "journal")).read("rejected_events")
+    report = StoredTables(spark, output / "tables").read("rejected_events")
     assert_same_rows(report.select(*events.columns), events.where("group_num = 504"))
 
 

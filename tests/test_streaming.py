@@ -2,6 +2,9 @@
 
 import math
 import os
+import shutil
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +13,11 @@ from pyspark.sql import functions as F
 from answercast.plans import evaluation_sql, feed_sql, ingest_sql, items_sql, scoring_sql, state_sql
 from answercast.sources.csv_files import write_csv
 from answercast.sources.inputs import Inputs
-from answercast.sources.journal import Journal
 from answercast.sources.outputs import Outputs
-from answercast.streaming import feed, log
+from answercast.sources.stored import StoredTables
+from answercast.streaming import feed, log, user_state
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import rows_of
+from tests.tables import GUEST, rows_of, session_options
 
 
 @pytest.fixture
@@ -41,24 +44,58 @@ def run_in_instalments(deliver, job_type, rows, *conditions):
     return job
 
 
-def test_predictions_come_without_waiting_and_survive_a_crash(deliver, inputs, odd_data, monkeypatch):
+@contextmanager
+def crashing_before_spark_records(stage):
+    """The next batch of that query makes its changes, but is run again at the next start."""
+    apply_once = StoredTables.apply_once
+
+    def apply_and_crash(tables, label, build):
+        apply_once(tables, label, build)
+        if label.startswith(stage):
+            raise InterruptedError
+
+    with mock.patch.object(StoredTables, "apply_once", apply_and_crash), pytest.raises(StreamingQueryException):
+        yield
+
+
+def test_predictions_come_without_waiting_and_survive_a_crash_of_either_query(spark, deliver, inputs, odd_data):
     events = inputs.feed()
     job = run_in_instalments(deliver, feed.PredictionStream, events, "group_num < 4905")
     assert_same_rows(job.result(), run_sql(f"FROM ({scoring_sql.PREDICTIONS}) WHERE group_num < 4905", odd_data))
 
-    commit_once = Journal.commit_once
+    for stage, condition in ("inbox", "group_num = 4905"), ("users", "group_num = 5824"):
+        with crashing_before_spark_records(stage):
+            run_in_instalments(deliver, feed.PredictionStream, events, condition)
+    job = run_in_instalments(deliver, feed.PredictionStream, events, "group_num > 5824")
+    plainly_read = spark.read.parquet(job.run.tables.path("predictions")).drop("delivery")
+    assert_same_rows(plainly_read, run_sql(scoring_sql.PREDICTIONS, odd_data))
 
-    def crash_before_spark_records_the_batch(journal, label, build):
-        commit_once(journal, label, build)
-        if label.startswith("batch"):
-            raise InterruptedError
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Journal, "commit_once", crash_before_spark_records_the_batch)
-        with pytest.raises(StreamingQueryException):
-            run_in_instalments(deliver, feed.PredictionStream, events, "group_num = 4905")
-    job = run_in_instalments(deliver, feed.PredictionStream, events, "group_num > 4905")
-    assert_same_rows(job.result(), run_sql(scoring_sql.PREDICTIONS, odd_data))
+def test_the_state_store_starts_from_the_snapshot_and_gets_one_row_per_visit(spark, deliver, inputs, odd_data):
+    # The guest's visits then span several of the batches that Python receives.
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        job = run_in_instalments(deliver, feed.UserStateStream, inputs.feed(), "true")
+    stored = user_state.read_state_store(spark, job.checkpoint("users"))
+    assert_same_rows(stored, run_sql(state_sql.STATE_AFTER_FEEDBACK, odd_data))
+    guest_groups = inputs.feed().where(f"user_id = {GUEST} AND content_type_id = 0").select("group_num").distinct()
+    assert_same_rows(job.run.tables.read("visits").where(f"user_id = {GUEST}").select("group_num"), guest_groups)
+
+
+def test_another_stream_follows_the_labelled_events_across_a_crash(spark, deliver, inputs, odd_data, tmp_path):
+    def copy_new_events(job):
+        published = job.run.tables.path("labelled_events")
+        writer = spark.readStream.schema(spark.read.parquet(published).schema).parquet(published).writeStream
+        writer = writer.option("checkpointLocation", str(tmp_path / "follower")).trigger(availableNow=True)
+        writer.start(str(tmp_path / "copy")).awaitTermination()
+
+    events = inputs.feed()
+    copy_new_events(job := run_in_instalments(deliver, feed.FeedbackStream, events, "group_num < 500"))
+    with crashing_before_spark_records("inbox"):
+        run_in_instalments(deliver, feed.FeedbackStream, events, "group_num BETWEEN 500 AND 3000")
+    copy_new_events(job)
+    copy_new_events(run_in_instalments(deliver, feed.FeedbackStream, events, "group_num > 3000"))
+    copy = spark.read.parquet(str(tmp_path / "copy")).drop("delivery")
+    assert_same_rows(copy, run_sql(items_sql.RATED_FEED_ANSWERS, odd_data).select(copy.columns))
 
 
 @pytest.mark.parametrize("from_csv", [False, True], ids=["parquet", "csv"])
@@ -75,20 +112,23 @@ def test_a_delivery_may_split_groups_over_files_of_any_age(spark, inputs, odd_da
             os.utime(path, (0, 1e9 - 1e8 * age - 1e6 * place))
         job.catch_up()
     assert_same_rows(job.result(), run_sql(scoring_sql.PREDICTIONS, odd_data))
-    assert job.run.journal.read("rejected_events") is None
+    assert job.run.tables.read("rejected_events") is None
 
 
-def test_a_batch_of_one_group_takes_few_spark_jobs(spark, deliver, inputs):
+def test_both_queries_run_side_by_side_and_one_group_takes_few_spark_jobs(spark, deliver, inputs, odd_data):
     events, tracker = inputs.feed(), spark.sparkContext.statusTracker()
-    query = deliver(feed.PredictionStream, events.where("group_num < 504")).start("0 seconds")
-    try:
+
+    def jobs_until_idle(query):
         query.processAllAvailable()
-        before = set(tracker.getJobIdsForGroup(str(query.runId)))
+        return set(tracker.getJobIdsForGroup(str(query.runId)))
+
+    job = deliver(feed.PredictionStream, events.where("group_num < 504"))
+    with job.running() as queries:
+        before = [jobs_until_idle(query) for query in queries]
         deliver(feed.PredictionStream, events.where("group_num = 504"))
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert 0 < len(set(tracker.getJobIdsForGroup(str(query.runId))) - before) <= 15
+        new_jobs = [len(jobs_until_idle(query) - old) for query, old in zip(queries, before, strict=True)]
+    assert all(0 < count <= 15 for count in new_jobs), new_jobs
+    assert_same_rows(job.result(), run_sql(f"FROM ({scoring_sql.PREDICTIONS}) WHERE group_num <= 504", odd_data))
 
 
 def test_every_delivered_event_is_accounted_for(deliver, inputs):
@@ -118,11 +158,11 @@ def test_feedback_rejects_groups_that_have_passed(deliver, inputs, odd_data):
     for condition in "group_num <= 504", "group_num = 504", "group_num > 504 OR group_num = 0":
         job = deliver(feed.FeedbackStream, events.where(condition))
     job.catch_up()
-    result, journal = job.result(), job.run.journal
+    result, tables = job.result(), job.run.tables
     assert_same_rows(result, run_sql(items_sql.RATED_FEED_ANSWERS, odd_data).select(result.columns))
-    assert_same_rows(journal.read("rejected_events").select(*events.columns), events.where("group_num IN (0, 504)"))
+    assert_same_rows(tables.read("rejected_events").select(*events.columns), events.where("group_num IN (0, 504)"))
     problems = run_sql(f"FROM ({feed_sql.FEED_GROUP_AUDIT}) WHERE status NOT IN ('ok', 'pending')", odd_data)
-    assert_same_rows(journal.read("label_problems"), problems)
+    assert_same_rows(tables.read("label_problems"), problems)
 
 
 @pytest.mark.parametrize(
@@ -152,7 +192,7 @@ def test_ingest_keeps_the_latest_line_even_if_it_is_read_first(deliver, inputs,
     instalments = (f"line_id % 3 = {part}" for part in range(3))
     job = run_in_instalments(deliver, log.IngestStream, inputs.uploads(), *instalments)
     assert_same_rows(job.result(), run_sql(ingest_sql.NEWEST_LINES, odd_data))
-    quarantine = job.run.journal.read("quarantine")
+    quarantine = job.run.tables.read("quarantine")
     assert_same_rows(quarantine.drop("reason"), run_sql(ingest_sql.REJECTED_LINES, odd_data))
 
 
@@ -168,6 +208,7 @@ def test_log_streams_take_rows_in_any_order(deliver, inputs, odd_data, job_type,
 
 def test_a_stream_refuses_to_continue_without_its_checkpoint(deliver, inputs):
     job = deliver(log.IngestStream, inputs.uploads())
-    job.run.journal.commit_once("batch-0", lambda: job.process(inputs.uploads()))
+    job.catch_up()
+    shutil.move(job.checkpoint("inbox"), job.checkpoint("mislaid"))
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         job.catch_up()
