@@ -60,6 +60,8 @@ class Boosting:
     subsample: float = 0.5
     min_leaf_rows: int = 200
     max_bins: int = 64
+    # Consecutive trees search their splits together while their rates add up to at most this. 0 searches one by one.
+    shared_search_rate: float = 0.4
     seed: int = 11
     # What its importance report measures: "split_count" or "gain_share".
     importance: str = "split_count"
@@ -74,6 +76,11 @@ class Boosting:
         if not self.metrics or not set(self.metrics) <= {"logloss", "auc"}:
             raise ValueError("metrics must name logloss, auc or both")
 
+    @property
+    def trees_per_search(self) -> int:
+        """How many consecutive trees choose their splits by the same log-odds."""
+        return max(int(round(self.shared_search_rate / self.learning_rate, 9)), 1)
+
 
 DEFAULTS = Settings()
 

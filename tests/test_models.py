@@ -7,7 +7,7 @@ from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from answercast.columns import LABEL, MISSING, PROBABILITY
@@ -16,7 +16,8 @@ from answercast.operators.skew import SEGMENT_ROWS_OPTION
 from answercast.settings import Boosting
 from answercast.sources import schemas
 from answercast.sources.scratch import materialize
-from tests.tables import rows_of, session_options, table
+from tests.compare import assert_same_rows
+from tests.tables import rows_of, session_options, stopping_before_move, table
 
 SMALL = Boosting("small", max_depth=2, max_iterations=4, min_leaf_rows=5)
 
@@ -127,12 +128,13 @@ def test_every_leaf_from_the_first_tree_on_is_a_newton_step_at_the_learning_rate
             assert step == pytest.approx(SMALL.learning_rate * newton, abs=1e-9)
 
 
-def test_boosting_on_from_saved_trees_equals_one_longer_fit(planted):
-    train, features = planted[0], ["x", "noise"]
-    half = replace(SMALL, max_iterations=2)
+@pytest.mark.parametrize("shared_search_rate", [0.0, 0.1], ids=["one by one", "in pairs"])
+def test_boosting_on_from_saved_trees_equals_one_longer_fit(planted, shared_search_rate):
+    train, features, whole = planted[0], ["x", "noise"], replace(SMALL, shared_search_rate=shared_search_rate)
+    half = replace(whole, max_iterations=2)
     resumed = boosting.fit(train, train, half, features, start=boosting.fit(train, train, half, features).model)
     assert [row.iteration for row in resumed.curve] == [3, 4]
-    assert resumed.figures.logloss == pytest.approx(boosting.fit(train, train, SMALL, features).figures.logloss)
+    assert resumed.figures.logloss == pytest.approx(boosting.fit(train, train, whole, features).figures.logloss)
 
 
 def test_one_split_can_put_missing_values_with_the_high_ones(spark, planted):
@@ -152,11 +154,45 @@ def test_trees_use_their_depth_and_keep_their_leaf_limit(spark, max_leaves, leas
     assert least_depth <= shape.tree_depth <= 20
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The number of trees in each fit that MLlib is asked for."""
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def counting(estimator, rows):
+        sizes.append(estimator.getNumTrees())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting)
+    return sizes
+
+
+def test_rounds_that_share_their_search_do_as_well_as_single_ones(planted, fits):
+    shared = replace(SMALL, max_iterations=12)
+    together = boosting.fit(*planted, shared, ["x", "noise"]).figures
+    assert fits == [shared.trees_per_search, 12 - shared.trees_per_search]
+    one_by_one = boosting.fit(*planted, replace(shared, shared_search_rate=0.0), ["x", "noise"]).figures
+    assert together.logloss == pytest.approx(one_by_one.logloss, rel=0.005)
+
+
+def test_a_stopped_fit_refits_no_saved_tree_and_ends_with_the_same_curve(planted, fits, tmp_path):
+    arguments = *planted, replace(SMALL, max_iterations=11, shared_search_rate=0.15, patience=4), ["x", "noise"]
+    with stopping_before_move(str(tmp_path), spared=3), pytest.raises(InterruptedError):
+        boosting.fit(*arguments, progress=str(tmp_path))
+    assert fits == [3, 3, 3]
+    resumed = boosting.fit(*arguments, progress=str(tmp_path))
+    finished_before = boosting.fit(*arguments, progress=str(tmp_path))
+    assert fits[3:] == [3, 2]
+    unbroken = boosting.fit(*arguments)
+    for fitted in resumed, finished_before:
+        np.testing.assert_allclose([row[:3] for row in fitted.curve], [row[:3] for row in unbroken.curve], rtol=1e-12)
+        assert_same_rows(fitted.all_nodes, unbroken.all_nodes)
+
+
 @pytest.mark.parametrize("watched", [("auc",), ("logloss", "auc")])
-def test_each_tree_is_fitted_once_and_the_first_stalled_metric_decides(planted, monkeypatch, watched):
-    fits, fit_tree = [], DecisionTreeRegressor.fit
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *arguments: fits.append(1) or fit_tree(*arguments))
-    fitted = boosting.fit(*planted, replace(SMALL, max_iterations=1000, patience=3, metrics=watched), ["x", "noise"])
+def test_each_tree_is_fitted_once_and_the_first_stalled_metric_decides(planted, fits, watched):
+    impatient = replace(SMALL, max_iterations=1000, patience=3, metrics=watched, shared_search_rate=0.0)
+    fitted = boosting.fit(*planted, impatient, ["x", "noise"])
     assert [row.iteration for row in fitted.curve] == list(range(1, len(fits) + 1))
     assert fitted.best_iteration == np.argmax([row.auc for row in fitted.curve]) + 1 == len(fits) - 3
     assert np.argmin([row.logloss for row in fitted.curve]) + 1 == len(fits)
