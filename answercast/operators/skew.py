@@ -6,6 +6,7 @@ decides only where work is done: every row is processed, and results do not depe
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -97,7 +98,7 @@ def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left", col
 
     `how` is `left` or `inner`. The table is counted, so it should be stored rather than computed.
     A small one is broadcast. A large one is joined by shuffle, except for its rows for the hot
-    keys, which are few.
+    keys. Those are counted too, and are salted instead of broadcast if there are many for each key.
     """
     spark = events.sparkSession
     is_small = _row_count(table) <= broadcast_limit(spark)
@@ -108,8 +109,11 @@ def lookup(events: DataFrame, table: DataFrame, key: str, how: str = "left", col
     if not cuts:
         return events.join(table, key, how)
     hot_keys = _broadcast_table(spark, list(set(cuts)), events.select(key).schema)
-    hot_table = table.join(hot_keys, key, "left_semi")
-    hot = events.join(hot_keys, key, "left_semi").join(F.broadcast(hot_table), key, how)
+    hot_events, hot_table = (rows.join(hot_keys, key, "left_semi") for rows in (events, table))
+    if hot_table.count() <= max(broadcast_limit(spark), len(set(cuts))):
+        hot = hot_events.join(F.broadcast(hot_table), key, how)
+    else:
+        hot = _salted_join(hot_events, hot_table, key, how, Counter(cuts))
     return events.join(hot_keys, key, "left_anti").join(table, key, how).unionByName(hot)
 
 
@@ -144,6 +148,15 @@ def _row_count(table: DataFrame) -> int:
     return table.count()
 
 
+def _salted_join(events: DataFrame, table: DataFrame, key: str, how: str, cuts: Counter[Row]) -> DataFrame:
+    """Deal each key's events into one part more than it has `cuts`, and give every part the key's rows of `table`."""
+    layout = StructType([events.schema[key], *schemas.schema(_parts=schemas.INT)])
+    parts = _broadcast_table(events.sparkSession, [(*cut, count + 1) for cut, count in cuts.items()], layout)
+    dealt = events.join(parts, key).withColumn("_parts", F.pmod(F.hash(*events.columns), F.col("_parts")))
+    copied = table.join(parts, key).withColumn("_parts", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return dealt.join(copied, [key, "_parts"], how).drop("_parts")
+
+
 def _broadcast_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     return F.broadcast(local_table(spark, rows, schema))
 

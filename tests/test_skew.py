@@ -94,6 +94,17 @@ def test_lookup_beyond_the_broadcast_limit(spark, how):
     assert rows_of(joined, "number", "key", "name") == rows_of(events.join(names, "key", how), "number", "key", "name")
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_many_rows_for_a_hot_key_are_salted_and_not_broadcast(spark, how, capsys):
+    events = table(spark, "number int, key int", enumerate([1] * 400 + [2] * 300 + [3, 4, None]))
+    names = table(spark, "key int, name int", [(3, 0), *((1, name) for name in range(12))])
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 50, BROADCAST_ROWS_OPTION: 5}):
+        joined = skew.lookup(events, names, "key", how)
+    assert Counter(joined.collect()) == Counter(events.join(names, "key", how).collect())
+    joined.explain()
+    assert "explode" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("members", [0, 3, 250])
 def test_membership_with_few_or_many_members(spark, members):
     flagged = skew.membership(spark.range(members), "id")(spark.range(300), "is_member")
