@@ -52,7 +52,7 @@ class GroupScorer:
 
     def __init__(self, spark: SparkSession, data: Data, output: str | None = None, settings: Settings = DEFAULTS):
         self.run = run = Run(spark, data, output, settings, outlasts_inputs=True)
-        concurrently(spark, lambda: run.item_features, lambda: run.primary_model, lambda: run.stored_state)
+        concurrently(spark, lambda: run.item_features.cache(), lambda: run.primary_model, lambda: run.stored_state)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Apply the labels in any number of groups without scoring them."""

@@ -85,12 +85,13 @@ def _track(stream: DataFrame, saved: DataFrame, processor: StatefulProcessor) ->
 def _processor(window: int, at_each_visit: bool) -> StatefulProcessor:
     """The class is local so that it travels with the query, and executors need not install this package."""
     zeros = {schemas.BIGINT: 0, schemas.DOUBLE: 0.0}
-    blank = tuple(zeros.get(field.dataType, []) for field in _STATE)
+    # Lists are held as tuples, which PySpark hands to Arrow without going through their elements.
+    blank = tuple(zeros.get(field.dataType, ()) for field in _STATE)
     snapshot, key_count = Row(*_SNAPSHOTS.names), len(_VISIT_KEYS)
 
     def merged(state: Sequence, visit: Row) -> tuple:
         pairs = zip(state, visit[-len(blank) :], strict=True)
-        return tuple([*old, *new][-window:] if isinstance(new, list) else old + new for old, new in pairs)
+        return tuple((*old, *new)[-window:] if isinstance(new, list) else old + new for old, new in pairs)
 
     class UserStateProcessor(StatefulProcessor):
         def init(self, handle: StatefulProcessorHandle) -> None:

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 
+from answercast.operators import boosting
 from answercast.plans import (
     feed,
     feed_sql,
@@ -124,6 +125,19 @@ def test_stored_tables_keep_their_settings(spark, odd_data, tmp_path):
         state.apply_feedback(spark, odd_data, tmp_path, Settings(recent_window=30))
 
 
+def test_a_training_run_that_is_stopped_in_mid_fit_goes_on_from_its_saved_trees(spark, odd_data, tmp_path):
+    primary = replace(PRIMARY, max_iterations=4, shared_search_rate=0.1, min_leaf_rows=5)
+    with stopping_before_move("progress/primary/", spared=2), pytest.raises(InterruptedError):
+        training.train_primary_model(spark, odd_data, tmp_path, primary=primary)
+    saved = spark.read.parquet(str(tmp_path / "progress/primary/through-2")).toArrow()
+    with pytest.raises(MismatchError, match="max_iterations was 4"):
+        training.train_primary_model(spark, odd_data, tmp_path)
+    training.train_primary_model(spark, odd_data, tmp_path, primary=primary)
+    nodes = boosting.read_nodes(spark, str(tmp_path / "models/primary"), discarded=True)
+    assert_same_rows(nodes.where("iteration <= 2"), saved, tolerance=0)
+    assert nodes.where("is_root").count() == 4
+
+
 def test_a_model_of_other_rounds_or_another_window_is_refused(spark, odd_data, tmp_path):
     training.train_primary_model(spark, odd_data, tmp_path, primary=replace(PRIMARY, max_iterations=1))
     with pytest.raises(MismatchError, match="max_iterations was 1, and is now 1000"):

@@ -3,12 +3,14 @@
 from math import log, sqrt
 
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from answercast.plans import evaluation, feed, history, ingest, items, profiles, users
+from answercast.plans import evaluation, feed, history, ingest, items, profiles, scoring, serving, users
 from answercast.sources import schemas
+from answercast.sources.inputs import Locations
 
 # row, time, user, question, kind, label. Question 9 is not catalogued, and row 6 was sent twice.
 EVENTS = [
@@ -107,6 +109,19 @@ EXPECTED = [
     (items.prior_strength_sweep, "prior_count = 1", [(1, 4, (2 * log(3) + log(2) + log(4)) / 4)]),
     # A mean of 1 came before labels 1, 0, 1 and 0, and a mean of 2/3 before a 0.
     (profiles.recent_window_sweep, "window_size = 5", [(5, 5, (0.5 + 0.5 + 1) / 3)]),
+    # Group 5 brings user 3 a right answer to question 2 and a wrong one to an unknown question.
+    (
+        serving.score_next_group,
+        "user_id = 3",
+        [(7, 4, 3, 1, None, 2, 1, 10 / 21), (8, 4, 3, 0, None, 2, 1, 10 / 21), (9, 5, 3, None, 2 / 3, 2, 1, 10 / 21)],
+    ),
+    # Only question 2 is new to anyone.
+    (
+        serving.plan_next_practice,
+        "true",
+        [(1, 0, 1, 2 / 3, None, None), (1, 1, 1, 2 / 3, None, None)]
+        + [(2, 0, 1, 2 / 3, 2, 2 / 3), (2, 1, 1, 2 / 3, None, None)],
+    ),
     (items.unknown_items, "true", [("feed", 8, 2, 1, 4), ("log", 9, 3, 2, 6)]),
     (
         profiles.feature_drift,
@@ -147,3 +162,16 @@ def folder(tmp_path_factory):
 @pytest.mark.parametrize(("job", "condition", "rows"), EXPECTED, ids=[job.__name__ for job, _, _ in EXPECTED])
 def test_by_hand(spark, folder, job, condition, rows):
     assert sorted(map(tuple, job(spark, folder).where(condition).collect())) == [pytest.approx(row) for row in rows]
+
+
+def test_predictions_from_csv_files_by_hand(spark, folder, tmp_path):
+    exports = {name: str(tmp_path / f"{name}.csv") for name in ("log", "catalogue", "feed")}
+    for name, path in exports.items():
+        pyarrow.csv.write_csv(pq.read_table(Locations(folder).of(name)), path)
+    result = scoring.predict_from_csv_files(spark, Locations(folder, **exports), tmp_path / "output")
+    # Each row's answers and right answers so far: the log's, and then those of groups 1 and 4.
+    histories = {1: (4, 2), 2: (3, 2), 4: (0, 0), 5: (4, 2), 6: (4, 2), 7: (0, 0), 8: (0, 0), 9: (2, 1)}
+    assert {row.row_id: (row.answered, row.correct) for row in result.collect()} == histories
+    parts = map(pyarrow.csv.read_csv, (tmp_path / "output" / "predictions.csv").glob("*.csv"))
+    written = {row["row_id"]: row["answered_correctly"] for part in parts for row in part.to_pylist()}
+    assert written == pytest.approx({row: 2 / 3 if answered > 1 else 1 / 3 for row, (answered, _) in histories.items()})
