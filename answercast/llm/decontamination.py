@@ -7,8 +7,12 @@ names stay different. Everything runs as built-in expressions, and no text is sh
 
 A value may change its number of tokens, as from "12" to "twenty five". Templates are therefore also matched
 in a collapsed form, in which each run of placeholders of one type is a single slot.
+
+A copy in lower or upper case does not show which of its words are names. An item's window that has names is
+therefore also found by an anchor, three of its other tokens in a row, and then takes any word in a name's place.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +26,9 @@ from answercast.llm.templates import NAME, PLACEHOLDERS, template_token, tokens_
 from answercast.operators.skew import lookup
 
 _WINDOW = ("span", "tokens", "bounds")
+_ANCHOR_TOKENS = 3
+# What a window is hashed by.
+_BY_TEMPLATE, _BY_WORDS, _BY_ANCHOR = range(3)
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,7 @@ class MatchSettings:
     window: int = 8
     # A match must cover this much of an item, or all of a shorter item.
     min_covered: int = 13
-    # Shorter items are everyday phrases, and are not looked for.
+    # Shorter items would fit everyday phrases, and are found only whole and word for word.
     min_item_tokens: int = 5
     # The share of slot assignments that must agree with each other, unless enough windows match word for word.
     min_consistency: float = 0.8
@@ -49,23 +56,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
     It has the document's `key`, the `item_id`, the `first_token` of the match (from 0), the tokens
     `covered` of `item_tokens`, the slots' `consistency`, and how many were `changed`. Null and empty
     texts match nothing, and texts of any length are searched whole. Repeated rows count once.
+
+    Every item that has a token is looked for. One that is shorter than `min_covered` needs two values to be found
+    with other values: changing its only one makes another question.
     """
     rows = id_and_text(docs)
     index = store(_item_windows(benchmark, settings))
     widths = [width for (width,) in index.select("width").distinct().collect()] or [settings.window]
     templated = _with_template(rows.select(document_key(rows).alias("key"), "text"))
     windows = _windows(templated.withColumn("width", F.explode(F.lit(widths))), widths)
-    suspects = store(_cut_to_window(possibly_in(windows, index, "hash")).select("key", "hash", "start", *_WINDOW))
-    suspects = suspects.withColumn("values", _values())
+    suspects = _cut_to_window(_widened_at_anchors(possibly_in(windows, index, "hash"), settings))
+    suspects = store(suspects.select("key", "hash", "start", "lead", *_WINDOW))
 
     def slot(template: Column, place: Column) -> Column:
         was, now = F.col("item_values")[place], F.col("values")[place]
         return F.when(template.isin(*PLACEHOLDERS), record(kind=template, was=was, now=now))
 
-    hits = lookup(suspects, index, "hash", "inner").withColumn("slots", F.array_compact(F.transform("template", slot)))
+    hits = _fitted_at_anchors(lookup(suspects, index, "hash", "inner")).withColumn("values", _values())
+    hits = hits.withColumn("slots", F.array_compact(F.transform("template", slot)))
     is_verbatim = F.forall("slots", lambda each: each["was"] == each["now"])
     words = F.transform("template", lambda token, place: F.when(~token.isin(*PLACEHOLDERS), F.col("start") + place))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
+    has_run = F.greatest(F.size("tokens"), F.col("item_span.last") - F.col("item_span.first") + 1) > F.col("width")
     # A group has one hit per window of its item, and reading, however long or often repeated the document is.
     matches = hits.groupBy("key", "item_id", "item_hash", "item_tokens", "is_collapsed", offset).agg(
         F.min("span.first").alias("first_token"),
@@ -74,11 +86,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
         F.collect_set(F.when(is_verbatim, F.col("item_span"))).alias("verbatim_spans"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         F.size(F.array_distinct(F.flatten(F.collect_set(F.array_compact(words))))).alias("words"),
+        F.bool_or(has_run).alias("has_run"),
     )
+    # Without a run, a collapsed match is only a part of the plain one, and could lack its conflicts.
+    matches = matches.where(F.col("has_run") | ~F.col("is_collapsed"))
     needed = F.least("item_tokens", F.lit(settings.min_covered))
     measured = matches.withColumns({"covered": _covered("spans"), "consistency": _consistency(F.col("slots"))})
     fits_template = (F.col("consistency") >= settings.min_consistency) & (F.col("words") >= settings.min_words)
-    is_copy = fits_template | (_covered("verbatim_spans") >= needed)
+    tokens, values = F.col("item_tokens"), F.size(F.array_distinct("slots.was"))
+    may_vary = (tokens >= settings.min_covered) | ((tokens >= settings.min_item_tokens) & (values > 1))
+    is_copy = (may_vary & fits_template) | (_covered("verbatim_spans") >= needed)
     return _best_per_place(measured.where((F.col("covered") >= needed) & is_copy)).select(
         "key",
         "item_id",
@@ -112,7 +129,10 @@ def flag_documents(docs: DataFrame, benchmark: DataFrame, settings: MatchSetting
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that hold no item of `benchmark`."""
+    """The rows of `docs`, with all their columns, that hold no item of `benchmark`.
+
+    Null and empty texts stay, texts of any length are searched whole, and repeated rows share one fate.
+    """
     return without(docs, document_key(docs), find_leaks(docs, benchmark, settings).select("key"))
 
 
@@ -123,8 +143,13 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     readings = F.explode(F.array(text, F.lower(text))).alias("text")
     items = _with_template(benchmark.select("item_id", F.xxhash64(text).alias("item_hash"), readings).distinct())
     items, size = items.withColumn("item_tokens", F.size("tokens")), F.size("template")
-    items = items.where(size >= settings.min_item_tokens).withColumn("width", F.least(size, F.lit(settings.window)))
-    windows = _cut_to_window(_windows(items, list(range(settings.min_item_tokens, settings.window + 1)))).select(
+    is_short = size < settings.min_item_tokens
+    items = items.where((size > 0) & ~(is_short & F.col("is_collapsed")))
+    windows = _windows(items.withColumn("width", F.least(size, F.lit(settings.window))), range(1, settings.window + 1))
+    # The template of a short item that is mostly slots would meet every name or number, to no purpose.
+    is_bare = is_short & (2 * F.size(F.filter("template", lambda token: token.startswith("<"))) > size)
+    windows = windows.where((F.col("hashed_by") == _BY_WORDS) | ((F.col("hashed_by") == _BY_TEMPLATE) & ~is_bare))
+    windows = _cut_to_window(windows).select(
         "hash",
         "item_id",
         "item_hash",
@@ -136,7 +161,51 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
         F.slice("template", F.col("start") + 1, F.col("width")).alias("template"),
         _values().alias("item_values"),
     )
-    return windows.distinct()
+    return windows.unionByName(_anchored(windows), allowMissingColumns=True).distinct()
+
+
+def _anchored(windows: DataFrame) -> DataFrame:
+    """An item's windows that have names, hashed by their longest anchor, which begins at their token `anchor`."""
+    template = F.col("template")
+
+    def candidate(place: Column) -> Column:
+        tokens = F.slice(template, place + 1, _ANCHOR_TOKENS)
+        words = F.array_join(F.array_except(tokens, F.lit(list(PLACEHOLDERS))), "")
+        return F.when(~F.array_contains(tokens, NAME), record(length=F.length(words), place=place))
+
+    best = F.array_max(F.transform(indexes(F.size(template) - _ANCHOR_TOKENS + 1), candidate))["place"]
+    named = windows.where(~F.col("is_collapsed") & F.array_contains(template, NAME)).withColumn("anchor", best)
+    return named.dropna(subset="anchor").withColumn("hash", _anchor_hash(F.col("anchor")))
+
+
+def _anchor_hash(start: Column) -> Column:
+    return F.xxhash64(F.lit(_BY_ANCHOR), *(F.get("template", start + step) for step in range(_ANCHOR_TOKENS)))
+
+
+def _widened_at_anchors(windows: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Turn a document's anchors into all that a window around them could take in, with `lead` tokens before them."""
+    is_anchor, spare = F.col("hashed_by") == _BY_ANCHOR, max(settings.window - _ANCHOR_TOKENS, 0)
+    lead = F.when(is_anchor, F.least("start", F.lit(spare))).otherwise(0)
+    width = F.when(is_anchor, lead + _ANCHOR_TOKENS + spare).otherwise(F.col("width"))
+    return windows.withColumns({"lead": lead, "start": F.col("start") - lead, "width": width})
+
+
+def _fitted_at_anchors(hits: DataFrame) -> DataFrame:
+    """Cut the hits of anchors down to the item's window, and keep those that agree with it except in its names."""
+    is_anchor, width = F.isnotnull("anchor"), F.col("width")
+    skipped = F.coalesce(F.col("lead") - F.col("anchor"), F.lit(0))
+    start = F.col("start") + skipped
+    window = {
+        "start": start,
+        "tokens": F.slice("tokens", F.greatest(skipped, F.lit(0)) + 1, F.when(skipped >= 0, width).otherwise(0)),
+        "span": record(first=start, last=start + width - 1),
+    }
+    cut = hits.withColumns({name: F.when(is_anchor, value).otherwise(F.col(name)) for name, value in window.items()})
+
+    def agrees(token: Column, expected: Column) -> Column:
+        return token.isNotNull() & ((expected == NAME) | (template_token(token) == expected))
+
+    return cut.where(~is_anchor | F.array_min(F.zip_with("tokens", "template", agrees)))
 
 
 def _with_template(rows: DataFrame) -> DataFrame:
@@ -160,25 +229,30 @@ def _with_template(rows: DataFrame) -> DataFrame:
     return both.select("*", F.inline(F.array(form))).drop("template").withColumnRenamed("entries", "template")
 
 
-def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
+def _windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The `start` and template `hash` of every window of each row's `width`, which is one of `widths`.
 
-    A window that is mostly slots comes a second time, hashed by its own words. That finds a copy whose
-    words look like names only because it has gained capitals.
+    A window that is mostly slots comes a second time, `hashed_by` its own words. That finds a copy whose
+    words look like names only because it has gained capitals. The rows of the first width also give every anchor.
     """
+    hashed_by = F.col("hashed_by")
 
     def window_hash(width: int) -> Column:
         template = [F.get("template", F.col("start") + step) for step in range(width)]
         tokens = [F.get("tokens", F.col("start") + step) for step in range(width)]
         slots = sum(token.startswith("<").cast("int") for token in template)
-        by_template = F.when(~F.col("is_literal"), F.xxhash64("is_collapsed", *template))
+        by_template = F.when(hashed_by == _BY_TEMPLATE, F.xxhash64("is_collapsed", *template))
         return by_template.when(2 * slots > width, F.xxhash64("is_collapsed", *map(F.lower, tokens)))
 
-    both = rows.withColumn("is_literal", F.explode(F.lit([False, True])))
-    both = both.where(~(F.col("is_literal") & F.col("is_collapsed")))
-    started = both.withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
-    by_width = (F.when(F.col("width") == width, window_hash(width)) for width in widths)
-    return started.withColumn("hash", F.explode(F.array(F.coalesce(*by_width)))).where(F.col("hash").isNotNull())
+    is_anchor = hashed_by == _BY_ANCHOR
+    each = rows.withColumn("hashed_by", F.explode(F.lit([_BY_TEMPLATE, _BY_WORDS, _BY_ANCHOR])))
+    each = each.where((hashed_by == _BY_TEMPLATE) | ~F.col("is_collapsed"))
+    each = each.where(~is_anchor | (F.col("width") == widths[0]))
+    taken = F.when(is_anchor, _ANCHOR_TOKENS).otherwise(F.col("width"))
+    started = each.withColumn("start", F.explode(indexes(F.size("template") - taken + 1)))
+    by_width = F.coalesce(*(F.when(F.col("width") == width, window_hash(width)) for width in widths))
+    hashed = F.when(is_anchor, _anchor_hash(F.col("start"))).otherwise(by_width)
+    return started.withColumn("hash", F.explode(F.array(hashed))).where(F.col("hash").isNotNull())
 
 
 def _cut_to_window(windows: DataFrame) -> DataFrame:
