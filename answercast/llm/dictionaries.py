@@ -34,7 +34,6 @@ _MIN_ENRICHMENT, _MIN_SURPRISE = 20, 10
 _MIN_COVER_GAIN = 1.0
 # One hit says less about a long text, so a text starts with a hit for every so many distinct words.
 _WORDS_PER_HIT = 150
-_MAX_MARKING_WORDS = 2000
 
 
 class DictionaryPair(NamedTuple):
@@ -116,12 +115,10 @@ class DictionaryTrainer:
         (stem, text), count = np.unique(pairs, axis=1, return_counts=True)
 
         hits, marking = np.maximum(np.bincount(self._text_of_use) / _WORDS_PER_HIT, 1), {}
-        while len(marking) < _MAX_MARKING_WORDS:
-            gains = np.bincount(stem, np.log1p(count / hits[text])) - cost
-            if gains[best := gains.argmax()] < _MIN_COVER_GAIN:
-                break
+        while (gains := np.bincount(stem, np.log1p(count / hits[text])) - cost).max() >= _MIN_COVER_GAIN:
+            best = gains.argmax()
             used, times = np.unique(self._word_of_use[uses[low[best] : high[best]]], return_counts=True)
-            most_used = self._words[used[np.argsort(-times, kind="stable")]][: _MAX_MARKING_WORDS - len(marking)]
+            most_used = self._words[used[np.argsort(-times, kind="stable")]]
             marking |= {word: word[: length[best]] for word in most_used.tolist()}
             hits[text[stem == best]] += count[stem == best]
             # Longer and shorter stems of the same words would count the same hits again.
@@ -131,9 +128,10 @@ class DictionaryTrainer:
 
 def gain_meter(pair: DictionaryPair) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to the bytes that the toxic dictionary saves in each window, and the texts' offsets."""
-    parameters = zstandard.ZstdCompressionParameters(
-        window_log=19, hash_log=16, chain_log=16, search_log=8, min_match=_MIN_MATCH, strategy=zstandard.STRATEGY_GREEDY
-    )
+    # The compressor's tables grow with the dictionaries, so that all of a large one stays within its reach.
+    bits = max(max(map(len, pair)).bit_length(), 16)
+    search = {"search_log": 8, "min_match": _MIN_MATCH, "strategy": zstandard.STRATEGY_GREEDY}
+    parameters = zstandard.ZstdCompressionParameters(window_log=bits + 3, hash_log=bits, chain_log=bits, **search)
     compressors = []
     for content in pair:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)

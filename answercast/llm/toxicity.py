@@ -18,8 +18,9 @@ from answercast.columns import require_columns
 from answercast.llm.batches import pack, prefer_small_batches, small_batches, text_portions, unpack
 from answercast.llm.dictionaries import DictionaryPair, DictionaryTrainer, gain_meter
 from answercast.llm.documents import id_and_text, text_of
-from answercast.llm.staging import store
+from answercast.llm.staging import possibly_in, store
 from answercast.operators.skew import lookup
+from answercast.sources.scratch import scratch_scope
 
 THRESHOLD = 0.5
 SAMPLE_BYTES = 6 << 20
@@ -65,22 +66,24 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES)
     """
     require_columns(labels, ["doc_id", "toxic"], "the label table")
     prefer_small_batches(docs.sparkSession)
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    verdicts = store(verdicts.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)))
-    labelled = lookup(id_and_text(docs), verdicts, "doc_id", "inner")
-    labelled = labelled.select("text", "toxic", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"))
+    typed = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+    verdicts = typed.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    with scratch_scope(docs.sparkSession):
+        verdicts = store(verdicts.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)))
+        labelled = lookup(possibly_in(id_and_text(docs), verdicts, "doc_id"), verdicts, "doc_id", "inner")
+        labelled = store(labelled.select("text", "toxic", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")))
 
-    final, *per_fold = _fit_dictionaries(_sample(labelled, sample_bytes))
-    graded = store(labelled.mapInArrow(_fold_grader(per_fold), "toxic int, grades binary"))
-    evidence = _window_evidence(graded)
-    return ToxicityModel(final, evidence, _calibrate(graded, evidence))
+        final, *per_fold = _fit_dictionaries(_sample(labelled, sample_bytes))
+        graded = store(labelled.mapInArrow(_fold_grader(per_fold), "toxic int, grades binary"))
+        evidence = _window_evidence(graded)
+        return ToxicityModel(final, evidence, _calibrate(graded, evidence))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, `score` and `predicted`, which is 1 from a score of `THRESHOLD` on.
 
     Null and empty texts score as a text without evidence, and texts of any length are read whole.
-    Null or repeated ids pass through, and other columns are ignored.
+    Null or repeated ids pass through, other columns are ignored, and an empty table stays empty.
     """
     rows = id_and_text(docs)
     scored = rows.select("doc_id", model.score(rows).alias("score"))
@@ -88,7 +91,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of `docs`, with all their columns, that score below `THRESHOLD`."""
+    """The rows of `docs`, with all their columns, that score below `THRESHOLD`.
+
+    Texts of any length are read whole, and copies share one fate. Null and empty texts hold no evidence, and stay
+    unless the labels make even that toxic.
+    """
     return docs.where(model.score(docs) < THRESHOLD)
 
 

@@ -1,8 +1,11 @@
 """Toxicity by compression: held-out accuracy on made-up texts, in which nonsense words stand for insults."""
 
+import math
 import random
+import re
 
 import pytest
+import zstandard
 
 from answercast.llm import toxicity
 from tests.llm.corpora import documents, prose, rows_of, table, words
@@ -37,6 +40,30 @@ def test_held_out_documents_are_classified(spark, rows, model):
     assert all(insult.encode() in model.dictionaries.toxic.lower() for insult in INSULTS)
 
 
+def plain_score(text, model):
+    """Compress one window at a time, and try every stretch of windows."""
+    spaced = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", f" {text.lower()} ".encode())
+    marked = re.sub(rb"(?<= )[^ ]", lambda first: bytes([first[0][0] ^ 0x20]), spaced)
+    windows = [marked[start : start + 60].ljust(84, b"\0") for start in range(0, max(len(marked) - 8, 1), 52)]
+    parameters = zstandard.ZstdCompressionParameters(
+        window_log=19, hash_log=16, chain_log=16, search_log=8, min_match=5, strategy=zstandard.STRATEGY_GREEDY
+    )
+    raw = (zstandard.ZstdCompressionDict(part, dict_type=zstandard.DICT_TYPE_RAWCONTENT) for part in model.dictionaries)
+    ordinary, toxic = (zstandard.ZstdCompressor(dict_data=part, compression_params=parameters) for part in raw)
+    gains = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
+    evidence = [model.window_evidence[min(max(gain, -2), 8) + 2] for gain in gains]
+    strongest = max(sum(evidence[start:stop]) for stop in range(len(gains) + 1) for start in range(stop + 1))
+    passage = min(len(gains), 64)
+    features = 1, math.log1p(max(strongest - math.log(len(gains) / passage), 0)), math.log(passage)
+    return 1 / (1 + math.exp(-model.weights @ features))
+
+
+def test_scores_equal_compressing_each_window_on_its_own(spark, rows, model):
+    texts = [text for _, text in rows[600:660]] + ["", "Été!", " ".join(text for _, text in rows[700:712])]
+    scored = sorted(toxicity.score_documents(documents(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in scored] == pytest.approx([plain_score(text, model) for text in texts])
+
+
 def test_a_toxic_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
     rng = random.Random(5)
     clean = prose(rng, 400_000)
