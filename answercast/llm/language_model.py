@@ -34,7 +34,6 @@ from answercast.llm.hidden_markov import Parameters
 from answercast.llm.staging import store
 
 END, RARE, FIRST_WORD = range(3)
-_SYMBOL = np.dtype("<u2")
 
 # A task merges its word counts when it holds this many.
 _PARTIAL_COUNTS = 1 << 20
@@ -50,16 +49,17 @@ class ModelSettings:
 
     states: int = 8
     iterations: int = 5
-    # The most frequent words get emissions of their own, if seen so often.
-    emitted_words: int = 16_000
+    # So many of the most frequent words get emissions of their own, if seen so often. None sets no limit, and then
+    # the model, which every task receives, grows with the vocabulary.
+    emitted_words: int | None = 16_000
     min_emitted_count: int = 3
-    # So many words' counts are sent to every task. This changes speed, never results.
+    # At least so many words' counts are sent to every task. This changes speed, never results.
     listed_words: int = 200_000
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.emitted_words <= min(self.listed_words, np.iinfo(_SYMBOL).max - FIRST_WORD):
-            raise ValueError("emitted_words must not exceed listed_words or 65,533")
+        if (self.emitted_words or 0) < 0:
+            raise ValueError("emitted_words must not be negative")
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,11 @@ class Vocabulary:
         rare_tokens = self.tokens - self.texts - int(self.counts[: self.emitted].sum())
         return rare_tokens + self.distinct_words - self.emitted + 1
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The narrowest type that holds every symbol."""
+        return np.min_scalar_type(FIRST_WORD + self.emitted)
+
     def unigram(self) -> np.ndarray:
         """The add-one probability of each symbol."""
         weights = np.concatenate([[self.texts + 1, self.rare_total], self.counts[: self.emitted] + 1])
@@ -95,7 +100,7 @@ class Vocabulary:
 
     def symbols(self, words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts' symbols, ends included, and their offsets."""
-        symbols = np.where(ranks < self.emitted, ranks + FIRST_WORD, RARE).astype(_SYMBOL)[words.codes]
+        symbols = np.where(ranks < self.emitted, ranks + FIRST_WORD, RARE).astype(self.symbol_type)[words.codes]
         return np.insert(symbols, words.offsets[1:], END), words.offsets + np.arange(len(words.offsets))
 
 
@@ -128,7 +133,7 @@ def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> Languag
     sequences, unigram = store(texts.mapInArrow(encode, "symbols binary")), vocabulary.unigram()
     parameters = hidden_markov.initial_parameters(unigram, settings.states, settings.seed)
     for _ in range(settings.iterations):
-        parameters = hidden_markov.maximize(_corpus_counts(sequences, parameters), unigram)
+        parameters = hidden_markov.maximize(_corpus_counts(sequences, vocabulary.symbol_type, parameters), unigram)
     return LanguageModel(vocabulary, parameters, counts.dropna())
 
 
@@ -190,26 +195,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vocabulary(counts: DataFrame, settings: ModelSettings) -> Vocabulary:
     ends = F.when(F.col("word").isNull(), F.col("count"))
-    texts, tokens, distinct_words = counts.agg(F.sum(ends), F.sum("count"), F.count("word")).first()
+    common = F.when(F.col("count") >= settings.min_emitted_count, F.col("word"))
+    totals = counts.agg(F.sum(ends), F.sum("count"), F.count("word"), F.count(common))
+    texts, tokens, distinct_words, emitted = totals.first()
+    if settings.emitted_words is not None:
+        emitted = min(emitted, settings.emitted_words)
+    wanted = max(settings.listed_words, emitted)
     # A floor on the count keeps every task from offering a full list of its own.
     floor, listed = 0, 0
     for magnitude, words in sorted(counts.groupBy(F.floor(F.log2("count"))).count().collect(), reverse=True):
-        if listed <= settings.listed_words:
+        if listed <= wanted:
             floor, listed = 2**magnitude, listed + words
     frequent = counts.dropna().where(F.col("count") >= floor).orderBy(F.desc("count"), "word")
-    top = frequent.limit(settings.listed_words).toArrow()
+    top = frequent.limit(wanted).toArrow()
     top_counts = top["count"].to_numpy()
-    emitted = min(settings.emitted_words, int((top_counts >= settings.min_emitted_count).sum()))
     return Vocabulary(top["word"].combine_chunks(), top_counts, emitted, texts or 0, tokens or 0, distinct_words)
 
 
-def _corpus_counts(sequences: DataFrame, parameters: Parameters) -> Parameters:
+def _corpus_counts(sequences: DataFrame, symbol: np.dtype, parameters: Parameters) -> Parameters:
     """Expected counts over all sequences. Tasks sum their own, and each block is then summed across tasks."""
     size = len(parameters.flattened())
     block_offsets = np.append(np.arange(0, size, _COUNT_BLOCK), size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = (hidden_markov.expected_counts(parameters, *unpack(batch["symbols"], _SYMBOL)) for batch in batches)
+        each = (hidden_markov.expected_counts(parameters, *unpack(batch["symbols"], symbol)) for batch in batches)
         total = sum((counts.flattened() for counts in each), np.zeros(size))
         yield pa.record_batch({"start": block_offsets[:-1], "values": pack(total, block_offsets)})
 

@@ -100,3 +100,14 @@ def test_empty_tables(spark):
     (row,) = language_model.score_documents(documents(spark, [(1, "two words")]), model).collect()
     assert row[:4] == (1, 3, 0, 0.0) and -math.inf < row.score < 0
     assert language_model.score_documents(documents(spark, []), model).collect() == []
+
+
+def test_without_a_limit_every_word_has_emissions_of_its_own(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, start + 100)) for start in range(0, 70_000, 100)]
+    settings = ModelSettings(states=2, iterations=1, emitted_words=None, min_emitted_count=1, listed_words=10)
+    model = language_model.train(documents(spark, enumerate(texts)), settings)
+    vocabulary, text = model.vocabulary.words.to_pylist(), ["w9999", "w0", "w69999"]
+    assert model.vocabulary.emitted == len(vocabulary) == 70_000
+    (row,) = language_model.score_documents(documents(spark, [(1, " ".join(text))]), model).collect()
+    symbols = [FIRST_WORD + vocabulary.index(word) for word in text] + [END]
+    assert row.score == pytest.approx(math.log10(sum(path_chances(model.parameters, symbols).values())))
