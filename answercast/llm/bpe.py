@@ -85,6 +85,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, and_decode: bool = False) -> D
 
     Null and empty texts have no tokens, and texts of any length are encoded whole. The string of an
     added token becomes that token. Null or repeated ids pass through; other columns are ignored.
+    An empty table stays empty.
     """
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

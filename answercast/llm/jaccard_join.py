@@ -68,6 +68,7 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
     A to Z in lower case. A text of fewer words than a shingle has one shingle; a null or empty one has none
     and links with nothing. Texts of any length count whole. Rows with the same id are one node, which has the
     most links of any of them. A row without an id has no links and a null component. Other columns are ignored.
+    An empty table stays empty.
     """
     profiles = profile_documents(docs, settings.words, settings.threshold, settings.chunk_bytes)
     linkable = profiles.dropna(subset=["doc_id", "fingerprint"])
@@ -95,7 +96,10 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have the smallest id of their component, or no id."""
+    """The rows of `docs`, with all their columns, that have the smallest id of their component, or no id.
+
+    Null and empty texts link with nothing and stay. Texts of any length count whole, and rows with one id share a fate.
+    """
     components = similarity_components(docs, replace(settings, count_links=False))
     duplicates = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return without(docs, docs["doc_id"].cast("long"), duplicates)

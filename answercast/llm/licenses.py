@@ -26,7 +26,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A detection has `first` and `last` word (from 0), `label`, `priority`, `pinned` and the number of its
     `rule`. Labels are distinct and sorted; the score is the highest priority as a share of 100. Null
     and empty texts have no words and score 0. Texts of any length are scanned whole, null or repeated
-    ids pass through, and other columns are ignored.
+    ids pass through, other columns are ignored, and an empty table stays empty.
     """
     numbered = [asdict(rule) | {"number": n, "pattern": f" ({rule.pattern})(?= )"} for n, rule in enumerate(rules)]
     rule_table = constant(numbered, f"array<struct<{_RULE_FIELDS}>>")

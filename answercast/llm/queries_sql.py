@@ -24,6 +24,19 @@ FROM texts LEFT JOIN places USING (doc_id)
 GROUP BY doc_id, n_words
 """
 
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS lines,
+        string_agg(CASE role WHEN 'assistant' THEN text ELSE '' END, '' ORDER BY turn NULLS LAST, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+FROM joined
+"""
+
 SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, {_WORDS} AS words FROM documents

@@ -64,7 +64,10 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, directory: Directory, path: str) -> DataFrame:
-    """Publish a new folder with one Parquet file per occupied shard and the directory. Returns it as read back."""
+    """Publish a new folder with one Parquet file per occupied shard and the directory. Returns it as read back.
+
+    The partition column `shard` replaces any column of that name in `docs`.
+    """
     # Hashing shards to tasks would give some tasks several of them, and others none.
     numbered = docs.withColumn("shard", _place_among(directory.prefixes, _key_hash(docs)))
     one_per_task = numbered.repartitionById(len(directory.prefixes), "shard")

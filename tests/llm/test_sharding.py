@@ -37,6 +37,23 @@ def test_only_oversized_buckets_are_split(spark, rows):
         assert sum(size for other, size in sizes.items() if other.startswith(prefix[:-1])) > LIMIT
 
 
+def test_shards_equal_inserting_one_document_at_a_time(spark, rows):
+    docs, buckets = documents(spark, rows), {"": []}
+
+    def insert(bits, size, doc_id):
+        prefix = next(prefix for prefix in buckets if bits.startswith(prefix))
+        buckets[prefix].append((bits, size, doc_id))
+        if sum(size for _, size, _ in buckets[prefix]) > LIMIT:
+            buckets.update({prefix + "0": [], prefix + "1": []})
+            for member in buckets.pop(prefix):
+                insert(*member)
+
+    for doc_id, text, hashed in docs.selectExpr("doc_id", "text", "xxhash64(doc_id, coalesce(text, ''))").collect():
+        insert(f"{hashed % 2**64:064b}", len((text or "").encode()), doc_id)
+    assigned = sharding.assign_shards(docs, sharding.extend_directory(docs, LIMIT)).select("doc_id", "shard")
+    assert dict(assigned.collect()) == {doc_id: f"s{prefix}" for prefix in buckets for *_, doc_id in buckets[prefix]}
+
+
 def test_a_grown_corpus_keeps_the_buckets_that_still_fit(spark, rows):
     before = sharding.extend_directory(documents(spark, rows[:350]), LIMIT)
     after = sharding.extend_directory(documents(spark, rows), LIMIT, before)
