@@ -62,6 +62,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_OPTION, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def fits_one_task(spark: SparkSession, rows: int) -> bool:
+    """Whether so many rows are better left to `one_task`. What every task may be sent, one can work through."""
+    return rows <= broadcast_limit(spark)
+
+
 def split_into_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments:
     """Cut each large key into consecutive ranges of `order`. All other keys stay in one piece.
 

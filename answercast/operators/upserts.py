@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from answercast.operators import uploads
 from answercast.operators.feed import AlignedFeed, align_labels
-from answercast.operators.skew import gathered, lookup, segment_size
+from answercast.operators.skew import fits_one_task, gathered, lookup
 from answercast.operators.state import merge_state
 from answercast.session import one_task
 from answercast.settings import Settings
@@ -73,7 +73,7 @@ def receiving(tables: StoredTables, events: DataFrame) -> Iterator[FeedDelivery]
         bar = F.try_element_at(F.create_map(*map(F.lit, chain(*bars.items()))), number)
         is_accepted = bar.isNull() | (group > bar)
 
-    with one_task(sum(rows for *_, rows in spans) <= segment_size(tables.spark, 0)):
+    with one_task(fits_one_task(tables.spark, sum(rows for *_, rows in spans))):
         events, both = gathered(events), gathered(both)
         accepted, current = events.where(is_accepted), both.where(is_accepted).drop(DELIVERY)
         rejected = _with_reason(tables, events.where(~is_accepted), accepted) if bars else None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from answercast.columns import FEED_IDS, ITEM_FEATURES, LABEL, PREDICTION_COLUMNS, PROBABILITY, require_columns
 from answercast.functions.formulas import is_question
 from answercast.operators import items, practice, scoring, state
-from answercast.operators.skew import beside, gathered, segment_size
+from answercast.operators.skew import beside, fits_one_task, gathered
 from answercast.operators.tables import local_table
 from answercast.operators.upserts import PENDING_GROUP, catch_up_with_feed, receiving
 from answercast.plans.run import Run
@@ -74,7 +74,7 @@ class GroupScorer:
         labels, scores = f"labels-from-{group}", f"scores-of-{group}"
         with _timed(seconds, "apply its labels"):
             tables.apply_once(labels, partial(self._apply_labels, events, group))
-        with _timed(seconds, "score it"), one_task(size <= segment_size(self.run.spark, 0)):
+        with _timed(seconds, "score it"), one_task(fits_one_task(self.run.spark, size)):
             tables.apply_once(scores, partial(self._predict, group))
         logger.info("Group %d took %s", group, ", ".join(f"{took:.2f} s to {stage}" for stage, took in seconds.items()))
         return ScoredGroup(group, tables.read(_PREDICTIONS, [scores]), tables.read(_OUTCOMES, [labels]), seconds)

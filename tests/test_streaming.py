@@ -46,12 +46,13 @@ def run_in_instalments(deliver, job_type, rows, *conditions):
 
 @contextmanager
 def crashing_before_spark_records(stage):
-    """The next batch of that query makes its changes, but is run again at the next start."""
+    """The next batch of that query that has changes makes them, but is run again at the next start."""
     apply_once = StoredTables.apply_once
 
     def apply_and_crash(tables, label, build):
-        apply_once(tables, label, build)
-        if label.startswith(stage):
+        changes = {}
+        apply_once(tables, label, lambda: changes.update(build()) or changes)
+        if changes and label.startswith(stage):
             raise InterruptedError
 
     with mock.patch.object(StoredTables, "apply_once", apply_and_crash), pytest.raises(StreamingQueryException):
