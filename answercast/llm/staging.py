@@ -1,17 +1,20 @@
 """Storing intermediate tables, and joining a corpus to them without moving more text than needed."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from contextvars import copy_context
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answercast.operators.skew import BROADCAST_ROWS_OPTION, DEFAULT_BROADCAST_ROWS
-from answercast.sources.scratch import materialize
+from answercast.sources.scratch import materialize, scratch_scope
 
 _RELEASE_SHUFFLES_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The 64-bit words of a key filter, and so the most rows that it broadcasts.
 _FILTER_WORDS = 1 << 18
-# A Bloom filter is broadcast as blocks of 64-bit words, 32 MB at most.
-_BLOCK_WORDS, _MAX_BLOCKS = 1 << 8, 1 << 14
+# A Bloom filter is broadcast as blocks of 64-bit words, 16 MB at most.
+_BLOCK_WORDS, _MAX_BLOCKS = 1 << 8, 7800
 _KEYS_PER_WORD = 4
 
 
@@ -26,6 +29,13 @@ def store(frame: DataFrame) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES_OPTION, before)
 
 
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and then remove the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, build())
+
+
 def possibly_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Thin out `rows` ahead of a join with `table`, by a broadcast bitmap of fixed size.
 
@@ -41,10 +51,10 @@ def possibly_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def bloom_filtered(rows: DataFrame, table: DataFrame, key: str, count: int) -> DataFrame:
     """Like `possibly_in`, for a `key` that is a 64-bit hash and a `table` of about `count` rows, even millions."""
-    blocks = min(1 << (count // (_KEYS_PER_WORD * _BLOCK_WORDS)).bit_length(), _MAX_BLOCKS)
-    word = F.shiftright(key, 24).bitwiseAND(blocks * _BLOCK_WORDS - 1)
+    blocks = min(count // (_KEYS_PER_WORD * _BLOCK_WORDS) + 1, _MAX_BLOCKS)
+    word = F.shiftright(F.shiftrightunsigned(key, 32) * (blocks * _BLOCK_WORDS), 32)
     bits = F.lit(0).cast("long")
-    for shift in range(0, 24, 6):
+    for shift in range(0, 30, 6):
         place = F.shiftright(key, shift).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
