@@ -14,6 +14,8 @@ therefore also found by an anchor, three of its other tokens in a row, and then
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -240,7 +242,9 @@ def _windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     def window_hash(width: int) -> Column:
         template = [F.get("template", F.col("start") + step) for step in range(width)]
         tokens = [F.get("tokens", F.col("start") + step) for step in range(width)]
-        slots = sum(token.startswith("<").cast("int") for token in template)
+        is_slot = [token.startswith("<") for token in template]
+        # Most windows have no slot in their first half, and need not be counted.
+        slots = F.when(reduce(or_, is_slot[: (width + 1) // 2]), sum(flag.cast("int") for flag in is_slot))
         by_template = F.when(hashed_by == _BY_TEMPLATE, F.xxhash64("is_collapsed", *template))
         return by_template.when(2 * slots > width, F.xxhash64("is_collapsed", *map(F.lower, tokens)))
 

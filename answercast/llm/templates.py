@@ -8,7 +8,9 @@ NUMBER, NAME, UNIT = PLACEHOLDERS = "<number>", "<name>", "<unit>"
 # The code points of scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 # A run of other letters, one such letter, a number with its separators, or a sign that is a unit by itself.
-_TOKEN = r"[a-z[\p{L}\p{M}&&[^" + _UNSPACED + r"]]]+|\p{L}\p{M}*|[0-9]+(?:[.,][0-9]+){0,8}|\p{N}+|[%°\p{Sc}]"
+_KINDS = r"[a-z[\p{L}\p{M}&&[^" + _UNSPACED + r"]]]+|\p{L}\p{M}*|[0-9]+(?:[.,][0-9]+){0,8}|\p{N}+|[%°\p{Sc}]"
+# The commonest separators are passed over without trying each kind.
+_TOKEN = f"(?![ ,.])(?:{_KINDS})"
 
 _NUMBER_WORDS = """
 zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
