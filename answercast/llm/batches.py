@@ -1,5 +1,8 @@
 """Helpers for the Arrow batches that tasks work on."""
 
+import ctypes
+import gc
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,6 +32,14 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
 
 
+def release_free_memory() -> None:
+    """Hand back what Arrow's allocator and the GNU C library's, which NumPy uses, keep after large temporary arrays."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answercast.columns import require_columns
-from answercast.llm.batches import pack, prefer_small_batches, small_batches, text_portions, unpack
+from answercast.llm.batches import pack, prefer_small_batches, release_free_memory, small_batches, text_portions, unpack
 from answercast.llm.dictionaries import DictionaryPair, DictionaryTrainer, gain_meter
 from answercast.llm.documents import id_and_text, text_of
 from answercast.llm.staging import possibly_in, store
@@ -74,6 +74,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES)
         labelled = store(labelled.select("text", "toxic", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")))
 
         final, *per_fold = _fit_dictionaries(_sample(labelled, sample_bytes))
+        release_free_memory()
         graded = store(labelled.mapInArrow(_fold_grader(per_fold), "toxic int, grades binary"))
         evidence = _window_evidence(graded)
         return ToxicityModel(final, evidence, _calibrate(graded, evidence))
