@@ -2,8 +2,9 @@
 
 Pivots cannot tell unrelated documents apart, since nearly all are at distance 1 from each other. So the
 corpus is first cut where no link can cross: between documents that are not connected through their rarest
-shingles. These neighbourhoods are the first regions. A region too large for one task is divided around
-pivots by further Spark jobs, and one that fits is divided and joined inside its task.
+shingles. These neighbourhoods are the first regions. A region beyond one task's share of the work is divided
+around pivots by further Spark jobs, and a smaller one is divided and joined inside its task. The first pivot is
+the region's centre, so a crowd of near copies is anchored to it in parallel, with one comparison per member.
 
 Copies are joined as one set. Tasks count links but do not list them: they emit one row per set, which
 is enough to connect each component. Shingles are known by 64-bit hashes.
@@ -15,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -28,12 +29,16 @@ from answercast.operators.skew import lookup
 from answercast.operators.tables import union_all
 from answercast.sources.schemas import BIGINT, schema
 
-_SET = ("fingerprint", "doc_id", "copies", "n_shingles", "shared")
+_SET = ("fingerprint", "doc_id", "copies", "n_shingles", "shared", "commonness")
 _JOINED = schema(fingerprint=BinaryType(), doc_id=BIGINT, anchor=BIGINT, n_links=BIGINT)
 # Every set weighs this much more than its shingles, which bounds the number of sets in a task.
 _BYTES_PER_SET = 2048
 # A region that keeps more than this share of its parent, or lies this deep, is not divided again.
 _LEAST_PROGRESS, _MAX_DEPTH = 0.75, 8
+# Spreading a region over tasks costs more than it saves below this size.
+_LEAST_REGION_BYTES = 1 << 20
+# About this many sets of a region are drawn as candidates for its pivots.
+_CANDIDATES = 4 * PIVOTS
 
 
 @dataclass(frozen=True)
@@ -73,9 +78,9 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
     profiles = profile_documents(docs, settings.words, settings.threshold, settings.chunk_bytes)
     linkable = profiles.dropna(subset=["doc_id", "fingerprint"])
     figures = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    of_any_copy = (F.first(name).alias(name) for name in ("n_shingles", "shared", "rarest"))
+    of_any_copy = (F.first(name).alias(name) for name in ("n_shingles", "shared", "rarest", "commonness"))
     sets = store(linkable.groupBy("fingerprint").agg(*figures, *of_any_copy))
-    joined = store(union_all(_join_regions(_neighbourhoods(sets, settings), settings)))
+    joined = store(union_all(_join_regions(_neighbourhoods(sets, settings), _with_even_tasks(sets, settings))))
 
     degrees = joined.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
@@ -105,12 +110,19 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return without(docs, docs["doc_id"].cast("long"), duplicates)
 
 
+def _with_even_tasks(sets: DataFrame, settings: JoinSettings) -> JoinSettings:
+    """Lower `region_bytes` to one partition's share of the sets, so that no region keeps the others waiting."""
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (sets.agg(F.sum(_weight())).first()[0] or 0) // partitions
+    return replace(settings, region_bytes=min(settings.region_bytes, max(share, _LEAST_REGION_BYTES)))
+
+
 def _neighbourhoods(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The sets that have a rarest shingle in common with another, each with the `region` that this connects it to."""
     holders = sets.select("doc_id", F.explode("rarest").alias("shingle"))
     firsts = holders.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     firsts = store(firsts.where(F.col("first") < F.col("last")).drop("last"))
-    neighbours = holders.join(firsts, "shingle").select("doc_id", "first")
+    neighbours = lookup(holders, firsts, "shingle", "inner").select("doc_id", "first")
     regions = connected_components(neighbours, settings.task_edges).toDF("doc_id", "region")
     unmarked = {"marks": F.lit(0).cast("long"), "anchor": F.lit(None).cast("long")}
     return lookup(sets.select(*_SET), regions, "doc_id", "inner").withColumns(unmarked)
@@ -120,7 +132,7 @@ def _join_regions(regions: DataFrame, settings: JoinSettings) -> Iterator[DataFr
     """Tables that give a set an `anchor` to which it is connected, and a part of its `n_links`."""
     is_large = F.col("weight").isNotNull()
     for depth in range(_MAX_DEPTH):
-        large = store(_weights(regions).where(F.col("weight") > settings.region_bytes).select("region", "weight"))
+        large = store(_weights(regions).where(F.col("weight") > settings.region_bytes).drop("loose_weight"))
         if large.isEmpty():
             break
         weighed = lookup(regions, large, "region")
@@ -137,11 +149,18 @@ def _join_regions(regions: DataFrame, settings: JoinSettings) -> Iterator[DataFr
     yield _join_in_tasks(regions, ["region"], settings)
 
 
+def _weight() -> Column:
+    return F.octet_length("shared") + _BYTES_PER_SET
+
+
 def _weights(regions: DataFrame, *carried: str) -> DataFrame:
-    """The bytes of each region, and of its loose sets: those that are not anchored to its pivot."""
-    weight = F.octet_length("shared") + _BYTES_PER_SET
-    loose = F.when(F.col("anchor").isNull(), weight).otherwise(0)
-    return regions.groupBy("region", *carried).agg(F.sum(weight).alias("weight"), F.sum(loose).alias("loose_weight"))
+    """Each region's bytes, those of the sets not anchored to its pivot, its number of sets and its `centre`."""
+    return regions.groupBy("region", *carried).agg(
+        F.sum(_weight()).alias("weight"),
+        F.sum(F.when(F.col("anchor").isNull(), _weight()).otherwise(0)).alias("loose_weight"),
+        F.count("*").alias("n_sets"),
+        F.max(F.struct("commonness", "fingerprint"))["fingerprint"].alias("centre"),
+    )
 
 
 def _blocks(weight: Column, block_bytes: float) -> Column:
@@ -151,9 +170,9 @@ def _blocks(weight: Column, block_bytes: float) -> Column:
 def _divide(regions: DataFrame, depth: int, settings: JoinSettings) -> DataFrame:
     """Replace each region by its Voronoi regions. Every part of it is given the same candidates for pivots."""
     members = regions.withColumn("parts", _blocks(F.col("weight"), settings.region_bytes))
-    typicality = F.round(F.octet_length("shared") / F.col("n_shingles"), 1)
-    rank = F.row_number().over(Window.partitionBy("region").orderBy(-typicality, F.xxhash64("region", "fingerprint")))
-    candidates = members.select("region", "parts", rank.alias("rank"), *_SET).where(F.col("rank") <= 4 * PIVOTS)
+    draw = F.pmod(F.xxhash64("region", "fingerprint"), F.col("n_sets"))
+    rank = F.when(F.col("fingerprint") == F.col("centre"), -1).otherwise(draw)
+    candidates = members.select("region", "parts", rank.alias("rank"), *_SET).where(F.col("rank") < _CANDIDATES)
     candidates = store(candidates).withColumn("part", F.explode(indexes(F.col("parts"))))
     part = F.pmod(F.hash("fingerprint"), F.col("parts")).alias("part")
     parts = members.select("region", part, F.col("weight").alias("parent_weight"), *_SET, "marks")
@@ -168,7 +187,8 @@ def _divider(settings: JoinSettings) -> Callable[[pa.Table, pa.Table], pa.Table]
     """A set that is linked with a region's pivot is anchored to it, unless its links must still be counted."""
 
     def divide(part: pa.Table, candidates: pa.Table) -> pa.Table:
-        rows = pa.concat_tables([part.select(_SET), candidates.sort_by("rank").select(_SET)], promote_options="default")
+        candidates = candidates.sort_by([("rank", "ascending"), ("fingerprint", "ascending")])
+        rows = pa.concat_tables([part.select(_SET), candidates.select(_SET)], promote_options="default")
         space, members = SetSpace(rows, settings.threshold), np.arange(len(part))
         pivots, _ = space.choose_pivots(np.arange(len(part), len(rows)))
         distances, links = zip(*(space.compare(pivot, members) for pivot in pivots), strict=True)

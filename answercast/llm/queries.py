@@ -127,9 +127,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's component and links, where documents link if their four-word shingles are 85% alike."""
-    settings = jaccard_join.JoinSettings(words=4, min_percent=85)
+def similar_documents(spark: SparkSession, folder: str, count_links: bool = False) -> DataFrame:
+    """Every document's component, where documents link if their four-word shingles are 85% alike.
+
+    `count_links` adds each one's number of links, which takes a comparison per pair of different near copies.
+    """
+    settings = jaccard_join.JoinSettings(words=4, min_percent=85, count_links=count_links)
     return jaccard_join.similarity_components(read_table(spark, folder, "documents"), settings)
 
 

@@ -27,7 +27,7 @@ CHUNK_BYTES = 4 << 20
 # One task counts the shingles of this many chunks' worth of text.
 _CHUNKS_PER_BUCKET = 3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PROFILE = "doc_id long, n_shingles long, fingerprint binary, shared binary, rarest array<long>"
+_PROFILE = "doc_id long, n_shingles long, fingerprint binary, shared binary, rarest array<long>, commonness double"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +61,7 @@ def profile_documents(docs: DataFrame, width: int, threshold: Fraction, chunk_by
 
     A document that shares enough of its shingles to reach `threshold` with another also has the `fingerprint`
     of its set, its `shared` shingles, and the `rarest` of these. Two such documents have a rarest one in common.
+    `commonness` rises with how many documents hold the set's shingles, so it peaks at the centre of near copies.
     """
     rows = id_and_text(docs)
     chunks = max(math.ceil((rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / chunk_bytes), 1)
@@ -120,6 +121,7 @@ def _profiler(width: int, threshold: Fraction) -> Callable[[pa.Table, pa.Table],
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "shared": pa.array(shared, pa.binary()),
                 "rarest": pa.array(rarest, pa.list_(pa.int64())),
+                "commonness": np.diff(offsets_of(levels)[offsets]) / sizes.clip(min=1),
             }
         )
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from answercast.llm import jaccard_join
 from answercast.llm.components import connected_components
 from answercast.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_components
 from answercast.llm.voronoi import SetSpace
@@ -79,6 +80,26 @@ def test_components_equal_brute_force_however_the_work_is_cut(spark, settings):
     assert rows_of(similarity_components(documents(spark, rows), settings)) == brute_force(rows, settings)
 
 
+def test_a_crowd_is_anchored_to_its_centre_without_meeting_in_one_task(spark, monkeypatch):
+    rng, join, grouped = random.Random(8), jaccard_join._join_in_tasks, []
+
+    def counting(sets, *others):
+        grouped.append(sets.count())
+        return join(sets, *others)
+
+    # Each copy is linked with the original, but hardly with another copy. Short texts share its changed words.
+    monkeypatch.setattr(jaccard_join, "_join_in_tasks", counting)
+    original, rows = [f"w{number}" for number in range(30)], []
+    for doc_id in range(3000):
+        changed = [f"a{doc_id}", f"b{doc_id}"]
+        rows.append((doc_id, " ".join(rng.sample(original, 28) + changed)))
+        rows.append((10_000 + doc_id, " ".join([*changed, f"c{doc_id}"])))
+    rows.append((3000, " ".join(original)))
+    found = similarity_components(documents(spark, rows), JoinSettings(words=1, min_percent=85, count_links=False))
+    assert rows_of(found.drop("n_shingles")) == in_order((doc_id, doc_id if doc_id > 3000 else 0) for doc_id, _ in rows)
+    assert sum(grouped) == 0
+
+
 def test_the_threshold_itself_links(spark):
     numbers = [str(number) for number in range(100)]
     rows = [(1, " ".join(numbers)), (2, " ".join(numbers[:85])), (3, " ".join(numbers[16:]))]
