@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType
 
 from answercast.llm.components import TASK_EDGES, connected_components
 from answercast.llm.expressions import indexes
-from answercast.llm.shingles import CHUNK_BYTES, profile_documents
+from answercast.llm.shingles import CHUNK_BYTES, SHINGLE, profile_documents
 from answercast.llm.staging import store, without
 from answercast.llm.voronoi import PIVOTS, SetSpace
 from answercast.operators.skew import lookup
@@ -154,11 +154,12 @@ def _weight() -> Column:
 
 
 def _weights(regions: DataFrame, *carried: str) -> DataFrame:
-    """Each region's bytes, those of the sets not anchored to its pivot, its number of sets and its `centre`."""
+    """Each region's bytes, those of the sets not anchored to its pivot, and the figures that dividing it needs."""
     return regions.groupBy("region", *carried).agg(
         F.sum(_weight()).alias("weight"),
         F.sum(F.when(F.col("anchor").isNull(), _weight()).otherwise(0)).alias("loose_weight"),
         F.count("*").alias("n_sets"),
+        F.min("n_shingles").alias("least_size"),
         F.max(F.struct("commonness", "fingerprint"))["fingerprint"].alias("centre"),
     )
 
@@ -175,7 +176,8 @@ def _divide(regions: DataFrame, depth: int, settings: JoinSettings) -> DataFrame
     candidates = members.select("region", "parts", rank.alias("rank"), *_SET).where(F.col("rank") < _CANDIDATES)
     candidates = store(candidates).withColumn("part", F.explode(indexes(F.col("parts"))))
     part = F.pmod(F.hash("fingerprint"), F.col("parts")).alias("part")
-    parts = members.select("region", part, F.col("weight").alias("parent_weight"), *_SET, "marks")
+    hopeful = members.where(_can_link_in_region(settings))
+    parts = hopeful.select("region", part, F.col("weight").alias("parent_weight"), *_SET, "marks")
 
     met = parts.groupBy("region", "part").cogroup(candidates.groupBy("region", "part"))
     divided = met.applyInArrow(_divider(settings), f"{parts.schema.toDDL()}, cell long, is_guest boolean, anchor long")
@@ -183,6 +185,15 @@ def _divide(regions: DataFrame, depth: int, settings: JoinSettings) -> DataFrame
     return divided.withColumns({"region": F.xxhash64("region", "cell"), "marks": marks})
 
 
+def _can_link_in_region(settings: JoinSettings) -> Column:
+    """Whether a set would link with its region's smallest, if that held all its shared shingles. No set does better.
+
+    Pages of one template that each have too much text of their own thus leave without being compared.
+    """
+    common = F.octet_length("shared") / SHINGLE.itemsize
+    return 100 * common >= settings.min_percent * (F.col("n_shingles") + F.col("least_size") - common)
+
+
 def _divider(settings: JoinSettings) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A set that is linked with a region's pivot is anchored to it, unless its links must still be counted."""
 

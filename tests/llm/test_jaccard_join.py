@@ -80,16 +80,30 @@ def test_components_equal_brute_force_however_the_work_is_cut(spark, settings):
     assert rows_of(similarity_components(documents(spark, rows), settings)) == brute_force(rows, settings)
 
 
-def test_a_crowd_is_anchored_to_its_centre_without_meeting_in_one_task(spark, monkeypatch):
-    rng, join, grouped = random.Random(8), jaccard_join._join_in_tasks, []
+@pytest.fixture
+def grouped(monkeypatch):
+    """How many sets each step gathers into tasks to be compared with each other."""
+    join, counts = jaccard_join._join_in_tasks, []
 
     def counting(sets, *others):
-        grouped.append(sets.count())
+        counts.append(sets.count())
         return join(sets, *others)
 
-    # Each copy is linked with the original, but hardly with another copy. Short texts share its changed words.
     monkeypatch.setattr(jaccard_join, "_join_in_tasks", counting)
-    original, rows = [f"w{number}" for number in range(30)], []
+    return counts
+
+
+def test_pages_of_one_template_just_short_of_the_threshold_are_not_compared(spark, grouped):
+    template = " ".join(f"w{number}" for number in range(30))
+    rows = [(doc_id, f"{template} a{doc_id} b{doc_id} c{doc_id}") for doc_id in range(3000)]
+    found = similarity_components(documents(spark, rows), JoinSettings(words=1, min_percent=85))
+    assert rows_of(found) == in_order((doc_id, 33, doc_id, 0) for doc_id, _ in rows)
+    assert sum(grouped) == 0
+
+
+def test_a_crowd_is_anchored_to_its_centre_without_meeting_in_one_task(spark, grouped):
+    # Each copy is linked with the original, but hardly with another copy. Short texts share its changed words.
+    rng, original, rows = random.Random(8), [f"w{number}" for number in range(30)], []
     for doc_id in range(3000):
         changed = [f"a{doc_id}", f"b{doc_id}"]
         rows.append((doc_id, " ".join(rng.sample(original, 28) + changed)))
