@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answercast.functions.arrays import keep_last
-from answercast.operators.skew import SEGMENT, split_into_segments
+from answercast.operators.skew import SEGMENT, in_bounded_tasks, split_into_segments
 
 RECENT_ROWS = "recent_rows"
 
@@ -16,6 +16,8 @@ RECENT_ROWS = "recent_rows"
 _CARRIED = "_carried"
 # True on a segment's own rows, false on those it borrows, and null on its opening row.
 _IS_OWN = "_is_own"
+# So many rows in the array of `recent_rows` take about as much memory as one row of their own.
+_GATHERED_PER_ROW = 6
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Timeline:
         self._window = Window.partitionBy(*keys, SEGMENT).orderBy(*order, _IS_OWN)
         self._before = self._window.rowsBetween(Window.unboundedPreceding, -1)
         self._totals: dict[str, _Total] = {}
-        self._lookback = 0
+        self._lookback = self._gathered = 0
         # Intermediate columns, in the order in which they can be evaluated.
         self._running: dict[str, Column] = {}
         self._lag_inputs: dict[str, Column] = {}
@@ -101,7 +103,7 @@ class Timeline:
 
     def recent_rows(self, fields: Mapping[str, Column], count: int) -> Column:
         """These fields of the `count` rows before this one, as an array of structs, oldest first."""
-        self._lookback = max(self._lookback, count)
+        self._lookback, self._gathered = max(self._lookback, count), self._gathered + count
         row = F.struct(*(value.alias(name) for name, value in fields.items()))
         values = F.collect_list(F.when(F.isnotnull(_IS_OWN), self._in_history(row)))
         if self._history is None:
@@ -119,6 +121,9 @@ class Timeline:
             rows = rows.withColumn(_CARRIED, F.struct(*(F.lit(None).alias(name) for name in self._totals)))
         else:
             rows = rows.unionByName(self._context_rows(segments.of_split_keys), allowMissingColumns=True)
+        if self._gathered:
+            weight = segments.row_count * (1 + self._gathered / _GATHERED_PER_ROW)
+            rows = in_bounded_tasks(rows, weight, *segments.identity)
         for step in filter(None, self._steps):
             rows = rows.withColumns(step)
         kept = [name for name in self._rows.columns if name not in columns]

@@ -117,3 +117,12 @@ def test_latest_with_any_cap(spark, count, kept):
     with session_options(spark, {SEGMENT_ROWS_OPTION: 100}):
         result = rows_of(latest(rows, ["key"], ["time"], count, "place"), "time", "place")
     assert result == [*((time, 1200 - time) for time in range(1200 - kept, 1200)), (1200, 1)]
+
+
+def test_tasks_that_gather_recent_rows_do_not_grow_with_the_table(spark):
+    timeline = Timeline(spark.range(20_000).withColumn("key", F.col("id") % 2000), ["key"], ["id"])
+    columns = {"recent": F.size(timeline.recent_rows({"id": F.col("id")}, 15))}
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 100}):
+        rows = rows_of(timeline.with_columns(columns).select("id", "recent", F.spark_partition_id()))
+    assert [recent for _, recent, _ in rows] == [number // 2000 for number in range(20_000)]
+    assert max(Counter(task for *_, task in rows).values()) <= 2000
