@@ -82,6 +82,14 @@ def test_the_state_store_starts_from_the_snapshot_and_gets_one_row_per_visit(spa
     assert_same_rows(job.run.tables.read("visits").where(f"user_id = {GUEST}").select("group_num"), guest_groups)
 
 
+def test_users_share_state_keys_whose_number_outlasts_a_restart(spark, deliver, inputs, odd_data, monkeypatch):
+    for shards, condition in (3, "group_num < 4905"), (5, "group_num >= 4905"):
+        monkeypatch.setattr(user_state, "shards_for", mock.Mock(return_value=shards))
+        job = run_in_instalments(deliver, feed.UserStateStream, inputs.feed(), condition)
+    assert spark.read.format("statestore").load(job.checkpoint("users"), stateVarName="user_state").count() == 3
+    assert_same_rows(job.result(), run_sql(state_sql.STATE_AFTER_FEEDBACK, odd_data))
+
+
 def test_another_stream_follows_the_labelled_events_across_a_crash(spark, deliver, inputs, odd_data, tmp_path):
     def copy_new_events(job):
         published = job.run.tables.path("labelled_events")
