@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from answercast.columns import LABEL
 from answercast.functions.formulas import is_question, smoothed_accuracy
 from answercast.operators import items
-from answercast.operators.skew import lookup, with_next
+from answercast.operators.skew import in_bounded_tasks, lookup, split_into_segments, with_next
 from answercast.operators.timeline import Timeline
 from answercast.session import concurrently
 from answercast.settings import DEFAULTS, Settings
@@ -28,13 +28,20 @@ def tag_profile(answers: DataFrame, questions: DataFrame, settings: Settings = D
     """Each user's smoothed accuracy and mean adjusted score per tag of the counted `questions`.
 
     Answers are counted per user and question first, so a popular question's tags multiply its users, not its answers.
+    Each task takes a fixed number of answers, of whole users or of a range of a large user's questions.
     """
     answered, correct = F.col("answered"), F.col(LABEL)
     rated = questions.withColumn("question_accuracy", smoothed_accuracy(correct, answered, settings))
     bridge = materialize(items.explode_tags(rated).select("content_id", "tag", "question_accuracy"))
-    tagged = lookup(items.count_answers(answers, "user_id", "content_id"), bridge, "content_id", "inner")
-    expected = F.sum(answered * F.col("question_accuracy"))
-    return tagged.groupBy("user_id", "tag").agg(
+    segments = split_into_segments(answers.select("user_id", "content_id", LABEL), ["user_id"], ["content_id", LABEL])
+    dealt = in_bounded_tasks(segments.rows, segments.row_count, *segments.identity)
+    tagged = lookup(items.count_answers(dealt, *segments.identity, "content_id"), bridge, "content_id", "inner")
+    sums = {"answered": answered, LABEL: correct, "expected": answered * F.col("question_accuracy")}
+    per_segment = tagged.groupBy(*segments.identity, "tag").agg(*(F.sum(sums[name]).alias(name) for name in sums))
+    if segments.of_split_keys is not None:
+        per_segment = in_bounded_tasks(per_segment, segments.row_count, "user_id", "tag")
+    expected = F.sum("expected")
+    return per_segment.groupBy("user_id", "tag").agg(
         F.sum(answered).alias("answered"),
         F.sum(correct).alias("correct"),
         smoothed_accuracy(F.sum(correct), F.sum(answered), settings).alias("accuracy"),

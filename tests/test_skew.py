@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from answercast.operators import skew
+from answercast.columns import LABEL
+from answercast.operators import items, skew, users
 from answercast.operators.skew import BROADCAST_ROWS_OPTION, SEGMENT, SEGMENT_ROWS_OPTION
 from answercast.operators.timeline import Timeline, latest
 from tests.tables import rows_of, session_options, table
@@ -126,3 +127,14 @@ def test_tasks_that_gather_recent_rows_do_not_grow_with_the_table(spark):
         rows = rows_of(timeline.with_columns(columns).select("id", "recent", F.spark_partition_id()))
     assert [recent for _, recent, _ in rows] == [number // 2000 for number in range(20_000)]
     assert max(Counter(task for *_, task in rows).values()) <= 2000
+
+
+def test_tag_profiles_are_made_in_tasks_of_a_fixed_size(spark):
+    user = F.when(F.col("id") % 4 > 0, F.col("id")).otherwise(-1).alias("user_id")
+    answers = spark.range(30_000).select(user, (F.col("id") % 999).alias("content_id"), F.lit(1).alias(LABEL))
+    catalogue = table(spark, "content_id bigint, part_num int, tags string", [(n, 1, "7") for n in range(999)])
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 100}):
+        profile = users.tag_profile(answers, items.question_counts(answers, catalogue))
+        rows = rows_of(profile.select("user_id", "answered", F.spark_partition_id()))
+    assert [answered for _, answered, _ in rows] == [7500] + [1] * 22_500
+    assert max(Counter(task for *_, task in rows).values()) <= 2000
