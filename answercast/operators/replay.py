@@ -1,29 +1,39 @@
 """Turning a labelled log into a feed, with its labels delayed by one group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answercast.columns import EXPLAINED, LABEL, LABEL_LIST
 from answercast.functions.text import format_number_list
-from answercast.operators.skew import lookup
+from answercast.operators.skew import in_bounded_tasks, lookup, without_frequent_copies
 from answercast.operators.timeline import Timeline
 from answercast.sources.schemas import FEED
 from answercast.sources.scratch import materialize
 
 _BUNDLE = ["user_id", "timestamp_ms"]
+# Consecutive groups of about so many bundles go to one task, with the group before them for its labels.
+_BUNDLES_PER_RANGE = 2500
 
 
 def replay_feed(log: DataFrame, bundles_per_group: int) -> DataFrame:
     """Every event once. All users' first bundles come first, then their second ones, each turn in its own groups."""
     if bundles_per_group < 1:
         raise ValueError("bundles_per_group must be at least 1")
-    events = materialize(log.distinct().join(_group_bundles(log, bundles_per_group), _BUNDLE))
-    labels = format_number_list(F.sort_array(F.collect_list(F.struct("row_id", LABEL)))[LABEL])
-    groups = materialize(events.groupBy("group_num").agg(F.min("row_id").alias("row_id"), labels.alias(LABEL_LIST)))
-    delayed = groups.select((F.col("group_num") + 1).alias("group_num"), LABEL_LIST)
-    carriers = groups.drop(LABEL_LIST).join(delayed, "group_num", "left").drop("group_num").fillna("[]")
+    thinned, count = without_frequent_copies(log, "row_id")
+    events = thinned.join(_group_bundles(log, bundles_per_group), _BUNDLE)
+    span = max(_BUNDLES_PER_RANGE // bundles_per_group, 1)
+    own_range, next_range = (F.floor((F.col("group_num") + ahead) / span) for ahead in (0, 1))
+    ranged = events.withColumn("range", F.explode(F.sequence(own_range, next_range)))
+    members = F.struct("row_id", LABEL, *(name for name in FEED.names if name in log.columns and name != "row_id"))
+    by_group = in_bounded_tasks(ranged, count, "range").distinct().groupBy("range", "group_num")
+    groups = by_group.agg(F.sort_array(F.collect_list(members)).alias("members"))
+    in_order = Window.partitionBy("range").orderBy("group_num")
+    delayed = F.lag(format_number_list(F.col("members")[LABEL]), default="[]").over(in_order)
+    groups = groups.withColumns({LABEL_LIST: delayed, "carrier": F.col("members")[0]["row_id"]})
+    rows = groups.where(F.col("range") == own_range).select("group_num", LABEL_LIST, "carrier", F.inline("members"))
+    carried = F.when(F.col("row_id") == F.col("carrier"), F.col(LABEL_LIST))
     flag = F.when(F.col(EXPLAINED).isin(0.0, 1.0), F.col(EXPLAINED) == 1.0)
-    return events.join(carriers, "row_id", "left").withColumn(EXPLAINED, flag).select(*FEED.names)
+    return rows.withColumns({LABEL_LIST: carried, EXPLAINED: flag}).select(*FEED.names)
 
 
 def _group_bundles(log: DataFrame, size: int) -> DataFrame:
