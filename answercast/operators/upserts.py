@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from answercast.operators import uploads
 from answercast.operators.feed import AlignedFeed, align_labels
-from answercast.operators.skew import fits_one_task, gathered, lookup
+from answercast.operators.skew import fits_one_task, gathered, lookup, without_frequent_copies
 from answercast.operators.state import merge_state
 from answercast.session import one_task
 from answercast.settings import Settings
@@ -124,7 +124,9 @@ def stored_log(tables: StoredTables, first_events: Callable[[], DataFrame] | Non
 
     def first_table() -> Changes:
         events = first_events()
-        return log.create(events.distinct().select(F.lit(None).cast("bigint").alias("line_id"), "*"), events.count())
+        thinned, _ = without_frequent_copies(events, "row_id")
+        unversioned = thinned.select(F.lit(None).cast("bigint").alias("line_id"), "*")
+        return log.create(unversioned, events.count(), distinct=True)
 
     if first_events:
         tables.apply_once("first-log", first_table)

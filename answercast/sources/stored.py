@@ -42,6 +42,8 @@ _MAX_BUCKETS = 1 << 14
 _ROW_BYTES = 50
 # A table is dealt into more buckets once they are this many times too large.
 _OVERGROWN = 4
+# How much of a large table one task sorts and writes.
+_TASK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -187,9 +189,11 @@ class BucketedTable:
         rows = self._in_buckets(self._count_by_bucket(others))
         return rows.join(others.select(self.key).distinct(), self.key, "left_semi")
 
-    def create(self, rows: DataFrame, count: int | None = None) -> Changes:
-        """The change that fills the table with `rows`. A rough `count` of them saves a pass."""
-        return self._replace(rows, self._buckets_for(_ROW_BYTES * (rows.count() if count is None else count)))
+    def create(self, rows: DataFrame, count: int | None = None, distinct: bool = False) -> Changes:
+        """The change that fills the table with `rows`, or the `distinct` ones. A rough `count` of them saves a pass."""
+        buckets = self._buckets_for(_ROW_BYTES * (rows.count() if count is None else count))
+        dealt = self._dealt(rows, buckets, buckets)
+        return self._replace(dealt.distinct() if distinct else dealt)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Changes:
         """The change that rewrites the buckets of the keys in `changes` as `combine(their rows, changes)`.
@@ -201,9 +205,10 @@ class BucketedTable:
         if not (touched := self._count_by_bucket(changes)):
             return {}
         size = files.size(self.tables.spark, self.tables.path(self.name)) + _ROW_BYTES * sum(touched.values())
-        if self._buckets_for(size) >= _OVERGROWN * buckets:
-            return self._replace(combine(self.read(), changes), self._buckets_for(size))
-        return self._replace(combine(self._in_buckets(touched), changes), buckets, only_their_buckets=True)
+        if (needed := self._buckets_for(size)) >= _OVERGROWN * buckets:
+            return self._replace(self._dealt(combine(self.read(), changes), needed, needed))
+        dealt = self._dealt(combine(self._in_buckets(touched), changes), buckets, len(touched))
+        return self._replace(dealt, only_their_buckets=True)
 
     def upsert(self, changes: DataFrame) -> Changes:
         """The change in which these rows replace those with their keys, and the others are added."""
@@ -227,9 +232,16 @@ class BucketedTable:
     def _in_buckets(self, buckets: Collection[int]) -> DataFrame:
         return self.tables.read(self.name).where(F.col(BUCKET).isin(*buckets)).drop(BUCKET)
 
-    def _replace(self, rows: DataFrame, buckets: int, only_their_buckets: bool = False) -> Changes:
+    def _dealt(self, rows: DataFrame, buckets: int, filled: int) -> DataFrame:
+        """Rows that lie in so many `filled` buckets, each bucket in one task. Tasks do not grow with the table."""
         rows = rows.select("*", self._bucket(buckets))
-        dealt = rows.coalesce(1) if buckets == 1 and runs_in_one_task() else rows.hint("rebalance", F.col(BUCKET))
+        if buckets == 1 and runs_in_one_task():
+            return rows.coalesce(1)
+        tasks = min(filled * self.bucket_bytes // _TASK_BYTES, filled)
+        is_large = tasks > self.tables.spark.sparkContext.defaultParallelism
+        return rows.repartitionById(tasks, BUCKET) if is_large else rows.repartition(BUCKET)
+
+    def _replace(self, dealt: DataFrame, only_their_buckets: bool = False) -> Changes:
         return {self.name: Replace(dealt.sortWithinPartitions(BUCKET, self.key), only_their_buckets)}
 
 

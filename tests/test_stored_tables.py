@@ -107,3 +107,12 @@ def test_each_delivery_appends_a_partition_that_can_be_read_alone(spark, tmp_pat
     assert tables.labels_in("all") == ["a", "b/*", "c"]
     assert rows_of(tables.read("all", ["b/*", "c"])) == [(3, 1)]
     assert rows_of(tables.read("all")) == plainly_read(tmp_path / "all") == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_copies_are_dropped_within_their_buckets(spark, tmp_path, capsys):
+    stored = BucketedTable(StoredTables(spark, tmp_path), "numbers", "key", bucket_bytes=16 << 20)
+    rows = stored.create(numbers(spark, [*range(50)] * 2, 0), 10_000_000, distinct=True)["numbers"].rows
+    rows.explain()
+    above, below = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert rows_of(rows, "key") == [(key,) for key in range(50)]
