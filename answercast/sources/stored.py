@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 
 BUCKET = "bucket"
 
-_DELIVERY = "delivery"
+_DELIVERY, _IS_NEW = "delivery", "_is_new"
 # A delivery's folder is in the first of these until all its changes are in place, and from then on in the second.
 _STAGED, _APPLIED = "_staged", "_applied"
 # Within that folder: tables to swap whole, tables to swap some partitions of, and what they took the place of.
@@ -200,19 +200,38 @@ class BucketedTable:
 
         `combine` must keep every key. `changes` is read twice, so it should be stored rather than computed.
         """
+        return self._rewrite(changes, combine, lambda dealt: dealt)
+
+    def upsert(self, changes: DataFrame) -> Changes:
+        """The change in which these rows replace those with their keys, and the others are added.
+
+        Old and new rows meet in their buckets, so the table is shuffled and sorted only once.
+        """
+
+        def both(old: DataFrame, new: DataFrame) -> DataFrame:
+            return new.withColumn(_IS_NEW, F.lit(True)).unionByName(old.withColumn(_IS_NEW, F.lit(False)))
+
+        def newest(dealt: DataFrame) -> DataFrame:
+            is_newest = F.col(_IS_NEW) == F.max(_IS_NEW).over(Window.partitionBy(BUCKET, self.key))
+            return dealt.withColumn(_IS_NEW, is_newest | F.isnull(self.key)).where(_IS_NEW).drop(_IS_NEW)
+
+        return self._rewrite(changes, both, newest)
+
+    def _rewrite(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        within_buckets: Callable[[DataFrame], DataFrame],
+    ) -> Changes:
         if not (buckets := self._buckets):
             return self.create(changes)
         if not (touched := self._count_by_bucket(changes)):
             return {}
         size = files.size(self.tables.spark, self.tables.path(self.name)) + _ROW_BYTES * sum(touched.values())
         if (needed := self._buckets_for(size)) >= _OVERGROWN * buckets:
-            return self._replace(self._dealt(combine(self.read(), changes), needed, needed))
+            return self._replace(within_buckets(self._dealt(combine(self.read(), changes), needed, needed)))
         dealt = self._dealt(combine(self._in_buckets(touched), changes), buckets, len(touched))
-        return self._replace(dealt, only_their_buckets=True)
-
-    def upsert(self, changes: DataFrame) -> Changes:
-        """The change in which these rows replace those with their keys, and the others are added."""
-        return self.merge(changes, lambda old, new: new.unionByName(old.join(new, self.key, "left_anti")))
+        return self._replace(within_buckets(dealt), only_their_buckets=True)
 
     @property
     def _buckets(self) -> int:

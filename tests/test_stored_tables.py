@@ -116,3 +116,12 @@ def test_copies_are_dropped_within_their_buckets(spark, tmp_path, capsys):
     above, below = capsys.readouterr().out.split("Exchange")
     assert "Aggregate" in above and "Aggregate" not in below
     assert rows_of(rows, "key") == [(key,) for key in range(50)]
+
+
+def test_an_upsert_moves_the_table_once(spark, tmp_path, capsys):
+    stored = BucketedTable(StoredTables(spark, tmp_path), "numbers", "key")
+    stored.tables.apply_once("first", partial(stored.create, numbers(spark, range(3), 0)))
+    rows = stored.upsert(numbers(spark, [2, 3], 1))["numbers"].rows
+    rows.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(rows, "key", "step") == [(0, 0), (1, 0), (2, 1), (3, 1)]
