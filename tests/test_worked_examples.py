@@ -175,3 +175,13 @@ def test_predictions_from_csv_files_by_hand(spark, folder, tmp_path):
     parts = map(pyarrow.csv.read_csv, (tmp_path / "output" / "predictions.csv").glob("*.csv"))
     written = {row["row_id"]: row["answered_correctly"] for part in parts for row in part.to_pylist()}
     assert written == pytest.approx({row: 2 / 3 if answered > 1 else 1 / 3 for row, (answered, _) in histories.items()})
+
+
+@pytest.mark.parametrize(("options", "suffix"), [({}, ".gz"), ({"plain_text": True}, ".csv")])
+def test_bulky_csv_tables_are_gzipped_unless_plain_text_is_asked_for(spark, folder, tmp_path, options, suffix):
+    result = scoring.predict_from_csv_files(spark, folder, tmp_path, **options)
+    state, wide = (list((tmp_path / f"{name}.csv").glob("part-*")) for name in ("user_state", "wide_predictions"))
+    assert state and {part.suffix for part in state + wide} == {suffix}
+    written = [row for part in wide for row in pyarrow.csv.read_csv(part).to_pylist()]
+    expected = {row.row_id: row.answered_correctly for row in result.collect()}
+    assert {row["row_id"]: row["answered_correctly"] for row in written} == expected and len(written) == 8
