@@ -138,3 +138,12 @@ def test_tag_profiles_are_made_in_tasks_of_a_fixed_size(spark):
         rows = rows_of(profile.select("user_id", "answered", F.spark_partition_id()))
     assert [answered for _, answered, _ in rows] == [7500] + [1] * 22_500
     assert max(Counter(task for *_, task in rows).values()) <= 2000
+
+
+def test_tasks_of_running_totals_do_not_grow_with_the_table(spark):
+    timeline = Timeline(spark.range(40_000).withColumn("key", F.col("id") % 4000), ["key"], ["id"])
+    columns = {"earlier": timeline.index}
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 100}):
+        rows = rows_of(timeline.with_columns(columns).select("id", "earlier", F.spark_partition_id()))
+    assert [earlier for _, earlier, _ in rows] == [number // 4000 for number in range(40_000)]
+    assert max(Counter(task for *_, task in rows).values()) <= 3000
