@@ -8,6 +8,7 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from answercast.columns import LABEL, MISSING, PROBABILITY
@@ -249,6 +250,20 @@ def test_auc_is_exact_when_scores_are_spread_over_tasks(spark, planted):
     assert (last.auc, last.logloss) == pytest.approx(curve[-1][1:], abs=1e-12)
 
 
+def test_scores_are_ranked_in_tasks_of_a_fixed_size(spark, monkeypatch):
+    model = model_of(spark, *(leaf(10 * iteration, iteration, 0.1) for iteration in range(1, 11)))
+    cases, rank, tasks = spark.range(4000).select((F.col("id") % 2).alias(LABEL)), GroupedData.applyInArrow, []
+
+    def counting(*arguments):
+        tasks.append((ranked := rank(*arguments)).rdd.getNumPartitions())
+        return ranked
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 5}):
+        assert [row.auc for row in curves.evaluation_curve(cases, [model], "val").collect()] == [0.5] * 10
+    assert tasks[0] >= 20
+
+
 def test_a_curve_without_cases_has_null_figures(spark, planted):
     curve = curves.evaluation_curve(planted[0].limit(0), [model_of(spark, leaf(10, 1, 0.5))], "val")
     assert rows_of(curve) == [(None, None, 1, "val", "m")]
