@@ -6,6 +6,7 @@ from dataclasses import replace
 from itertools import pairwise, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import GroupedData
@@ -264,6 +265,17 @@ def test_scores_are_ranked_in_tasks_of_a_fixed_size(spark, monkeypatch):
     assert tasks[0] >= 20
 
 
+def test_tallies_compress_well_and_lose_no_digit(spark):
+    chance = np.random.default_rng(1)
+    scores, labels = chance.uniform(0.3, 0.9, 50_000), chance.integers(0, 2, 50_000)
+    batch = pa.record_batch({LABEL: labels, "scores": scores[:, None].tolist()})
+    (tallies,) = curves._tallier(spark.sparkContext.broadcast(np.zeros((1, 0))))(iter([batch]))
+    (figures,) = curves._ranker()(pa.table(tallies)).to_pylist()
+    assert figures["wins"] == np.sort(scores[labels == 0]).searchsorted(scores[labels == 1]).sum()
+    assert figures["loss"] == pytest.approx(-np.log(np.where(labels, scores, 1 - scores)).sum(), rel=1e-13)
+    assert len(pa.compress(tallies.serialize(), "lz4")) < 7 * len(scores)
+
+
 def test_a_curve_without_cases_has_null_figures(spark, planted):
     curve = curves.evaluation_curve(planted[0].limit(0), [model_of(spark, leaf(10, 1, 0.5))], "val")
     assert rows_of(curve) == [(None, None, 1, "val", "m")]
