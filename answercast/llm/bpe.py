@@ -19,7 +19,16 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answercast.llm.batches import as_lists, offsets_of, pack, prefer_small_batches, ranges, small_batches, unpack
+from answercast.llm.batches import (
+    as_lists,
+    offsets_of,
+    pack,
+    prefer_small_batches,
+    ranges,
+    release_free_memory,
+    small_batches,
+    unpack,
+)
 from answercast.llm.documents import id_and_text
 from answercast.llm.merge_automaton import Merge, MergeAutomaton, compile_merges
 
@@ -29,6 +38,8 @@ TOKEN_ID = np.dtype("<u4")
 _WORD_END = "\0"
 # A task remembers this many encoded spans of up to this length.
 _MEMO_ENTRIES, _MEMO_LENGTH = 400_000, 64
+# Encoding keeps several 64-bit numbers for every span and token, so it takes less text at a time than other work.
+_TEXT_BYTES_AT_ONCE = 1 << 19
 # A text cut into spans in each of the ways that `_span_starts` cuts.
 _SAMPLE_SPANS = "One", ".", " Two", ",3", " \n four;", "\nfive"
 
@@ -89,8 +100,14 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, and_decode: bool = False) -> D
     """
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Workers outlive their tasks, and would otherwise keep what this task and earlier ones have freed."""
+        release_free_memory()
+        yield from encode_batches(batches)
+        release_free_memory()
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_span = _span_encoder(tokenizer)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=_TEXT_BYTES_AT_ONCE):
             ids, offsets = _encode_texts(batch["text"], encode_span)
             columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "token_ids": pack(ids, offsets)}
             yield pa.record_batch(columns | ({"decoded": _emit_labels(tokenizer, ids, offsets)} if and_decode else {}))

@@ -3,10 +3,13 @@
 import json
 import os
 import random
+import tracemalloc
 from itertools import pairwise, product
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -83,3 +86,20 @@ def test_options_that_would_change_the_ids_are_refused(tmp_path):
     (tmp_path / "dropout.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="dropout"):
         bpe.load_tokenizer(str(tmp_path / "dropout.json"))
+
+
+def test_a_task_encodes_in_little_memory_and_hands_it_back(monkeypatch):
+    rows, release = mock.Mock(), mock.Mock()
+    monkeypatch.setattr(bpe, "id_and_text", lambda docs: rows)
+    monkeypatch.setattr(bpe, "release_free_memory", release)
+    bpe.encode(mock.Mock(), bpe.load_tokenizer(tokenizer_path(FILES[0])))
+    task, _ = rows.mapInArrow.call_args.args
+    batch = pa.record_batch({"doc_id": range(1000), "text": ["to be or not " * 300] * 1000})
+    tracemalloc.start()
+    try:
+        tokens = sum(encoded["n_tokens"].sum().as_py() for encoded in task([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tokens == 1_200_000 and peak < 16 << 20
+    assert release.call_count == 2
