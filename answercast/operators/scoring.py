@@ -12,15 +12,27 @@ from answercast.operators.state import LIST_COLUMNS, STATE_COLUMNS, state_as_of_
 from answercast.operators.trees import TreeModel
 from answercast.settings import DEFAULTS, Settings
 
+_RECENT_SUMS = {name: f"recent_sum_{name}" for name in (LABEL, "question_accuracy", *PRIOR_VALUES)}
+
+
+def with_recent_sums(states: DataFrame) -> DataFrame:
+    """Add the sums that are all that the features need of a state's lists.
+
+    An event's own prior value takes the place of the oldest one, even in a list that is not full.
+    """
+    lists = {name: _recent(name) for name in _RECENT_SUMS}
+    lists |= {name: F.slice(_recent(name), 2, F.size(_recent(name))) for name in PRIOR_VALUES}
+    return states.withColumns({_RECENT_SUMS[name]: array_sum(values) for name, values in lists.items()})
+
 
 def features_from_state(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the fifteen user features to events that carry their user's state."""
     require_columns(events, [*STATE_COLUMNS, "timestamp_ms", *PRIOR_VALUES], "the table of events with state")
     window, answered = settings.recent_window, F.col("answered")
     timestamp = F.coalesce("timestamp_ms", F.lit(0))
-    recent_correct = array_sum(_recent(LABEL))
+    recent_correct = F.col(_RECENT_SUMS[LABEL])
     score = F.col("correct") - F.col("correct_baseline") + answered
-    recent_score = recent_correct - array_sum(_recent("question_accuracy")) + F.least(answered, F.lit(window))
+    recent_score = recent_correct - F.col(_RECENT_SUMS["question_accuracy"]) + F.least(answered, F.lit(window))
     features = {
         "timestamp_ms": timestamp,
         "frequency_of_use": questions_per_day(answered, timestamp),
@@ -28,12 +40,10 @@ def features_from_state(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
         **averages_and_trend("avg_score", score, recent_score, answered, window),
     }
     for name in PRIOR_VALUES:
-        # The event's own value takes the place of the oldest one, even in a list that is not full.
-        value = F.col(name).cast("double")
-        newer = array_sum(F.slice(_recent(name), 2, F.size(_recent(name))))
+        value, newer = F.col(name).cast("double"), F.col(_RECENT_SUMS[name])
         features[name] = or_missing(value)
         features |= averages(f"avg_{name}", F.col(f"cum_{name}") + value, newer + value, answered, window)
-    return events.withColumns(features)
+    return with_recent_sums(events).withColumns(features).drop(*_RECENT_SUMS.values())
 
 
 def rated_answers(feed: AlignedFeed, items: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answercast.operators import items as item_operators
 from answercast.operators.skew import BROADCAST_ROWS_OPTION, SEGMENT_ROWS_OPTION
-from answercast.plans import history, items, state, users
+from answercast.plans import history, items, scoring, state, users
 from answercast.plans.run import Run
 from answercast.sources.inputs import Inputs, Locations
 from tests.tables import session_options
@@ -71,3 +71,7 @@ def test_a_random_sample_is_a_filter_on_the_scan(spark, small_data, plan_of):
 def test_a_table_beyond_the_limit_is_not_broadcast(spark, small_data, plan_of):
     with session_options(spark, {BROADCAST_ROWS_OPTION: 10, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "Broadcast" not in plan_of(state.attach_user_state(spark, small_data))
+
+
+def test_each_recent_list_is_added_up_once(spark, small_data, plan_of):
+    assert plan_of(scoring.features_from_state(spark, small_data)).count("aggregate(") == 4
