@@ -221,3 +221,10 @@ def test_a_stream_refuses_to_continue_without_its_checkpoint(deliver, inputs):
     shutil.move(job.checkpoint("inbox"), job.checkpoint("mislaid"))
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         job.catch_up()
+
+
+@pytest.mark.parametrize("job_type", [feed.FeatureStream, feed.PredictionStream, feed.QualityStream])
+def test_streams_that_publish_no_lists_keep_none_for_each_visit(spark, odd_data, tmp_path, job_type):
+    visits = spark.readStream.schema(user_state.VISITS).parquet(str(tmp_path))
+    states = job_type(spark, odd_data, tmp_path / "inbox", tmp_path / "output").track(visits)
+    assert [name for name, kind in states.dtypes if kind.startswith("array")] == []
