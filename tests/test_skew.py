@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from answercast.columns import LABEL
-from answercast.operators import items, skew, users
+from answercast.operators import feed, items, skew, users
 from answercast.operators.skew import BROADCAST_ROWS_OPTION, SEGMENT, SEGMENT_ROWS_OPTION
 from answercast.operators.timeline import Timeline, latest
-from tests.tables import rows_of, session_options, table
+from tests.tables import feed_table, rows_of, session_options, table
 
 SCHEMA = "key bigint, time bigint, value int, counts boolean"
 
@@ -147,3 +147,12 @@ def test_tasks_of_running_totals_do_not_grow_with_the_table(spark):
         rows = rows_of(timeline.with_columns(columns).select("id", "earlier", F.spark_partition_id()))
     assert [earlier for _, earlier, _ in rows] == [number // 4000 for number in range(40_000)]
     assert max(Counter(task for *_, task in rows).values()) <= 3000
+
+
+def test_tasks_that_match_labels_do_not_grow_with_the_feed(spark):
+    events = [(row, row // 20, row, 0, None if row % 20 else str([0, 1] * 10)) for row in range(12_000)]
+    with session_options(spark, {SEGMENT_ROWS_OPTION: 60}):
+        labelled = feed.align_labels(feed_table(spark, events)).labelled
+    rows = rows_of(labelled.select("row_id", LABEL, F.input_file_name()))
+    assert [label for _, label, _ in rows] == [0, 1] * 5990
+    assert max(Counter(task for *_, task in rows).values()) <= 750
