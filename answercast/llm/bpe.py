@@ -65,7 +65,12 @@ def load_tokenizer(path: str) -> Tokenizer:
 
     Its alphabet must be byte-level, and a word must end before white space and between a letter and "." or ",".
     """
-    source = Path(path).read_text(encoding="utf-8")
+    tokenizer = _compiled(Path(path).read_text(encoding="utf-8"))
+    release_free_memory()
+    return tokenizer
+
+
+def _compiled(source: str) -> Tokenizer:
     spec, parsed = json.loads(source), tokenizers.Tokenizer.from_str(source)
     _check_supported(spec, parsed)
     vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")

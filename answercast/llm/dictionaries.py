@@ -6,7 +6,9 @@ parts of those words that the other class uses too, and in a background that zst
 A window without a marking word then compresses to the same length with both.
 """
 
+import itertools
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -15,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from answercast.llm.batches import offsets_of, owners_of, ranges, runs_of, unpack
+from answercast.llm.batches import offsets_of, owners_of, ranges, runs_of, text_portions, unpack
 
 # The shortest match that the compressor takes.
 _MIN_MATCH = 5
@@ -68,10 +70,14 @@ class DictionaryTrainer:
     """A sample of texts, labelled 1 if toxic and 0 if not, from any part of which dictionaries can be trained."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray):
-        data, offsets = normalize(texts)
-        per_text = [np.unique(_words_of(text.tobytes())) for text in np.split(data, offsets[1:])]
+        # Texts hold only the numbers of their words, so that each word is spelt out once.
+        numbers = defaultdict(itertools.count().__next__)
+        per_text = [np.array([numbers[word] for word in _words_of(text)], np.int32) for text in _normalized(texts)]
+        words = np.fromiter(numbers, f"S{_WORD_BYTES}", len(numbers))
+        numbers.clear()
+        order = words.argsort()
         # Each use is one word in one text. The words are sorted, so those with the same stem are neighbours.
-        self._words, self._word_of_use = np.unique(np.concatenate(per_text), return_inverse=True)
+        self._words, self._word_of_use = words[order], order.argsort()[np.concatenate([order[:0], *per_text])]
         self._text_of_use = owners_of(offsets_of(list(map(len, per_text))))
         self._labels, self._background = labels, _train_background(texts.filter(labels == 0))
 
@@ -160,13 +166,20 @@ def gain_meter(pair: DictionaryPair) -> Callable[[pa.Array], tuple[np.ndarray, n
     return measure
 
 
-def _words_of(text: bytes) -> np.ndarray:
-    return np.array([word + b" " for word in text.split()], f"S{_WORD_BYTES}")
+def _normalized(texts: pa.Array) -> Iterator[bytes]:
+    """Each text as `normalize` leaves it. That makes several copies, so it gets a portion at a time."""
+    for portion in text_portions(texts):
+        data, offsets = normalize(texts[portion])
+        yield from (data[start:stop].tobytes() for start, stop in itertools.pairwise(offsets))
+
+
+def _words_of(text: bytes) -> list[bytes]:
+    return sorted({(word + b" ")[:_WORD_BYTES] for word in text.split()})
 
 
 def _train_background(texts: pa.Array) -> bytes:
     """What these texts have in common. A sample too small for zstandard's trainer gives nothing."""
-    text = normalize(texts)[0].tobytes()
+    text = b"".join(_normalized(texts))
     pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
     if len(pieces) < _MIN_PIECES:
         return b""

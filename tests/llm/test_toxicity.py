@@ -3,11 +3,15 @@
 import math
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
 from answercast.llm import toxicity
+from answercast.llm.dictionaries import DictionaryTrainer
 from tests.llm.corpora import documents, prose, rows_of, table, words
 
 INSULTS = ["grumbox", "snarkwit", "blorth", "twerx", "quaggly"]
@@ -91,3 +95,15 @@ def test_without_toxic_examples_nothing_is_rejected(spark, rows, labels):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert toxicity.score_documents(docs, toxicity.train(docs, table(spark, [(1, 1)], LABELS))).collect() == []
+
+
+def test_the_trainer_does_not_spell_out_every_use_of_a_word():
+    rng = random.Random(21)
+    texts = pa.array([prose(rng, 300) for _ in range(50)] * 20)
+    tracemalloc.start()
+    try:
+        DictionaryTrainer(texts, np.arange(len(texts)) % 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
